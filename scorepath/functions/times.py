@@ -3,6 +3,9 @@
 Values without a zone keep every result independent of the session's time zone and of daylight saving.
 """
 
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +28,19 @@ def parse_time(text: Column) -> Column:
     return year_first.try_cast("timestamp_ntz")
 
 
+def parse_bound(text: str) -> datetime:
+    """Read a query's time bound in either layout of :func:`parse_time`. Unlike data, a bad bound is an error."""
+    for layout in ("%Y-%m-%d %H:%M:%S", "%d-%m-%Y"):
+        with suppress(ValueError):
+            return datetime.strptime(text, layout)
+    raise ValueError(f"{text!r} is neither a date like 25-12-2021 nor a time like 2021-12-25 18:30:00.")
+
+
+def time_literal(time: datetime) -> Column:
+    """A constant time. ``lit`` would interpret it in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The time ``seconds`` after 1970-01-01, or null outside the years 1970 to 9999."""
     return _epoch() + F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds).cast("interval second")

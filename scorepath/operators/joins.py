@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorepath.plans.sizing import MIN_ROWS_PER_TASK, estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 256
+NEGLIGIBLE_BYTES = 512 << 10
 SAMPLE_BYTES = 4 << 20
 MIN_SAMPLE_FRACTION = 0.001
 SALT = "_salt"
@@ -29,6 +30,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
         """Look in a sample of ``rows`` for the keys that fill more than half of an average partition."""
+        if estimated_bytes(rows) < NEGLIGIBLE_BYTES:
+            return cls(tuple(columns))
         keys = rows.select(F.xxhash64(*columns).alias("key"))
         fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(keys))))
         # The grand total has a null key, so it sorts ahead of the largest groups.

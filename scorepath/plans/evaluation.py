@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for parsers whose results will be filtered.
+def evaluate_once(df: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns computed once however later filters use them.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for each mention. It
     cannot push one below the generator that yields the column, so the values pass through a one-row generator.
     """
-    computed = df.withColumns(columns)
-    others = [name for name in df.columns if name not in columns]
-    return computed.select(*others, F.inline(F.array(F.struct(*columns)))).select(*computed.columns)
+    others = [name for name in df.columns if name not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names)))).select(*df.columns)
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``withColumns`` for parsers whose results will be filtered."""
+    return evaluate_once(df.withColumns(columns), *columns)
