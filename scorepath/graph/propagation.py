@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorepath.graph.edges import endpoints
 from scorepath.operators.joins import HotKeys
-from scorepath.plans.lineage import checkpoint_measured, materialize, materialize_measured
+from scorepath.plans.lineage import cached, checkpoint_measured, materialize, materialize_measured
 from scorepath.plans.settings import scoped_settings
 from scorepath.plans.sizing import partitions_for
 
@@ -46,11 +46,8 @@ def partitioned(edges: DataFrame, keys: Sequence[str] = ("src",), load: int = 1)
     }
     with scoped_settings(spark, settings):
         hubs = HotKeys.find(stored, keys)
-        table = hubs.scatter(stored, by=F.col("dst")).repartition(*hubs.join_columns).persist()
-        try:
+        with cached(hubs.scatter(stored, by=F.col("dst")).repartition(*hubs.join_columns)) as table:
             yield PartitionedEdges(table, hubs)
-        finally:
-            table.unpersist()
 
 
 def with_stay_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -1,31 +1,34 @@
-"""The first entries of a shared ranked list that each of its many readers has not seen."""
+"""The first entries of shared ranked charts that each of their many readers has not seen."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.operators.ranking import top_k_per_group
+from scorepath.operators.joins import lookup
 
 PAGE_SIZE = 1024
 
 
-def first_unseen_ranks(readers: DataFrame, seen: DataFrame, reader: str, k: int) -> DataFrame:
-    """For every reader the ``k`` smallest ranks from 1 that ``seen`` does not hold for them.
+def first_unseen(readers: DataFrame, seen: DataFrame, charts: DataFrame, reader: str, chart: str, k: int) -> DataFrame:
+    """Join every reader with the first ``k`` entries of their chart that they have not seen, and perhaps some later ones.
 
-    ``readers`` has one row per ``reader``, with ``seen_at_most``, an upper bound on their distinct rows in ``seen``
-    (``reader``, ``rank``). The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to
-    the readers' histories and not to the length of the list. Those ranks are checked page by page, which spreads a
-    very long history over many tasks. The result has the other columns of ``readers``, ``rank`` and ``position``.
+    * ``charts``: ``chart`` and a ``rank`` that runs from 1 without gaps.
+    * ``seen``: ``reader``, ``chart`` and ``rank``; repeats change nothing.
+    * ``readers``: distinct ``reader`` and ``chart``, with ``seen_at_most``, an upper bound on their ranks in ``seen``.
+
+    The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to the readers' histories
+    and not to the charts' lengths. Those ranks are checked page by page, which spreads a very long history over many
+    tasks. Every page yields its own first ``k``, which leaves the final cut to the caller.
     """
-    kept = [name for name in readers.columns if name != "seen_at_most"]
-    last_rank = F.col("seen_at_most").cast("long") + k
-    pages = readers.withColumn("_page", F.explode(F.sequence(F.lit(0), F.floor((last_rank - 1) / PAGE_SIZE))))
-    seen_on_page = seen.groupBy(reader, F.floor((F.col("rank") - 1) / PAGE_SIZE).alias("_page")).agg(
-        F.collect_set("rank").alias("_seen")
-    )
+    keys = [reader, chart]
+    last_page = F.floor((F.col("seen_at_most") + k - 1) / PAGE_SIZE)
+    pages = readers.withColumn("_page", F.explode(F.sequence(F.lit(0), last_page))).drop("seen_at_most")
+    seen_on_page = seen.groupBy(*keys, F.floor((F.col("rank") - 1) / PAGE_SIZE).alias("_page"))
+    seen_on_page = seen_on_page.agg(F.collect_set("rank").alias("_seen"))
+
     taken = F.coalesce("_seen", F.array().cast("array<long>"))
     before_page = F.col("_page") * PAGE_SIZE
     needed = F.sequence(before_page + 1, before_page + F.least(F.lit(PAGE_SIZE), F.array_size(taken) + k))
-    free = pages.join(seen_on_page, [reader, "_page"], "left").select(
-        *kept, F.explode(F.slice(F.array_except(needed, taken), 1, k)).alias("rank")
-    )
-    return top_k_per_group(free, [reader], ["rank"], k)
+    free = pages.join(seen_on_page, [*keys, "_page"], "left")
+    free = free.withColumn("rank", F.explode(F.slice(F.array_except(needed, taken), 1, k))).drop("_page", "_seen")
+    likely = readers.select(chart, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k))).alias("rank"))
+    return lookup(free, charts, [chart, "rank"], keys_like=likely)

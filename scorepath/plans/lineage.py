@@ -5,14 +5,23 @@ Intermediate results go to the shared folder that the cluster names in ``spark.c
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.sources import filesystem
 
-_RUN_FOLDER = f"scorepath-{uuid.uuid4().hex}"
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+_scratch_folder = ContextVar("scratch_folder", default=_unique("scorepath"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +41,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_scratch_folder.get()}/{_unique(label)}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove what this run wrote below its scratch paths. DataFrames that read from there stop working."""
-    filesystem.remove(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove that folder afterwards.
+
+    Results may read from scratch tables, so they have to be written or collected inside the block. Outside of any
+    such block, scratch tables stay until the shared folder's own retention removes them.
+    """
+    name = _unique("scorepath")
+    folder = f"{shared_folder(spark)}/{name}"
+    token = _scratch_folder.set(name)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        filesystem.remove(spark, folder)
+
+
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the block. Lineage stays, so lost partitions are computed again."""
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def materialize(df: DataFrame) -> DataFrame:

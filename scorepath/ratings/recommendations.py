@@ -11,7 +11,7 @@ from scorepath.operators.cooccurrence import top_partners
 from scorepath.operators.inequality import threshold_keys, value_keys
 from scorepath.operators.joins import lookup
 from scorepath.operators.ranking import top_k, top_k_per_group, with_position
-from scorepath.operators.unseen import first_unseen_ranks
+from scorepath.operators.unseen import first_unseen
 from scorepath.plans.lineage import materialize
 from scorepath.ratings.model import RatingTables, summed_tally, tally, tally_mean
 from scorepath.ratings.rankings import best_first, by_genre, with_scores
@@ -97,11 +97,8 @@ def best_unseen_of_favourite_genre(tables: RatingTables, k: int = 10, prior: Pri
     readers = materialize(favourite_genres(tables, prior).withColumnRenamed("facts", "seen_at_most"))
     history = lookup(tables.ratings.select("user_id", "movie_id"), readers.select("user_id", "genre"), "user_id")
     seen = lookup(history, charts.drop("bayesian_avg"), ["genre", "movie_id"])
-    picks = first_unseen_ranks(readers, seen, "user_id", k)
-    likely_picks = readers.select("genre", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k))).alias("rank"))
-    return lookup(picks, charts, ["genre", "rank"], keys_like=likely_picks).select(
-        "user_id", "position", "genre", "movie_id", "bayesian_avg"
-    )
+    picks = top_k_per_group(first_unseen(readers, seen, charts, "user_id", "genre", k), ["user_id"], ["rank"], k)
+    return picks.select("user_id", "position", "genre", "movie_id", "bayesian_avg")
 
 
 def similar_by_audience(tables: RatingTables, k: int = 10, min_shared_users: int = 2) -> DataFrame:

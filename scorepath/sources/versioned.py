@@ -37,7 +37,7 @@ class _VersionedFolder:
         return max((write.version + 1 for write in self._writes()), default=0)
 
     def _writes(self) -> list[_Write]:
-        writes = {}
+        writes = {}  # in name order, so a version's snapshot takes the place of its changes
         for marker in filesystem.find(self.spark, self.path, "v*-*-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             version, kind, _ = folder.rpartition("/v")[2].split("-")
@@ -49,8 +49,6 @@ class _VersionedFolder:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, writes: Sequence[_Write], schema: str) -> DataFrame:
-        if not writes:
-            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(filesystem.escape_glob(write.path) for write in writes))
 
 
@@ -70,7 +68,7 @@ class AppendTable(_VersionedFolder):
 class KeyedTable(_VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
-    An upsert writes only its own rows. Every ``snapshot_every`` writes the whole table is written instead, so a read
+    An upsert writes only its own rows. After ``snapshot_every`` of them the whole table is written too, so a read
     never merges more folders than that. Folders older than the latest snapshot are history and may be expired.
     """
 
@@ -78,6 +76,7 @@ class KeyedTable(_VersionedFolder):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._stored_schema = f"{schema}, _removed boolean, version bigint"
 
     def upsert(self, rows: DataFrame, version: int, remove: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``remove``, unless this version is already there.
@@ -93,36 +92,44 @@ class KeyedTable(_VersionedFolder):
         changes = changes.withColumn("version", F.lit(version).cast("long"))
         if not writes:
             self._write(changes.where(~F.col("_removed")), version, _SNAPSHOT)
-        elif len(writes) < self.snapshot_every:
-            self._write(changes, version, _CHANGES)
-        else:
-            self._write(self._apply(self._merged(writes, F.lit(True)), changes, changes), version, _SNAPSHOT)
+            return
+        self._write(changes, version, _CHANGES)
+        if len(writes) >= self.snapshot_every:
+            self._write(self._merged(F.lit(True)), version, _SNAPSHOT)
 
     def read(self, keys: Column | None = None, *, with_version: bool = False) -> DataFrame:
         """The current rows, with the ``version`` that wrote each if asked.
 
         ``keys`` is a condition on the key columns alone, which is applied in the scans.
         """
-        rows = self._merged(self._since_snapshot(), F.lit(True) if keys is None else keys).drop("_removed")
+        rows = self._merged(F.lit(True) if keys is None else keys).drop("_removed")
         return rows if with_version else rows.drop("version")
 
+    def rows_for(self, others: DataFrame, keys: Column | None = None) -> DataFrame:
+        """The current rows whose keys occur in ``others``. ``keys`` narrows the scans as in :meth:`read`."""
+        return self._match_keys(self.read(keys), others, "left_semi")
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        rows = self._scan([write for write in self._writes() if write.version == version], self._stored_schema)
+        return rows.where((F.col("version") == version) & ~F.col("_removed")).drop("version", "_removed")
+
     def _since_snapshot(self) -> list[_Write]:
         writes = self._writes()
         return writes[max((index for index, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0) :]
 
-    def _merged(self, writes: Sequence[_Write], keys: Column) -> DataFrame:
-        schema = f"{self.schema}, _removed boolean, version bigint"
-        snapshot = self._scan(writes[:1], schema).where(keys)
+    def _merged(self, keys: Column) -> DataFrame:
+        writes = self._since_snapshot()
+        snapshot = self._scan(writes[:1], self._stored_schema).where(keys)
         if len(writes) < 2:
             return snapshot
-        changes = latest = self._scan(writes[1:], schema).where(keys)
+        changes = latest = self._scan(writes[1:], self._stored_schema).where(keys)
         if len(writes) > 2:
             values = F.struct(*(name for name in changes.columns if name not in self.keys))
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_latest"))
             latest = latest.select(*self.keys, "_latest.*")
-        return self._apply(snapshot, changes, latest)
+        return self._match_keys(snapshot, changes, "left_anti").unionByName(latest.where(~F.col("_removed")))
 
-    def _apply(self, rows: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
-        touched_keys = touched.select(*(F.col(key).alias(f"_touched_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_touched_{key}")) for key in self.keys]
-        return rows.join(touched_keys, same_key, "left_anti").unionByName(latest.where(~F.col("_removed")))
+    def _match_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
+        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)

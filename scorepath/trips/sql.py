@@ -105,7 +105,7 @@ SELECT day, direction,
        station_id, count(*) AS trips
 FROM visits GROUP BY day, direction, station_id QUALIFY position <= 10"""
 
-BUSIEST_ROUTES = f"""WITH {GRAPH}
+APPROX_BUSIEST_ROUTES = f"""WITH {GRAPH}
 SELECT src, dst, count(*) AS trips, (sum(count(*)) OVER ())::BIGINT AS total_trips
 FROM edges GROUP BY src, dst QUALIFY count(*) * 1000 >= total_trips"""
 
