@@ -35,7 +35,7 @@ def estimate_betweenness(vertices: DataFrame, edges: DataFrame, tolerance: float
     batches, used, wanted = [], 0, min(count, FIRST_SOURCES)
     while used < wanted:
         sources = top_k(labels, [F.xxhash64("id"), "id"], wanted).where(F.col("position") > used)
-        share = F.col("dependency") / (count - 2)
+        share = F.col("dependency") * (count / ((count - 1) * (count - 2)))
         batch = _dependencies(links, sources.select(F.col("label").alias("id")), wanted - used)
         batches.append(materialize(batch.groupBy("id").agg(F.sum(share).alias("sum"), F.sum(share * share).alias("squares"))))
         used = wanted

@@ -64,7 +64,8 @@ SELECT row_number() OVER (ORDER BY round(mean_kills, 9) DESC NULLS LAST, player_
 FROM players QUALIFY position <= 10"""
 
 KILL_OVERVIEW = f"""WITH {SCORED_ROWS}
-SELECT count(*) AS games, avg(player_kills) AS mean_kills, (SELECT sum(kill_pairs)::BIGINT FROM players) AS kill_pairs,
+SELECT count(*) AS games, avg(player_kills) AS mean_kills,
+       (SELECT count(DISTINCT (player_name, player_kills)) FROM scored) AS kill_pairs,
        (SELECT max(mean_kills) FROM players) AS best_mean_kills
 FROM scored"""
 

@@ -6,6 +6,7 @@ import pytest
 
 from scorepath.plans.settings import scoped_settings
 from scorepath.session import create_session
+from tests.odd_rows import write_empty_tables, write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +29,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data(tmp_path_factory):
+    """The smallest data folder with awkward rows added to every table."""
+    return write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
