@@ -8,14 +8,14 @@ from scorepath.functions.numbers import parse_decimal
 EARTH_RADIUS_KM = 6371.0
 
 
-def parse_latitude(text: Column) -> Column:
+def parse_latitude(column: str) -> Column:
     """A decimal number within ±90, else null."""
-    return parse_decimal(text, limit=90)
+    return parse_decimal(column, limit=90)
 
 
-def parse_longitude(text: Column) -> Column:
+def parse_longitude(column: str) -> Column:
     """A decimal number within ±180, else null."""
-    return parse_decimal(text, limit=180)
+    return parse_decimal(column, limit=180)
 
 
 def great_circle_km(

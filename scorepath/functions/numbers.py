@@ -1,4 +1,7 @@
-"""Numbers read from text. Text that is not a number gives null and never stops a job."""
+"""Numbers read from text. Text that is not a number gives null and never stops a job.
+
+The parsers that jobs apply to many columns take a column's name and are written in SQL, which Spark builds in one call.
+"""
 
 import sys
 
@@ -7,20 +10,33 @@ from pyspark.sql import functions as F
 
 # Spark's own cast also accepts NaN, Infinity, hexadecimal floats and type suffixes such as 1d.
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def parse_decimal(text: Column, limit: float = sys.float_info.max) -> Column:
+def parse_decimal(column: str, limit: float = sys.float_info.max) -> Column:
     """A possibly padded decimal number as a double, if its magnitude is at most ``limit``."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) <= limit), value)
+    value = f"try_cast(`{column}` AS DOUBLE)"
+    return F.expr(f"CASE WHEN {_is_safe_to_cast(column)} AND abs({value}) <= {limit!r}D THEN {value} END")
 
 
-def parse_truncated_int(text: Column) -> Column:
+def parse_truncated_int(column: str) -> Column:
     """A possibly padded decimal number without its fraction, if that fits 32 bits: ``' 12.5'`` gives 12."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).try_cast("int")
+    return F.expr(f"CASE WHEN {_is_safe_to_cast(column)} THEN try_cast(try_cast(`{column}` AS DOUBLE) AS INT) END")
 
 
 def parse_exact_integer(text: Column, data_type: str) -> Column:
     """Optionally signed ASCII digits, with no padding or fraction, that fit ``data_type``."""
     return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
+
+
+def _is_safe_to_cast(column: str) -> str:
+    """Whether a cast to double gives a decimal number or null.
+
+    The pattern costs several times more than the cast, so text that ends in a digit and is not hexadecimal skips it.
+    Decimal commas do not, because they are common and a cast that fails is slow.
+    """
+    text = f"`{column}`"
+    return f"""(
+        substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'
+            AND NOT (contains({text}, 'x') OR contains({text}, 'X') OR contains({text}, ','))
+        OR {text} RLIKE r'{_DECIMAL}')"""

@@ -28,8 +28,8 @@ class MatchPoints:
 
 
 def comparable(score: Column) -> Column:
-    """A score without its floating-point noise, so that equal scores tie however they were summed."""
-    return F.round(score, SCORE_DECIMALS)
+    """A sort key for the score to nine decimals, so that equal scores tie however they were summed."""
+    return F.floor(score * 10.0**SCORE_DECIMALS + 0.5)
 
 
 def bayesian_average(count: Column, mean: Column, prior: Prior = Prior()) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31 23:59:59
 SECONDS_PER_HOUR = 3_600
 
+_PADDED = "yyyy-MM-dd HH:mm:ss"
 _YEAR_FIRST_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _DAY_FIRST_DATE = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
 
@@ -20,12 +21,17 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """Read ``yyyy-M-d H:m:s``, or ``d-M-yyyy`` as midnight. Other layouts and impossible dates give null."""
-    year_first = F.when(text.rlike(_YEAR_FIRST_TIME), text).when(
-        text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    )
-    return year_first.try_cast("timestamp_ntz")
+    text = f"`{column}`"
+    # Spares the usual, fully padded time the pattern: with the separators in these places the cast only takes digits.
+    separators = [f"substr({text}, {place}, 1) = '{mark}'" for place, mark in enumerate(_PADDED, 1) if not mark.isalpha()]
+    ends = f"{text} >= '1' AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'"
+    padded = " AND ".join([f"octet_length({text}) = {len(_PADDED)}", *separators, ends])
+    return F.expr(f"""try_cast(CASE
+        WHEN {padded} OR {text} RLIKE r'{_YEAR_FIRST_TIME}' THEN {text}
+        WHEN {text} RLIKE r'{_DAY_FIRST_DATE}' THEN regexp_replace({text}, r'{_DAY_FIRST_DATE}', '$3-$2-$1')
+        END AS TIMESTAMP_NTZ)""")
 
 
 def parse_bound(text: str) -> datetime:

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
 from scorepath.plans.lineage import checkpoint_measured
+from scorepath.plans.settings import scoped_settings
+from scorepath.plans.sizing import MAX_ROWS_PER_TASK
+
+PLAIN_ROW_BYTES = 32
 
 
 def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: int = 10) -> DataFrame:
@@ -26,7 +30,11 @@ def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: in
 
     state = vertices.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("id"), precision_bits).alias("sketch"))
     state = state.withColumns({"reached": F.lit(1), "closeness": F.lit(0.0), "distance": F.lit(0), "grew": F.lit(True)})
-    with partitioned(with_stay_edges(edges.select("src", "dst"), vertices), load=2**precision_bits // 32) as graph:
+    # A sketch weighs as much as many plain rows. Tasks are sized for that, so they can merge sketches without sorting.
+    load = max(1, 2**precision_bits // PLAIN_ROW_BYTES)
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": MAX_ROWS_PER_TASK // load}
+    links = with_stay_edges(edges.select("src", "dst"), vertices)
+    with partitioned(links, load=load) as graph, scoped_settings(edges.sparkSession, in_memory):
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 messages = graph.leaving(state).where(F.col("stay") | F.col("grew"))

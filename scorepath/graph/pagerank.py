@@ -1,14 +1,18 @@
 """Weighted PageRank to a guaranteed accuracy."""
 
 import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
 from scorepath.operators.joins import lookup
 from scorepath.plans.lineage import checkpoint_measured
 
+_ITERATES = ["x", *(f"x_{age}_ago" for age in range(1, STEPS_PER_CHECKPOINT + 1))]
+
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``id`` with its ``rank``; the ranks sum to 1 and each has a relative error below ``tolerance``.
@@ -21,17 +25,36 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = lookup(edges, totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     inflow = F.coalesce(F.sum(F.col("share") * F.col("x")), F.lit(0.0))
-    received = [(1 + damping * inflow).alias("x"), own("x").alias("earlier")]
-    change = F.max(F.abs(1 - F.col("earlier") / F.col("x")))
+    received = [(1 + damping * inflow).alias("x"), *(own(newer).alias(older) for newer, older in pairwise(_ITERATES))]
+
+    changes = [F.col(newer) - F.col(older) for newer, older in pairwise(_ITERATES)]
+    measures = {
+        "total": F.sum("x"),
+        "change": F.max(F.abs(changes[0]) / F.col("x")),
+        "products": F.array(*(F.sum(first * second / F.col("x")) for first in changes for second in changes)),
+    }
 
-    state = vertices.select("id", F.lit(1 / (1 - damping)).alias("x"))
+    state, start, misfits = vertices, F.lit(1 / (1 - damping)), []
     with partitioned(with_stay_edges(shares, vertices)) as graph:
         while True:
+            state = state.select("id", *(start.alias(name) for name in _ITERATES))
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = graph.leaving(state).groupBy(F.col("dst").alias("id")).agg(*received)
-            state, measured = checkpoint_measured(state, total=F.sum("x"), change=change)
+            state, measured = checkpoint_measured(state, **measures)
             if not measured["rows"] or measured["change"] * _error_per_change(measured["rows"], damping) < tolerance:
                 return state.select("id", (F.col("x") / (measured["total"] or 1)).alias("rank"))
+            # Plain steps always converge, so they take over for good if mixing ever fails to help.
+            misfits.append(measured["products"][0])
+            helping = all(later < damping * earlier for earlier, later in pairwise(misfits))
+            start = _best_mix(measured["products"]) if helping else F.col("x")
+
+
+def _best_mix(products: list[float]) -> Column:
+    """The weighted mean of the latest iterates whose changes cancel best (Anderson mixing), which halves the steps."""
+    matrix = np.reshape(products, (STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT))
+    weights = np.linalg.solve(matrix / matrix.trace() + 1e-12 * np.eye(len(matrix)), np.ones(len(matrix)))
+    mix = sum(F.col(name) * weight for name, weight in zip(_ITERATES, (weights / weights.sum()).tolist()))
+    return F.greatest(mix, F.lit(1.0))
 
 
 def _error_per_change(vertices: int, damping: float) -> float:

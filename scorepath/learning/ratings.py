@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.functions.scores import Prior, comparable, smoothed_mean
+from scorepath.functions.scores import Prior, smoothed_mean
 from scorepath.operators.joins import lookup
 from scorepath.operators.ranking import top_k_per_group, with_position
 from scorepath.operators.unseen import first_unseen
@@ -83,25 +83,36 @@ def personal_lists(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
     fans = audience * smoothed_mean(F.count_if("liked"), audience, Prior(mean=0.5, weight=5))
     stock = shelved.join(seen.groupBy("movie_id").agg(audience.alias("audience"), fans.alias("fans")), "movie_id")
     stock = materialize(stock.withColumn("appeal", F.col("fans") * F.sqrt("part")))
-    charts = with_position(stock.select("shelf", "movie_id", "part", "appeal"), [F.desc("appeal"), "movie_id"], ["shelf"], "rank")
+    charts = with_position(stock.select("shelf", "movie_id", "appeal"), [F.desc("appeal"), "movie_id"], ["shelf"], "rank")
     charts = materialize(charts)
 
-    history = lookup(seen.drop("liked"), charts.drop("appeal"), "movie_id")
-    readers = materialize(_interests(seen, history, stock))
-    offers = first_unseen(readers, history, charts.drop("part"), "user_id", "shelf", k)
-    scores = offers.groupBy("user_id", "movie_id").agg(F.max(F.col("interest") * F.col("appeal")).alias("score"))
+    history = seen.drop("liked")
+    readers = materialize(_promising(materialize(_interests(history, stock)), charts, k))
+    offers = first_unseen(readers, history, charts, "user_id", "shelf", k).where(_score() >= F.col("bar"))
+    scores = offers.repartition("user_id").groupBy("user_id", "movie_id").agg(F.max(_score()).alias("score"))
     return top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k).select("user_id", "position", "movie_id")
 
 
-def _interests(seen: DataFrame, history: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each user's ``interest`` in the shelves they chose from. The shelf of everything stands in for all the others."""
-    usual = stock.groupBy("shelf").agg((F.sum(F.col("audience") * F.col("part")) / seen.count()).alias("usual"))
-    chosen = history.groupBy("user_id", "shelf").agg(F.sum("part").alias("chosen"), F.count("*").alias("seen_at_most"))
-    chosen = chosen.join(seen.groupBy("user_id").agg(F.count("*").alias("movies")), "user_id")
-    lift = F.when(F.col("shelf") == "all", 0.0).otherwise(F.col("chosen") / F.col("usual"))
-    interest = smoothed_mean(lift, F.col("movies"), Prior(mean=1.0, weight=COMMON_INTEREST_WEIGHT))
-    compared = lookup(chosen, materialize(usual), "shelf")
-    return compared.select("user_id", "shelf", "seen_at_most", comparable(interest).alias("interest"))
+def _interests(history: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each user's ``interest`` in the shelves they chose from, relative to the shelf of everything."""
+    usual = stock.groupBy("shelf").agg((F.sum(F.col("audience") * F.col("part")) / history.count()).alias("usual"))
+    evidence = F.when(F.col("shelf") == "all", 0.0).otherwise(F.col("part") / F.col("usual"))
+    weighed = materialize(lookup(stock, usual, "shelf").select("movie_id", "shelf", evidence.alias("evidence")))
+    interest = 1 + F.sum("evidence") / COMMON_INTEREST_WEIGHT
+    chosen = lookup(history, weighed, "movie_id").groupBy("user_id", "shelf")
+    return chosen.agg(interest.alias("interest"), F.count("*").alias("seen_at_most"))
+
+
+def _promising(readers: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """The shelves whose first movie reaches the user's ``bar``: a score that ``k`` unseen movies are sure to reach."""
+    deepest = lookup(readers.withColumn("rank", F.col("seen_at_most") + k), charts, ["shelf", "rank"])
+    bars = deepest.groupBy("user_id").agg(F.max(_score()).alias("bar"))
+    fronts = lookup(readers, materialize(charts.where(F.col("rank") == 1)), "shelf")
+    return fronts.join(bars, "user_id", "left").fillna(0.0, ["bar"]).where(_score() >= F.col("bar")).select(*readers.columns, "bar")
+
+
+def _score() -> Column:
+    return F.col("interest") * F.col("appeal")
 
 
 def _effect(unexplained: Column) -> Column:

@@ -28,7 +28,7 @@ PARSERS = {
 def typed(match_stats: DataFrame) -> DataFrame:
     """Parse the time and the numbers among the text columns that are present. Bad text becomes null."""
     present = [name for name in PARSERS if name in match_stats.columns]
-    return match_stats.withColumns({name: PARSERS[name](F.col(name)) for name in present})
+    return match_stats.withColumns({name: PARSERS[name](name) for name in present})
 
 
 def scored(match_stats: DataFrame, points: MatchPoints = MatchPoints()) -> DataFrame:

@@ -1,33 +1,42 @@
 """Each item's exact top partners by the users they share.
 
-Counting shared users is a sparse matrix product whose cost grows with the square of a user's items. Three things keep
-that in check without changing the answer:
-
-* Items with too few users, and users with a single item, cannot contribute and go first.
-* The heaviest users are never expanded into pairs. Each gets one bit in a mask on their items, and the users that two
-  items share among them are the bits that their masks share. For pairs that only heavy users link, items with equal
-  masks are interchangeable, so only the best few of each mask are compared.
-* Everyone else's items are cut into bounded baskets, whose products are counted in many tasks and combined before
-  the shuffle.
+Counting shared users is a sparse matrix product whose cost grows with the square of a user's items. It is kept in check
+without changing the answer:
+
+* Pairs are not shuffled. Items are divided into blocks of equal work, each block gets its users' item lists, and only
+  the contenders for a top place leave it. Items too popular for one block are divided by user and summed afterwards.
+* The heaviest users are not multiplied out at all. Each gets one bit in a mask on their items, so the heavy users that
+  two items share are the bits that their masks share. Where only heavy users link two items, items with equal masks are
+  interchangeable, and only the best few of each mask are compared.
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.functions.scores import SCORE_DECIMALS, comparable
 from scorepath.operators.joins import lookup
+from scorepath.operators.pair_counting import count_block
 from scorepath.operators.ranking import top_k, top_k_per_group
 from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.plans.sizing import partitions_for
 
-BASKET_SIZE = 512
 MASK_BITS = 63
 
 
+@dataclass(frozen=True)
+class Budget:
+    """How much one row and one task take on. Neither figure affects the result."""
+
+    items_per_basket: int = 1024
+    pairs_per_block: int = 4_000_000
+
+
 def top_partners(
-    memberships: DataFrame, k: int, *, min_shared: int = 1, cosine: bool = False, basket_size: int = BASKET_SIZE
+    memberships: DataFrame, k: int, *, min_shared: int = 1, cosine: bool = False, budget: Budget = Budget()
 ) -> DataFrame:
     """Rank, for every ``item``, the ``k`` others that share at least ``min_shared`` of its users.
 
@@ -36,129 +45,110 @@ def top_partners(
     ``other``. Returns ``item``, ``position``, ``other``, ``shared`` and ``score``.
     """
     pairs = materialize(memberships.select("user", "item").distinct())
-    audiences = pairs.groupBy("item").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_shared)
-    items = audiences.select("item", (F.col("audience") if cosine else F.lit(1)).cast("double").alias("weight"))
-    sizes = pairs.groupBy("user").agg(F.count("*").alias("size"))
-    big_users, found = materialize_measured(sizes.where(F.col("size") > basket_size))
-
-    if found["rows"]:
-        items, counted = _count_with_heavy_users(pairs, items, big_users, k, min_shared, basket_size)
+    sizes, users = _user_sizes(pairs)
+    # Scores this close, before the division by the item's own weight, may tie once rounded.
+    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(users["rows"])
+    search = _Search(k + 1, min_shared, slack, budget)
+    details = [F.count("*").alias("weight")] if cosine else []
+
+    if users["largest"] <= budget.items_per_basket:
+        items = materialize(pairs.groupBy("item").agg(F.count("*").alias("listed"), *details))
+        counted = search.strongest_pairs(pairs, items, sizes, users)
     else:
-        counted = _count_pairs(pairs.withColumn("basket", F.lit(0)), split_users=False)
-        counted = _both_ways(counted.where(F.col("shared") >= min_shared))
-
+        heaviest = top_k(sizes.where(F.col("size") > budget.items_per_basket), [F.desc("size"), "user"], MASK_BITS)
+        bits = materialize(heaviest.select("user", F.expr("shiftleft(1L, position - 1)").alias("bit")))
+        details.append(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+        marked = pairs.join(F.broadcast(bits), "user", "left")
+        items = materialize(marked.groupBy("item").agg(F.count_if(F.col("bit").isNull()).alias("listed"), *details))
+        counted = search.with_heavy_users(marked.where(F.col("bit").isNull()).drop("bit"), items)
+
+    counted = counted.where((F.col("item") != F.col("other")) & (F.col("shared") >= min_shared))
     score = F.col("shared").cast("double")
     if cosine:
-        counted = _describe_both(counted, items.select("item", "weight"), pairs)
-        score = score / F.sqrt(F.col("weight") * F.col("other_weight"))
+        counted = _describe_both(materialize(counted), items.select("item", "weight"))
+        score = score / F.sqrt(F.col("weight").cast("double") * F.col("other_weight"))
     ranked = top_k_per_group(counted.withColumn("score", score), ["item"], [comparable(score).desc(), "other"], k)
     return ranked.select("item", "position", "other", "shared", "score")
 
 
-def _count_pairs(pairs: DataFrame, split_users: bool) -> DataFrame:
-    """The ``shared`` users of every ``item`` < ``other``, from rows of ``user``, ``basket`` and ``item``."""
-    baskets = pairs.groupBy("user", "basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    size = F.array_size("items").cast("long")
-    baskets, totals = materialize_measured(baskets.where((size > 1) | (F.col("basket") > 0)), work=F.sum(size * size))
-    spark = pairs.sparkSession
-
-    listed = baskets.repartition(partitions_for(spark, totals["work"] or 0), "user", "basket")
-    listed = listed.select("items", F.posexplode("items").alias("index", "item"))
-    found = listed.select("item", F.explode(F.slice("items", F.col("index") + 2, size.cast("int"))).alias("other"))
-    if split_users:
-        found = found.unionByName(_pairs_across_baskets(baskets.where(F.col("basket") > 0)))
-    return found.groupBy("item", "other").agg(F.count("*").alias("shared"))
-
-
-def _pairs_across_baskets(baskets: DataFrame) -> DataFrame:
-    later = baskets.select("user", F.col("basket").alias("later_basket"), F.col("items").alias("later_items"))
-    tiles = _spread_tiles(baskets, later, "user", F.col("basket") < F.col("later_basket"))
-    crossed = tiles.select(F.explode("items").alias("a"), "later_items").select("a", F.explode("later_items").alias("b"))
-    return crossed.select(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
-
-
-def _spread_tiles(first: DataFrame, later: DataFrame, owner: str, wanted: Column) -> DataFrame:
-    """Combine the baskets of one owner two by two. The combinations are listed, then spread, and only then filled."""
-    outline = first.select(owner, "basket").join(later.select(owner, "later_basket"), owner).where(wanted)
-    outline, found = materialize_measured(outline)
-    tiles = outline.join(first, [owner, "basket"]).join(later, [owner, "later_basket"])
-    partitions = partitions_for(first.sparkSession, found["rows"] * BASKET_SIZE**2)
-    return tiles.repartition(partitions, owner, "basket", "later_basket")
-
-
-def _count_with_heavy_users(
-    pairs: DataFrame, items: DataFrame, big_users: DataFrame, k: int, min_shared: int, basket_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The items with their masks, and exact counts, in both directions, for every pair that can reach a top ``k``."""
-    bits = top_k(big_users, [F.desc("size"), "user"], MASK_BITS).select("user", (F.col("position") - 1).alias("bit"))
-    marked = lookup(pairs, materialize(big_users.join(bits, "user", "left")), "user", "left")
-
-    heavy = marked.where(F.col("bit").isNotNull())
-    masks = heavy.groupBy("item").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-    items, largest = materialize_measured(items.join(masks, "item", "left").fillna({"mask": 0}), weight=F.max("weight"))
-
-    # Basket 0 holds all items of an ordinary user; the items of a big one are hashed to baskets from 1.
-    basket = F.coalesce(F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / basket_size)) + 1, F.lit(0))
-    counted = _count_pairs(marked.where(F.col("bit").isNull()).withColumn("basket", basket), split_users=True)
-    completed = _describe_both(counted, items.select("item", "mask"), pairs).select(
-        "item", "other", (F.col("shared") + _shared_bits()).alias("shared")
-    )
-    # Scores closer than this may tie after rounding, and then the smaller id wins.
-    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(largest["weight"] or 1)
-    candidates = _both_ways(completed.where(F.col("shared") >= min_shared)).unionByName(
-        _partners_by_mask(items, k, min_shared, slack, basket_size)
-    )
-    # Where both sources know a pair, the count by mask alone lacks its ordinary users.
-    return items, candidates.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-
-
-def _partners_by_mask(items: DataFrame, k: int, min_shared: int, slack: float, basket_size: int) -> DataFrame:
-    """Every item's best partners if only heavy users counted. Further shared users can only raise their scores."""
-    masked = items.where(F.bit_count("mask") >= min_shared)
-    members = masked.select(F.col("item").alias("other"), F.col("weight").alias("other_weight"), "mask")
-    leaders = _contenders(members.withColumn("shared", F.lit(1)), k + 1, slack).withColumnRenamed("mask", "other_mask")
-
-    askers = _baskets_by_bit(masked.select("mask").distinct(), "mask", basket_size)
-    offers = _baskets_by_bit(leaders.select("other", "other_weight", "other_mask"), "other_mask", basket_size)
-    offers = offers.withColumnsRenamed({"basket": "later_basket", "items": "later_items"})
-    tiles = _spread_tiles(askers, offers, "bit", F.lit(True))
-    met = tiles.select("bit", F.inline("items"), "later_items").select("bit", "mask", F.inline("later_items"))
-    at_highest_shared_bit = F.expr("shiftright(mask & other_mask, bit) = 1")
-    scored = met.where(at_highest_shared_bit).select("mask", "other", "other_weight", _shared_bits().alias("shared"))
-
-    best = materialize(_contenders(scored.where(F.col("shared") >= min_shared), k + 1, slack))
-    return lookup(masked, best, "mask").where(F.col("item") != F.col("other")).select("item", "other", "shared")
-
-
-def _baskets_by_bit(rows: DataFrame, mask: str, basket_size: int) -> DataFrame:
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1)
-    entries = materialize(rows.select(F.explode(set_bits).alias("bit"), F.struct(*rows.columns).alias("entry")))
-    baskets = entries.groupBy("bit").agg(F.ceil(F.count("*") / basket_size).alias("baskets"))  # at most MASK_BITS rows
-    placed = entries.join(F.broadcast(baskets), "bit").withColumn("basket", F.pmod(F.xxhash64("entry"), "baskets"))
-    return placed.groupBy("bit", "basket").agg(F.collect_list("entry").alias("items"))
-
-
-def _contenders(offers: DataFrame, keep: int, slack: float) -> DataFrame:
-    """Per ``mask``, the ``keep`` strongest offers and those that could tie with them."""
-    equals = ["mask", "shared", "other_weight"]
-    thinned = top_k_per_group(offers, equals, ["other"], keep).drop("position")
-    thinned = materialize(thinned.withColumn("strength", F.col("shared") / F.sqrt("other_weight")))
-    strongest = top_k_per_group(thinned, ["mask"], [F.desc("strength"), "other"], keep)
-    bars = strongest.groupBy("mask").agg((F.min("strength") - slack).alias("bar"))
-    return lookup(thinned, bars, "mask").where(F.col("strength") >= F.col("bar")).drop("strength", "bar")
-
-
-def _describe_both(counted: DataFrame, details: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the columns of ``details`` for ``item`` and, prefixed with ``other_``, for ``other``."""
-    renamed = {name: "other" if name == "item" else f"other_{name}" for name in details.columns}
-    described = lookup(counted, details, "item", keys_like=pairs)
-    return lookup(described, details.withColumnsRenamed(renamed), "other", keys_like=pairs.withColumnsRenamed(renamed))
-
-
-def _both_ways(counted: DataFrame) -> DataFrame:
-    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return counted.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
+@dataclass(frozen=True)
+class _Search:
+    """Finds the pairs that can be among an item's ``keep`` best, the item paired with itself included."""
+
+    keep: int
+    min_shared: int
+    slack: float
+    budget: Budget
+
+    def strongest_pairs(self, pairs: DataFrame, items: DataFrame, sizes: DataFrame, users: dict) -> DataFrame:
+        """The contenders with the users of ``pairs`` that they share. Masks take part in the choice, not in the count."""
+        keep, min_shared, slack = self.keep, self.min_shared, self.slack
+
+        def count(key: tuple[pa.Scalar], baskets: pa.Table) -> pa.Table:
+            return count_block(key[0].as_py(), baskets, keep, min_shared, slack)
+
+        needed = math.ceil(users["work"] / self.budget.pairs_per_block)
+        blocks = max(needed, partitions_for(pairs.sparkSession, users["pairs"]))
+        too_popular = F.col("listed") * (users["work"] / max(1, users["pairs"])) > self.budget.pairs_per_block / 2
+        by_item, by_user = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("item", "user"))
+        entries = lookup(pairs, items, "item").withColumn("block", F.when(too_popular, -1 - by_user).otherwise(by_item))
+
+        sent = self._send_baskets(entries.drop("listed"), sizes, users["largest"]).repartitionById(2 * blocks, "target")
+        id_type = dict(pairs.dtypes)["item"]
+        counts = sent.groupBy("target").applyInArrow(count, f"item {id_type}, other {id_type}, shared long")
+        return counts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+
+    def with_heavy_users(self, light_pairs: DataFrame, items: DataFrame) -> DataFrame:
+        """The contenders with all the users that they share, those in their masks included."""
+        light = materialize(self.strongest_pairs(light_pairs, items, *_user_sizes(light_pairs)))
+        in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+        completed = _describe_both(light, items.select("item", "mask"))
+        completed = completed.select("item", "other", (F.col("shared") + in_masks).alias("shared"))
+        # Where both searches find a pair, the one by masks lacks its other users.
+        found = completed.unionByName(self._partners_by_mask(items))
+        return found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
+
+    def _partners_by_mask(self, items: DataFrame) -> DataFrame:
+        """Every item's best partners if only heavy users counted. Further shared users can only raise their scores."""
+        masked = items.withColumn("listed", F.bit_count("mask")).where(F.col("listed") >= self.min_shared)
+        leaders = materialize(self._leaders(masked))
+        set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
+        pairs = leaders.select(F.explode(set_bits).alias("user"), "item")
+        found = self.strongest_pairs(pairs, leaders.drop("mask"), *_user_sizes(pairs))
+        per_mask = found.join(leaders.groupBy("mask").agg(F.min("item").alias("item")), "item").drop("item")
+        return lookup(masked, materialize(per_mask), "mask").select("item", "other", "shared")
+
+    def _leaders(self, masked: DataFrame) -> DataFrame:
+        """Of each mask, the items that beat all its others as partners: the lightest, and then the smallest ids."""
+        if "weight" not in masked.columns:
+            return top_k_per_group(masked, ["mask"], ["item"], self.keep).drop("position")
+        strength = 1 / F.sqrt("weight")
+        lightest = top_k_per_group(masked, ["mask"], ["weight", "item"], self.keep)
+        bars = lightest.groupBy("mask").agg((F.min(strength) - self.slack).alias("bar"))
+        close = lookup(masked, bars, "mask").where(strength >= F.col("bar"))
+        return top_k_per_group(close, ["mask", "weight"], ["item"], self.keep).select(*masked.columns)
+
+    def _send_baskets(self, entries: DataFrame, sizes: DataFrame, largest: int) -> DataFrame:
+        """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them."""
+        lists = [F.collect_list(name).alias(name) for name in entries.columns if name != "user"]
+        limit = self.budget.items_per_basket
+        if largest <= limit:
+            return entries.groupBy("user").agg(*lists).withColumn("target", F.explode(F.array_distinct("block")))
+        entries = materialize(lookup(entries, sizes.where(F.col("size") > limit), "user", "left"))
+        basket = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / limit)).alias("basket")
+        baskets = entries.groupBy("user", basket).agg(*lists).drop("basket")
+        return lookup(entries.select("user", F.col("block").alias("target")).distinct(), baskets, "user")
+
+
+def _user_sizes(pairs: DataFrame) -> tuple[DataFrame, dict]:
+    """Each user's ``size``; and the number of users (``rows``), the ``largest`` size, their sum and their squares'."""
+    size = F.col("size")
+    sizes = pairs.groupBy("user").agg(F.count("*").alias("size"))
+    sizes, measured = materialize_measured(sizes, largest=F.max(size), pairs=F.sum(size), work=F.sum(size**2))
+    return sizes, {name: value or 0 for name, value in measured.items()}
 
 
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
+def _describe_both(counted: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the columns of ``details`` for ``item`` and, prefixed with ``other_``, for ``other``."""
+    renamed = {name: "other" if name == "item" else f"other_{name}" for name in details.columns}
+    return lookup(lookup(counted, details, "item"), details.withColumnsRenamed(renamed), "other", keys_like=counted)

@@ -1,34 +1,52 @@
 """The first entries of shared ranked charts that each of their many readers has not seen."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorepath.operators.joins import lookup
+from scorepath.operators.ranking import top_k_per_group
 
-PAGE_SIZE = 1024
+PAGE_SIZE = 64  # the ranks of a page are the bits of one long
 
 
-def first_unseen(readers: DataFrame, seen: DataFrame, charts: DataFrame, reader: str, chart: str, k: int) -> DataFrame:
-    """Join every reader with the first ``k`` entries of their chart that they have not seen, and perhaps some later ones.
+def first_unseen(readers: DataFrame, history: DataFrame, charts: DataFrame, reader: str, chart: str, k: int) -> DataFrame:
+    """Join every reader with the first ``k`` entries of their chart that they have not seen, ``position`` from 1.
 
-    * ``charts``: ``chart`` and a ``rank`` that runs from 1 without gaps.
-    * ``seen``: ``reader``, ``chart`` and ``rank``; repeats change nothing.
-    * ``readers``: distinct ``reader`` and ``chart``, with ``seen_at_most``, an upper bound on their ranks in ``seen``.
+    * ``history``: ``reader`` and the id of an entry that they have seen; repeats change nothing.
+    * ``charts``: ``chart``, that id, and a ``rank`` that runs from 1 without gaps.
+    * ``readers``: distinct ``reader`` and ``chart``, with ``seen_at_most``, a bound on the entries seen of that chart.
 
-    The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to the readers' histories
-    and not to the charts' lengths. Those ranks are checked page by page, which spreads a very long history over many
-    tasks. Every page yields its own first ``k``, which leaves the final cut to the caller.
+    The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to the histories and not to
+    the charts' lengths. Those ranks are ticked off page by page, which spreads a very long history over many tasks.
     """
-    keys = [reader, chart]
-    last_page = F.floor((F.col("seen_at_most") + k - 1) / PAGE_SIZE)
-    pages = readers.withColumn("_page", F.explode(F.sequence(F.lit(0), last_page))).drop("seen_at_most")
-    seen_on_page = seen.groupBy(*keys, F.floor((F.col("rank") - 1) / PAGE_SIZE).alias("_page"))
-    seen_on_page = seen_on_page.agg(F.collect_set("rank").alias("_seen"))
-
-    taken = F.coalesce("_seen", F.array().cast("array<long>"))
-    before_page = F.col("_page") * PAGE_SIZE
-    needed = F.sequence(before_page + 1, before_page + F.least(F.lit(PAGE_SIZE), F.array_size(taken) + k))
-    free = pages.join(seen_on_page, [*keys, "_page"], "left")
-    free = free.withColumn("rank", F.explode(F.slice(F.array_except(needed, taken), 1, k))).drop("_page", "_seen")
+    entry = [name for name in history.columns if name != reader]
+    seen = lookup(lookup(history, charts.select(chart, *entry, "rank"), entry), readers, [reader, chart])
+    seen = seen.where(F.col("rank") <= F.col("seen_at_most") + k)
+
+    # The first free ranks lie at the very start, or close behind a rank that was seen.
+    offset, spare_pages = F.col("rank") - 1, math.ceil(k / PAGE_SIZE)
+    starts = readers.select("*", F.explode(F.lit(list(range(spare_pages)))).alias("page"), F.lit(0).alias("ticks"))
+    tick = F.call_function("shiftleft", F.lit(1).cast("long"), (offset % PAGE_SIZE).cast("int"))
+    ticked = seen.withColumn("ahead", F.explode(F.lit(list(range(spare_pages + 1))))).select(
+        *readers.columns,
+        (F.floor(offset / PAGE_SIZE) + F.col("ahead")).alias("page"),
+        F.when(F.col("ahead") == 0, tick).otherwise(0).alias("ticks"),
+    )
+    notes = starts.unionByName(ticked.where(F.col("page") * PAGE_SIZE < F.col("seen_at_most") + k))
+    pages = notes.groupBy(*readers.columns, "page").agg(F.bit_or("ticks").alias("ticks"))
+
+    room = PAGE_SIZE - F.bit_count("ticks")
+    pages = top_k_per_group(pages.where(room > 0), [reader, chart], ["page"], k)
+    pages = pages.withColumn("before", F.sum(room).over(Window.partitionBy(reader, chart).orderBy("page")) - room)
+    last_slot = F.least(F.bit_count("ticks") + k, F.lit(PAGE_SIZE)) - 1
+    slots = pages.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).where(F.getbit("ticks", "slot") == 0)
+    free_so_far = F.bit_count(F.call_function("shiftleft", F.bitwise_not("ticks"), PAGE_SIZE - 1 - F.col("slot")))
+    free = slots.select(
+        *readers.columns,
+        (F.col("page") * PAGE_SIZE + F.col("slot") + 1).alias("rank"),
+        (F.col("before") + free_so_far).cast("int").alias("position"),
+    )
     likely = readers.select(chart, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k))).alias("rank"))
-    return lookup(free, charts, [chart, "rank"], keys_like=likely)
+    return lookup(free.where(F.col("position") <= k), charts, [chart, "rank"], keys_like=likely).drop("seen_at_most")

@@ -4,14 +4,17 @@ A merge writes only the delivered rows that count, and takes effect all at once.
 crash, leaves the same ratings and movies. Each stored row keeps the ``action`` that last wrote it.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorepath.plans.lineage import materialize
 from scorepath.ratings.files import MOVIES_FILE, RATINGS_FILE, REJECTED_SCHEMA, accepted_rows, parse_lines, rejected_lines
 from scorepath.sources.versioned import AppendTable, KeyedTable
 
 
-class _DeliveryTarget:
+class _DeliveryTarget(ABC):
     """A folder with the table ``current`` and the delivered lines that were ``rejected``."""
 
     file_name: str
@@ -32,15 +35,21 @@ class _DeliveryTarget:
         version = self.current.next_version()
         parsed = parse_lines(lines, self.file_name)
         self.rejected.append(rejected_lines(parsed, self.file_name), version)
-        self.current.upsert(self._changes(accepted_rows(parsed), self.current.read()), version)
+        delivered = materialize(self._one_per_key(accepted_rows(parsed)))
+        self.current.upsert(self._changes(delivered, self.current.rows_for(delivered)), version)
         action = F.when(F.col("version") == version, F.col("action")).otherwise(self.not_written)
         return self.current.read(with_version=True).withColumn("action", action).drop("version")
 
     def _initial(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    @abstractmethod
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        """The row that counts for each key."""
+
+    @abstractmethod
     def _changes(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The delivered rows to write, with their ``action``."""
 
 
 class CurrentRatings(_DeliveryTarget):
@@ -56,16 +65,16 @@ class CurrentRatings(_DeliveryTarget):
     not_written = "kept"
 
     def _initial(self, rows: DataFrame) -> DataFrame:
-        return self._latest(rows.dropna(subset=self.keys))
+        return self._one_per_key(rows.dropna(subset=self.keys))
 
     def _changes(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
         times = stored.select(*self.keys, F.struct("rated_at").alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(F.struct("rated_at") > F.col("stored"), "updated")
-        compared = self._latest(delivered).join(times, self.keys, "left").withColumn("action", action)
+        compared = delivered.join(times, self.keys, "left").withColumn("action", action)
         return compared.dropna(subset=["action"]).drop("stored")
 
-    def _latest(self, ratings: DataFrame) -> DataFrame:
-        winners = ratings.groupBy(*self.keys).agg(F.max(F.struct("rated_at", "rating")).alias("winner"))
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        winners = rows.groupBy(*self.keys).agg(F.max(F.struct("rated_at", "rating")).alias("winner"))
         return winners.select(*self.keys, "winner.rating", "winner.rated_at")
 
 
@@ -80,13 +89,12 @@ class Catalogue(_DeliveryTarget):
     keys = ["movie_id"]
     not_written = "untouched"
 
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("movie_id").agg(F.max_by(F.struct("title", "genres"), "line_id").alias("last"))
+        return last.select("movie_id", "last.*")
+
     def _changes(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
         details = F.struct("title", "genres")
-        last = delivered.groupBy("movie_id").agg(F.max_by(details, "line_id").alias("delivered"))
-        compared = last.join(stored.select("movie_id", details.alias("stored")), "movie_id", "left")
-        action = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("delivered") == F.col("stored"), "unchanged")
-            .otherwise("updated")
-        )
-        return compared.select("movie_id", "delivered.*", action.alias("action"))
+        compared = delivered.join(stored.select("movie_id", details.alias("stored")), "movie_id", "left")
+        action = F.when(F.col("stored").isNull(), "inserted").when(details == F.col("stored"), "unchanged")
+        return compared.withColumn("action", action.otherwise("updated")).drop("stored")

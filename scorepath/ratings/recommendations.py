@@ -95,9 +95,7 @@ def best_unseen_of_favourite_genre(tables: RatingTables, k: int = 10, prior: Pri
     charts = materialize(with_position(listed, best_first("bayesian_avg"), ["genre"], "rank"))
 
     readers = materialize(favourite_genres(tables, prior).withColumnRenamed("facts", "seen_at_most"))
-    history = lookup(tables.ratings.select("user_id", "movie_id"), readers.select("user_id", "genre"), "user_id")
-    seen = lookup(history, charts.drop("bayesian_avg"), ["genre", "movie_id"])
-    picks = top_k_per_group(first_unseen(readers, seen, charts, "user_id", "genre", k), ["user_id"], ["rank"], k)
+    picks = first_unseen(readers, tables.ratings.select("user_id", "movie_id"), charts, "user_id", "genre", k)
     return picks.select("user_id", "position", "genre", "movie_id", "bayesian_avg")
 
 

@@ -13,8 +13,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One of the input tables as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A stream refuses the plain path of a single file, but takes a pattern that matches it.
+    # A stream refuses the plain path of a single file, but takes a pattern that matches it. A pattern may also match
+    # nothing, so the table is first opened in the ordinary way, which fails if it is missing.
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}}}.parquet")
 
 

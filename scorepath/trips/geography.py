@@ -33,7 +33,7 @@ def closest_station(vertices: DataFrame, station_id: str) -> DataFrame:
 def measure_trips(trips: DataFrame) -> DataFrame:
     """Raw trips with typed times and coordinates, ``distance_km``, ``duration_ms`` and, if positive, ``speed_kmh``."""
     parsers = {**TRIP_COORDINATES, "started_at": parse_time, "ended_at": parse_time}
-    typed = trips.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+    typed = trips.withColumns({name: parse(name) for name, parse in parsers.items()})
     measured = typed.withColumns(
         {
             "distance_km": great_circle_km(*map(F.col, TRIP_COORDINATES)),

@@ -28,7 +28,7 @@ def trip_end(side: str) -> Column:
 def sightings(trips: DataFrame) -> DataFrame:
     """Both ends of every trip that have a station id, with typed coordinates, from one scan."""
     ends = trips.select(F.inline(F.array(trip_end("start"), trip_end("end")))).dropna(subset=["id"])
-    return ends.withColumns({"latitude": parse_latitude(ends.latitude), "longitude": parse_longitude(ends.longitude)})
+    return ends.withColumns({"latitude": parse_latitude("latitude"), "longitude": parse_longitude("longitude")})
 
 
 def stations(trips: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def edges_of(trips: DataFrame) -> DataFrame:
     return trips.where(has_both_stations()).select(
         F.col("ride_id").alias("id"),
         "rideable_type",
-        *(parse_time(F.col(name)).alias(name) for name in ("started_at", "ended_at")),
+        *(parse_time(name).alias(name) for name in ("started_at", "ended_at")),
         F.col("start_station_id").alias("src"),
         F.col("end_station_id").alias("dst"),
     )
