@@ -55,7 +55,15 @@ def parse_strict_json(text: Column, schema: StructType) -> Column:
     items = parsed["_items"]
     record = F.get(items, 0).dropFields("_end")
     whole = parsed["corrupt"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)["_end"]
-    return F.when(whole & _texts_are_strings(text, record, schema), record)
+    return F.when(whole & _texts_are_strings(text, record, schema) & _lists_have_no_gaps(text, record, schema), record)
+
+
+def _lists_have_no_gaps(text: Column, record: Column, schema: StructType) -> Column:
+    complete = F.lit(True)
+    for field in schema:
+        if isinstance(field.dataType, ArrayType):
+            complete &= F.coalesce(F.forall(record[field.name], lambda element: element.isNotNull()), F.lit(True))
+    return ~text.contains("null") | complete
 
 
 def _texts_are_strings(text: Column, record: Column, schema: StructType) -> Column:

@@ -24,9 +24,7 @@ def repaired_line() -> Column:
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the ``record`` of every ``line``, or null if the repair does not make it one JSON object of that shape."""
     repaired = use_all_cores(lines).withColumn("record", escape_backslashes(repaired_line()))
-    parsed = with_columns_once(repaired, {"record": parse_strict_json(F.col("record"), REVIEW_RECORD)})
-    has_gap = F.exists("record.reviews", lambda review: review.isNull())
-    return parsed.withColumn("record", F.when(has_gap, None).otherwise(F.col("record")))
+    return with_columns_once(repaired, {"record": parse_strict_json(F.col("record"), REVIEW_RECORD)})
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

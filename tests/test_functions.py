@@ -122,5 +122,6 @@ def test_strict_json_takes_exactly_one_object_of_the_schema(spark):
     # Made up for the test: each line is wrong in one way.
     bad = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{},"x":1', "{}]}", '{"a":NaN}', '{"a":1,}', "{'a':1}", '{"a":"\t"}']
     bad += ['{"user_id": 5}', '{"reviews": "x"}', '{"reviews": {}}', '{"reviews": [1]}', '{"reviews": [{"review": []}]}']
+    bad += ['{"reviews": [{}, null]}']
     parsed = evaluate(spark, good + bad, TEXT, repair.parse_strict_json(F.col("text"), REVIEW_RECORD))
     assert [text for text, record in zip(good + bad, parsed) if record is not None] == good
