@@ -191,7 +191,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
-    command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+    summary = function.__doc__
+    command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
     command.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many rows of the result to print")
     command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead")
     return command

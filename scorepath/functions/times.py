@@ -25,7 +25,8 @@ def parse_time(column: str) -> Column:
     """Read ``yyyy-M-d H:m:s``, or ``d-M-yyyy`` as midnight. Other layouts and impossible dates give null."""
     text = f"`{column}`"
     # Spares the usual, fully padded time the pattern: with the separators in these places the cast only takes digits.
-    separators = [f"substr({text}, {place}, 1) = '{mark}'" for place, mark in enumerate(_PADDED, 1) if not mark.isalpha()]
+    marks = {place: mark for place, mark in enumerate(_PADDED, start=1) if not mark.isalpha()}
+    separators = [f"substr({text}, {place}, 1) = '{mark}'" for place, mark in marks.items()]
     ends = f"{text} >= '1' AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'"
     padded = " AND ".join([f"octet_length({text}) = {len(_PADDED)}", *separators, ends])
     return F.expr(f"""try_cast(CASE

@@ -1,22 +1,27 @@
-"""Betweenness in an undirected graph with costs, estimated from the cheapest paths of sampled sources.
+"""Betweenness in an undirected graph with costs, estimated from the cheapest paths between sampled pairs.
 
-Path shares are accumulated as by Brandes. A path counts for a vertex in proportion to how far along it the vertex lies
-(the linear scaling of Geisberger, Sanders and Schultes). Over both directions that evens out, and it stops the
-neighbours of a sampled source from being overrated. Each search runs across the cluster, all of a batch together.
+Many sources are searched at once, each in its own *lane*. The paths are then traced back from a sample of targets per
+source and counted from both ends, so that tied paths share their credit exactly.
+
+There are two unbiased ways to give that credit. The *even* one treats all vertices of a path alike and suits a graph
+with one dominant hub. The *scaled* one, by Geisberger, Sanders and Schultes, grows along the path, which keeps the
+neighbours of a source from being overrated. Whichever varies less between the sources is used.
 """
 
-import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.graph.edges import both_ways, relabel, shuffled_labels
-from scorepath.graph.propagation import PartitionedEdges, partitioned
-from scorepath.operators.ranking import top_k
-from scorepath.plans.lineage import checkpoint_measured, materialize
+from scorepath.graph.edges import both_ways, relabel, reverse
+from scorepath.graph.lanes import serves_lane, steps_towards_sources
+from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges, partitioned
+from scorepath.operators.ranking import with_position
+from scorepath.plans.lineage import checkpoint_measured, materialize, materialize_measured
 
-FIRST_SOURCES = 96
+LANES = 112
+TARGETS_PER_SOURCE = 256
 STANDARD_ERRORS = 4
 
 
@@ -24,75 +29,75 @@ def estimate_betweenness(vertices: DataFrame, edges: DataFrame, tolerance: float
     """Each ``id`` with the share of cheapest paths between two other vertices that pass through it.
 
     ``edges`` lists each connection once, with a positive integer ``cost``. Sources are added until, for every vertex,
-    four standard errors are within ``tolerance``. A graph with few vertices is thus computed exactly.
+    four standard errors are within ``tolerance``, or none is left. A graph of up to 112 vertices is computed exactly.
     """
-    labels = shuffled_labels(vertices)
-    count = labels.count()
+    # In a random order any run of labels is a fair sample.
+    labels = with_position(vertices.select("id"), [F.xxhash64("id"), "id"], name="label")
+    labels, measured = materialize_measured(labels.withColumn("label", F.col("label") - 1))
+    count = measured["rows"]
     if count < 3:
         return labels.select("id", F.lit(0.0).alias("betweenness"))
     links = both_ways(materialize(relabel(edges.select("src", "dst", "cost"), labels)))
 
-    batches, used, wanted = [], 0, min(count, FIRST_SOURCES)
-    while used < wanted:
-        sources = top_k(labels, [F.xxhash64("id"), "id"], wanted).where(F.col("position") > used)
-        share = F.col("dependency") * (count / ((count - 1) * (count - 2)))
-        batch = _dependencies(links, sources.select(F.col("label").alias("id")), wanted - used)
-        batches.append(materialize(batch.groupBy("id").agg(F.sum(share).alias("sum"), F.sum(share * share).alias("squares"))))
-        used = wanted
-        mean = F.sum("sum") / used
-        moments = reduce(DataFrame.unionByName, batches).groupBy(F.col("id").alias("label"))
-        moments = moments.agg(mean.alias("mean"), (F.sum("squares") / used - mean * mean).alias("variance"))
-        variance = moments.agg(F.max("variance")).first()[0] or 0.0
-        wanted = min(count, math.ceil(variance * (STANDARD_ERRORS / tolerance) ** 2))
-        if wanted > used:
-            wanted = min(count, max(wanted, used + FIRST_SOURCES // 2))
-
+    batches = []
+    for first in range(0, count, LANES):
+        sources = range(first, min(count, first + LANES))
+        batches.append(materialize(_estimates_per_source(links, sources, count)))
+        means, variance = _steadier_means(reduce(DataFrame.unionByName, batches), sources.stop)
+        if variance / sources.stop <= (tolerance / STANDARD_ERRORS) ** 2:
+            break
     estimate = F.least(F.coalesce("mean", F.lit(0.0)), F.lit(1.0))
-    return labels.join(moments, "label", "left").select("id", estimate.alias("betweenness"))
-
-
-def _dependencies(links: DataFrame, sources: DataFrame, searches: int) -> DataFrame:
-    """Per ``source`` and ``id``, the scaled number of targets whose cheapest paths lead through that vertex."""
-    with partitioned(links, load=searches) as graph:
-        reached = _count_cheapest_paths(graph, sources)
-        offers = graph.leaving(reached).select(
-            "source", F.col("dst").alias("id"), (F.col("total") + F.col("cost")).alias("total"), "src"
-        )
-        ends = reached.select("source", "id", F.col("total").alias("least"))
-        last_steps = offers.join(ends.hint("shuffle_hash"), ["source", "id"]).where(F.col("total") <= F.col("least"))
-        steps_back = materialize(last_steps.select("source", F.col("id").alias("src"), F.col("src").alias("dst")))
-
-    targets = reached.where(F.col("total") > 0)
-    wave = targets.select("source", "id", (1 / (F.col("paths") * F.col("total"))).alias("pull"))
-    waves = []
-    with partitioned(steps_back, ["source", "src"]) as graph:
-        while True:
-            pulled = graph.leaving(wave).groupBy("source", F.col("dst").alias("id")).agg(F.sum("pull").alias("pull"))
-            wave, measured = checkpoint_measured(pulled)
-            waves.append(wave)
-            if not measured["rows"]:
-                break
-    pulls = reduce(DataFrame.unionByName, waves).groupBy("source", "id").agg(F.sum("pull").alias("pull"))
-    dependency = 2 * F.col("total") * F.col("paths") * F.col("pull")
-    return pulls.join(targets, ["source", "id"]).select("source", "id", dependency.alias("dependency"))
-
-
-def _count_cheapest_paths(graph: PartitionedEdges, sources: DataFrame) -> DataFrame:
-    """Per ``source`` and reachable ``id``, the least ``total`` cost and the number of ``paths`` that have it.
-
-    Step ``n`` extends only the ``new`` paths, those of ``n - 1`` edges, so every path is counted once.
-    """
-    state = sources.select(F.col("id").alias("source"), "id", F.lit(0).cast("long").alias("total"))
-    state = state.withColumns({"paths": F.lit(1.0), "new": F.lit(1.0)})
-    extended = ["source", F.col("dst").alias("id"), (F.col("total") + F.col("cost")).alias("total")]
-    summed = [F.sum("paths").alias("paths"), F.sum("new").alias("new")]
-    cheapest = [F.min("total").alias("total"), *(F.min_by(name, "total").alias(name) for name in ("paths", "new"))]
+    return labels.join(means, "label", "left").select("id", estimate.alias("betweenness"))
+
+
+def _steadier_means(estimates: DataFrame, sources: int) -> tuple[DataFrame, float]:
+    """Each ``label`` with its ``mean`` by the method whose largest variance is smaller, and that variance."""
+    mean, mean_square = (F.sum(F.col("estimate") ** power) / sources for power in (1, 2))
+    moments = estimates.groupBy("method", F.col("id").alias("label"))
+    moments = moments.agg(mean.alias("mean"), (mean_square - mean * mean).alias("variance"))
+    worst_cases = moments.groupBy("method").agg(F.max("variance").alias("variance"))
+    method, variance = worst_cases.orderBy("variance", "method").first() or (None, 0.0)
+    return moments.where(F.col("method") == method), variance
+
+
+def _estimates_per_source(links: DataFrame, sources: range, count: int) -> DataFrame:
+    """For every source, ``id`` and ``method`` an ``estimate`` of the betweenness. Zeros are left out."""
+    spark = links.sparkSession
+    lanes = spark.range(len(sources), numPartitions=1).toDF("lane")
+    source, targets = F.col("lane") + sources.start, min(count, TARGETS_PER_SOURCE)
+    draws = lanes.withColumn("draw", F.explode(F.sequence(source * targets, (source + 1) * targets - 1)))
+    ends = draws.withColumns(dict.fromkeys(["target", "id"], F.col("draw") % count))
+
+    with partitioned(steps_towards_sources(links, spark.range(count), sources)) as graph:
+        onward = _count_paths(graph, ends, ["lane", "target"], serves_lane())
+        walked = graph.leaving(onward.select("lane", "id").distinct()).where(serves_lane())
+        walked = materialize(walked.select("lane", "src", "dst", "cost"))
+    with partitioned(reverse(walked), ["lane", "src"]) as graph:
+        inward = _count_paths(graph, lanes.withColumn("id", source), ["lane"], F.lit(True))
+
+    whole = inward.select("lane", F.col("id").alias("target"), F.col("paths").alias("all_paths"))
+    before = inward.select("lane", "id", F.col("paths").alias("paths_before"), F.col("total").alias("before"))
+    passed = onward.join(whole, ["lane", "target"]).join(before, ["lane", "id"]).where("before > 0 AND total > 0")
+    per_draw = count**2 / (targets * (count - 1) * (count - 2))
+    credit = F.col("paths_before") * F.col("paths") / F.col("all_paths") * per_draw
+    progress = F.col("before") / (F.col("before") + F.col("total"))
+    sums = passed.groupBy("lane", "id").agg(F.sum(credit).alias("even"), F.sum(2 * progress * credit).alias("scaled"))
+    return sums.unpivot("id", ["even", "scaled"], "method", "estimate")
+
+
+def _count_paths(graph: PartitionedEdges, starts: DataFrame, keys: Sequence[str], usable: Column) -> DataFrame:
+    """The number of ``paths`` from each start to every ``id``, and their ``total`` cost, over edges without a cycle."""
+    summed = [F.sum("paths").alias("paths"), F.min("total").alias("total")]
+    advanced = [*keys, F.col("dst").alias("id"), "paths", (F.col("total") + F.col("cost")).alias("total")]
+    wave = starts.select(*keys, "id", F.lit(1.0).alias("paths"), F.lit(0).cast("long").alias("total"))
+    finished = [wave]
     while True:
-        offers = graph.leaving(state.where(F.col("new") > 0)).select(*extended, F.col("new").alias("paths"), "new")
-        if graph.hubs:
-            offers = offers.groupBy("source", "id", "total").agg(*summed)
-        known = state.withColumn("new", F.lit(0.0)).unionByName(offers).repartition("source", "id")
-        state = known.groupBy("source", "id", "total").agg(*summed).groupBy("source", "id").agg(*cheapest)
-        state, measured = checkpoint_measured(state, extending=F.count_if(F.col("new") > 0))
-        if not measured["extending"]:
-            return state.drop("new")
+        waves = []
+        for steps_left in reversed(range(STEPS_PER_CHECKPOINT)):
+            wave = graph.leaving(wave).where(usable).select(*advanced).groupBy(*keys, "id").agg(*summed)
+            waves.append(wave.withColumn("latest", F.lit(steps_left == 0)))
+        stored, measured = checkpoint_measured(reduce(DataFrame.unionByName, waves), moving=F.count_if("latest"))
+        finished.append(stored.drop("latest"))
+        if not measured["moving"]:
+            return materialize(reduce(DataFrame.unionByName, finished).groupBy(*keys, "id").agg(*summed))
+        wave = stored.where("latest").drop("latest")

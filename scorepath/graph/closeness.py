@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
 from scorepath.plans.lineage import checkpoint_measured
 from scorepath.plans.settings import scoped_settings
-from scorepath.plans.sizing import MAX_ROWS_PER_TASK
-
-PLAIN_ROW_BYTES = 32
+from scorepath.plans.sizing import MAX_ROWS_PER_TASK, PLAIN_ROW_BYTES
 
 
 def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: int = 10) -> DataFrame:

@@ -43,7 +43,9 @@ class _Level:
     def __init__(self, links: DataFrame):
         self.links = materialize(links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
         inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-        degrees = self.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"), inside.alias("inside"))
+        degrees = self.links.groupBy(F.col("src").alias("id")).agg(
+            F.sum("weight").alias("degree"), inside.alias("inside")
+        )
         self.degrees, sums = materialize_measured(
             degrees, total=F.sum("degree"), inside=F.sum("inside"), squares=F.sum(F.col("degree") ** 2)
         )

@@ -56,13 +56,15 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def follow_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each ``label`` that is an ``id`` of ``merged`` by its label there."""
     moves = merged.select(F.col("id").alias("label"), F.col("label").alias("new_label"))
-    return materialize(lookup(labels, moves, "label", "left").select("id", F.coalesce("new_label", "label").alias("label")))
+    moved = lookup(labels, moves, "label", "left")
+    return materialize(moved.select("id", F.coalesce("new_label", "label").alias("label")))
 
 
 def _smallest_label_each_way(links: DataFrame) -> DataFrame:
     """Both searches run as one, on a forward copy of the graph with even ids and a backward copy with odd ids."""
     src, dst = F.col("src") * 2, F.col("dst") * 2
-    forward, backward = F.struct(src.alias("src"), dst.alias("dst")), F.struct((dst + 1).alias("src"), (src + 1).alias("dst"))
+    forward = F.struct(src.alias("src"), dst.alias("dst"))
+    backward = F.struct((dst + 1).alias("src"), (src + 1).alias("dst"))
     copies = links.select(F.inline(F.array(forward, backward)))
     original = F.shiftright("id", 1)
     reached, _ = spread_minimum(copies, endpoints(copies).withColumn("value", original), F.col("value"))

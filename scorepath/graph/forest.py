@@ -27,11 +27,13 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
-    """Follow each ``label`` to its end, doubling the stride. Every tree ends in two vertices that point at each other."""
+    """Follow each ``label`` to its end, doubling the stride. A tree ends in two vertices that point at each other."""
     while True:
         onward = pointers.select(F.col("id").alias("label"), F.col("label").alias("beyond"))
         jumped = F.when(F.col("beyond") == F.col("id"), F.least("id", "label")).otherwise(F.col("beyond"))
-        moved = lookup(pointers, onward, "label").select("id", jumped.alias("label"), (jumped != F.col("label")).alias("moved"))
+        moved = lookup(pointers, onward, "label").select(
+            "id", jumped.alias("label"), (jumped != F.col("label")).alias("moved")
+        )
         pointers, measured = materialize_measured(moved, moved=F.count_if("moved"))
         if not measured["moved"]:
             return pointers

@@ -46,7 +46,7 @@ def partitioned(edges: DataFrame, keys: Sequence[str] = ("src",), load: int = 1)
     }
     with scoped_settings(spark, settings):
         hubs = HotKeys.find(stored, keys)
-        with cached(hubs.scatter(stored, by=F.col("dst")).repartition(*hubs.join_columns)) as table:
+        with cached(hubs.scatter(stored).repartition(*hubs.join_columns)) as table:
             yield PartitionedEdges(table, hubs)
 
 

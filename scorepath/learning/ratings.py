@@ -12,7 +12,7 @@ from scorepath.functions.scores import Prior, smoothed_mean
 from scorepath.operators.joins import lookup
 from scorepath.operators.ranking import top_k_per_group, with_position
 from scorepath.operators.unseen import first_unseen
-from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.lineage import materialize
 from scorepath.ratings.audit import HIGHEST_RATING, LOWEST_RATING
 from scorepath.ratings.model import RatingTables, genre_list
 
@@ -21,6 +21,10 @@ LIKED_FROM = 4
 NO_EFFECT = Prior(mean=0.0, weight=4)
 # A user's interests count as if they had also rated this many movies in the common mix of genres.
 COMMON_INTEREST_WEIGHT = 2
+# What is assumed of the share of its audience that likes a movie.
+EVEN_ODDS = Prior(mean=0.5, weight=5)
+
+_EVERYTHING = "all"
 
 
 def split_by_time(tables: RatingTables, train_before: int) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +56,8 @@ class TasteModel:
         # A movie's genres share its rating equally.
         part = 1 / F.array_size("genres")
         sums = rest.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
-        sums = sums.agg(F.sum(part * F.col("rest")).alias("rest"), F.sum(part).alias("parts")).join(generosity, "user_id")
+        sums = sums.agg(F.sum(part * F.col("rest")).alias("rest"), F.sum(part).alias("parts"))
+        sums = sums.join(generosity, "user_id")
         taste = smoothed_mean(F.col("rest") - F.col("parts") * F.col("generosity"), F.col("parts"), NO_EFFECT)
         return cls(mean, described, generosity, materialize(sums.select("user_id", "genre", taste.alias("taste"))))
 
@@ -74,29 +79,39 @@ def personal_lists(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
     interest in a shelf is how much more often than others they choose from it. A movie's score is its best product of
     interest and appeal, so the top ``k`` are always among the first ``k`` unseen movies of the user's shelves.
     """
-    seen = materialize(ratings.groupBy("user_id", "movie_id").agg((F.avg("rating") >= LIKED_FROM).alias("liked")))
-    shelves = F.concat(F.array(F.lit("all")), F.transform("genres", lambda genre: F.concat(F.lit("genre:"), genre)))
-    part = F.when(F.col("shelf") == "all", 1.0).otherwise(1 / F.array_size("genres"))
-    shelved = _with_genres(movies).withColumn("shelf", F.explode(shelves)).select("movie_id", "shelf", part.alias("part"))
-
-    audience = F.count("*")
-    fans = audience * smoothed_mean(F.count_if("liked"), audience, Prior(mean=0.5, weight=5))
-    stock = shelved.join(seen.groupBy("movie_id").agg(audience.alias("audience"), fans.alias("fans")), "movie_id")
-    stock = materialize(stock.withColumn("appeal", F.col("fans") * F.sqrt("part")))
-    charts = with_position(stock.select("shelf", "movie_id", "appeal"), [F.desc("appeal"), "movie_id"], ["shelf"], "rank")
-    charts = materialize(charts)
-
+    liked = (F.avg("rating") >= LIKED_FROM).alias("liked")
+    seen = materialize(ratings.groupBy("user_id", "movie_id").agg(liked))
     history = seen.drop("liked")
+    stock = materialize(_shelve(movies, seen))
+    entries = stock.select("shelf", "movie_id", "appeal")
+    charts = materialize(with_position(entries, [F.desc("appeal"), "movie_id"], ["shelf"], "rank"))
+
     readers = materialize(_promising(materialize(_interests(history, stock)), charts, k))
     offers = first_unseen(readers, history, charts, "user_id", "shelf", k).where(_score() >= F.col("bar"))
     scores = offers.repartition("user_id").groupBy("user_id", "movie_id").agg(F.max(_score()).alias("score"))
-    return top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k).select("user_id", "position", "movie_id")
+    lists = top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k)
+    return lists.select("user_id", "position", "movie_id")
+
+
+def _shelve(movies: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every seen movie on each ``shelf`` of its own, with the ``part`` of it that belongs there and its ``appeal``."""
+    audience = F.count("*")
+    fans = audience * smoothed_mean(F.count_if("liked"), audience, EVEN_ODDS)
+    popularity = seen.groupBy("movie_id").agg(audience.alias("audience"), fans.alias("fans"))
+    genre_shelves = F.transform("genres", lambda genre: F.concat(F.lit("genre:"), genre))
+    return (
+        _with_genres(movies)
+        .join(popularity, "movie_id")
+        .withColumn("shelf", F.explode(F.array_prepend(genre_shelves, _EVERYTHING)))
+        .withColumn("part", F.when(F.col("shelf") == _EVERYTHING, 1.0).otherwise(1 / F.array_size("genres")))
+        .select("movie_id", "shelf", "part", "audience", (F.col("fans") * F.sqrt("part")).alias("appeal"))
+    )
 
 
 def _interests(history: DataFrame, stock: DataFrame) -> DataFrame:
     """Each user's ``interest`` in the shelves they chose from, relative to the shelf of everything."""
     usual = stock.groupBy("shelf").agg((F.sum(F.col("audience") * F.col("part")) / history.count()).alias("usual"))
-    evidence = F.when(F.col("shelf") == "all", 0.0).otherwise(F.col("part") / F.col("usual"))
+    evidence = F.when(F.col("shelf") == _EVERYTHING, 0.0).otherwise(F.col("part") / F.col("usual"))
     weighed = materialize(lookup(stock, usual, "shelf").select("movie_id", "shelf", evidence.alias("evidence")))
     interest = 1 + F.sum("evidence") / COMMON_INTEREST_WEIGHT
     chosen = lookup(history, weighed, "movie_id").groupBy("user_id", "shelf")
@@ -107,8 +122,13 @@ def _promising(readers: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     """The shelves whose first movie reaches the user's ``bar``: a score that ``k`` unseen movies are sure to reach."""
     deepest = lookup(readers.withColumn("rank", F.col("seen_at_most") + k), charts, ["shelf", "rank"])
     bars = deepest.groupBy("user_id").agg(F.max(_score()).alias("bar"))
-    fronts = lookup(readers, materialize(charts.where(F.col("rank") == 1)), "shelf")
-    return fronts.join(bars, "user_id", "left").fillna(0.0, ["bar"]).where(_score() >= F.col("bar")).select(*readers.columns, "bar")
+    return (
+        lookup(readers, materialize(charts.where(F.col("rank") == 1)), "shelf")
+        .join(bars, "user_id", "left")
+        .fillna(0.0, ["bar"])
+        .where(_score() >= F.col("bar"))
+        .select(*readers.columns, "bar")
+    )
 
 
 def _score() -> Column:

@@ -14,6 +14,8 @@ from scorepath.trips.geography import measure_trips
 SHORTEST_S, TYPICAL_S, LONGEST_S = 1, 600, 10_800
 # A ride that ends this close to its start was a loop, whose length says nothing about its duration.
 LOOP_KM = 0.05
+# At these distances the effect of further distance may change.
+BENDS_KM = (0.3, 1, 4, 15)
 
 
 def predict_durations(trips: DataFrame, train_before: str) -> DataFrame:
@@ -35,7 +37,7 @@ def predict_durations(trips: DataFrame, train_before: str) -> DataFrame:
 
     is_loop = F.col("distance_km") < LOOP_KM
     log_km = F.log(F.greatest("distance_km", F.lit(LOOP_KM)))
-    bends = {f"beyond_{index}": F.greatest(log_km - math.log(km), F.lit(0.0)) for index, km in enumerate((0.3, 1, 4, 15))}
+    bends = {f"beyond_{index}": F.greatest(log_km - math.log(km), F.lit(0.0)) for index, km in enumerate(BENDS_KM)}
     regression = Regression(
         target=F.log("actual_s"),
         numbers={"is_loop": is_loop, "log_km": log_km, **bends},

@@ -9,7 +9,9 @@ from scorepath.sources.delimited import read_csv
 from scorepath.sources.tables import store_table
 
 
-def player_stats_from_csv(spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = False) -> DataFrame:
+def player_stats_from_csv(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = False
+) -> DataFrame:
     """Store and return the table ``players`` for the match rows in header CSV files. An empty name counts as null."""
     players = player_summaries(scored(read_csv(spark, input_dir, multiline=multiline)))
     report = players.select("player_name", "games", "mean_kills", "frequent", "active_games", "total_score")

@@ -58,7 +58,8 @@ def estimated_active_players(rows: DataFrame, days: int = WEEK_DAYS, precision_b
     Each day is reduced to one HyperLogLog sketch, and a week is the union of its days' sketches.
     """
     daily = rows.where(is_named()).groupBy(F.col("match_date").cast("date").alias("played"))
-    daily = daily.agg(F.count("match_date").alias("games"), F.hll_sketch_agg("player_name", precision_bits).alias("names"))
+    names = F.hll_sketch_agg("player_name", precision_bits)
+    daily = daily.agg(F.count("match_date").alias("games"), names.alias("names"))
     spread = daily.where(F.col("games") > 0).withColumn("age", F.explode(F.lit(list(range(days)))))
     same_day = F.col("age") == 0
     weekly = spread.groupBy(F.date_add("played", "age").alias("day")).agg(

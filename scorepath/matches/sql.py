@@ -40,7 +40,8 @@ MATCH_ROW_SCORES = f"""WITH {SCORED_ROWS}
 SELECT match_id, player_name, player_kills, player_assists, player_dmg, team_placement, placement_score, match_score
 FROM scored"""
 
-ACTIVE_MATCH_ROWS = f"WITH {SCORED_ROWS} SELECT match_id, team_id, player_name, player_dist_walk FROM scored WHERE active"
+ACTIVE_MATCH_ROWS = f"""WITH {SCORED_ROWS}
+SELECT match_id, team_id, player_name, player_dist_walk FROM scored WHERE active"""
 
 ACTIVE_MATCH_SCORES = f"""WITH {SCORED_ROWS}
 SELECT match_id, player_name, player_kills, match_score FROM scored WHERE active"""
@@ -93,10 +94,12 @@ FROM teams"""
 PLAYER_RECENT_FORM = f"""WITH {SCORED_ROWS}
 SELECT DISTINCT player_name, day, count(*) OVER (PARTITION BY player_name, day) AS games,
        count(*) OVER week AS week_games, avg(player_kills) OVER week AS week_mean_kills
-FROM scored WHERE day IS NOT NULL WINDOW week AS (PARTITION BY player_name ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)"""
+FROM scored WHERE day IS NOT NULL
+WINDOW week AS (PARTITION BY player_name ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)"""
 
 EXACT_ACTIVE_PLAYERS = f"""WITH {SCORED_ROWS},
 named AS (SELECT day, player_name FROM scored WHERE player_name <> '')
-SELECT d.day, count(*) FILTER (n.day = d.day) AS games, count(DISTINCT player_name) FILTER (n.day = d.day) AS daily_players,
+SELECT d.day, count(*) FILTER (n.day = d.day) AS games,
+       count(DISTINCT player_name) FILTER (n.day = d.day) AS daily_players,
        count(DISTINCT player_name) AS weekly_players
 FROM (SELECT DISTINCT day FROM named) d JOIN named n ON n.day BETWEEN d.day - 6 AND d.day GROUP BY d.day"""

@@ -57,7 +57,7 @@ class FollowerGraph:
         return self.followers().join(harmonic_closeness(self.accounts, self.links), "id")
 
     def hops_to_most_followed(self) -> DataFrame:
-        """Every account's fewest ``hops`` to the most followed one and the smallest ``next_id`` on the way, or nulls."""
+        """Every account's fewest ``hops`` to the most followed one and the smallest ``next_id`` on the way, if any."""
         target = materialize(self.followers().orderBy(F.desc("followers"), "id").limit(1))
         tree = cheapest_path_tree(reverse(self.links).withColumn("cost", F.lit(1)), target)
         hops = tree.select("id", F.col("steps").alias("hops"), F.col("previous_id").alias("next_id"))

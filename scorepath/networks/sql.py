@@ -33,7 +33,8 @@ SOCIAL_STRONG_COMPONENTS = _components("links")
 
 SOCIAL_TRIANGLES = f"""WITH {LINKS},
 corners AS (
-    SELECT a.src FROM ties a JOIN ties b ON a.dst = b.src AND b.src < b.dst JOIN ties c ON c.src = a.src AND c.dst = b.dst),
+    SELECT a.src
+    FROM ties a JOIN ties b ON a.dst = b.src AND b.src < b.dst JOIN ties c ON c.src = a.src AND c.dst = b.dst),
 counted AS (
     SELECT id, (SELECT count(*) FROM ties WHERE src = id) AS neighbours,
            (SELECT count(*) FROM corners WHERE src = id) AS triangles

@@ -34,4 +34,5 @@ class TransportNetwork:
         """Every place's ``neighbours`` and an estimate of the share of cheapest routes that pass through it."""
         neighbours = both_ways(self.roads).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
         estimates = estimate_betweenness(self.places, self.roads, tolerance)
-        return estimates.join(neighbours, "id", "left").fillna(0, ["neighbours"]).select("id", "neighbours", "betweenness")
+        described = estimates.join(neighbours, "id", "left").fillna(0, ["neighbours"])
+        return described.select("id", "neighbours", "betweenness")

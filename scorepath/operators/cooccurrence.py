@@ -81,7 +81,7 @@ class _Search:
     budget: Budget
 
     def strongest_pairs(self, pairs: DataFrame, items: DataFrame, sizes: DataFrame, users: dict) -> DataFrame:
-        """The contenders with the users of ``pairs`` that they share. Masks take part in the choice, not in the count."""
+        """The contenders with the users of ``pairs`` that they share. Masks affect the choice, but not the count."""
         keep, min_shared, slack = self.keep, self.min_shared, self.slack
 
         def count(key: tuple[pa.Scalar], baskets: pa.Table) -> pa.Table:

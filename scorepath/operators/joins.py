@@ -13,6 +13,8 @@ MAX_HOT_KEYS = 256
 NEGLIGIBLE_BYTES = 512 << 10
 SAMPLE_BYTES = 4 << 20
 MIN_SAMPLE_FRACTION = 0.001
+# Parts land in partitions by hash, and many small ones even out better than a few large ones.
+PARTS_PER_LIMIT = 4
 SALT = "_salt"
 
 
@@ -42,7 +44,7 @@ class HotKeys:
         total, *groups = largest
         limit = max(total["count"] / (2 * shuffle_partitions(rows.sparkSession)), MIN_ROWS_PER_TASK * fraction)
         hashes = tuple(group["key"] for group in groups if group["count"] > limit)
-        return cls(tuple(columns), hashes, math.ceil(groups[0]["count"] / limit))
+        return cls(tuple(columns), hashes, PARTS_PER_LIMIT * math.ceil(groups[0]["count"] / limit))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -57,15 +59,17 @@ class HotKeys:
         """The columns on which scattered rows meet a replicated table."""
         return [*self.columns, SALT] if self else list(self.columns)
 
-    def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each row of a hot key to one of its parts.
 
-        By default the input partition decides. That separates even identical rows, and unlike a random number it
-        comes out the same when a lost task runs again.
+        The row's first other column and its input partition decide. That separates even identical rows, and unlike a
+        random number it comes out the same when a lost task runs again.
         """
         if not self:
             return rows
-        part = F.pmod(F.spark_partition_id() if by is None else F.hash(by), F.lit(self.parts))
+        others = [name for name in rows.columns if name not in self.columns]
+        content = F.hash(others[0]).cast("long") if others else F.lit(0)
+        part = F.pmod(content + F.spark_partition_id(), F.lit(self.parts)).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot, part).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

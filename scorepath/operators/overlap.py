@@ -50,7 +50,7 @@ def degree_profile(pairs: DataFrame, left: str, right: str) -> DataFrame:
         opposite.alias("side"), F.col("partner").alias("member"), F.lit(0).alias("degree"), F.lit(1).alias("exclusive")
     )
     notes = degrees.select(F.inline(F.when(F.col("degree") == 1, F.array(own, told)).otherwise(F.array(own))))
-    members = notes.groupBy("side", "member").agg(F.sum("degree").alias("degree"), F.sum("exclusive").alias("exclusive"))
+    members = notes.groupBy("side", "member").agg(*(F.sum(name).alias(name) for name in ("degree", "exclusive")))
     return members.groupBy("side", "degree").agg(
         F.count("*").alias("members"), F.count_if(F.col("exclusive") < F.col("degree")).alias("overlapping")
     )

@@ -98,7 +98,8 @@ def _boxes(curve: DataFrame, level: int) -> DataFrame:
     if level == 0:
         details = [F.col(name).alias(f"other_{name}") for name in ("id", *_POSITION)]
         return curve.select(F.shiftright("slot", LEVEL_BITS).alias("parent"), *_point_as_box(), *details)
-    bounds = [bound(axis).alias(f"{side}_{axis}") for side, bound in (("low", F.min), ("high", F.max)) for axis in _AXES]
+    bounds = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
+    bounds += [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
     boxes = curve.groupBy(F.shiftright("slot", level * LEVEL_BITS).alias("box")).agg(*bounds)
     return boxes.withColumn("parent", F.shiftright("box", LEVEL_BITS))
 

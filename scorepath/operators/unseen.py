@@ -11,7 +11,9 @@ from scorepath.operators.ranking import top_k_per_group
 PAGE_SIZE = 64  # the ranks of a page are the bits of one long
 
 
-def first_unseen(readers: DataFrame, history: DataFrame, charts: DataFrame, reader: str, chart: str, k: int) -> DataFrame:
+def first_unseen(
+    readers: DataFrame, history: DataFrame, charts: DataFrame, reader: str, chart: str, k: int
+) -> DataFrame:
     """Join every reader with the first ``k`` entries of their chart that they have not seen, ``position`` from 1.
 
     * ``history``: ``reader`` and the id of an entry that they have seen; repeats change nothing.

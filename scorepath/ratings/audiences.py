@@ -26,7 +26,8 @@ def taste_by_demographic(tables: RatingTables) -> DataFrame:
     )
     values = {**{name: F.col(name) for name in DEMOGRAPHICS}, "all": F.lit(None)}
     segments = [
-        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment")) for name, value in values.items()
+        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment"))
+        for name, value in values.items()
     ]
     return (
         per_profile.select("*", F.inline(F.array(*segments)))

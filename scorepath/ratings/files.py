@@ -55,7 +55,8 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame, file_name: str) -> DataFrame:
     """The bad lines of :func:`parse_lines`, with the reason in ``status``."""
-    return parsed.where(F.col("status") != "ok").select("line_id", F.lit(file_name).alias("file_name"), "status", "line")
+    rejected = parsed.where(F.col("status") != "ok")
+    return rejected.select("line_id", F.lit(file_name).alias("file_name"), "status", "line")
 
 
 def read_rating_files(spark: SparkSession, input_dir: str, encoding: str = "UTF-8") -> RatingTables:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.plans.lineage import materialize
-from scorepath.ratings.files import MOVIES_FILE, RATINGS_FILE, REJECTED_SCHEMA, accepted_rows, parse_lines, rejected_lines
+from scorepath.ratings.files import (
+    MOVIES_FILE,
+    RATINGS_FILE,
+    REJECTED_SCHEMA,
+    accepted_rows,
+    parse_lines,
+    rejected_lines,
+)
 from scorepath.sources.versioned import AppendTable, KeyedTable
 
 

@@ -132,7 +132,8 @@ WITH requests(request) AS (VALUES ('Comedy'), ('Comedie')), known AS ({AVAILABLE
 SELECT request, side AS answer, position, genre, {_SCORE_COLUMNS}
 FROM requests JOIN ({GENRE_LEADERBOARDS}) ON genre = request
 UNION ALL BY NAME
-SELECT request, 'available' AS answer, row_number() OVER (PARTITION BY request ORDER BY genre)::INTEGER AS position, genre
+SELECT request, 'available' AS answer, row_number() OVER (PARTITION BY request ORDER BY genre)::INTEGER AS position,
+       genre
 FROM requests, known WHERE request NOT IN (SELECT genre FROM known)"""
 
 GENRE_TASTE_BY_DEMOGRAPHIC = f"""WITH {FACTS}
@@ -206,7 +207,8 @@ pairs AS (
            count(*) / sqrt(min(a.audience) * min(b.audience)) AS similarity
     FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 2)
 SELECT movie_id,
-       row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other_movie_id)::INTEGER AS position,
+       row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other_movie_id)::INTEGER
+           AS position,
        other_movie_id, shared_users, similarity
 FROM pairs QUALIFY position <= 10"""
 

@@ -10,7 +10,8 @@ _REVIEW_FIELDS = ", ".join(f"entry ->> '{name}' AS {name}" for name in REVIEW.na
 LINES_WITH_DOUBLE_QUOTES = """SELECT line_id, replace(line, '''', '"') AS line FROM review_lines"""
 
 LINES_WITH_REQUOTED_TEXTS = f"""
-SELECT line_id, string_agg(concat(outside, '"review": "' || replace(inside, '"', '''') || '"}}'), '' ORDER BY piece) AS line
+SELECT line_id,
+       string_agg(concat(outside, '"review": "' || replace(inside, '"', '''') || '"}}'), '' ORDER BY piece) AS line
 FROM (
     SELECT line_id, unnest(around) AS outside, generate_subscripts(around, 1) AS piece,
            unnest(regexp_extract_all(line, {_TEXT_VALUE}, 1)) AS inside

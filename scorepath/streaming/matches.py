@@ -40,7 +40,8 @@ def play_sessions(match_stats: DataFrame, folder: str, max_pause: timedelta = ti
             sessions.upsert(arrived, batch_id)
             return
         arrived, span = materialize_measured(arrived, start=F.min("first_ms") - gap, end=F.max("last_ms") + gap)
-        in_reach = sessions.read(F.col("first_ms") <= F.lit(span["end"])).where(F.col("last_ms") >= F.lit(span["start"]))
+        begun = sessions.read(F.col("first_ms") <= F.lit(span["end"]))
+        in_reach = begun.where(F.col("last_ms") >= F.lit(span["start"]))
         touched = materialize(in_reach.join(arrived.select("player_name"), "player_name", "left_semi"))
         merged = materialize(merge(touched.unionByName(arrived)))
         absorbed = touched.select(*sessions.keys).join(merged, sessions.keys, "left_anti")

@@ -13,7 +13,7 @@ _ITEMS = "item_id string, reviews bigint, recommended bigint, not_recommended bi
 
 
 def review_tables(lines: DataFrame, folder: str) -> StreamJob:
-    """Append repaired lines to ``records`` and the others to ``rejected``, and count each game's verdicts in ``items``."""
+    """Append repaired lines to ``records`` and the others to ``rejected``, and count verdicts per game in ``items``."""
     spark = lines.sparkSession
     records = AppendTable(spark, f"{folder}/records", f"line_id bigint, {REVIEW_RECORD.toDDL()}")
     rejected = AppendTable(spark, f"{folder}/rejected", "line_id bigint, line string")

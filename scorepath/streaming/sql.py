@@ -17,7 +17,8 @@ STREAM_TRIP_EDGES = f"""WITH {GRAPH}
 SELECT DISTINCT id, src, dst, started_ms, ended_ms, started_at::DATE AS start_day FROM edges"""
 
 STREAM_STATION_TRAFFIC = f"""WITH {GRAPH},
-moves(station_id, time, departs) AS (SELECT src, started_at, true FROM edges UNION ALL SELECT dst, ended_at, false FROM edges)
+moves(station_id, time, departs) AS (
+    SELECT src, started_at, true FROM edges UNION ALL SELECT dst, ended_at, false FROM edges)
 SELECT station_id, strftime(time, '%Y-%m-%d %H:00:00') AS hour_start, count(*) FILTER (departs) AS departures,
        count(*) FILTER (NOT departs) AS arrivals
 FROM moves WHERE time IS NOT NULL GROUP BY ALL"""
@@ -29,7 +30,9 @@ STREAM_PLAYER_SCORES = f"WITH {SCORED_ROWS} SELECT player_name, games, mean_kill
 
 STREAM_PLAYER_SESSIONS = f"""WITH {SCORED_ROWS},
 marked AS (
-    SELECT *, match_date - lag(match_date) OVER (PARTITION BY player_name ORDER BY match_date) > INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           match_date - lag(match_date) OVER (PARTITION BY player_name ORDER BY match_date) > INTERVAL 30 MINUTE
+               AS opens
     FROM scored WHERE player_name <> '' AND match_date IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player_name ORDER BY match_date) AS run FROM marked)
 SELECT player_name, epoch_ms(min(match_date)) AS first_ms, epoch_ms(max(match_date)) AS last_ms, count(*) AS games,

@@ -42,7 +42,8 @@ def duration_percentiles(edges: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each origin's median and tail durations: real durations, at most ``n / accuracy`` places from the exact ones."""
     fractions = [percent / 100 for percent in PERCENTILES]
     sketched = with_duration(edges).dropna(subset=["duration_ms"]).groupBy("src")
-    sketched = sketched.agg(F.count("*").alias("n"), F.percentile_approx("duration_ms", fractions, accuracy).alias("at"))
+    estimates = F.percentile_approx("duration_ms", fractions, accuracy)
+    sketched = sketched.agg(F.count("*").alias("n"), estimates.alias("at"))
     return sketched.select("src", "n", *(F.col("at")[i].alias(f"p{p}_ms") for i, p in enumerate(PERCENTILES)))
 
 

@@ -60,11 +60,12 @@ def graph_report(graph: TripGraph, station_id: str, start: str, end: str, k: int
         columns = [question, position, station.cast("string"), F.col(value).cast("double")]
         return rows.select(*columns).toDF("question", "position", "station_id", "value")
 
+    quickest = quickest_destination(graph.edges, station_id)
     answers = [
         answer(graph.between(start, end).edges.groupBy().count(), F.lit("slice"), F.lit(None), "count"),
         answer(busiest_each_way(graph.edges, k), F.concat(F.lit("top_"), "direction"), F.col("station_id"), "trips"),
         answer(closest_station(graph.vertices, station_id), F.lit("nearest_distance"), F.col("id"), "distance_km"),
-        answer(quickest_destination(graph.edges, station_id), F.lit("nearest_time"), F.col("nearest_id"), "duration_ms"),
+        answer(quickest, F.lit("nearest_time"), F.col("nearest_id"), "duration_ms"),
     ]
     return reduce(DataFrame.unionByName, answers)
 

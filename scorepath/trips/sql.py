@@ -134,7 +134,8 @@ FROM stations LEFT JOIN (SELECT * FROM station_pairs WHERE distance_km IS NOT NU
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(distance_km, 6), other_id) = 1"""
 
 STATIONS_WITHIN_RADIUS = f"""WITH {GRAPH}
-SELECT id AS id_a, other_id AS id_b, distance_km FROM station_pairs WHERE id < other_id AND round(distance_km, 6) <= 0.5"""
+SELECT id AS id_a, other_id AS id_b, distance_km
+FROM station_pairs WHERE id < other_id AND round(distance_km, 6) <= 0.5"""
 
 MIN_DURATION_BY_DESTINATION = f"""WITH {GRAPH}
 SELECT dst, min(duration_ms) AS min_duration_ms FROM edges WHERE src = 'JC013' AND dst <> src GROUP BY dst"""

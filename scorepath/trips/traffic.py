@@ -26,7 +26,10 @@ def busiest_stations(edges: DataFrame, direction: str, k: int | None = 10) -> Da
 
 def busiest_each_way(edges: DataFrame, k: int = 10, groups: Sequence[str] = ()) -> DataFrame:
     """The ``k`` busiest stations of each group in both directions, from one scan."""
-    ends = [F.struct(F.lit(name).alias("direction"), F.col(end).alias("station_id")) for name, end in STATION_OF.items()]
+    ends = [
+        F.struct(F.lit(direction).alias("direction"), F.col(end).alias("station_id"))
+        for direction, end in STATION_OF.items()
+    ]
     visits = edges.select(*groups, F.inline(F.array(*ends)))
     counts = visits.groupBy(*groups, "direction", "station_id").agg(F.count("*").alias("trips"))
     ranked = top_k_per_group(counts, [*groups, "direction"], [F.desc("trips"), "station_id"], k)
@@ -81,7 +84,10 @@ def hourly_snapshots(edges: DataFrame, start: str, end: str) -> DataFrame:
 
     spans = with_columns_once(edges, {"appears": next_snapshot("started_at"), "vanishes": next_snapshot("ended_at")})
     appears, vanishes = F.greatest("appears", F.lit(0)), F.least("vanishes", F.lit(snapshots))
-    events = [F.struct(hour.alias("hour"), F.lit(change).alias("change")) for hour, change in ((appears, 1), (vanishes, -1))]
+    events = [
+        F.struct(appears.alias("hour"), F.lit(1).alias("change")),
+        F.struct(vanishes.alias("hour"), F.lit(-1).alias("change")),
+    ]
     changes = (
         spans.dropna(subset=["appears", "vanishes"])
         .where(appears < vanishes)

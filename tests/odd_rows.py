@@ -117,7 +117,12 @@ ODD_ROWS = {
         (-1, "Negative id", "all| Comedy"),
         (LONG_MAX, "Largest id", "Comedy"),
     ],
-    "movie_users": [(900001, None, None, None, None), (900002, "", -1, 0, ""), (900003, "F", 1, 1, "0"), (-5, "M", 1, 1, "")],
+    "movie_users": [
+        (900001, None, None, None, None),
+        (900002, "", -1, 0, ""),
+        (900003, "F", 1, 1, "0"),
+        (-5, "M", 1, 1, ""),
+    ],
     "ratings": [
         *[(900001, 900001, 5, 100)] * 3,
         (900001, 900001, 2, 100),
@@ -141,7 +146,7 @@ ODD_ROWS = {
     ],
     "trips": [
         *(trip(f"time{index}", "JC013", f"T{index % 3}", *times) for index, times in enumerate(_TIMES)),
-        *(_station(f"number{index}", f"N{index}", "Numbers", text, "0") for index, text in enumerate(_NUMBERS + _NOT_NUMBERS)),
+        *(_station(f"number{n}", f"N{n}", "Numbers", text, "0") for n, text in enumerate(_NUMBERS + _NOT_NUMBERS)),
         *(_station(f"spot{index}", f"S{index}", f"Spot {index % 2}", "10", "10") for index in range(4)),
         _station("alias", "S0", "Spot 1", "10.0", "1e1"),
         _station("zero", "Z+", "Zero", "0", "0"),

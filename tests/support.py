@@ -52,7 +52,8 @@ def assert_estimates(df: DataFrame, exact: list[tuple]) -> None:
     """The key and the count in the first two columns are exact, and the others within 5% or 2."""
     for found, wanted in zip(sorted(rows_of(df)), sorted(exact), strict=True):
         assert found[:2] == wanted[:2]
-        assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(found[2:], wanted[2:])), f"{found} is far from {wanted}"
+        for estimate, count in zip(found[2:], wanted[2:], strict=True):
+            assert abs(estimate - count) <= max(2, 0.05 * count), f"{found} is far from {wanted}"
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -17,6 +17,7 @@ from scorepath.plans.settings import scoped_settings
 from scorepath.sources.schemas import REVIEW_RECORD
 
 TEXT = "text string"
+GOOD_TIMES = ["2021-03-14 02:30:09", "2020-2-29 1:2:3", "05-12-2021", "0001-01-01 00:00:00"]
 
 
 def evaluate(spark, rows, schema, column):
@@ -49,7 +50,7 @@ def test_exact_integers_allow_no_padding_fraction_or_overflow(spark):
 def test_times_accept_exactly_the_two_layouts(spark):
     chance, texts = random.Random(3), []
     for _ in range(8000):
-        characters = list(chance.choice(["2021-03-14 02:30:09", "2020-2-29 1:2:3", "05-12-2021", "0001-01-01 00:00:00"]))
+        characters = list(chance.choice(GOOD_TIMES))
         for _ in range(chance.randint(0, 2)):
             characters[chance.randrange(len(characters))] = chance.choice([*"00126-+: .TZ\t", ""])
         texts.append("".join(characters))
@@ -58,7 +59,8 @@ def test_times_accept_exactly_the_two_layouts(spark):
         timed = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)", text)
         dated = re.fullmatch(r"(\d\d?)-(\d\d?)-(\d{4})", text)
         try:
-            return datetime(*map(int, timed.groups() if timed else reversed(dated.groups()))) if timed or dated else None
+            parts = timed.groups() if timed else dated and dated.groups()[::-1]
+            return parts and datetime(*map(int, parts))
         except ValueError:
             return None
 
@@ -82,7 +84,8 @@ def test_a_bad_bound_is_an_error():
 
 
 def test_great_circle_distances(spark):
-    rows = [(0.0, 0.0, 0.0, 1.0), (0.0, 179.5, 0.0, -179.5), (8.0, 0.0, -8.0, 180.0), (5.0, 5.0, 5.0, 5.0), (None, 0.0, 0.0, 0.0)]
+    rows = [(0.0, 0.0, 0.0, 1.0), (0.0, 179.5, 0.0, -179.5), (8.0, 0.0, -8.0, 180.0), (5.0, 5.0, 5.0, 5.0)]
+    rows += [(None, 0.0, 0.0, 0.0)]
     schema, ends = "a double, b double, c double, d double", [F.col(name) for name in "abcd"]
     there = evaluate(spark, rows, schema, great_circle_km(*ends))
     assert there == pytest.approx([111.194927, 111.194927, math.pi * 6371, 0, None])
@@ -120,8 +123,9 @@ def test_a_very_long_text_is_repaired_whole(spark):
 def test_strict_json_takes_exactly_one_object_of_the_schema(spark):
     good = ["{}", ' {"user_id": null} ', '{"extra": {"user_id": 5}, "reviews": [{"item_id": "1", "n": 1e5}]}']
     # Made up for the test: each line is wrong in one way.
-    bad = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{},"x":1', "{}]}", '{"a":NaN}', '{"a":1,}', "{'a':1}", '{"a":"\t"}']
-    bad += ['{"user_id": 5}', '{"reviews": "x"}', '{"reviews": {}}', '{"reviews": [1]}', '{"reviews": [{"review": []}]}']
+    bad = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{},"x":1', "{}]}"]
+    bad += ['{"a":NaN}', '{"a":1,}', "{'a':1}", '{"a":"\t"}', '{"user_id": 5}']
+    bad += ['{"reviews": "x"}', '{"reviews": {}}', '{"reviews": [1]}', '{"reviews": [{"review": []}]}']
     bad += ['{"reviews": [{}, null]}']
     parsed = evaluate(spark, good + bad, TEXT, repair.parse_strict_json(F.col("text"), REVIEW_RECORD))
     assert [text for text, record in zip(good + bad, parsed) if record is not None] == good

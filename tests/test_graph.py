@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from scorepath.graph import lanes
 from scorepath.graph.betweenness import estimate_betweenness
 from scorepath.graph.communities import find_communities
 from scorepath.graph.components import connected_components, strong_components
@@ -69,7 +70,8 @@ def test_spanning_forest_breaks_ties_and_follows_long_pointer_chains(spark):
     assert_same_rows(forest, brute_force.spanning_forest(roads))
 
 
-def test_betweenness_of_a_small_grid_is_exact_despite_tied_routes(spark):
+def test_betweenness_of_a_small_grid_is_exact_despite_tied_routes_and_split_hubs(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "OFFERS_PER_GROUP", 2)
     roads = [(cell, cell + 1, 1) for cell in range(12) if cell % 4 < 3] + [(cell, cell + 4, 1) for cell in range(8)]
     roads += [(0, 6, 3), (11, 12, 5)]
     ids = list(range(14))

@@ -70,7 +70,8 @@ def test_fastest_chains_have_the_least_time_and_then_the_fewest_legs(spark, odd_
 
 
 def test_earliest_arrivals_equal_a_scan_of_the_timetable(spark, odd_data):
-    _, rides = trip_edges(odd_data, "src, dst, started_ms, ended_ms", "in_slice AND duration_ms > 0 ORDER BY started_ms")
+    usable = "in_slice AND duration_ms > 0 ORDER BY started_ms"
+    _, rides = trip_edges(odd_data, "src, dst, started_ms, ended_ms", usable)
     arrival = {"JC013": -math.inf}
     for src, dst, started, ended in rides:
         if arrival.get(src, math.inf) <= started:

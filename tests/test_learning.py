@@ -43,7 +43,8 @@ def test_predicted_ratings_beat_the_movies_own_averages(spark, small_data):
     found = rows_of(queries.rating_prediction(spark, small_data))
     assert_same_rows([row[:3] for row in found], expected)
     assert all(1 <= row[3] <= 5 for row in found)
-    model, simple = np.linalg.norm([(actual - predicted, actual - guess[movie]) for _, movie, actual, predicted in found], axis=0)
+    errors = [(actual - predicted, actual - guess[movie]) for _, movie, actual, predicted in found]
+    model, simple = np.linalg.norm(errors, axis=0)
     assert model < 0.95 * simple
 
 
@@ -73,7 +74,9 @@ def test_rating_models_cope_with_few_movies_and_with_strangers(spark):
 
 
 def test_verdicts_of_held_out_reviews_are_ranked_well(spark, small_data):
-    judged = "SELECT line_id, position, line_id % 5 = 0, recommend = 'True' FROM reviews WHERE recommend IN ('True', 'False')"
+    judged = """
+        SELECT line_id, position, line_id % 5 = 0, recommend = 'True'
+        FROM reviews WHERE recommend IN ('True', 'False')"""
     found = rows_of(queries.review_verdict_classifier(spark, small_data))
     assert_same_rows([row[:4] for row in found], sql_rows(small_data, f"WITH {REVIEWS} {judged}"))
     yes, no = (np.array([row[4] for row in found if row[2] and row[3] == verdict]) for verdict in (True, False))
@@ -97,7 +100,8 @@ def test_predicted_durations_beat_the_median(spark, small_data):
     rides = f"""WITH {GRAPH}
         SELECT DISTINCT ride_id, date_diff('second', started_at, ended_at) AS seconds, started_at >= '2021-12-25'
         FROM typed WHERE start_lat + start_lng + end_lat + end_lng IS NOT NULL AND seconds BETWEEN 1 AND 10800"""
-    assert error_against_median(rows_of(queries.trip_duration_model(spark, small_data)), sql_rows(small_data, rides)) < 0.6
+    found = rows_of(queries.trip_duration_model(spark, small_data))
+    assert error_against_median(found, sql_rows(small_data, rides)) < 0.6
 
 
 def test_predicted_placements_beat_the_median(spark, small_data):
@@ -116,7 +120,8 @@ def test_regressions_learn_from_a_single_earlier_row_and_from_no_later_one(spark
     assert ride == ("later", 7200, pytest.approx(600))
 
     rows = [match_row("earlier"), match_row("later", date="25-12-2021", team_placement="50")]
-    assert_same_rows(predict_placements(typed(spark.createDataFrame(rows, schemas.MATCH_STATS)), "25-12-2021"), [("m", "later", 1.0, 0.02)])
+    placements = predict_placements(typed(spark.createDataFrame(rows, schemas.MATCH_STATS)), "25-12-2021")
+    assert_same_rows(placements, [("m", "later", 1.0, 0.02)])
 
 
 def test_playing_styles_are_compact(spark, small_data):

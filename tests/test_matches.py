@@ -45,7 +45,8 @@ def test_player_estimates_are_within_five_percent(spark, small_data):
 
 
 def test_a_narrow_question_reads_and_parses_only_its_columns(spark, odd_data):
-    assert "struct<player_kills:string,player_name:string>" in physical_plan(queries.mean_kills_per_player(spark, odd_data))
+    plan = physical_plan(queries.mean_kills_per_player(spark, odd_data))
+    assert "struct<player_kills:string,player_name:string>" in plan
 
 
 def test_the_cache_is_released_after_the_overview(spark, odd_data):

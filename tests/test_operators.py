@@ -55,7 +55,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts,
 
 def test_a_lookup_spreads_identical_rows_over_tasks(spark, skewed, without_broadcasts, uncoalesced):
     joined = lookup(skewed.select("key"), spark.range(1000).toDF("key"), "key")
-    hot_rows = [count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()]
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    hot_rows = [count for _, count in per_task.collect()]
     assert max(hot_rows) <= 0.55 * sum(hot_rows)
 
 
@@ -75,7 +76,8 @@ def test_top_k_plans_cut_before_the_shuffle(skewed):
 def test_positions_and_ranks_equal_window_functions(skewed, uncoalesced, groups):
     window = Window.partitionBy(*groups).orderBy(F.desc("score"))
     position = F.row_number().over(window.orderBy(F.desc("score"), "id")).cast("long")
-    assert digest(with_position(skewed, [F.desc("score"), "id"], groups)) == digest(skewed.withColumn("position", position))
+    numbered = with_position(skewed, [F.desc("score"), "id"], groups)
+    assert digest(numbered) == digest(skewed.withColumn("position", position))
     rank = F.when(F.col("score").isNotNull(), F.rank().over(window)).cast("long")
     assert digest(with_rank(skewed, "score", "id", "rank", groups)) == digest(skewed.withColumn("rank", rank))
 
@@ -92,15 +94,18 @@ def test_inequality_keys_meet_once_exactly_where_the_value_reaches_the_threshold
 def test_first_unseen_skips_long_and_scattered_histories(spark, k):
     seen = {"new": [], "front": range(1, 130), "gaps": range(1, 200, 2), "nearly": range(1, 199), "late": [64, 65, 190]}
     seen["holes"] = [rank for rank in range(1, 201) if rank not in (64, 65, 129, 130)]
-    readers = spark.createDataFrame([(name, "c", len(ranks)) for name, ranks in seen.items()], "who string, chart string, seen_at_most long")
-    history = spark.createDataFrame([(name, -rank) for name, ranks in seen.items() for rank in ranks] * 2, "who string, entry long")
-    charts = spark.range(1, 201).select(F.lit("c").alias("chart"), (-F.col("id")).alias("entry"), F.col("id").alias("rank"))
+    sizes = [(name, "c", len(ranks)) for name, ranks in seen.items()]
+    readers = spark.createDataFrame(sizes, "who string, chart string, seen_at_most long")
+    entries = [(name, -rank) for name, ranks in seen.items() for rank in ranks]
+    history = spark.createDataFrame(entries * 2, "who string, entry long")
+    charts = spark.range(1, 201).selectExpr("'c' AS chart", "-id AS entry", "id AS rank")
     expected = [
         (name, position, rank)
         for name, ranks in seen.items()
         for position, rank in enumerate(sorted(set(range(1, 201)) - set(ranks))[:k], start=1)
     ]
-    assert_same_rows(first_unseen(readers, history, charts, "who", "chart", k).select("who", "position", "rank"), expected)
+    found = first_unseen(readers, history, charts, "who", "chart", k)
+    assert_same_rows(found.select("who", "position", "rank"), expected)
 
 
 @pytest.mark.parametrize(
@@ -116,16 +121,23 @@ def test_top_partners_are_exact_under_any_budget(spark, cosine, min_shared, budg
     expected = []
     for item, users in audience.items():
         shared = {other: len(users & others) for other, others in audience.items() if other != item}
-        scores = {o: n / math.sqrt(len(users) * len(audience[o])) if cosine else float(n) for o, n in shared.items() if n >= min_shared}
+        scores = {
+            other: count / math.sqrt(len(users) * len(audience[other]) if cosine else 1)
+            for other, count in shared.items()
+            if count >= min_shared
+        }
         best = sorted((-round(score, 9), other) for other, score in scores.items())[:4]
-        expected += [(item, position, other, shared[other], scores[other]) for position, (_, other) in enumerate(best, 1)]
-    rows = spark.createDataFrame([(user, item) for item, users in audience.items() for user in users] * 2, "user int, item long")
+        for position, (_, other) in enumerate(best, start=1):
+            expected.append((item, position, other, shared[other], scores[other]))
+    memberships = [(user, item) for item, users in audience.items() for user in users]
+    rows = spark.createDataFrame(memberships * 2, "user int, item long")
     assert_same_rows(top_partners(rows, 4, min_shared=min_shared, cosine=cosine, budget=budget), expected)
 
 
 def test_users_who_have_every_item_are_not_multiplied_out(spark):
     everything = spark.range(100_000).select(F.explode(F.lit([1, 2])).alias("user"), F.col("id").alias("item"))
-    partners = top_partners(everything, 2, min_shared=2, cosine=True).groupBy("position", "other", "shared", "score").count()
+    found = top_partners(everything, 2, min_shared=2, cosine=True)
+    partners = found.groupBy("position", "other", "shared", "score").count()
     assert_same_rows(partners, [(1, 0, 2, 1.0, 99_999), (1, 1, 2, 1.0, 1), (2, 1, 2, 1.0, 99_998), (2, 2, 2, 1.0, 2)])
 
 
@@ -142,7 +154,8 @@ def points():
 
 def distance_km(a, b):
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a[1:], *b[1:]))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(haversine))
 
 
@@ -175,7 +188,8 @@ def test_sharers_are_counted_once_however_many_labels_they_share(spark):
     labels = {member: set(chance.sample(range(60), chance.randint(1, 3))) | {member % 3} for member in range(80)}
     labels[80] = {999}
     expected = [(member, sum(bool(own & other) for other in labels.values()) - 1) for member, own in labels.items()]
-    pairs = spark.createDataFrame([(member, label) for member in labels for label in labels[member]], "member int, label int")
+    rows = [(member, label) for member in labels for label in labels[member]]
+    pairs = spark.createDataFrame(rows, "member int, label int")
     assert_same_rows(count_sharers(pairs), [row for row in expected if row[1]])
 
 
@@ -185,21 +199,27 @@ def test_labels_that_everyone_shares_are_not_multiplied_out(spark):
 
 
 def test_medians_of_odd_even_repeated_and_missing_values(spark):
-    groups = {"odd": [5, 1, 3], "even": [1, 2, 2, 9, 9, 9], "one": [-4, None], "huge": [2**62, 2**62 + 2048], "none": [None]}
-    table = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value long")
+    groups = {"odd": [5, 1, 3], "even": [1, 2, 2, 9, 9, 9], "one": [-4, None], "none": [None]}
+    groups["huge"] = [2**62, 2**62 + 2048]
+    rows = [(name, value) for name in groups for value in groups[name]]
+    table = spark.createDataFrame(rows, "name string, value long")
     expected = []
     for name, values in groups.items():
         known = [value for value in values if value is not None]
-        expected.append((name, len(values), len(known), min(known, default=None), statistics.median(known) if known else None))
+        summary = (min(known), statistics.median(known)) if known else (None, None)
+        expected.append((name, len(values), len(known), *summary))
     assert_same_rows(median_summary(table, ["name"], "value"), expected)
 
 
 def test_heavy_hitters_are_found_among_many_rare_keys(spark):
     key = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
-    assert rows_of(heavy_hitters(spark.range(ROWS).select(key.alias("key")), ["key"], 0.01)) == [(-1, ROWS // 100, ROWS)]
+    found = heavy_hitters(spark.range(ROWS).select(key.alias("key")), ["key"], 0.01)
+    assert rows_of(found) == [(-1, ROWS // 100, ROWS)]
 
 
 def test_spans_merge_up_to_the_gap_and_inside_longer_spans(spark):
-    spans = [("a", 0, 100, 1), ("a", 20, 21, 1), ("a", 110, 110, 1), ("a", 121, 121, 1), ("b", -5, -5, 1), ("b", 5, 5, 2)]
-    merged = merge_spans(spark.createDataFrame(spans, "key string, first long, last long, n long"), "key", "first", "last", 10, ["n"])
+    spans = [("a", 0, 100, 1), ("a", 20, 21, 1), ("a", 110, 110, 1), ("a", 121, 121, 1)]
+    spans += [("b", -5, -5, 1), ("b", 5, 5, 2)]
+    table = spark.createDataFrame(spans, "key string, first long, last long, n long")
+    merged = merge_spans(table, "key", "first", "last", 10, ["n"])
     assert_same_rows(merged, [("a", 0, 110, 3), ("a", 121, 121, 1), ("b", -5, 5, 3)])

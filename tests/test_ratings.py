@@ -67,7 +67,8 @@ def test_user_requests_are_validated(tables):
 
 def test_an_unrated_genre_has_no_ranking_and_an_unknown_one_lists_the_others(tables):
     answers = answer_genre_requests(tables, ["Western", "comedy"]).select("request", "answer", "position", "genre")
-    assert_same_rows(answers, [("comedy", "available", *entry) for entry in enumerate(["Comedy", "Drama", "Western"], 1)])
+    available = enumerate(["Comedy", "Drama", "Western"], start=1)
+    assert_same_rows(answers, [("comedy", "available", *entry) for entry in available])
 
 
 def test_the_report_reads_files_and_counts_a_repeated_user_twice(spark, delivery):

@@ -75,7 +75,8 @@ def test_any_text_survives_being_printed_and_read(text, printer):
 
 
 def test_escaped_surrogates_become_valid_text():
-    assert read_record(r"{'user_id': '🙂 \ud83d'}")["user_id"] == "🙂 �"
+    high, low = chr(0xD83D), chr(0xDE42)
+    assert read_record(ascii({"user_id": f"{high}{low} {high}"}))["user_id"] == "🙂 \N{REPLACEMENT CHARACTER}"
 
 
 @pytest.mark.parametrize(

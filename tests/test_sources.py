@@ -16,13 +16,15 @@ from scorepath.sources.text import read_json_lines, read_lines, read_numbered_li
 from scorepath.sources.versioned import AppendTable, KeyedTable
 from tests.support import assert_same_rows, rows_of
 
-CELLS = [' padded ', '"quoted"', "comma, inside", "back\\slash\\", "#hash", "狼 🙂", "two\nlines", "\ttab", "null", '"']
+CELLS = [" padded ", '"quoted"', "comma, inside", "back\\slash\\", "#hash", "狼 🙂", "two\nlines", "\ttab", "null", '"']
 KEYED = "key string, value int"
 
 
 def test_csv_cells_read_back_unchanged(spark, tmp_path):
-    write_csv(spark.createDataFrame([(cell, cell) for cell in [*CELLS, "", None]], "a string, b string"), f"{tmp_path}/csv")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/csv", multiline=True), [(cell, cell) for cell in [*CELLS, None, None]])
+    table = spark.createDataFrame([(cell, cell) for cell in [*CELLS, "", None]], "a string, b string")
+    write_csv(table, f"{tmp_path}/csv")
+    read_back = read_csv(spark, f"{tmp_path}/csv", multiline=True)
+    assert_same_rows(read_back, [(cell, cell) for cell in [*CELLS, None, None]])
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):

@@ -34,7 +34,7 @@ SIDE_TABLES = {
     ],
     "stream_review_repair": [
         ("records", "line_id long", f"WITH {REVIEWS} SELECT line_id FROM records"),
-        ("rejected", "line_id long", f"WITH {REVIEWS} SELECT line_id FROM review_lines ANTI JOIN records USING (line_id)"),
+        ("rejected", "line_id long", f"WITH {REVIEWS} SELECT line_id FROM documents ANTI JOIN records USING (line_id)"),
     ],
 }
 
@@ -65,7 +65,8 @@ def test_stream_survives_shuffled_batches_and_a_crash(spark, odd_data, tmp_path,
     for static in ("movies", "movie_users"):
         shutil.copy(f"{odd_data}/{static}.parquet", tmp_path)
     rows = pq.read_table(f"{odd_data}/{table}.parquet")
-    first, second, third = (rows.take(part) for part in np.array_split(np.random.default_rng(1).permutation(len(rows)), 3))
+    shuffled = np.random.default_rng(1).permutation(len(rows))
+    first, second, third = (rows.take(part) for part in np.array_split(shuffled, 3))
 
     deliver(tmp_path, table, first)
     query(spark, str(tmp_path), output)
@@ -82,7 +83,8 @@ def test_stream_survives_shuffled_batches_and_a_crash(spark, odd_data, tmp_path,
 
 def test_a_late_match_joins_two_sessions_and_an_empty_batch_changes_nothing(spark, tmp_path):
     for times in (["00:00:00", "01:00:00", "03:00:00"], [], ["00:30:00"]):
-        deliver(tmp_path, "match_stats", as_table("match_stats", [match_row("p", date=f"1970-01-01 {time}") for time in times]))
+        rows = [match_row("p", date=f"1970-01-01 {time}") for time in times]
+        deliver(tmp_path, "match_stats", as_table("match_stats", rows))
     stream = stream_table(spark, str(tmp_path), "match_stats", files_per_batch=1)
     sessions = matches.play_sessions(stream, f"{tmp_path}/output").catch_up()
     assert_same_rows(sessions, [("p", 0, 3_600_000, 3, 3), ("p", 10_800_000, 10_800_000, 1, 1)])
@@ -90,7 +92,8 @@ def test_a_late_match_joins_two_sessions_and_an_empty_batch_changes_nothing(spar
 
 def test_edges_are_laid_out_by_day_and_undated_rides_are_also_stored_once(spark, tmp_path):
     for _ in range(2):
-        deliver(tmp_path, "trips", as_table("trips", [trip("dated", "A", "B"), trip("undated", "A", "A", started=None)]))
+        rides = [trip("dated", "A", "B"), trip("undated", "A", "A", started=None)]
+        deliver(tmp_path, "trips", as_table("trips", rides))
         edges = queries.stream_trip_edges(spark, str(tmp_path), f"{tmp_path}/output")
     assert_same_rows(edges.select("id"), [("dated",), ("undated",)])
     assert (tmp_path / "output/edges/start_day=2021-12-10").is_dir()

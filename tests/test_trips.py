@@ -20,7 +20,8 @@ START, END = "05-01-2024", "25-01-2024"
 
 def placed_trip(ride_id, src, dst, started, ended, **cells):
     latitude, longitude = POSITIONS[src]
-    return trip(ride_id, src, dst, f"2024-01-{started}", f"2024-01-{ended}", start_lat=latitude, start_lng=longitude, **cells)
+    times = f"2024-01-{started}", f"2024-01-{ended}"
+    return trip(ride_id, src, dst, *times, start_lat=latitude, start_lng=longitude, **cells)
 
 
 TRIPS = [
@@ -74,11 +75,13 @@ def test_the_map_merges_directions_and_is_written_per_scope(spark, graph, tmp_pa
 
 def test_a_snapshot_sees_a_trip_from_the_moment_it_starts(graph):
     snapshots = hourly_snapshots(graph.edges, "2024-01-04 23:00:00", "2024-01-05 01:30:00")
-    assert_same_rows(snapshots, [("2024-01-04 23:00:00", 0, 0), ("2024-01-05 00:00:00", 2, 2), ("2024-01-05 01:00:00", 0, 0)])
+    expected = [("2024-01-04 23:00:00", 0, 0), ("2024-01-05 00:00:00", 2, 2), ("2024-01-05 01:00:00", 0, 0)]
+    assert_same_rows(snapshots, expected)
 
 
 def test_percentiles_are_real_durations_near_their_place(spark, small_data):
-    timed = f"WITH {GRAPH} SELECT src, list_sort(list(duration_ms)) FROM edges WHERE duration_ms IS NOT NULL GROUP BY src"
+    timed = f"""WITH {GRAPH}
+        SELECT src, list_sort(list(duration_ms)) FROM edges WHERE duration_ms IS NOT NULL GROUP BY src"""
     durations = dict(sql_rows(small_data, timed))
     found = queries.approx_trip_duration_percentiles(spark, small_data).collect()
     assert {row.src: row.n for row in found} == {src: len(values) for src, values in durations.items()}
@@ -92,4 +95,5 @@ def test_vertices_take_one_scan_and_one_shuffle_and_edges_no_shuffle(spark, odd_
     vertices = physical_plan(queries.station_vertices(spark, odd_data))
     assert (vertices.count("FileScan"), vertices.count("Exchange")) == (1, 1)
     assert "Exchange" not in physical_plan(queries.time_subgraph(spark, odd_data))
-    assert "struct<start_station_id:string,end_station_id:string>" in physical_plan(queries.station_degrees(spark, odd_data))
+    degrees = physical_plan(queries.station_degrees(spark, odd_data))
+    assert "struct<start_station_id:string,end_station_id:string>" in degrees
