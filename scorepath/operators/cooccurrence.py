@@ -22,7 +22,7 @@ from scorepath.operators.joins import lookup
 from scorepath.operators.pair_counting import count_block
 from scorepath.operators.ranking import top_k, top_k_per_group
 from scorepath.plans.lineage import materialize, materialize_measured
-from scorepath.plans.sizing import partitions_for
+from scorepath.plans.sizing import partitions_for, shuffle_partitions
 
 MASK_BITS = 63
 
@@ -93,7 +93,8 @@ class _Search:
         by_item, by_user = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("item", "user"))
         entries = lookup(pairs, items, "item").withColumn("block", F.when(too_popular, -1 - by_user).otherwise(by_item))
 
-        sent = self._send_baskets(entries.drop("listed"), sizes, users["largest"]).repartitionById(2 * blocks, "target")
+        sent = self._send_baskets(entries.drop("listed"), sizes, users["largest"])
+        sent = sent.repartitionById(min(2 * blocks, shuffle_partitions(pairs.sparkSession)), "target")
         id_type = dict(pairs.dtypes)["item"]
         counts = sent.groupBy("target").applyInArrow(count, f"item {id_type}, other {id_type}, shared long")
         return counts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))

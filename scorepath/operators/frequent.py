@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorepath.plans.lineage import materialize_measured
+
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The keys that hold at least ``min_share`` of the rows, with their ``rows`` and the table's ``total_rows``.
@@ -15,6 +17,7 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> Da
     key = F.xxhash64(*columns)
     candidates = df.select(key.alias("key")).freqItems(["key"], min_share / 2).first()[0]
     counts = df.groupBy(F.when(key.isin(candidates), F.struct(*columns)).alias("key")).agg(F.count("*").alias("rows"))
-    counts = counts.withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
+    counts, measured = materialize_measured(counts, total=F.sum("rows"))
+    counts = counts.withColumn("total_rows", F.lit(measured["total"]).cast("long"))
     frequent = counts.where(F.col("key").isNotNull() & (F.col("rows") / F.col("total_rows") >= min_share))
     return frequent.select("key.*", "rows", "total_rows")

@@ -5,6 +5,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ def top_k(df: DataFrame, order: Order, k: int | None) -> DataFrame:
     """The first ``k`` rows, or all of them for ``None``, with their ``position`` from 1."""
     if k is None:
         return with_position(df, order).withColumn("position", F.col("position").cast("int"))
-    return df.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    first = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -45,14 +48,15 @@ def with_position(df: DataFrame, order: Order, groups: Sequence[str] = (), name:
 def number_in_blocks(df: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1 without moving them, given that each ``block`` is an ordered run within one partition.
 
-    Only the blocks' sizes meet in one task and are broadcast: one pair of numbers for each partition or file split,
-    of which Spark itself already keeps a longer description.
+    Only the blocks' sizes are collected and broadcast: a few numbers for each partition or file split, of which Spark
+    itself already keeps a longer description.
     """
     stored = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = stored.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
-    so_far = F.sum("rows").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, 0))
-    shifts = sizes.select(F.xxhash64(*block).alias("_block"), (so_far - F.col("last_row")).alias("_shift"))
-    shifted = stored.join(F.broadcast(shifts), F.xxhash64(*block) == F.col("_block"))
+    identity = F.xxhash64(*block)
+    sizes = stored.groupBy(*block).agg(identity.alias("id"), F.count("*").alias("rows"), F.max("_row").alias("last"))
+    sizes = sizes.toArrow().sort_by([(column, "ascending") for column in block])
+    shifts = pa.table({"_block": sizes["id"], "_shift": pc.subtract(pc.cumulative_sum(sizes["rows"]), sizes["last"])})
+    shifted = stored.join(F.broadcast(df.sparkSession.createDataFrame(shifts)), identity == F.col("_block"))
     return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 

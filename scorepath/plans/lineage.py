@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scorepath.plans.sizing import fits_broadcast
 from scorepath.sources import filesystem
 
 
@@ -27,16 +28,12 @@ _scratch_folder = ContextVar("scratch_folder", default=_unique("scorepath"))
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="scorepath-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scorepath-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -83,6 +80,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Let a narrow selection from a large table be broadcast, which Spark's estimates, blind to filters, would not."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, which also takes the row count (``rows``) and further aggregates in the same pass."""
     observed, observation = _observe(df, measures)

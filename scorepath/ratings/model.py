@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorepath.functions.lists import split_exact
 from scorepath.operators.joins import lookup
+from scorepath.plans.lineage import with_known_size
 from scorepath.sources.tables import read_table
 
 GENRE_SEPARATOR = "|"
@@ -60,12 +61,13 @@ class RatingTables:
 
     def where_movie(self, condition: Column) -> "RatingTables":
         """Only the movies that meet ``condition``."""
-        return replace(self, movies=self.movies.where(condition))
+        return replace(self, movies=with_known_size(self.movies.where(condition)))
 
     def of_users(self, *user_ids: int) -> "RatingTables":
         """Only these users and their ratings."""
         chosen = F.col("user_id").isin(list(user_ids))
-        return replace(self, users=self.users.where(chosen), ratings=self.ratings.where(chosen))
+        users, ratings = (with_known_size(table.where(chosen)) for table in (self.users, self.ratings))
+        return replace(self, users=users, ratings=ratings)
 
     def facts(self) -> DataFrame:
         """The wide view: every fact with all columns of its movie and its user."""

@@ -20,6 +20,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}}}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table and return the table as stored."""
     df.write.parquet(path)

@@ -1,11 +1,9 @@
 """Text files with one record per line.
 
-In *labelled* files every line starts with its id and a tab, as ``nl -w1`` writes them. They let ids that were given
-elsewhere travel through a job.
+Lines end in a line feed, with or without a carriage return before it. In *labelled* files every line starts with its id
+and a tab, as ``nl -ba -w1`` writes them, and all the rest is kept. They let ids given elsewhere travel through a job.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,27 +12,21 @@ from scorepath.functions.repair import parse_strict_json
 from scorepath.operators.ranking import number_in_blocks
 
 
-def _decoded(encoding: str) -> Column:
-    """Spark's text reader hands over the bytes of a line as they are."""
-    if encoding.upper() == "UTF-8":
-        return F.make_valid_utf8("value")
-    return F.decode(F.col("value").cast("binary"), encoding)
-
-
 def read_lines(spark: SparkSession, path: str, *, encoding: str = "UTF-8") -> DataFrame:
     """One ``line`` per row, blank ones included. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII."""
-    return spark.read.text(path).select(_decoded(encoding).alias("line"))
+    return spark.read.text(path, lineSep="\n").select(_without_return(_decoded(encoding)).alias("line"))
 
 
 def read_numbered_lines(
-    spark: SparkSession, paths: str | Sequence[str], *, labelled: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession, path: str, *, labelled: bool = False, encoding: str = "UTF-8"
 ) -> DataFrame:
     """``line_id`` and ``line``. Unless the files are labelled, ids count from 1 through the files in name order."""
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    files = spark.read.text(path, lineSep="\n")
     if labelled:
         parts = F.split(_decoded(encoding), "\t", 2)
         return files.select(parts[0].cast("long").alias("line_id"), parts[1].alias("line"))
-    lines = files.select("_metadata.file_path", "_metadata.file_block_start", _decoded(encoding).alias("line"))
+    line = _without_return(_decoded(encoding)).alias("line")
+    lines = files.select("_metadata.file_path", "_metadata.file_block_start", line)
     return number_in_blocks(lines, ["file_path", "file_block_start"], "line_id").select("line_id", "line")
 
 
@@ -48,3 +40,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     """One ``record`` per line. A line that is not one JSON object of the schema is kept in ``bad_line`` instead."""
     parsed = read_lines(spark, path).withColumn("record", parse_strict_json(F.col("line"), schema))
     return parsed.select("record", F.when(F.col("record").isNull(), F.col("line")).alias("bad_line"))
+
+
+def _decoded(encoding: str) -> Column:
+    """Spark's text reader hands over the bytes of a line as they are."""
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8("value")
+    return F.decode(F.col("value").cast("binary"), encoding)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

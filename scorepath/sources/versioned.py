@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.sources import filesystem
+from scorepath.sources.tables import empty_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -49,6 +50,8 @@ class _VersionedFolder:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, writes: Sequence[_Write], schema: str) -> DataFrame:
+        if not writes:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(filesystem.escape_glob(write.path) for write in writes))
 
 
@@ -68,8 +71,9 @@ class AppendTable(_VersionedFolder):
 class KeyedTable(_VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
-    An upsert writes only its own rows. After ``snapshot_every`` of them the whole table is written too, so a read
-    never merges more folders than that. Folders older than the latest snapshot are history and may be expired.
+    An upsert writes only its own rows. After ``snapshot_every`` of them the whole table is written too, so a read never
+    merges more folders than that. Such a snapshot is sorted, which lets a condition on the first key skip most of it.
+    Folders older than the latest snapshot are history and may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32):
@@ -95,7 +99,7 @@ class KeyedTable(_VersionedFolder):
             return
         self._write(changes, version, _CHANGES)
         if len(writes) >= self.snapshot_every:
-            self._write(self._merged(F.lit(True)), version, _SNAPSHOT)
+            self._write(self._merged(F.lit(True)).orderBy(*self.keys), version, _SNAPSHOT)
 
     def read(self, keys: Column | None = None, *, with_version: bool = False) -> DataFrame:
         """The current rows, with the ``version`` that wrote each if asked.

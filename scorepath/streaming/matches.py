@@ -28,7 +28,7 @@ def play_sessions(match_stats: DataFrame, folder: str, max_pause: timedelta = ti
 
     A late match can extend a stored session or join two. The sessions that it absorbs are removed in the same write.
     """
-    sessions = KeyedTable(match_stats.sparkSession, f"{folder}/sessions", _SESSIONS, ["player_name", "first_ms"])
+    sessions = KeyedTable(match_stats.sparkSession, f"{folder}/sessions", _SESSIONS, ["first_ms", "player_name"])
     gap = max_pause // timedelta(milliseconds=1)
 
     def merge(spans: DataFrame) -> DataFrame:

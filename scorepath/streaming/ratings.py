@@ -38,7 +38,8 @@ def weekly_charts(ratings: DataFrame, movies: DataFrame, users: DataFrame, folde
         tallies = dated.groupBy(*weekly.keys).agg(*tally()).join(movies, "movie_id", "left_semi")
         weekly.upsert(added_to_stored(weekly, tallies, "week_start"), batch_id)
 
-        totals = weekly.read().join(weekly.written_by(batch_id).select("week_start").distinct(), "week_start")
+        weeks = [row.week_start for row in weekly.written_by(batch_id).select("week_start").distinct().collect()]
+        totals = weekly.read(F.col("week_start").isin(weeks))
         revised = top_k_per_group(totals, ["week_start"], [F.desc("facts"), "movie_id"], k)
         counts = F.col("facts").alias("num_ratings"), tally_mean().alias("avg_rating")
         charts.upsert(revised.select(*charts.keys, "movie_id", *counts), batch_id)

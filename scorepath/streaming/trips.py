@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorepath.functions.times import format_time, hour_start
 from scorepath.sources import filesystem
+from scorepath.sources.tables import empty_table
 from scorepath.sources.versioned import AppendTable, KeyedTable
 from scorepath.streaming.job import StreamJob, added_to_stored
 from scorepath.trips.model import edges_of, has_both_stations, stations
@@ -25,7 +26,7 @@ def station_table(trips: DataFrame, folder: str) -> StreamJob:
 
 def hourly_traffic(trips: DataFrame, folder: str) -> StreamJob:
     """Keep every station's departures and arrivals per hour in ``traffic``. A missing time drops only its own end."""
-    traffic = KeyedTable(trips.sparkSession, f"{folder}/traffic", _TRAFFIC, ["station_id", "hour_start"])
+    traffic = KeyedTable(trips.sparkSession, f"{folder}/traffic", _TRAFFIC, ["hour_start", "station_id"])
 
     def event(station: str, time: str, departs: bool) -> Column:
         hour = hour_start(F.col(time)).alias("hour")
@@ -68,4 +69,4 @@ def _has_days(spark: SparkSession, path: str) -> bool:
 
 
 def _stored_edges(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_EDGES).parquet(*([path] if _has_days(spark, path) else []))
+    return spark.read.schema(_EDGES).parquet(path) if _has_days(spark, path) else empty_table(spark, _EDGES)

@@ -74,7 +74,7 @@ def hourly_snapshots(edges: DataFrame, start: str, end: str) -> DataFrame:
     """For every hour from ``start`` to ``end``, the ``trips`` under way and how many ``origins`` they have.
 
     A trip adds one at the first snapshot that sees it and takes it away at the first that no longer does, so a trip of
-    many days costs no more than a short one. Both running totals have at most one row per snapshot.
+    many days costs no more than a short one. From then on an origin has at most one row per snapshot.
     """
     first, last = parse_bound(start), parse_bound(end)
     snapshots = max(0, int((last - first).total_seconds()) // SECONDS_PER_HOUR + 1)
@@ -95,12 +95,14 @@ def hourly_snapshots(edges: DataFrame, start: str, end: str) -> DataFrame:
         .groupBy("src", "hour")
         .agg(F.sum("change").alias("trips"))
     )
-    open_now = F.sum("trips").over(Window.partitionBy("src").orderBy("hour"))
-    origin_change = (open_now > 0).cast("long") - (open_now > F.col("trips")).cast("long")
-    per_hour = changes.withColumn("origins", origin_change).groupBy("hour")
-    per_hour = per_hour.agg(F.sum("trips").alias("trips"), F.sum("origins").alias("origins"))
-
-    hours = edges.sparkSession.range(snapshots).toDF("hour")
+    in_order = Window.partitionBy("src").orderBy("hour")
+    levels = changes.withColumns({"open": F.sum("trips").over(in_order), "until": F.lead("hour").over(in_order)})
+    per_hour = (
+        levels.where(F.col("open") > 0)
+        .select("open", F.explode(F.sequence("hour", F.col("until") - 1)).alias("hour"))
+        .groupBy("hour")
+        .agg(F.sum("open").alias("trips"), F.count("*").alias("origins"))
+    )
+    all_hours = edges.sparkSession.range(snapshots).toDF("hour").join(per_hour, "hour", "left").fillna(0)
     instant = time_literal(first) + F.col("hour").cast("interval hour")
-    running = [F.sum(name).over(Window.orderBy("hour")).alias(name) for name in ("trips", "origins")]
-    return hours.join(per_hour, "hour", "left").fillna(0).select(format_time(instant).alias("snapshot_at"), *running)
+    return all_hours.select(format_time(instant).alias("snapshot_at"), "trips", "origins")

@@ -24,7 +24,7 @@ def test_query_matches_its_sql_without_python_or_nested_loops(spark, odd_data, n
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_data, name):
+def test_query_copes_with_empty_tables_and_shuffled_joins(spark, empty_data, without_broadcasts, name):
     result = QUERIES[name](spark, empty_data)
     if statement := statement_of(name):
         assert_matches_sql(result, empty_data, statement)

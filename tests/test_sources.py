@@ -50,7 +50,7 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
 
 
 def test_labelled_lines_keep_their_ids(spark, tmp_path):
-    rows = [(-3, ""), (10**15, "a\tb\t"), (7, " 🙂 ")]
+    rows = [(-3, ""), (10**15, "a\tb\rc\r"), (7, " 🙂 ")]
     write_lines(spark.createDataFrame(rows, "line_id long, line string"), f"{tmp_path}/text", labelled=True)
     assert_same_rows(read_numbered_lines(spark, f"{tmp_path}/text", labelled=True), rows)
 
@@ -112,6 +112,14 @@ def test_temporary_scratch_removes_only_its_own_folder(spark):
     assert outer.count() == 3
 
 
+def test_a_single_machine_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
