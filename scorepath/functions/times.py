@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31 23:59:59
 SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 
 _PADDED = "yyyy-MM-dd HH:mm:ss"
 _YEAR_FIRST_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
@@ -53,6 +54,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return _epoch() + F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds).cast("interval second")
 
 
+def day_of_epoch_seconds(seconds: Column) -> Column:
+    """The date of :func:`from_epoch_seconds`, without the detour through a time."""
+    return F.date_from_unix_date(F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds / SECONDS_PER_DAY).cast("int"))
+
+
 def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970-01-01."""
     return (time - _epoch()).cast("long")

@@ -1,5 +1,7 @@
 """The minimum spanning forest, by Borůvka's method."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,18 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
-    """Follow each ``label`` to its end, doubling the stride. A tree ends in two vertices that point at each other."""
+    """Follow each ``label`` to its end, with a stride that grows fourfold in every pass.
+
+    A tree ends in two vertices that point at each other, and the smaller of them becomes its root.
+    """
+    arrived = F.col("fourth") == F.col("second")
+    onward = F.when(arrived, F.least("second", "third")).otherwise(F.col("fourth"))
     while True:
-        onward = pointers.select(F.col("id").alias("label"), F.col("label").alias("beyond"))
-        jumped = F.when(F.col("beyond") == F.col("id"), F.least("id", "label")).otherwise(F.col("beyond"))
-        moved = lookup(pointers, onward, "label").select(
-            "id", jumped.alias("label"), (jumped != F.col("label")).alias("moved")
-        )
-        pointers, measured = materialize_measured(moved, moved=F.count_if("moved"))
-        if not measured["moved"]:
+        trails = pointers
+        for here, there in pairwise(["label", "second", "third", "fourth"]):
+            step = pointers.select("id", "label").toDF(here, there)
+            trails = lookup(trails, step, here, keys_like=pointers.select("label").toDF(here))
+        moved = trails.select("id", onward.alias("label"), arrived.alias("arrived"))
+        pointers, measured = materialize_measured(moved, arrived=F.count_if("arrived"))
+        if measured["arrived"] == measured["rows"]:
             return pointers

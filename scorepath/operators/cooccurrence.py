@@ -44,23 +44,20 @@ def top_partners(
     ``shared`` users, divided by the geometric mean of the two audiences if ``cosine``. Ties go to the smaller
     ``other``. Returns ``item``, ``position``, ``other``, ``shared`` and ``score``.
     """
-    pairs = materialize(memberships.select("user", "item").distinct())
-    sizes, users = _user_sizes(pairs)
+    everyone = _Users.of(materialize(memberships.select("user", "item").distinct()))
     # Scores this close, before the division by the item's own weight, may tie once rounded.
-    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(users["rows"])
+    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(everyone.count)
     search = _Search(k + 1, min_shared, slack, budget)
-    details = [F.count("*").alias("weight")] if cosine else []
+    weight = [F.count("*").alias("weight")] if cosine else []
 
-    if users["largest"] <= budget.items_per_basket:
-        items = materialize(pairs.groupBy("item").agg(F.count("*").alias("listed"), *details))
-        counted = search.strongest_pairs(pairs, items, sizes, users)
+    if everyone.largest <= budget.items_per_basket:
+        items = materialize(everyone.pairs.groupBy("item").agg(F.count("*").alias("listed"), *weight))
+        counted = search.strongest_pairs(everyone, items)
     else:
-        heaviest = top_k(sizes.where(F.col("size") > budget.items_per_basket), [F.desc("size"), "user"], MASK_BITS)
-        bits = materialize(heaviest.select("user", F.expr("shiftleft(1L, position - 1)").alias("bit")))
-        details.append(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        marked = pairs.join(F.broadcast(bits), "user", "left")
-        items = materialize(marked.groupBy("item").agg(F.count_if(F.col("bit").isNull()).alias("listed"), *details))
-        counted = search.with_heavy_users(marked.where(F.col("bit").isNull()).drop("bit"), items)
+        marked, light = everyone.with_bits(above=budget.items_per_basket), F.col("bit").isNull()
+        mask = F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
+        items = materialize(marked.groupBy("item").agg(F.count_if(light).alias("listed"), mask, *weight))
+        counted = search.with_heavy_users(_Users.of(marked.where(light).drop("bit")), items)
 
     counted = counted.where((F.col("item") != F.col("other")) & (F.col("shared") >= min_shared))
     score = F.col("shared").cast("double")
@@ -71,37 +68,65 @@ def top_partners(
     return ranked.select("item", "position", "other", "shared", "score")
 
 
+@dataclass(frozen=True)
+class _Users:
+    """Distinct ``pairs`` of user and item, each user's number of items (``sizes``), and what those amount to."""
+
+    pairs: DataFrame
+    sizes: DataFrame
+    count: int
+    largest: int
+    entries: int
+    work: float
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> "_Users":
+        size = F.col("size")
+        sizes = pairs.groupBy("user").agg(F.count("*").alias("size"))
+        sizes, sums = materialize_measured(sizes, largest=F.max(size), entries=F.sum(size), work=F.sum(size**2))
+        return cls(pairs, sizes, *(sums[name] or 0 for name in ("rows", "largest", "entries", "work")))
+
+    def with_bits(self, above: int) -> DataFrame:
+        """The pairs with a different ``bit`` for each of the heaviest users, and null for all others."""
+        heaviest = top_k(self.sizes.where(F.col("size") > above), [F.desc("size"), "user"], MASK_BITS)
+        bits = materialize(heaviest.select("user", F.expr("shiftleft(1L, position - 1)").alias("bit")))
+        return self.pairs.join(F.broadcast(bits), "user", "left")
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Finds the pairs that can be among an item's ``keep`` best, the item paired with itself included."""
+    """Finds the pairs that can be among an item's ``keep`` best, the item paired with itself included.
+
+    ``items`` says by how many of the users each is ``listed``, and may give it a ``weight`` and a ``mask``.
+    """
 
     keep: int
     min_shared: int
     slack: float
     budget: Budget
 
-    def strongest_pairs(self, pairs: DataFrame, items: DataFrame, sizes: DataFrame, users: dict) -> DataFrame:
-        """The contenders with the users of ``pairs`` that they share. Masks affect the choice, but not the count."""
+    def strongest_pairs(self, users: _Users, items: DataFrame) -> DataFrame:
+        """The contenders with how many of ``users`` they share. Masks affect the choice, but not the count."""
         keep, min_shared, slack = self.keep, self.min_shared, self.slack
 
         def count(key: tuple[pa.Scalar], baskets: pa.Table) -> pa.Table:
             return count_block(key[0].as_py(), baskets, keep, min_shared, slack)
 
-        needed = math.ceil(users["work"] / self.budget.pairs_per_block)
-        blocks = max(needed, partitions_for(pairs.sparkSession, users["pairs"]))
-        too_popular = F.col("listed") * (users["work"] / max(1, users["pairs"])) > self.budget.pairs_per_block / 2
+        spark, limit = items.sparkSession, self.budget.pairs_per_block
+        blocks = max(math.ceil(users.work / limit), partitions_for(spark, users.entries))
+        too_popular = F.col("listed") * (users.work / max(1, users.entries)) > limit / 2
         by_item, by_user = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("item", "user"))
-        entries = lookup(pairs, items, "item").withColumn("block", F.when(too_popular, -1 - by_user).otherwise(by_item))
+        block = F.when(too_popular, -1 - by_user).otherwise(by_item)
+        entries = lookup(users.pairs, items, "item").withColumn("block", block).drop("listed")
 
-        sent = self._send_baskets(entries.drop("listed"), sizes, users["largest"])
-        sent = sent.repartitionById(min(2 * blocks, shuffle_partitions(pairs.sparkSession)), "target")
-        id_type = dict(pairs.dtypes)["item"]
+        sent = self._send_baskets(entries, users).repartitionById(min(blocks, shuffle_partitions(spark)), "target")
+        id_type = dict(items.dtypes)["item"]
         counts = sent.groupBy("target").applyInArrow(count, f"item {id_type}, other {id_type}, shared long")
         return counts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
-    def with_heavy_users(self, light_pairs: DataFrame, items: DataFrame) -> DataFrame:
+    def with_heavy_users(self, light_users: _Users, items: DataFrame) -> DataFrame:
         """The contenders with all the users that they share, those in their masks included."""
-        light = materialize(self.strongest_pairs(light_pairs, items, *_user_sizes(light_pairs)))
+        light = materialize(self.strongest_pairs(light_users, items))
         in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
         completed = _describe_both(light, items.select("item", "mask"))
         completed = completed.select("item", "other", (F.col("shared") + in_masks).alias("shared"))
@@ -114,8 +139,8 @@ class _Search:
         masked = items.withColumn("listed", F.bit_count("mask")).where(F.col("listed") >= self.min_shared)
         leaders = materialize(self._leaders(masked))
         set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
-        pairs = leaders.select(F.explode(set_bits).alias("user"), "item")
-        found = self.strongest_pairs(pairs, leaders.drop("mask"), *_user_sizes(pairs))
+        heavy_users = _Users.of(leaders.select(F.explode(set_bits).alias("user"), "item"))
+        found = self.strongest_pairs(heavy_users, leaders.drop("mask"))
         per_mask = found.join(leaders.groupBy("mask").agg(F.min("item").alias("item")), "item").drop("item")
         return lookup(masked, materialize(per_mask), "mask").select("item", "other", "shared")
 
@@ -129,26 +154,18 @@ class _Search:
         close = lookup(masked, bars, "mask").where(strength >= F.col("bar"))
         return top_k_per_group(close, ["mask", "weight"], ["item"], self.keep).select(*masked.columns)
 
-    def _send_baskets(self, entries: DataFrame, sizes: DataFrame, largest: int) -> DataFrame:
+    def _send_baskets(self, entries: DataFrame, users: _Users) -> DataFrame:
         """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them."""
         lists = [F.collect_list(name).alias(name) for name in entries.columns if name != "user"]
         limit = self.budget.items_per_basket
-        if largest <= limit:
+        if users.largest <= limit:
             return entries.groupBy("user").agg(*lists).withColumn("target", F.explode(F.array_distinct("block")))
-        entries = materialize(lookup(entries, sizes.where(F.col("size") > limit), "user", "left"))
+        entries = materialize(lookup(entries, users.sizes.where(F.col("size") > limit), "user", "left"))
         basket = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / limit)).alias("basket")
         baskets = entries.groupBy("user", basket).agg(*lists).drop("basket")
         return lookup(entries.select("user", F.col("block").alias("target")).distinct(), baskets, "user")
 
 
-def _user_sizes(pairs: DataFrame) -> tuple[DataFrame, dict]:
-    """Each user's ``size``; and the number of users (``rows``), the ``largest`` size, their sum and their squares'."""
-    size = F.col("size")
-    sizes = pairs.groupBy("user").agg(F.count("*").alias("size"))
-    sizes, measured = materialize_measured(sizes, largest=F.max(size), pairs=F.sum(size), work=F.sum(size**2))
-    return sizes, {name: value or 0 for name, value in measured.items()}
-
-
 def _describe_both(counted: DataFrame, details: DataFrame) -> DataFrame:
     """Add the columns of ``details`` for ``item`` and, prefixed with ``other_``, for ``other``."""
     renamed = {name: "other" if name == "item" else f"other_{name}" for name in details.columns}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorepath.functions.keys import key_hash, key_hash_in
 from scorepath.plans.lineage import materialize_measured
 
 
@@ -14,9 +15,9 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> Da
     A Misra-Gries summary names at most ``2 / min_share`` candidates, among them every key that qualifies. A second pass
     counts only those and lumps the rest together, so the counts are exact. ``min_share`` is at least 0.0002.
     """
-    key = F.xxhash64(*columns)
-    candidates = df.select(key.alias("key")).freqItems(["key"], min_share / 2).first()[0]
-    counts = df.groupBy(F.when(key.isin(candidates), F.struct(*columns)).alias("key")).agg(F.count("*").alias("rows"))
+    candidates = df.select(key_hash(columns).alias("key")).freqItems(["key"], min_share / 2).first()[0]
+    candidate_key = F.when(key_hash_in(columns, candidates), F.struct(*columns))
+    counts = df.groupBy(candidate_key.alias("key")).agg(F.count("*").alias("rows"))
     counts, measured = materialize_measured(counts, total=F.sum("rows"))
     counts = counts.withColumn("total_rows", F.lit(measured["total"]).cast("long"))
     frequent = counts.where(F.col("key").isNotNull() & (F.col("rows") / F.col("total_rows") >= min_share))

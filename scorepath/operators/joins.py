@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorepath.functions.keys import key_hash, key_hash_in
 from scorepath.plans.sizing import MIN_ROWS_PER_TASK, estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 256
@@ -34,7 +35,7 @@ class HotKeys:
         """Look in a sample of ``rows`` for the keys that fill more than half of an average partition."""
         if estimated_bytes(rows) < NEGLIGIBLE_BYTES:
             return cls(tuple(columns))
-        keys = rows.select(F.xxhash64(*columns).alias("key"))
+        keys = rows.select(key_hash(columns).alias("key"))
         fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(keys))))
         # The grand total has a null key, so it sorts ahead of the largest groups.
         counts = keys.sample(fraction, seed=0).rollup("key").count().orderBy(F.desc("count"), "key")
@@ -52,7 +53,7 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return key_hash_in(self.columns, self.hashes)
 
     @property
     def join_columns(self) -> list[str]:

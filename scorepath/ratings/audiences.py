@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorepath.functions.times import from_epoch_seconds
+from scorepath.functions.times import day_of_epoch_seconds
 from scorepath.operators.joins import lookup
 from scorepath.ratings.model import RatingTables, genre_list, summed_tally, tally, tally_mean
 
@@ -40,7 +40,7 @@ def taste_by_demographic(tables: RatingTables) -> DataFrame:
 
 def monthly_trend(tables: RatingTables) -> DataFrame:
     """Each genre's ratings per calendar month, with the mean of all its ratings up to that month's end."""
-    month = F.trunc(from_epoch_seconds(F.col("rated_at")).cast("date"), "month")
+    month = F.trunc(day_of_epoch_seconds(F.col("rated_at")), "month")
     rated = tables.ratings_of_known_users().where(F.col("rating").isNotNull())
     per_movie = rated.groupBy("movie_id", month.alias("month")).agg(*tally())
     per_genre = (

@@ -22,7 +22,7 @@ from scorepath.sources.versioned import AppendTable, KeyedTable
 
 
 class _DeliveryTarget(ABC):
-    """A folder with the table ``current`` and the delivered lines that were ``rejected``."""
+    """A folder with the table ``current`` and the lines that each attempt to merge has ``rejected``."""
 
     file_name: str
     schema: str
@@ -35,13 +35,14 @@ class _DeliveryTarget(ABC):
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill a new table with ``rows``. A table that already exists is left alone."""
-        self.current.upsert(self._initial(rows).withColumn("action", F.lit("inserted")), version=0)
+        if self.current.next_version() == 0:
+            self.current.upsert(self._initial(rows).withColumn("action", F.lit("inserted")), version=0)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge ``line_id`` and ``line`` rows, and return the whole table with what this merge did to each row."""
         version = self.current.next_version()
         parsed = parse_lines(lines, self.file_name)
-        self.rejected.append(rejected_lines(parsed, self.file_name), version)
+        self.rejected.append(rejected_lines(parsed, self.file_name), self.rejected.next_version())
         delivered = materialize(self._one_per_key(accepted_rows(parsed)))
         self.current.upsert(self._changes(delivered, self.current.rows_for(delivered)), version)
         action = F.when(F.col("version") == version, F.col("action")).otherwise(self.not_written)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorepath.sources import filesystem
 from scorepath.sources.tables import empty_table
@@ -83,14 +84,16 @@ class KeyedTable(_VersionedFolder):
         self._stored_schema = f"{schema}, _removed boolean, version bigint"
 
     def upsert(self, rows: DataFrame, version: int, remove: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``remove``, unless this version is already there.
+        """Insert or replace ``rows`` and drop the keys in ``remove``, unless the latest write has this number.
 
         A key may occur only once in ``rows`` and ``remove`` together.
         """
         writes = self._since_snapshot()
-        if writes and version <= writes[-1].version:
+        if writes and version == writes[-1].version:
             return
-        changes = rows.withColumn("_removed", F.lit(False))
+        if writes and version < writes[-1].version:
+            raise ValueError(f"{self.path} is already past version {version}. Has its writer lost its progress?")
+        changes = rows.to(StructType.fromDDL(self.schema)).withColumn("_removed", F.lit(False))
         if remove is not None:
             changes = changes.unionByName(remove.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         changes = changes.withColumn("version", F.lit(version).cast("long"))

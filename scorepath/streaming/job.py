@@ -34,10 +34,9 @@ class StreamJob:
 
         def store(changed: DataFrame, batch_id: int) -> None:
             if table.has_version(batch_id):
-                # The table has this batch, but Spark only advances its state if the batch is computed.
+                # The table will skip this batch, but Spark only advances its state if the batch is computed.
                 changed.write.format("noop").mode("append").save()
-            else:
-                table.upsert(changed, batch_id)
+            table.upsert(changed, batch_id)
 
         return cls(aggregate, folder, store, table.read)
 

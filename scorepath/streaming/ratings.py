@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.functions.times import from_epoch_seconds, week_start
+from scorepath.functions.times import day_of_epoch_seconds, week_start
 from scorepath.operators.ranking import top_k_per_group
 from scorepath.ratings.model import RatingTables, tally, tally_mean
 from scorepath.ratings.rankings import SCORE_COLUMNS, with_scores
@@ -44,5 +44,5 @@ def weekly_charts(ratings: DataFrame, movies: DataFrame, users: DataFrame, folde
         counts = F.col("facts").alias("num_ratings"), tally_mean().alias("avg_rating")
         charts.upsert(revised.select(*charts.keys, "movie_id", *counts), batch_id)
 
-    dated_ratings = ratings.withColumn("week_start", week_start(from_epoch_seconds(F.col("rated_at"))))
+    dated_ratings = ratings.withColumn("week_start", week_start(day_of_epoch_seconds(F.col("rated_at"))))
     return StreamJob(dated_ratings.dropna(subset=["week_start"]).drop("rated_at"), folder, store, charts.read)

@@ -89,6 +89,8 @@ def test_a_keyed_table_follows_upserts_and_removals_across_snapshots(spark, tmp_
 
     table.upsert(spark.createDataFrame([("a", 99)], KEYED), 4)
     assert_same_rows(table.read(F.col("key") == "a"), [("a", 5)])
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.upsert(spark.createDataFrame([("a", 99)], KEYED), 0)
 
 
 def test_a_failed_write_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
