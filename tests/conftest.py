@@ -17,8 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tiny jobs end before the optimizing compiler or large memory pages pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny tasks run faster with a throughput collector and small memory pages.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
