@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "--station": {"required": True},
     "--start": {"required": True, "type": _time_bound, "help": "like 05-12-2021 or '2021-12-05 08:00:00'"},
     "--end": {"required": True, "type": _time_bound, "help": "a date means the start of that day"},
-    "--encoding": {"default": "UTF-8", "type": str.upper, "choices": ["UTF-8", "ISO-8859-1", "US-ASCII"]},
+    "--encoding": {"default": "UTF-8", "type": str.upper, "choices": ["UTF-8", "ISO-8859-1"]},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--labelled": {"action": "store_true", "help": "every line starts with its id and a tab"},
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorepath.functions.numbers import parse_decimal
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371.0  # the mean radius
 
 
 def parse_latitude(column: str) -> Column:

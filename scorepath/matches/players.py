@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorepath.matches.model import is_active, is_named
 
-REGULAR_GAMES = 4
+REGULAR_GAMES = 4  # from this many games on a player counts as a regular
 WEEK_DAYS = 7
 
 

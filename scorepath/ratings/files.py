@@ -1,5 +1,6 @@
 """The headerless, ``::``-separated files in which ratings are delivered."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +18,7 @@ from scorepath.sources import filesystem, schemas
 from scorepath.sources.tables import store_table
 from scorepath.sources.text import read_lines, read_numbered_lines
 
+# The delivery format: its separator, its file names, and the fields without which a line is useless.
 FIELD_SEPARATOR = "::"
 MOVIES_FILE, USERS_FILE, RATINGS_FILE = "movies.dat", "users.dat", "ratings.dat"
 FILE_SCHEMAS = {MOVIES_FILE: schemas.MOVIES, USERS_FILE: schemas.USERS, RATINGS_FILE: schemas.RATINGS}
@@ -121,5 +123,5 @@ def load_rating_files(
     return LoadedFiles(**{name: store_table(table, f"{output_dir}/{name}") for name, table in tables.items()})
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(lambda first, second: first | second, conditions)

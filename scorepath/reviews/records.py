@@ -12,6 +12,7 @@ from scorepath.plans.evaluation import with_columns_once
 from scorepath.plans.sizing import use_all_cores
 from scorepath.sources.schemas import REVIEW_RECORD
 
+# The two keys that need repair: the free text, and the verdict that is printed without quotes.
 TEXT_FIELD = "review"
 VERDICT_FIELD = "recommend"
 

@@ -13,7 +13,7 @@ from scorepath.operators.ranking import number_in_blocks
 
 
 def read_lines(spark: SparkSession, path: str, *, encoding: str = "UTF-8") -> DataFrame:
-    """One ``line`` per row, blank ones included. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII."""
+    """One ``line`` per row, blank ones included. ``encoding`` is UTF-8 or ISO-8859-1."""
     return spark.read.text(path, lineSep="\n").select(_without_return(_decoded(encoding)).alias("line"))
 
 
