@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder and its contents. Only for folders that this run made."""
     system, location = _resolve(spark, path)
