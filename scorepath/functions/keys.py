@@ -1,6 +1,6 @@
 """Keys of any columns, identified by a 64-bit hash."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ def key_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns)
 
 
-def key_hash_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the :func:`key_hash` is one of ``hashes``. As SQL, thousands of them reach Spark in a single call."""
+def key_hash_in(columns: Mapping[str, str], hashes: Sequence[int]) -> Column:
+    """Whether the :func:`key_hash` of ``columns``, in the types given for them, is one of ``hashes``.
+
+    As SQL, thousands of hashes reach Spark in a single call.
+    """
     if not hashes:
         return F.lit(False)
-    names = ", ".join(f"`{name}`" for name in columns)
+    names = ", ".join(f"try_cast(`{name}` AS {data_type})" for name, data_type in columns.items())
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")

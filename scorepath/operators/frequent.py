@@ -16,7 +16,7 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> Da
     counts only those and lumps the rest together, so the counts are exact. ``min_share`` is at least 0.0002.
     """
     candidates = df.select(key_hash(columns).alias("key")).freqItems(["key"], min_share / 2).first()[0]
-    candidate_key = F.when(key_hash_in(columns, candidates), F.struct(*columns))
+    candidate_key = F.when(key_hash_in(dict(df.select(*columns).dtypes), candidates), F.struct(*columns))
     counts = df.groupBy(candidate_key.alias("key")).agg(F.count("*").alias("rows"))
     counts, measured = materialize_measured(counts, total=F.sum("rows"))
     counts = counts.withColumn("total_rows", F.lit(measured["total"]).cast("long"))

@@ -1,8 +1,10 @@
 """Joins of a large table with a lookup table, where a few keys may hold a large share of the rows."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from scorepath.functions.keys import key_hash, key_hash_in
 from scorepath.plans.sizing import MIN_ROWS_PER_TASK, estimated_bytes, fits_broadcast, shuffle_partitions
 
-MAX_HOT_KEYS = 256
 NEGLIGIBLE_BYTES = 512 << 10
 SAMPLE_BYTES = 4 << 20
 MIN_SAMPLE_FRACTION = 0.001
@@ -18,42 +19,38 @@ MIN_SAMPLE_FRACTION = 0.001
 PARTS_PER_LIMIT = 4
 SALT = "_salt"
 
+Key = str | Sequence[str]
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overload a shuffle partition, by hash, and into how many parts to split them.
+    """The keys that would overload a shuffle partition: for each number of parts, the hashes of those split so often.
 
-    Which keys count as hot only decides where rows go, never what a join returns.
+    ``columns`` gives the key's names and the types that are hashed. Which keys count as hot only decides where rows go,
+    never what a join returns.
     """
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    parts: int = 1
+    columns: Mapping[str, str]
+    hashes_by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Look in a sample of ``rows`` for the keys that fill more than half of an average partition."""
-        if estimated_bytes(rows) < NEGLIGIBLE_BYTES:
-            return cls(tuple(columns))
-        keys = rows.select(key_hash(columns).alias("key"))
-        fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(keys))))
-        # The grand total has a null key, so it sorts ahead of the largest groups.
-        counts = keys.sample(fraction, seed=0).rollup("key").count().orderBy(F.desc("count"), "key")
-        largest = counts.limit(MAX_HOT_KEYS + 1).collect()
-        if len(largest) < 2:
-            return cls(tuple(columns))
-        total, *groups = largest
-        limit = max(total["count"] / (2 * shuffle_partitions(rows.sparkSession)), MIN_ROWS_PER_TASK * fraction)
-        hashes = tuple(group["key"] for group in groups if group["count"] > limit)
-        return cls(tuple(columns), hashes, PARTS_PER_LIMIT * math.ceil(groups[0]["count"] / limit))
+    def find(cls, rows: DataFrame, key: Key) -> "HotKeys":
+        """The hot values of one key of ``rows``."""
+        return KeyProfile(rows, key).hot(key)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_parts)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return key_hash_in(self.columns, self.hashes)
+        return key_hash_in(self.columns, [value for hashes in self.hashes_by_parts.values() for value in hashes])
+
+    @property
+    def parts(self) -> Column:
+        """Into how many parts a row's key is split."""
+        choices = [F.when(key_hash_in(self.columns, hashes), parts) for parts, hashes in self.hashes_by_parts.items()]
+        return F.coalesce(*choices, F.lit(1))
 
     @property
     def join_columns(self) -> list[str]:
@@ -70,32 +67,73 @@ class HotKeys:
             return rows
         others = [name for name in rows.columns if name not in self.columns]
         content = F.hash(others[0]).cast("long") if others else F.lit(0)
-        part = F.pmod(content + F.spark_partition_id(), F.lit(self.parts)).cast("int")
-        return rows.withColumn(SALT, F.when(self.is_hot, part).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(content + F.spark_partition_id(), self.parts).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a hot key for all of its parts."""
         if not self:
             return table
-        last_part = F.when(self.is_hot, self.parts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_part)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.parts - 1)))
+
+
+class KeyProfile:
+    """The hot values of several keys of one table. They are found in a single pass, when the first join needs them."""
+
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self._rows, self._keys = rows, [_names(key) for key in keys]
+
+    def hot(self, key: Key) -> HotKeys:
+        """The values of ``key`` that fill more than half of an average partition, each split by its own size."""
+        columns = _names(key)
+        return HotKeys(dict(self._rows.select(*columns).dtypes), self._splits[self._keys.index(columns)])
+
+    @cached_property
+    def _splits(self) -> list[dict[int, list[int]]]:
+        splits = [defaultdict(list) for _ in self._keys]
+        if estimated_bytes(self._rows) < NEGLIGIBLE_BYTES:
+            return splits
+        hashed = self._rows.select(*(key_hash(columns).alias(f"key_{n}") for n, columns in enumerate(self._keys)))
+        fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(hashed))))
+        sample = hashed.sample(fraction, seed=0).select(F.posexplode(F.array(*hashed.columns)).alias("key", "hash"))
+        counts = sample.groupingSets([("key", "hash"), ()], "key", "hash").count()
+        # Fewer values than this can exceed the limit. The grand total has a null key and sorts ahead of them.
+        shares = 2 * shuffle_partitions(hashed.sparkSession) * len(self._keys)
+        largest = counts.orderBy(F.desc("count"), "key").take(shares + 1)
+        for key, value, count in largest[1:]:
+            limit = max(largest[0]["count"] / shares, MIN_ROWS_PER_TASK * fraction)
+            if count > limit:
+                splits[key][PARTS_PER_LIMIT << math.ceil(math.log2(count / limit))].append(value)
+        return splits
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", keys_like: DataFrame | KeyProfile | None = None
 ) -> DataFrame:
-    """Join ``rows`` with a ``table`` that has one or a few rows per key.
+    """Join ``rows`` with a ``table`` that has one or a few rows per key. Keys of different types get their common type.
 
     A table within the session's broadcast limit is left for Spark to broadcast. Beyond the limit the join shuffles,
-    with the hot keys of ``rows`` salted. Finding them takes a pass over ``rows``; where that is costly, ``keys_like``
-    names a cheaper table with the same hot keys. ``how`` is inner, left, left_semi or left_anti.
+    with the hot keys of ``rows`` salted. Finding them takes a pass over ``rows``, unless ``keys_like`` names a cheaper
+    table with the same hot keys, or a profile that several joins share. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    columns = [on] if isinstance(on, str) else list(on)
+    columns = _names(on)
+    rows, table = _with_common_types(rows, table, columns)
     if fits_broadcast(table):
         return rows.join(table, columns, how)
-    if rows.select(*columns).dtypes != table.select(*columns).dtypes:
-        raise TypeError(f"The join columns {columns} must have the same types on both sides to hash alike.")
-    hot = HotKeys.find(rows if keys_like is None else keys_like, columns)
+    if not isinstance(keys_like, KeyProfile):
+        keys_like = KeyProfile(rows if keys_like is None else keys_like, columns)
+    hot = keys_like.hot(columns)
     return hot.scatter(rows).join(hot.replicate(table), hot.join_columns, how).drop(SALT)
+
+
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _with_common_types(rows: DataFrame, table: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    left, right = rows.select(*columns), table.select(*columns)
+    if left.dtypes == right.dtypes:
+        return rows, table
+    casts = {name: F.col(name).cast(common) for name, common in left.union(right).dtypes}
+    return rows.withColumns(casts), table.withColumns(casts)

@@ -60,6 +60,27 @@ def test_a_lookup_spreads_identical_rows_over_tasks(spark, skewed, without_broad
     assert max(hot_rows) <= 0.55 * sum(hot_rows)
 
 
+@pytest.mark.parametrize("limit", [-1, 10 << 20])
+@pytest.mark.parametrize("left, right", [("int", "bigint"), ("bigint", "int"), ("string", "bigint")])
+def test_keys_of_different_types_join_alike_at_any_size(spark, skewed, limit, left, right):
+    rows = skewed.withColumn("key", F.col("key").cast(left))
+    table = spark.range(900).select(F.col("id").cast(right).alias("key"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(rows, table, "key", keys_like=rows)
+        assert ("_salt" in physical_plan(joined)) == (limit < 0)
+        assert digest(joined) == digest(skewed.where(F.col("key") < 900))
+
+
+def test_any_number_of_hot_keys_is_split_each_by_its_own_size(spark):
+    key = F.when(F.col("id") < 3_000_000, -1).otherwise(F.col("id") % 600)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        hot = HotKeys.find(spark.range(12_000_000).select(key.alias("key")), "key")
+    copies = dict(hot.replicate(spark.range(-1, 601).toDF("key")).groupBy("key").count().collect())
+    assert copies.pop(600) == 1
+    assert copies.pop(-1) > 1000
+    assert set(copies.values()) == {8}
+
+
 def test_a_small_table_is_broadcast_and_even_keys_are_not_hot(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, spark.range(10).toDF("key"), "key"))
     assert not HotKeys.find(skewed, ["id"])
