@@ -24,6 +24,9 @@ from scorepath.operators.ranking import with_position
 from scorepath.plans.sizing import use_all_cores
 
 POOL_PIECES = 2048
+# The plain dot product favours large pieces, which is best when one limit binds. Damping a piece's size favours the
+# right shape instead, which is best when several do. A pool is packed both ways and keeps the shorter result.
+SIZE_DAMPINGS = (0.0, 0.8)
 
 
 @dataclass(frozen=True)
@@ -136,16 +139,23 @@ def _pack_pool(pieces: pa.Table, limits: Limits, pools: int) -> pa.Table:
     demands = np.array([pieces["length"].to_numpy(), np.ones(len(pieces), np.int64), pieces["loss_tokens"].to_numpy()])
     if not (demands.T <= capacity).all():
         raise ValueError(f"A piece does not fit into an empty sequence of {limits}.")
-    # Demand and room are both measured in shares of the limits.
-    weights = demands / capacity[:, None] ** 2.0
-    sequences, offsets = np.zeros((2, len(pieces)), np.int64)
-    waiting, sequence, room = np.ones(len(pieces), bool), 0, capacity
-    for _ in range(len(pieces)):
-        fits = waiting & (demands <= room[:, None]).all(axis=0)
+    sequences, offsets = min((_fill(demands, capacity, damping) for damping in SIZE_DAMPINGS), key=lambda p: p[0].max())
+    sequence_ids = sequences * pools + pieces["pool"][0].as_py()
+    return pa.table({"file": pieces["file"], "row": pieces["row"], "sequence_id": sequence_ids, "offset": offsets})
+
+
+def _fill(demands: np.ndarray, capacity: np.ndarray, damping: float) -> np.ndarray:
+    """The sequence and the offset of each piece. Demand and room are both measured in shares of the limits."""
+    shares = demands / capacity[:, None]
+    opening = shares / capacity[:, None]
+    following = opening / np.linalg.norm(shares, axis=0) ** damping
+    places, waiting = np.zeros((2, demands.shape[1]), np.int64), np.ones(demands.shape[1], bool)
+    sequence, room = -1, np.zeros_like(capacity)
+    for _ in waiting:
+        fits, weights = waiting & (demands <= room[:, None]).all(axis=0), following
         if not fits.any():
-            fits, sequence, room = waiting, sequence + 1, capacity
+            fits, weights, sequence, room = waiting, opening, sequence + 1, capacity
         piece = np.where(fits, room @ weights, -1).argmax()
-        sequences[piece], offsets[piece], waiting[piece] = sequence, limits.tokens - room[0], False
+        places[:, piece], waiting[piece] = (sequence, capacity[0] - room[0]), False
         room = room - demands[:, piece]
-    sequence_ids = sequences * pools + pieces["pool"][0].as_py()
-    return pa.table({"file": pieces["file"], "row": pieces["row"], "sequence_id": sequence_ids, "offset": offsets})
+    return places
