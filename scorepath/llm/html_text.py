@@ -51,6 +51,7 @@ _FURNITURE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -66,8 +67,8 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     """:func:`main_text` of one page."""
     builder = _TreeBuilder()
-    # The standard parser raises on some marked sections, which browsers read as comments.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!"))
+    # The standard parser raises on some marked sections and on huge references, which browsers take in their stride.
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!")))
     builder.close()
     _measure(builder.elements)
     return BLOCK_SEPARATOR.join(_blocks(builder.elements[0], _content(builder.elements)))
