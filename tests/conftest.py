@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from scorepath.operators import joins
 from scorepath.plans.settings import scoped_settings
 from scorepath.session import create_session
-from tests.odd_rows import write_empty_tables, write_with_odd_rows
+from tests.odd_rows import write_empty_tables, write_with_hot_keys, write_with_odd_rows
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +35,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory):
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_data(test_data, tmp_path_factory):
     """The smallest data folder with awkward rows added to every table."""
-    return write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("odd"))
+    return write_with_odd_rows(f"{test_data}/sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def hot_data(odd_data, tmp_path_factory):
+    return write_with_hot_keys(odd_data, tmp_path_factory.mktemp("hot"))
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +58,8 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(test_data):
+    return f"{test_data}/sf0.01"
 
 
 @pytest.fixture
@@ -52,3 +67,23 @@ def without_broadcasts(spark):
     """Plans as they are when every table is too large to broadcast."""
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def salting_small_tables(without_broadcasts, monkeypatch):
+    """Hot keys are split even in tables as small as the tests'."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_TASK", 1)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all the tables that are written during a test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -191,6 +193,14 @@ ODD_ROWS = {
         ("i1", "stranger", "x", 1),
     ],
 }
+_KEY_COLUMNS = {
+    "ratings": ["user_id", "movie_id"],
+    "trips": ["start_station_id", "end_station_id", "end_station_name"],
+    "match_stats": ["player_name", "match_id"],
+    "review_lines": ["line"],
+    "social_edges": ["src", "dst"],
+    "transport_edges": ["src", "dst"],
+}
 
 
 def as_table(name: str, rows: list[tuple]) -> pa.Table:
@@ -211,3 +221,18 @@ def write_empty_tables(folder: Path) -> str:
     for name in TABLES:
         pq.write_table(as_table(name, []), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_with_hot_keys(source: str, folder: Path) -> str:
+    """Copy the tables of a data folder so that one value of each key column holds a third of the rows."""
+    for name in TABLES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        for turn, column in enumerate(_KEY_COLUMNS.get(name, [])):
+            counts = table[column].drop_null().value_counts()
+            commonest = counts.field("values")[counts.field("counts").to_numpy().argmax()]
+            hot = pc.if_else(np.arange(len(table)) % 3 == turn % 2, commonest, table[column])
+            table = table.set_column(table.column_names.index(column), column, hot)
+        if name == "trips":
+            table = table.set_column(0, "ride_id", pa.array(map(str, range(len(table)))))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
