@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorepath.graph.edges import both_ways, describe_ends, endpoints, relabel, shuffled_labels, without_loops
 from scorepath.graph.propagation import spread_minimum
 from scorepath.operators.joins import lookup
-from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.lineage import LoopState
 
 STEPS_PER_CONTRACTION = 12
 
@@ -22,12 +22,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labels = shuffled_labels(vertices)
     links = relabel(edges.select("src", "dst"), labels)
+    stored_links, stored_labels = LoopState(), LoopState()
     while True:
-        links = materialize(links)
+        links, _ = stored_links.materialize(links)
         seeds = endpoints(links).withColumn("value", F.col("id"))
         reached, settled = spread_minimum(both_ways(links), seeds, F.col("value"), STEPS_PER_CONTRACTION)
         merged = reached.select("id", F.col("value").alias("label"))
-        labels = follow_labels(labels, merged)
+        labels, _ = stored_labels.materialize(follow_labels(labels, merged))
         if settled:
             return _named_by_smallest_id(labels)
         links = without_loops(relabel(links, merged)).distinct()
@@ -42,22 +43,24 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labels = shuffled_labels(vertices)
     found = labels.select(F.col("label").alias("id"), "label").limit(0)
-    links, measured = materialize_measured(relabel(edges.select("src", "dst"), labels))
+    loop = LoopState()
+    links, measured = loop.materialize(relabel(edges.select("src", "dst"), labels))
     while measured["rows"]:
         colours = _smallest_label_each_way(links)
         closed = F.col("upstream") == F.col("downstream")
         found = found.unionByName(colours.where(closed).select("id", F.col("upstream").alias("label")))
         still_open = colours.where(~closed).select("id", F.struct("upstream", "downstream").alias("colour"))
         uncut = describe_ends(links, still_open).where(F.col("src_colour") == F.col("dst_colour"))
-        links, measured = materialize_measured(_without_dead_ends(uncut.select("src", "dst")))
-    return _named_by_smallest_id(follow_labels(labels, found))
+        uncut, _ = loop.materialize(uncut.select("src", "dst"))
+        links, measured = loop.materialize(_without_dead_ends(uncut))
+    return _named_by_smallest_id(loop.materialize(follow_labels(labels, found))[0])
 
 
 def follow_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each ``label`` that is an ``id`` of ``merged`` by its label there."""
     moves = merged.select(F.col("id").alias("label"), F.col("label").alias("new_label"))
     moved = lookup(labels, moves, "label", "left")
-    return materialize(moved.select("id", F.coalesce("new_label", "label").alias("label")))
+    return moved.select("id", F.coalesce("new_label", "label").alias("label"))
 
 
 def _smallest_label_each_way(links: DataFrame) -> DataFrame:
@@ -77,7 +80,6 @@ def _smallest_label_each_way(links: DataFrame) -> DataFrame:
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     """An edge lies on no cycle if nothing leads to its start or away from its end."""
-    links = materialize(links)
     passable = links.select(F.col("src").alias("id")).distinct().intersect(links.select("dst").distinct())
     return describe_ends(links, passable)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorepath.graph.edges import both_ways, relabel, smaller_end_first, without_loops
 from scorepath.operators.joins import lookup
-from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.lineage import LoopState, materialize
 
 
 def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
@@ -17,14 +17,15 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     to another and the joined trees become one vertex, so their number at least halves.
     """
     edge = F.struct("cost", F.col("src").alias("id_a"), F.col("dst").alias("id_b")).alias("edge")
-    links, measured = materialize_measured(smaller_end_first(without_loops(edges)).select("src", "dst", edge))
+    loop = LoopState()
+    links, measured = loop.materialize(smaller_end_first(without_loops(edges)).select("src", "dst", edge))
     chosen = links.select("edge").limit(0)
     while measured["rows"]:
         picks = both_ways(links).groupBy("src").agg(F.min(F.struct("edge", "dst")).alias("pick"))
         picks = materialize(picks.select(F.col("src").alias("id"), F.col("pick.dst").alias("label"), "pick.edge"))
         chosen = chosen.unionByName(picks.select("edge"))
         between_trees = smaller_end_first(without_loops(relabel(links, _roots(picks.drop("edge")))))
-        links, measured = materialize_measured(between_trees.groupBy("src", "dst").agg(F.min("edge").alias("edge")))
+        links, measured = loop.materialize(between_trees.groupBy("src", "dst").agg(F.min("edge").alias("edge")))
     return chosen.select("edge.id_a", "edge.id_b", "edge.cost").distinct()
 
 
@@ -35,12 +36,13 @@ def _roots(pointers: DataFrame) -> DataFrame:
     """
     arrived = F.col("fourth") == F.col("second")
     onward = F.when(arrived, F.least("second", "third")).otherwise(F.col("fourth"))
+    loop = LoopState()
     while True:
         trails = pointers
         for here, there in pairwise(["label", "second", "third", "fourth"]):
             step = pointers.select("id", "label").toDF(here, there)
             trails = lookup(trails, step, here, keys_like=pointers.select("label").toDF(here))
         moved = trails.select("id", onward.alias("label"), arrived.alias("arrived"))
-        pointers, measured = materialize_measured(moved, arrived=F.count_if("arrived"))
+        pointers, measured = loop.materialize(moved, arrived=F.count_if("arrived"))
         if measured["arrived"] == measured["rows"]:
             return pointers

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
 from scorepath.operators.joins import lookup
-from scorepath.plans.lineage import checkpoint_measured
+from scorepath.plans.lineage import LoopState
 
 _ITERATES = ["x", *(f"x_{age}_ago" for age in range(1, STEPS_PER_CHECKPOINT + 1))]
 
@@ -34,13 +34,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
         "products": F.array(*(F.sum(first * second / F.col("x")) for first in changes for second in changes)),
     }
 
-    state, start, misfits = vertices, F.lit(1 / (1 - damping)), []
+    state, start, misfits, loop = vertices, F.lit(1 / (1 - damping)), [], LoopState()
     with partitioned(with_stay_edges(shares, vertices)) as graph:
         while True:
             state = state.select("id", *(start.alias(name) for name in _ITERATES))
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = graph.leaving(state).groupBy(F.col("dst").alias("id")).agg(*received)
-            state, measured = checkpoint_measured(state, **measures)
+            state, measured = loop.checkpoint(state, **measures)
             if not measured["rows"] or measured["change"] * _error_per_change(measured["rows"], damping) < tolerance:
                 return state.select("id", (F.col("x") / (measured["total"] or 1)).alias("rank"))
             # Plain steps always converge, so they take over for good if mixing ever fails to help.

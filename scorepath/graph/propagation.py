@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorepath.graph.edges import endpoints
 from scorepath.operators.joins import HotKeys
-from scorepath.plans.lineage import cached, checkpoint_measured, materialize, materialize_measured
+from scorepath.plans.lineage import LoopState, cached, materialize, materialize_measured
 from scorepath.plans.settings import scoped_settings
 from scorepath.plans.sizing import partitions_for
 
@@ -87,11 +87,11 @@ def spread_minimum(
     sends = stay | (F.col("improved") & offer.isNotNull())
 
     state = seeds.select("id", "value", F.lit(0).alias("steps"), F.lit(True).alias("improved"))
-    taken, settled = 0, False
+    taken, settled, loop = 0, False, LoopState()
     with partitioned(with_stay_edges(edges, vertices)) as graph:
         while not settled and (max_steps is None or taken < max_steps):
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = graph.leaving(state).where(sends).groupBy("dst").agg(*received).select(*updated)
-            state, measured = checkpoint_measured(state, improved=F.count_if("improved"))
+            state, measured = loop.checkpoint(state, improved=F.count_if("improved"))
             taken, settled = taken + STEPS_PER_CHECKPOINT, measured["improved"] == 0
     return materialize(state.drop("improved")), settled

@@ -3,6 +3,8 @@
 Intermediate results go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorepath.plans.sizing import fits_broadcast
 from scorepath.sources import filesystem
+from scorepath.sources.tables import store_table
 
 
 def _unique(label: str) -> str:
@@ -23,6 +26,8 @@ def _unique(label: str) -> str:
 
 
 _scratch_folder = ContextVar("scratch_folder", default=_unique("scorepath"))
+# Spark chooses where checkpoints go, so a temporary block has to remember its own.
+_own_checkpoints: ContextVar[set[str] | None] = ContextVar("own_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scorepath-"))
+        context.setCheckpointDir(named or _folder_for_this_process())
     return named or context.getCheckpointDir()
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="scorepath-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, inside this run's own part of the shared folder."""
     return f"{shared_folder(spark)}/{_scratch_folder.get()}/{_unique(label)}"
@@ -43,19 +54,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give the block a new scratch folder and remove that folder afterwards.
+    """Give the block a new scratch folder, and afterwards remove that folder and the checkpoints made in the block.
 
     Results may read from scratch tables, so they have to be written or collected inside the block. Outside of any
     such block, scratch tables stay until the shared folder's own retention removes them.
     """
     name = _unique("scorepath")
     folder = f"{shared_folder(spark)}/{name}"
-    token = _scratch_folder.set(name)
+    checkpoints: set[str] = set()
+    folder_token, checkpoints_token = _scratch_folder.set(name), _own_checkpoints.set(checkpoints)
     try:
         yield
     finally:
-        _scratch_folder.reset(token)
-        filesystem.remove(spark, folder)
+        _scratch_folder.reset(folder_token)
+        _own_checkpoints.reset(checkpoints_token)
+        for path in (folder, *checkpoints):
+            filesystem.remove(spark, path)
 
 
 @contextmanager
@@ -74,10 +88,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Use it for results that several branches read: unlike a checkpoint, the table can be pruned and has a true size,
     on which Spark bases its choice of join.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return store_table(df, scratch_path(df.sparkSession, "table"))
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
@@ -95,7 +106,38 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     """Like :func:`materialize_measured` with a reliable checkpoint, which keeps the partitioning between steps."""
     shared_folder(df.sparkSession)
     observed, observation = _observe(df, measures)
-    return observed.checkpoint(), observation.get
+    stored = observed.checkpoint()
+    if (own := _own_checkpoints.get()) is not None:
+        own.add(_checkpoint_path(stored))
+    return stored, observation.get
+
+
+class LoopState:
+    """Stores one state of a loop after another, and removes each as soon as its successor is complete."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def materialize(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_measured`, after which the previous state can no longer be read."""
+        path = scratch_path(df.sparkSession, "state")
+        observed, observation = _observe(df, measures)
+        return self._succeed(store_table(observed, path), path), observation.get
+
+    def checkpoint(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`checkpoint_measured`, after which the previous state can no longer be read."""
+        stored, measured = checkpoint_measured(df, **measures)
+        return self._succeed(stored, _checkpoint_path(stored)), measured
+
+    def _succeed(self, stored: DataFrame, path: str) -> DataFrame:
+        if self._path is not None:
+            filesystem.remove(stored.sparkSession, self._path)
+        self._path = path
+        return stored
+
+
+def _checkpoint_path(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
 
 
 def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -29,6 +36,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by someone else in the meantime.")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder and its contents. Only for folders that this run made."""
     system, location = _resolve(spark, path)
