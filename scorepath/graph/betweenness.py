@@ -8,6 +8,7 @@ with one dominant hub. The *scaled* one, by Geisberger, Sanders and Schultes, gr
 neighbours of a source from being overrated. Whichever varies less between the sources is used.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,7 +22,6 @@ from scorepath.operators.ranking import with_position
 from scorepath.plans.lineage import checkpoint_measured, materialize, materialize_measured
 
 LANES = 112
-TARGETS_PER_SOURCE = 256
 STANDARD_ERRORS = 4
 
 
@@ -29,8 +29,12 @@ def estimate_betweenness(vertices: DataFrame, edges: DataFrame, tolerance: float
     """Each ``id`` with the share of cheapest paths between two other vertices that pass through it.
 
     ``edges`` lists each connection once, with a positive integer ``cost``. Sources are added until, for every vertex,
-    four standard errors are within ``tolerance``, or none is left. A graph of up to 112 vertices is computed exactly.
+    four standard errors are within ``tolerance``. Each source gets enough targets to keep the error from sampling those
+    within half of that, so the tolerance is also met when the sources run out. A graph of up to 112 vertices is
+    computed exactly.
     """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive.")
     # In a random order any run of labels is a fair sample.
     labels = with_position(vertices.select("id"), [F.xxhash64("id"), "id"], name="label")
     labels, measured = materialize_measured(labels.withColumn("label", F.col("label") - 1))
@@ -39,10 +43,13 @@ def estimate_betweenness(vertices: DataFrame, edges: DataFrame, tolerance: float
         return labels.select("id", F.lit(0.0).alias("betweenness"))
     links = both_ways(materialize(relabel(edges.select("src", "dst", "cost"), labels)))
 
+    # A path's credit has a standard deviation of about a half at most.
+    draws = (STANDARD_ERRORS / tolerance) ** 2
+    targets = min(count, max(LANES, math.ceil(draws / LANES)))
     batches = []
     for first in range(0, count, LANES):
         sources = range(first, min(count, first + LANES))
-        batches.append(materialize(_estimates_per_source(links, sources, count)))
+        batches.append(materialize(_estimates_per_source(links, sources, targets, count)))
         means, variance = _steadier_means(reduce(DataFrame.unionByName, batches), sources.stop)
         if variance / sources.stop <= (tolerance / STANDARD_ERRORS) ** 2:
             break
@@ -60,11 +67,11 @@ def _steadier_means(estimates: DataFrame, sources: int) -> tuple[DataFrame, floa
     return moments.where(F.col("method") == method), variance
 
 
-def _estimates_per_source(links: DataFrame, sources: range, count: int) -> DataFrame:
+def _estimates_per_source(links: DataFrame, sources: range, targets: int, count: int) -> DataFrame:
     """For every source, ``id`` and ``method`` an ``estimate`` of the betweenness. Zeros are left out."""
     spark = links.sparkSession
     lanes = spark.range(len(sources), numPartitions=1).toDF("lane")
-    source, targets = F.col("lane") + sources.start, min(count, TARGETS_PER_SOURCE)
+    source = F.col("lane") + sources.start
     draws = lanes.withColumn("draw", F.explode(F.sequence(source * targets, (source + 1) * targets - 1)))
     ends = draws.withColumns(dict.fromkeys(["target", "id"], F.col("draw") % count))
 

@@ -1,10 +1,10 @@
 """Harmonic closeness from HyperLogLog sketches (Boldi and Vigna's HyperBall)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
-from scorepath.plans.lineage import checkpoint_measured
+from scorepath.plans.lineage import LoopState
 from scorepath.plans.settings import scoped_settings
 from scorepath.plans.sizing import MAX_ROWS_PER_TASK, PLAIN_ROW_BYTES
 
@@ -13,21 +13,25 @@ def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: in
     """Estimate for each ``id`` the sum of ``1 / distance`` over all other vertices that can reach it.
 
     After ``d`` steps a vertex holds a sketch of everything within ``d`` edges, so the growth of its estimate is the
-    number of vertices at that distance. The search ends when nothing grows. The default precision has a standard
+    number of vertices at that distance. The search ends when no sketch changes. The default precision has a standard
     error of about 3%, and small neighbourhoods are counted exactly.
     """
     received = [
         F.hll_union_agg("sketch").alias("sketch"),
         own("reached").alias("before"),
+        own("content").alias("content"),
         own("closeness").alias("closeness"),
         (own("distance") + 1).alias("distance"),
     ]
     reached = F.greatest(F.hll_sketch_estimate("sketch"), "before")
     newcomers = F.col("reached") - F.col("before")
-    grown = {"closeness": F.col("closeness") + newcomers / F.col("distance"), "grew": newcomers > 0}
+    content = _content(F.col("sketch"), 2**precision_bits)
+    closeness = F.col("closeness") + newcomers / F.col("distance")
+    grown = {"closeness": closeness, "grew": content != F.col("content"), "content": content}
 
     state = vertices.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("id"), precision_bits).alias("sketch"))
     state = state.withColumns({"reached": F.lit(1), "closeness": F.lit(0.0), "distance": F.lit(0), "grew": F.lit(True)})
+    state, loop = state.withColumn("content", content), LoopState()
     # A sketch weighs as much as many plain rows. Tasks are sized for that, so they can merge sketches without sorting.
     load = max(1, 2**precision_bits // PLAIN_ROW_BYTES)
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": MAX_ROWS_PER_TASK // load}
@@ -38,6 +42,15 @@ def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: in
                 messages = graph.leaving(state).where(F.col("stay") | F.col("grew"))
                 merged = messages.groupBy(F.col("dst").alias("id")).agg(*received)
                 state = merged.withColumn("reached", reached).withColumns(grown)
-            state, measured = checkpoint_measured(state, growing=F.count_if("grew"))
+            state, measured = loop.checkpoint(state, growing=F.count_if("grew"))
             if not measured["growing"]:
                 return state.select("id", "closeness")
+
+
+def _content(sketch: Column, registers: int) -> Column:
+    """A number that changes when the sketch learns something, and not when the same content is merged in another order.
+
+    A small sketch lists its members, and each new one raises the estimate. A full one ends in a byte per register.
+    """
+    digest = F.xxhash64(F.substring(sketch, -registers, registers))
+    return F.when(F.octet_length(sketch) > registers, digest).otherwise(F.hll_sketch_estimate(sketch))

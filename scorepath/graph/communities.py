@@ -1,5 +1,8 @@
 """Communities of high modularity, by a parallel form of the Louvain method."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,8 @@ from scorepath.graph.components import connected_components, follow_labels
 from scorepath.graph.edges import both_ways, describe_ends, endpoints, relabel, shuffled_labels, without_loops
 from scorepath.graph.propagation import own, partitioned, with_stay_edges
 from scorepath.operators.joins import lookup
-from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.lineage import LoopState, materialize
 
-MOVES_PER_LEVEL = 4
 # If all vertices moved at once, neighbours would keep swapping places.
 PERCENT_MOVING = 70
 
@@ -17,21 +19,21 @@ PERCENT_MOVING = 70
 def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Give each ``id`` a connected ``community``, named after its smallest id, from edges with a positive ``weight``.
 
-    Direction and loops are ignored. Vertices move to the neighbouring community that raises modularity most; then each
-    community becomes one vertex. That repeats until a level gains less than ``min_gain``.
+    Direction and loops are ignored. Vertices move to the neighbouring community that raises modularity most, until
+    a step gains less than ``min_gain``. Then each community becomes one vertex, and that repeats until a whole level
+    gains less.
     """
     edges = materialize(without_loops(edges.select("src", "dst", "weight")))
     vertices = materialize(endpoints(edges))
     labels = shuffled_labels(vertices)
-    level = _Level(both_ways(relabel(edges, labels)))
+    stored_links, stored_degrees, stored_labels = LoopState(), LoopState(), LoopState()
+    level = _Level(both_ways(relabel(edges, labels)), stored_links, stored_degrees)
     while level.total_weight:
-        moved = level.move_vertices()
-        coarser = _Level(relabel(level.links, moved))
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            labels, level = follow_labels(labels, moved), coarser
+        moved, gain = level.move_vertices(min_gain)
+        labels, _ = stored_labels.materialize(follow_labels(labels, moved))
         if gain < min_gain:
             break
+        level = _Level(relabel(level.links, moved), stored_links, stored_degrees)
     # Simultaneous moves can leave a community in pieces. Separating them always raises modularity.
     inside = describe_ends(edges, labels).where(F.col("src_label") == F.col("dst_label"))
     return connected_components(vertices, inside).select("id", F.col("component").alias("community"))
@@ -40,28 +42,26 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 class _Level:
     """A graph whose vertices are the communities so far. Edges run both ways, and loops hold the weight inside."""
 
-    def __init__(self, links: DataFrame):
-        self.links = materialize(links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
-        inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-        degrees = self.links.groupBy(F.col("src").alias("id")).agg(
-            F.sum("weight").alias("degree"), inside.alias("inside")
-        )
-        self.degrees, sums = materialize_measured(
-            degrees, total=F.sum("degree"), inside=F.sum("inside"), squares=F.sum(F.col("degree") ** 2)
-        )
-        self.total_weight = total = sums["total"]
-        self.modularity = sums["inside"] / total - sums["squares"] / total**2 if total else 0.0
+    def __init__(self, links: DataFrame, stored_links: LoopState, stored_degrees: LoopState):
+        summed = links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+        self.links, _ = stored_links.materialize(summed)
+        degrees = self.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+        self.degrees, sums = stored_degrees.materialize(degrees, total=F.sum("degree"))
+        self.total_weight = sums["total"]
 
-    def move_vertices(self) -> DataFrame:
-        """A ``label`` for each ``id`` after a few steps of greedy moves, starting with everyone alone."""
+    def move_vertices(self, min_gain: float) -> tuple[DataFrame, float]:
+        """The best ``label`` for each ``id`` that greedy moves find, starting with everyone alone, and its gain."""
         degrees = self.degrees.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
         edges = lookup(with_stay_edges(without_loops(self.links), self.degrees), degrees, "dst")
         others = F.col("size") - F.when(F.col("stay"), F.col("degree")).otherwise(0)
-        gain = F.coalesce("tie", F.lit(0.0)) - F.col("degree") * others / self.total_weight
+        pull = (F.coalesce("tie", F.lit(0.0)) - F.col("degree") * others / self.total_weight) / self.total_weight
 
-        state = self.degrees.select("id", F.col("id").alias("label"), "degree")
+        # A step proposes the ``next`` labels and measures the current ones, whose pulls add up to their gain.
+        state = self.degrees.select("id", "degree", F.col("id").alias("label"), F.col("id").alias("next"))
+        loop, earlier_gain = LoopState(), -math.inf
         with partitioned(edges) as graph:
-            for step in range(MOVES_PER_LEVEL):
+            for step in count():
+                state = state.select("id", "degree", F.col("label").alias("earlier"), F.col("next").alias("label"))
                 sized = lookup(state, state.groupBy("label").agg(F.sum("degree").alias("size")), "label")
                 options = graph.leaving(sized).groupBy(F.col("dst").alias("id"), "label")
                 options = options.agg(
@@ -69,8 +69,14 @@ class _Level:
                     F.max("size").alias("size"),
                     F.max("stay").alias("stay"),
                     F.max("dst_degree").alias("degree"),
+                    own("earlier").alias("earlier"),
                 )
                 may_move = F.pmod(F.xxhash64("id", "degree", F.lit(step)), F.lit(100)) < PERCENT_MOVING
-                choice = F.when(may_move, F.max_by("label", F.struct(gain, "stay", "label"))).otherwise(own("label"))
-                state = materialize(options.groupBy("id", "degree").agg(choice.alias("label")))
-        return state
+                choice = F.when(may_move, F.max_by("label", F.struct("pull", "stay", "label"))).otherwise(own("label"))
+                held = [own(name).alias(name) for name in ("earlier", "label", "pull")]
+                state = options.withColumn("pull", pull).groupBy("id", "degree").agg(choice.alias("next"), *held)
+                state, measured = loop.materialize(state, gain=F.sum("pull"))
+                if measured["gain"] - earlier_gain < min_gain:
+                    gain, best = max((measured["gain"], "label"), (earlier_gain, "earlier"))
+                    return state.select("id", F.col(best).alias("label")), gain
+                earlier_gain = measured["gain"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.operators.joins import lookup
+from scorepath.operators.joins import KeyProfile, lookup
 from scorepath.plans.lineage import materialize
 
 
@@ -36,10 +36,10 @@ def without_loops(edges: DataFrame) -> DataFrame:
 
 def describe_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``vertices`` for both ends, prefixed with ``src_`` and ``dst_``."""
-    described = edges
+    described, profile = edges, KeyProfile(edges, "src", "dst")
     for end in ("src", "dst"):
         names = [end if name == "id" else f"{end}_{name}" for name in vertices.columns]
-        described = lookup(described, vertices.toDF(*names), end, how, keys_like=edges)
+        described = lookup(described, vertices.toDF(*names), end, how, profile)
     return described
 
 

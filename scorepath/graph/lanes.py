@@ -1,69 +1,43 @@
-"""Cheapest paths from many sources at once. Every vertex holds a list of costs with one *lane* for each source."""
+"""Cheapest paths from many sources at once. Every vertex holds one cost for each source, in a column: its *lane*."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges, partitioned, with_stay_edges
-from scorepath.operators.joins import lookup
-from scorepath.plans.lineage import checkpoint_measured, materialize, materialize_measured
+from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges, own, partitioned, with_stay_edges
+from scorepath.plans.lineage import LoopState, materialize
 from scorepath.plans.sizing import PLAIN_ROW_BYTES
 
-OFFERS_PER_GROUP = 1024
-
-# An offer is its sender's costs and the cost of the link. A lane that has not been reached is null.
-_CHEAPEST = """aggregate(
-    offers, cast(array() AS array<long>),
-    (best, offer) -> zip_with(best, offer.costs, (held, offered) -> least(held, offered + offer.cost)))"""
-_LANES_USING_LINK = "binary(array_join(zip_with(costs, onward, (own, next) -> IF(own = next + cost, '1', '0')), ''))"
-_ONLY_OWN = "size(offers) = 1 AND offers[0].stay"
-_NO_BETTER_THAN_OWN = "exists(offers, offer -> offer.stay AND offer.costs <=> costs)"
-
 
 def steps_towards_sources(links: DataFrame, vertices: DataFrame, sources: range) -> DataFrame:
     """Add ``lanes`` to the links: for each source, whether a cheapest path from ``src`` to it begins with this link.
 
-    ``links`` run both ways between numbered vertices and have a positive integer ``cost``.
+    ``links`` run both ways between numbered vertices and have a positive integer ``cost``. Only vertices that have just
+    improved make offers, and a plain ``min`` merges them ahead of the shuffle, so a hub receives one row per task.
     """
-    all_sources = F.sequence(F.lit(sources[0]), F.lit(sources[-1]))
-    starts = F.transform(all_sources, lambda source: F.when(source == F.col("id"), 0))
-    costs = links.sparkSession.range(sources.start, sources.stop)
-    costs = costs.withColumns({"costs": starts.cast("array<long>"), "changed": F.lit(True)})
-
-    edges, most_parts = _in_parts(with_stay_edges(links, vertices).fillna(0))
+    lanes = [f"lane_{index}" for index in range(len(sources))]
+    digest = F.xxhash64(*lanes)
+    received = [*(F.expr(f"min({lane} + cost) AS {lane}") for lane in lanes), own("digest").alias("digest")]
+    progress = {"changed": ~digest.eqNullSafe(F.col("digest")), "digest": digest}
+
+    starts = (f"IF(id = {source}, 0L, NULL) AS {lane}" for source, lane in zip(sources, lanes))
+    costs = links.sparkSession.range(sources.start, sources.stop).selectExpr("id", *starts)
+    costs, loop = costs.withColumns({"changed": F.lit(True), "digest": digest}), LoopState()
+    edges = with_stay_edges(links, vertices).fillna(0)
     with partitioned(edges, load=1 + 8 * len(sources) // PLAIN_ROW_BYTES) as graph:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                costs = _cheapest_offers(graph.leaving(costs).where("stay OR changed"), most_parts)
-            costs, measured = checkpoint_measured(costs, changed=F.count_if("changed"))
+                offers = graph.leaving(costs).where("stay OR changed")
+                costs = offers.groupBy(F.col("dst").alias("id")).agg(*received).withColumns(progress)
+            costs, measured = loop.checkpoint(costs, changed=F.count_if("changed"))
             if not measured["changed"]:
                 break
-        offers = graph.leaving(costs).where("NOT stay")
-        onward = offers.selectExpr("dst AS src", "src AS dst", "cost", "costs AS onward")
+        costs = costs.select("id", F.array(*lanes).alias("costs"))
+        onward = graph.leaving(costs).where("NOT stay").selectExpr("dst src", "src dst", "cost", "costs AS onward")
         compared = PartitionedEdges(graph.hubs.scatter(onward), graph.hubs).leaving(costs)
-        return materialize(compared.select("src", "dst", "cost", F.expr(_LANES_USING_LINK).alias("lanes")))
+        used = "binary(array_join(zip_with(costs, onward, (own, next) -> IF(own = next + cost, '1', '0')), ''))"
+        return materialize(compared.select("src", "dst", "cost", F.expr(used).alias("lanes")))
 
 
 def serves_lane() -> Column:
     """Whether a link of :func:`steps_towards_sources` leads towards the source with the index ``lane``."""
     return F.expr("substr(lanes, int(lane) + 1, 1) = binary('1')")
-
-
-def _in_parts(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Divide the edges into each hub into bounded groups by a ``part``, and say how many parts the largest hub has."""
-    parts = edges.groupBy("dst").agg(F.ceil(F.count("*") / OFFERS_PER_GROUP).alias("parts"))
-    hubs, measured = materialize_measured(parts.where(F.col("parts") > 1), most=F.max("parts"))
-    part = F.pmod(F.xxhash64("src"), F.coalesce("parts", F.lit(1)))
-    return lookup(edges, hubs, "dst", "left").withColumn("part", part).drop("parts"), measured["most"] or 1
-
-
-def _cheapest_offers(offers: DataFrame, parts: int) -> DataFrame:
-    """Merge the offers to every vertex lane by lane: within each part, then within groups of parts, and so on."""
-    while True:
-        group = ["dst", "part"] if parts > 1 else ["dst"]
-        gathered = offers.groupBy(*group).agg(F.expr("collect_list((costs, cost, stay)) AS offers"))
-        merged = gathered.selectExpr("*", f"IF({_ONLY_OWN}, offers[0].costs, {_CHEAPEST}) AS costs")
-        if parts == 1:
-            return merged.selectExpr("dst AS id", "costs", f"NOT {_NO_BETTER_THAN_OWN} AS changed")
-        regrouped = f"part DIV {OFFERS_PER_GROUP} AS part"
-        offers = merged.selectExpr("dst", regrouped, "costs", "0 AS cost", f"{_NO_BETTER_THAN_OWN} AS stay")
-        parts = -(-parts // OFFERS_PER_GROUP)

@@ -1,5 +1,6 @@
 """What kills, assists, damage and walking say about a player's finish and style. Input rows are typed."""
 
+import logging
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,8 @@ MEASURES = ("player_kills", "player_assists", "player_dmg", "player_dist_walk")
 # A spread below this is floating-point noise on a constant.
 _MIN_SPREAD = 1e-12
 
+log = logging.getLogger(__name__)
+
 
 def predict_placements(rows: DataFrame, train_before: str) -> DataFrame:
     """The ``actual`` and ``predicted`` place, as a share of the teams, of every valid row from ``train_before`` on."""
@@ -34,10 +37,13 @@ def predict_placements(rows: DataFrame, train_before: str) -> DataFrame:
     return predicted.select("match_id", "player_name", "actual", share.alias("predicted"))
 
 
-def playing_styles(rows: DataFrame, styles: int = 4, min_games: int = REGULAR_GAMES, attempts: int = 3) -> DataFrame:
+def playing_styles(
+    rows: DataFrame, styles: int = 4, min_games: int = REGULAR_GAMES, attempts: int = 3, max_iterations: int = 200
+) -> DataFrame:
     """A ``cluster`` for every regular named player, by k-means on the standardised logarithms of their mean measures.
 
-    K-means can settle in a poor division, so the best of several ``attempts`` is kept.
+    K-means can settle in a poor division, so the best of several ``attempts`` is kept. A warning is logged if that
+    one had not settled after ``max_iterations``.
     """
     means = [F.log1p(F.avg(name)).alias(name) for name in MEASURES]
     players = _with_all_measures(rows.where(is_named()), "player_name").groupBy("player_name")
@@ -52,9 +58,11 @@ def playing_styles(rows: DataFrame, styles: int = 4, min_games: int = REGULAR_GA
 
     standardised = [(F.col(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"] for name in varying]
     points = players.withColumn("features", array_to_vector(F.array(*standardised)))
-    learner = KMeans(k=styles, maxIter=50, tol=0.01, predictionCol="cluster")
+    learner = KMeans(k=styles, maxIter=max_iterations, tol=0.01, predictionCol="cluster")
     models = (learner.setSeed(seed).fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("The playing styles did not converge in %d iterations.", max_iterations)
     return best.transform(points).select("player_name", "games", "cluster")
 
 

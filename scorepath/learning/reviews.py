@@ -1,5 +1,7 @@
 """Whether a review recommends its game, judged from the text alone."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -14,11 +16,14 @@ _WORD = r"[\p{L}\p{M}\p{N}']++|\p{So}"
 # The repair leaves escapes as text, where they would stick to the next word.
 _LITERAL_ESCAPE = r"\\(?:x\p{XDigit}{2}|[nrt])"
 
+log = logging.getLogger(__name__)
+
 
-def classify_verdicts(reviews: DataFrame, held_out: Column) -> DataFrame:
+def classify_verdicts(reviews: DataFrame, held_out: Column, max_iterations: int = 200) -> DataFrame:
     """Every review that has a verdict, with the ``actual`` one and the ``probability`` that it recommends.
 
-    A logistic regression on the hashed words of the whole text learns from the rows that are not ``held_out``.
+    A logistic regression on the hashed words of the whole text learns from the rows that are not ``held_out``. A
+    warning is logged if it has not converged after ``max_iterations``.
     """
     text = F.lower(F.regexp_replace(F.coalesce("review", F.lit("")), _LITERAL_ESCAPE, " "))
     judged = reviews.where(verdict().isNotNull()).select(
@@ -36,16 +41,19 @@ def classify_verdicts(reviews: DataFrame, held_out: Column) -> DataFrame:
     if seen["yes"] in (0, seen["all"]):
         scored = featured.withColumn("probability", F.lit((seen["yes"] + 1) / (seen["all"] + 2)))
     else:
-        model = _fit(featured.where(trains), seen["all"])
+        model = _fit(featured.where(trains), seen["all"], max_iterations)
         scored = model.transform(featured).withColumn("probability", vector_to_array("probability")[1])
     return scored.select("line_id", "position", "held_out", "actual", "probability")
 
 
-def _fit(training: DataFrame, examples: int) -> LogisticRegressionModel:
+def _fit(training: DataFrame, examples: int, max_iterations: int) -> LogisticRegressionModel:
     # A penalty that falls with the number of examples is a fixed prior on the weights.
-    learner = LogisticRegression(regParam=1 / examples, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(regParam=1 / examples, standardization=False, maxIter=max_iterations, tol=1e-4)
     path = scratch_path(training.sparkSession, "verdict-model")
-    learner.fit(training.withColumn("label", F.col("actual").cast("double"))).save(path)
+    model = learner.fit(training.withColumn("label", F.col("actual").cast("double")))
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The verdict model did not converge in %d iterations.", max_iterations)
+    model.save(path)
     # A freshly fitted model carries its session in its summary, and Spark 4.1 cannot send a session that has observed
     # metrics to the executors. The stored model has no summary.
     return LogisticRegressionModel.load(path)

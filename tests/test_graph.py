@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scorepath.graph import lanes
+from scorepath.graph import betweenness
 from scorepath.graph.betweenness import estimate_betweenness
-from scorepath.graph.communities import find_communities
+from scorepath.graph.closeness import _content
+from scorepath.graph.communities import _Level, find_communities
 from scorepath.graph.components import connected_components, strong_components
 from scorepath.graph.edges import both_ways, endpoints
 from scorepath.graph.forest import minimum_spanning_forest
@@ -16,6 +17,7 @@ from scorepath.graph.pagerank import pagerank
 from scorepath.graph.paths import cheapest_path_tree, earliest_arrivals
 from scorepath.graph.propagation import partitioned
 from scorepath.graph.triangles import local_clustering
+from scorepath.plans.lineage import LoopState
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -70,8 +72,7 @@ def test_spanning_forest_breaks_ties_and_follows_long_pointer_chains(spark):
     assert_same_rows(forest, brute_force.spanning_forest(roads))
 
 
-def test_betweenness_of_a_small_grid_is_exact_despite_tied_routes_and_split_hubs(spark, monkeypatch):
-    monkeypatch.setattr(lanes, "OFFERS_PER_GROUP", 2)
+def test_betweenness_of_a_small_grid_is_exact_despite_tied_routes(spark):
     roads = [(cell, cell + 1, 1) for cell in range(12) if cell % 4 < 3] + [(cell, cell + 4, 1) for cell in range(8)]
     roads += [(0, 6, 3), (11, 12, 5)]
     ids = list(range(14))
@@ -79,6 +80,32 @@ def test_betweenness_of_a_small_grid_is_exact_despite_tied_routes_and_split_hubs
     assert_same_rows(found, brute_force.betweenness(ids, roads).items())
 
 
+def test_a_tight_tolerance_buys_betweenness_more_targets_and_sources(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "LANES", 5)
+    ids, roads = list(range(10)), [(vertex, (vertex - 1) // 3, 1) for vertex in range(1, 10)]
+    table = spark.createDataFrame(roads, "src long, dst long, cost int")
+    found = estimate_betweenness(vertices_of(spark, ids), table, tolerance=0.01)
+    assert_same_rows(found, brute_force.betweenness(ids, roads).items())
+
+
+def test_a_sketch_counts_as_changed_even_if_its_rounded_estimate_stays(spark):
+    base = spark.range(200).agg(F.hll_sketch_agg("id", 10)).scalar().alias("base")
+    sketches = spark.range(400).groupBy("id").agg(F.hll_sketch_agg("id", 10).alias("one"))
+    sketches = sketches.select("id", "one", base).withColumn("before", F.hll_union("base", "base"))
+    before, after = F.col("before"), F.hll_union(F.hll_union("one", "base"), "base")
+    changed = _content(after, 1024) != _content(before, 1024)
+    assert sketches.where(changed & (F.col("id") < 200)).isEmpty()
+    assert not sketches.where(changed & (F.hll_sketch_estimate(after) == F.hll_sketch_estimate(before))).isEmpty()
+
+
+def test_vertices_keep_moving_for_as_long_as_it_pays(spark):
+    chance = random.Random(3)
+    edges = [(vertex, vertex // 60 * 60 + chance.randrange(60), 1) for vertex in range(240) for _ in range(5)]
+    links = both_ways(spark.createDataFrame(edges, "src long, dst long, weight int"))
+    labels, gain = _Level(links, LoopState(), LoopState()).move_vertices(min_gain=0.002)
+    assert gain > 0.7 and labels.select("label").distinct().count() <= 6
+
+
 def test_communities_separate_loosely_linked_cliques(spark):
     edges = [(first + a, first + b, 5) for first in (0, 10, 20) for a, b in itertools.combinations(range(6), 2)]
     edges += [(0, 10, 1), (11, 20, 1), (21, 21, 99)]

@@ -15,8 +15,10 @@ from scorepath.matches.model import typed
 from scorepath.matches.sql import SCORED_ROWS
 from scorepath.ratings.model import RatingTables
 from scorepath.ratings.sql import FACTS
+from scorepath.reviews.records import reviews_of
 from scorepath.reviews.sql import REVIEWS
 from scorepath.sources import schemas
+from scorepath.sources.tables import read_table
 from scorepath.trips.sql import GRAPH
 from tests.odd_rows import match_row, trip
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -144,3 +146,9 @@ def test_equal_players_share_a_style_even_if_styles_stay_empty(spark, kills, siz
     rows = [match_row(name, count) for name, count in zip("abc", kills)] * 4
     styles = playing_styles(typed(spark.createDataFrame(rows, schemas.MATCH_STATS)))
     assert sorted(Counter(row.cluster for row in styles.collect()).values()) == sizes
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_data, caplog):
+    playing_styles(typed(read_table(spark, small_data, "match_stats")), attempts=1, max_iterations=1)
+    classify_verdicts(reviews_of(read_table(spark, small_data, "review_lines")), F.lit(False), max_iterations=1)
+    assert caplog.text.count("did not converge in 1 iterations") == 2
