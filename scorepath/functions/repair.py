@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -47,14 +47,16 @@ def parse_strict_json(text: Column, schema: StructType) -> Column:
     Missing keys are null and extra keys are ignored. On its own ``from_json`` is more forgiving: it overlooks whatever
     follows the first object, returns parts of a broken record and turns any value into text.
     """
-    # The record is parsed in a list with an end mark, which only comes second if nothing else follows the record.
-    envelope = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
-    item = StructType([*schema, StructField("_end", BooleanType())])
-    layout = StructType([StructField("_items", ArrayType(item)), StructField("corrupt", StringType())])
+    # The record is parsed in a list with an end mark, which only comes second if nothing else follows the record. The
+    # list's name and the mark are the text's own hash, so the text can imitate neither.
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"lists":{"'), seal, F.lit('":['), text, F.lit(',{"_end":"'), seal, F.lit('"}]}}'))
+    lists = MapType(StringType(), ArrayType(StructType([*schema, StructField("_end", StringType())])))
+    layout = StructType([StructField("lists", lists), StructField("corrupt", StringType())])
     parsed = F.from_json(envelope, layout, _STRICT_JSON)
-    items = parsed["_items"]
+    items = F.try_element_at(parsed["lists"], seal)
     record = F.get(items, 0).dropFields("_end")
-    whole = parsed["corrupt"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)["_end"]
+    whole = parsed["corrupt"].isNull() & (F.array_size(items) == 2) & (F.get(items, 1)["_end"] == seal)
     return F.when(whole & _texts_are_strings(text, record, schema) & _lists_have_no_gaps(text, record, schema), record)
 
 

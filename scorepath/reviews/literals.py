@@ -1,4 +1,8 @@
-"""Review lines read as the Python literals that they are, which keeps every quote and decodes every escape."""
+"""Review lines read as the Python literals that they are, which keeps every quote and decodes every escape.
+
+Most lines are *plain*: they differ from JSON only in their single quotes and bare verdicts. Spark reads those itself,
+and only the others are sent to Python's parser.
+"""
 
 import ast
 import sys
@@ -6,16 +10,25 @@ import warnings
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from scorepath.plans.evaluation import with_columns_once
 from scorepath.plans.sizing import use_all_cores
 from scorepath.reviews.records import VERDICT_FIELD, good_records, single_reviews, verdict
 from scorepath.sources.schemas import REVIEW, REVIEW_RECORD
 
 _SCALARS = (str, bool, int, float, type(None))
 
+# The grammar of plain lines. Its escapes mean the same in both languages, and no string can hold a bare verdict.
+_ESCAPE = r"""\\[\\'"nrt]"""
+_STRING = rf"""(?:'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^'"\\\x00-\x1f]++|'(?!: )|{_ESCAPE})*+")"""
+_REVIEW_ENTRY = rf"(?:'\w++': {_STRING}|'{VERDICT_FIELD}': (?:True|False))"
+_REVIEW = rf"\{{{_REVIEW_ENTRY}(?:, {_REVIEW_ENTRY})*+\}}"
+_RECORD_ENTRY = rf"(?:'(?!reviews')\w++': {_STRING}|'reviews': \[(?:{_REVIEW}(?:, {_REVIEW})*+)?+\])"
+_PLAIN_LINE = rf"\A\{{{_RECORD_ENTRY}(?:, {_RECORD_ENTRY})*+\}}\z"
+
 # Sends the few functions below along with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,15 +43,31 @@ def literal_reviews(lines: DataFrame) -> DataFrame:
             warnings.simplefilter("ignore")  # an unknown escape stands for itself, but Python warns of it
             return pa.array([read_record(text) for text in texts.to_pylist()], record_type)
 
-    # Marked so that Spark does not run it a second time inside the filter for good records.
-    parsed = use_all_cores(lines).withColumn("record", read_records.asNondeterministic()("line"))
+    line, plain = F.col("line"), F.col("plain")
+    record = F.when(plain, _plain_record(line)).otherwise(read_records(F.when(~plain, line)))
+    parsed = with_columns_once(with_columns_once(use_all_cores(lines), {"plain": is_plain(line)}), {"record": record})
     return single_reviews(good_records(parsed)).withColumn(VERDICT_FIELD, verdict())
 
 
+def is_plain(line: Column) -> Column:
+    """Whether a line can be read without Python."""
+    return line.rlike(_PLAIN_LINE)
+
+
+def _plain_record(line: Column) -> Column:
+    quoted = F.regexp_replace(line, f"('{VERDICT_FIELD}': )(True|False)", "$1'$2'")
+    return F.from_json(quoted, REVIEW_RECORD, {"allowSingleQuotes": "true"})
+
+
 def read_record(line: str | None) -> dict | None:
     """The record that a line spells out, or ``None``. The line is only parsed; nothing in it is ever run."""
+    if not (source := (line or "").strip()):
+        return None
     try:
-        record = _checked(_plain_value(ast.parse((line or "").strip(), mode="eval").body), dict)
+        literal = ast.parse(source, mode="eval").body
+        if "#" in source and ast.get_source_segment(source, literal) != source:
+            return None
+        record = _checked(_plain_value(literal), dict)
         reviews = _checked(record.get("reviews"), (list, type(None))) or []
         return {
             "user_id": _text(record.get("user_id")),

@@ -1,7 +1,7 @@
 """From raw lines to nested records to single reviews, without a shuffle.
 
 The repair is a heuristic. Quotes inside a review become apostrophes, escapes stay as literal text, and some lines stay
-broken. :mod:`scorepath.reviews.literals` loses nothing, at the price of running Python on every line.
+broken. :mod:`scorepath.reviews.literals` loses nothing, at the price of running Python on the awkward lines.
 """
 
 from pyspark.sql import Column, DataFrame

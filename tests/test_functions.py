@@ -122,10 +122,12 @@ def test_a_very_long_text_is_repaired_whole(spark):
 
 def test_strict_json_takes_exactly_one_object_of_the_schema(spark):
     good = ["{}", ' {"user_id": null} ', '{"extra": {"user_id": 5}, "reviews": [{"item_id": "1", "n": 1e5}]}']
+    good += ['{"user_id": "a", "_end": "x", "reviews": []}', '{"_end": [1], "lists": 2, "corrupt": 3}']
     # Made up for the test: each line is wrong in one way.
     bad = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{},"x":1', "{}]}"]
     bad += ['{"a":NaN}', '{"a":1,}', "{'a':1}", '{"a":"\t"}', '{"user_id": 5}']
     bad += ['{"reviews": "x"}', '{"reviews": {}}', '{"reviews": [1]}', '{"reviews": [{"review": []}]}']
-    bad += ['{"reviews": [{}, null]}']
+    bad += ['{"reviews": [{}, null]}', '{"user_id": "a", "reviews": []},{"_end":true}]} junk']
+    bad += ['{},{"_end":"0"}]}} junk', '{}],"other":[{}', '{}]},"lists":{"other":[{}', '{},{}]}}']
     parsed = evaluate(spark, good + bad, TEXT, repair.parse_strict_json(F.col("text"), REVIEW_RECORD))
     assert [text for text, record in zip(good + bad, parsed) if record is not None] == good

@@ -3,15 +3,17 @@
 import ast
 import csv
 import json
+import random
 from contextlib import suppress
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scorepath.reviews import queries
 from scorepath.reviews.jobs import export_files_to_csv, repair_files, store_flat_reviews
-from scorepath.reviews.literals import literal_reviews, read_record
+from scorepath.reviews.literals import is_plain, literal_reviews, read_record
 from scorepath.reviews.records import reviews_of
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -82,6 +84,7 @@ def test_escaped_surrogates_become_valid_text():
 @pytest.mark.parametrize(
     "line",
     ["", "[]", "{'user_id': 5}", "{'reviews': [None]}", "{'reviews': ''}", "{'a': (1,)}", "{'a': b''}", "{**{}}"]
+    + ["{'user_id': 'a'} # junk", "# junk\r{}"]
     + ["{'a': print(1)}", "{'a': f'{1}'}", "{[]: 1}", "{} {}", "{'a': '\0'}", "{'a': " + "[" * 500 + "]" * 500 + "}"],
     ids=lambda line: line[:24].replace("\0", ""),
 )
@@ -89,6 +92,37 @@ def test_anything_but_a_plain_record_is_skipped(line):
     assert read_record(line) is None
 
 
+def test_plain_lines_are_read_by_spark_exactly_as_python_reads_them(spark):
+    chance = random.Random(4)
+    pieces = [*"a'\"\\\n\t\r\x7f\u2028é🙂{}[],: ", "'recommend': True", "\\n", "\\u00e9"]
+
+    def text() -> str:
+        return "".join(chance.choices(pieces, k=chance.randint(0, 5)))
+
+    lines = [
+        repr({"user_id": text(), "reviews": [{"review": text(), "recommend": chance.choice([True, False, text()])}]})
+        for _ in range(3000)
+    ]
+    lines += [line[:place] + line[place + 1 :] for line in lines for place in [chance.randrange(len(line))]]
+    lines += ["{'user_id': 'a', 'user_id': 'b', 'reviews': [{'review': 'c', 'review': '" + "d\\n" * 50_000 + "'}]}"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").where(is_plain(F.col("line")))
+    records = {line_id: read_record(line) for line_id, line in table.collect()}
+    assert len(records) > 1000 and len(lines) - 1 in records
+    expected = [
+        (line_id, record["user_id"], {"True": True, "False": False}.get(review["recommend"]), review["review"])
+        for line_id, record in records.items()
+        for review in record["reviews"]
+    ]
+    assert_same_rows(literal_reviews(table).select("line_id", "user_id", "recommend", "review"), expected)
+
+
+def test_the_report_of_a_whole_export_shows_what_the_csv_holds(spark, odd_data, tmp_path):
+    spark.read.parquet(f"{odd_data}/review_lines.parquet").select("line").write.text(f"{tmp_path}/text")
+    report = export_files_to_csv(spark, f"{tmp_path}/text", f"{tmp_path}/out").where("good")
+    written = f"FROM read_csv('{tmp_path}/out/csv/*.csv', header = true, all_varchar = true, escape = '\"')"
+    assert_same_rows(report.select("user_id", "user_url", "reviews_json"), sql_rows(tmp_path, written))
+
+
 def test_the_lossless_query_equals_pythons_own_reading(spark, small_data):
     expected, verdicts = [], {"True": True, "False": False}
     for line_id, line in sql_rows(small_data, "FROM review_lines"):
