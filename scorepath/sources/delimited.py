@@ -10,13 +10,20 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = False, encoding: str = "UTF-8") -> DataFrame:
-    """Read header CSV files with every column as text and empty cells as null.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    multiline: bool = False,
+    encoding: str = "UTF-8",
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Read header CSV files with every column as text, or as a ``schema`` declares it, and empty cells as null.
 
     Columns are named by the header, and files whose headers disagree are an error. ``multiline`` allows line breaks
     inside quoted cells, at the price of one task per file.
     """
-    return spark.read.options(**_CSV, multiLine=multiline, encoding=encoding, enforceSchema=False).csv(path)
+    return spark.read.options(**_CSV, multiLine=multiline, encoding=encoding, enforceSchema=False).csv(path, schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -18,16 +18,20 @@ def read_lines(spark: SparkSession, path: str, *, encoding: str = "UTF-8") -> Da
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, *, labelled: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession, path: str, *, labelled: bool = False, encoding: str = "UTF-8", checked: bool = False
 ) -> DataFrame:
-    """``line_id`` and ``line``. Unless the files are labelled, ids count from 1 through the files in name order."""
+    """``line_id`` and ``line``. Unless the files are labelled, ids count from 1 through the files in name order.
+
+    Bytes that the encoding does not allow become U+FFFD. If ``checked``, the column ``undecodable`` tells where.
+    """
     files = spark.read.text(path, lineSep="\n")
+    check = [(F.lit(encoding.upper() == "UTF-8") & ~F.is_valid_utf8("value")).alias("undecodable")] if checked else []
     if labelled:
         parts = F.split(_decoded(encoding), "\t", 2)
-        return files.select(parts[0].cast("long").alias("line_id"), parts[1].alias("line"))
+        return files.select(parts[0].cast("long").alias("line_id"), parts[1].alias("line"), *check)
     line = _without_return(_decoded(encoding)).alias("line")
-    lines = files.select("_metadata.file_path", "_metadata.file_block_start", line)
-    return number_in_blocks(lines, ["file_path", "file_block_start"], "line_id").select("line_id", "line")
+    lines = files.select("_metadata.file_path", "_metadata.file_block_start", line, *check)
+    return number_in_blocks(lines, lines.columns[:2], "line_id").select("line_id", *lines.columns[2:])
 
 
 def write_lines(lines: DataFrame, path: str, *, labelled: bool = False) -> None:

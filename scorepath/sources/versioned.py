@@ -1,12 +1,14 @@
 """Stored tables that grow by numbered writes, so that a repeated or interrupted write does no harm.
 
-Every write goes to a folder of its own and counts once Spark has marked it with ``_SUCCESS``. Nothing is renamed,
-replaced or deleted, which makes this safe on object stores. A table takes one writer at a time.
+Every attempt writes to a new folder under ``data``, and counts once a small file under ``commits`` names that folder.
+No data is renamed, replaced or deleted. Writes are numbered from 0 without gaps, by one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,127 +17,136 @@ from pyspark.sql.types import StructType
 from scorepath.sources import filesystem
 from scorepath.sources.tables import empty_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
-
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    path: str
+KEY_BUCKETS = 16
 
 
+@dataclass(frozen=True)
 class _VersionedFolder:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    schema: str
 
     def has_version(self, version: int) -> bool:
         """Whether the write with this number is complete."""
-        return any(write.version == version for write in self._writes())
+        return filesystem.exists(self.spark, self._commit_path(version))
 
     def next_version(self) -> int:
-        """The number after the latest complete write; 0 for a new table."""
-        return max((write.version + 1 for write in self._writes()), default=0)
+        """The number after the latest complete write, found by bisection and without listing anything."""
+        beyond = 1
+        while self.has_version(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda version: not self.has_version(version))
+
+    def _is_due(self, version: int) -> bool:
+        due = self.next_version()
+        if version not in (due - 1, due):
+            raise ValueError(f"{self.path} expects version {due}, not {version}. Has its writer lost its progress?")
+        return version == due
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:09d}.json"
 
-    def _writes(self) -> list[_Write]:
-        writes = {}  # in name order, so a version's snapshot takes the place of its changes
-        for marker in filesystem.find(self.spark, self.path, "v*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("/v")[2].split("-")
-            writes[int(version)] = _Write(int(version), kind, folder)
-        return sorted(writes.values())
+    def _commit(self, version: int, **content) -> None:
+        filesystem.publish(self.spark, self._commit_path(version), json.dumps(content).encode())
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/v{version:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _committed(self, version: int) -> dict:
+        return json.loads(filesystem.read_bytes(self.spark, self._commit_path(version)))
 
-    def _scan(self, writes: Sequence[_Write], schema: str) -> DataFrame:
-        if not writes:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(filesystem.escape_glob(write.path) for write in writes))
+    def _write(self, rows: DataFrame, version: int, *partition_by: str) -> str:
+        folder = f"data/{version:09d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
+        return folder
+
+    def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
+        paths = [filesystem.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
 
 class AppendTable(_VersionedFolder):
     """A table to which each numbered batch of rows is added exactly once. ``schema`` is a DDL string."""
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, unless this version is already there."""
-        if not self.has_version(version):
-            self._write(rows, version, _CHANGES)
+        """Add ``rows``, unless the latest write has this number."""
+        if self._is_due(version):
+            self._commit(version, folder=self._write(rows, version))
 
     def read(self) -> DataFrame:
         """All rows of all complete writes."""
-        return self._scan(self._writes(), self.schema)
+        return self._scan((self._committed(version)["folder"] for version in range(self.next_version())), self.schema)
 
 
+@dataclass(frozen=True)
 class KeyedTable(_VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
-    An upsert writes only its own rows. After ``snapshot_every`` of them the whole table is written too, so a read never
-    merges more folders than that. Such a snapshot is sorted, which lets a condition on the first key skip most of it.
-    Folders older than the latest snapshot are history and may be expired.
+    Rows are laid out by ``part``, a date or number that follows from the key; by default a hash bucket. An upsert adds
+    a folder to each part that it touches, and rewrites those of them that then have more than ``max_folders``. If keys
+    are never written twice (``insert_only``), reading has nothing to merge. Folders that the latest commit does not
+    name are history and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._stored_schema = f"{schema}, _removed boolean, version bigint"
+    keys: Sequence[str]
+    part: Column | None = None
+    insert_only: bool = False
+    max_folders: int = 16
 
     def upsert(self, rows: DataFrame, version: int, remove: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``remove``, unless the latest write has this number.
 
         A key may occur only once in ``rows`` and ``remove`` together.
         """
-        writes = self._since_snapshot()
-        if writes and version == writes[-1].version:
+        if not self._is_due(version):
             return
-        if writes and version < writes[-1].version:
-            raise ValueError(f"{self.path} is already past version {version}. Has its writer lost its progress?")
-        changes = rows.to(StructType.fromDDL(self.schema)).withColumn("_removed", F.lit(False))
+        changes = self._typed(rows).withColumn("_removed", F.lit(False))
         if remove is not None:
-            changes = changes.unionByName(remove.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        changes = changes.withColumn("version", F.lit(version).cast("long"))
-        if not writes:
-            self._write(changes.where(~F.col("_removed")), version, _SNAPSHOT)
-            return
-        self._write(changes, version, _CHANGES)
-        if len(writes) >= self.snapshot_every:
-            self._write(self._merged(F.lit(True)).orderBy(*self.keys), version, _SNAPSHOT)
-
-    def read(self, keys: Column | None = None, *, with_version: bool = False) -> DataFrame:
-        """The current rows, with the ``version`` that wrote each if asked.
-
-        ``keys`` is a condition on the key columns alone, which is applied in the scans.
-        """
-        rows = self._merged(F.lit(True) if keys is None else keys).drop("_removed")
-        return rows if with_version else rows.drop("version")
-
-    def rows_for(self, others: DataFrame, keys: Column | None = None) -> DataFrame:
-        """The current rows whose keys occur in ``others``. ``keys`` narrows the scans as in :meth:`read`."""
-        return self._match_keys(self.read(keys), others, "left_semi")
-
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one upsert inserted or replaced."""
-        rows = self._scan([write for write in self._writes() if write.version == version], self._stored_schema)
-        return rows.where((F.col("version") == version) & ~F.col("_removed")).drop("version", "_removed")
-
-    def _since_snapshot(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((index for index, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0) :]
-
-    def _merged(self, keys: Column) -> DataFrame:
-        writes = self._since_snapshot()
-        snapshot = self._scan(writes[:1], self._stored_schema).where(keys)
-        if len(writes) < 2:
-            return snapshot
-        changes = latest = self._scan(writes[1:], self._stored_schema).where(keys)
-        if len(writes) > 2:
+            changes = changes.unionByName(self._typed(remove).withColumn("_removed", F.lit(True)))
+        written = self._write_parts(changes.withColumn("version", F.lit(version).cast("long")), version)
+        folders = self._folders()
+        folders |= {part: folders.get(part, []) + added for part, added in written.items()}
+        if crowded := [folders.pop(part) for part in written if len(folders[part]) > self.max_folders]:
+            folders |= self._write_parts(self._merged(crowded), version)
+        self._commit(version, folders=folders, written=list(written))
+
+    def read(self, parts: Iterable[str] | None = None, *, with_version: bool = False) -> DataFrame:
+        """The current rows, of some ``parts`` or all, with the ``version`` that wrote each if asked."""
+        folders = self._folders()
+        rows = self._merged([folders[part] for part in (folders if parts is None else parts) if part in folders])
+        return rows.drop("_removed") if with_version else rows.drop("_removed", "version")
+
+    def parts(self, written_by: int | None = None) -> list[str]:
+        """The names of the stored parts, or of those that one upsert touched."""
+        return list(self._folders()) if written_by is None else self._committed(written_by)["written"]
+
+    def rows_for(self, others: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``others``. Only the parts that can hold them are read."""
+        wanted = self._typed(others).select(self._part_name().alias("part")).where(F.col("part").isin(self.parts()))
+        return self._match_keys(self.read(part for (part,) in wanted.distinct().collect()), others, "left_semi")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _part_name(self) -> Column:
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)) if self.part is None else self.part
+        return F.coalesce(part.cast("string"), F.lit("none"))
+
+    def _folders(self) -> dict[str, list[str]]:
+        return self._committed(due - 1)["folders"] if (due := self.next_version()) else {}
+
+    def _write_parts(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
+        folder = self._write(rows.withColumn("part", self._part_name()).hint("rebalance", "part"), version, "part")
+        names = (path.rpartition("=")[2] for path in filesystem.find(self.spark, f"{self.path}/{folder}", "part=*"))
+        return {name: [f"{folder}/part={name}"] for name in names}
+
+    def _merged(self, parts: Sequence[Sequence[str]]) -> DataFrame:
+        schema = f"{self.schema}, _removed boolean, version bigint"
+        oldest = self._scan((folders[0] for folders in parts), schema)
+        changes = self._scan((folder for folders in parts for folder in folders[1:]), schema)
+        if not self.insert_only:
+            oldest = self._match_keys(oldest, changes, "left_anti")
             values = F.struct(*(name for name in changes.columns if name not in self.keys))
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_latest"))
-            latest = latest.select(*self.keys, "_latest.*")
-        return self._match_keys(snapshot, changes, "left_anti").unionByName(latest.where(~F.col("_removed")))
+            changes = latest.select(*self.keys, "_latest.*")
+        return oldest.unionByName(changes).where(~F.col("_removed"))
 
     def _match_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorepath.plans.lineage import materialize, materialize_measured, temporary_scratch
+from scorepath.plans.lineage import materialize, temporary_scratch
 from scorepath.plans.settings import scoped_settings
 from scorepath.sources.versioned import KeyedTable
 
@@ -62,17 +62,10 @@ class StreamJob:
         return self.result()
 
 
-def added_to_stored(table: KeyedTable, counts: DataFrame, period: str | None = None) -> DataFrame:
-    """A batch's ``counts`` plus what ``table`` holds under the same keys and column names.
-
-    ``period`` may name a key column; then only the batch's range of it is read from the table.
-    """
-    if table.next_version() == 0:
+def added_to_stored(table: KeyedTable, counts: DataFrame) -> DataFrame:
+    """A batch's ``counts`` plus what ``table`` holds under the same keys and column names."""
+    if not table.has_version(0):
         return counts
-    if period is None:
-        counts, touched = materialize(counts), None
-    else:
-        counts, span = materialize_measured(counts, first=F.min(period), last=F.max(period))
-        touched = F.col(period).between(F.lit(span["first"]), F.lit(span["last"]))
+    counts = materialize(counts)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.keys]
-    return table.rows_for(counts, touched).select(*counts.columns).unionByName(counts).groupBy(*table.keys).agg(*sums)
+    return table.rows_for(counts).select(*counts.columns).unionByName(counts).groupBy(*table.keys).agg(*sums)

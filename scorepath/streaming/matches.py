@@ -13,6 +13,7 @@ from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.sources.versioned import KeyedTable
 from scorepath.streaming.job import StreamJob
 
+_DAY_MS = timedelta(days=1) // timedelta(milliseconds=1)
 _PLAYERS = "player_name string, games bigint, mean_kills double, total_score bigint"
 _SESSIONS = "player_name string, first_ms bigint, last_ms bigint, games bigint, kills bigint"
 
@@ -27,8 +28,10 @@ def play_sessions(match_stats: DataFrame, folder: str, max_pause: timedelta = ti
     """Keep each named player's runs of matches in the table ``sessions``, including those that may still go on.
 
     A late match can extend a stored session or join two. The sessions that it absorbs are removed in the same write.
+    Sessions are laid out by the day on which they end, and a batch reads none that ended before its earliest match.
     """
-    sessions = KeyedTable(match_stats.sparkSession, f"{folder}/sessions", _SESSIONS, ["first_ms", "player_name"])
+    keys, last_day = ["player_name", "first_ms", "last_ms"], F.floor(F.col("last_ms") / _DAY_MS)
+    sessions = KeyedTable(match_stats.sparkSession, f"{folder}/sessions", _SESSIONS, keys, last_day)
     gap = max_pause // timedelta(milliseconds=1)
 
     def merge(spans: DataFrame) -> DataFrame:
@@ -36,12 +39,12 @@ def play_sessions(match_stats: DataFrame, folder: str, max_pause: timedelta = ti
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = merge(batch.dropna(subset=["first_ms"]).withColumn("last_ms", F.col("first_ms")))
-        if sessions.next_version() == 0:
+        if not sessions.has_version(0):
             sessions.upsert(arrived, batch_id)
             return
         arrived, span = materialize_measured(arrived, start=F.min("first_ms") - gap, end=F.max("last_ms") + gap)
-        begun = sessions.read(F.col("first_ms") <= F.lit(span["end"]))
-        in_reach = begun.where(F.col("last_ms") >= F.lit(span["start"]))
+        recent = sessions.read(day for day in sessions.parts() if span["rows"] and int(day) >= span["start"] // _DAY_MS)
+        in_reach = recent.where((F.col("last_ms") >= F.lit(span["start"])) & (F.col("first_ms") <= F.lit(span["end"])))
         touched = materialize(in_reach.join(arrived.select("player_name"), "player_name", "left_semi"))
         merged = materialize(merge(touched.unionByName(arrived)))
         absorbed = touched.select(*sessions.keys).join(merged, sessions.keys, "left_anti")

@@ -30,16 +30,16 @@ def movie_scores(ratings: DataFrame, movies: DataFrame, users: DataFrame, folder
 
 def weekly_charts(ratings: DataFrame, movies: DataFrame, users: DataFrame, folder: str, k: int = 10) -> StreamJob:
     """Keep the ``k`` most rated movies of every week in ``charts``. A late rating revises its own week."""
-    weekly = KeyedTable(ratings.sparkSession, f"{folder}/weekly", _WEEKLY, ["week_start", "movie_id"])
-    charts = KeyedTable(ratings.sparkSession, f"{folder}/charts", _CHARTS, ["week_start", "position"])
+    spark, week = ratings.sparkSession, F.col("week_start")
+    weekly = KeyedTable(spark, f"{folder}/weekly", _WEEKLY, ["week_start", "movie_id"], week)
+    charts = KeyedTable(spark, f"{folder}/charts", _CHARTS, ["week_start", "position"], week)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         dated = RatingTables(movies, users, batch).ratings_of_known_users()
         tallies = dated.groupBy(*weekly.keys).agg(*tally()).join(movies, "movie_id", "left_semi")
-        weekly.upsert(added_to_stored(weekly, tallies, "week_start"), batch_id)
+        weekly.upsert(added_to_stored(weekly, tallies), batch_id)
 
-        weeks = [row.week_start for row in weekly.written_by(batch_id).select("week_start").distinct().collect()]
-        totals = weekly.read(F.col("week_start").isin(weeks))
+        totals = weekly.read(weekly.parts(written_by=batch_id))
         revised = top_k_per_group(totals, ["week_start"], [F.desc("facts"), "movie_id"], k)
         counts = F.col("facts").alias("num_ratings"), tally_mean().alias("avg_rating")
         charts.upsert(revised.select(*charts.keys, "movie_id", *counts), batch_id)

@@ -1,21 +1,17 @@
 """The station graph and its hourly traffic from a stream of raw trips."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.functions.times import format_time, hour_start
-from scorepath.sources import filesystem
-from scorepath.sources.tables import empty_table
+from scorepath.plans.lineage import cached, materialize
 from scorepath.sources.versioned import AppendTable, KeyedTable
 from scorepath.streaming.job import StreamJob, added_to_stored
-from scorepath.trips.model import edges_of, has_both_stations, stations
+from scorepath.trips.model import EDGE_SCHEMA, VERTEX_SCHEMA, edges_of, has_both_stations, stations
 
-_VERTICES = "id string, name string, latitude double, longitude double, sightings bigint"
+_VERTICES = f"{VERTEX_SCHEMA}, sightings bigint"
 _TRAFFIC = "station_id string, hour_start string, departures bigint, arrivals bigint"
-_EDGES = (
-    "id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, src string, dst string, "
-    "start_day date"
-)
+_EDGES = f"{EDGE_SCHEMA}, start_day date"
 
 
 def station_table(trips: DataFrame, folder: str) -> StreamJob:
@@ -26,7 +22,8 @@ def station_table(trips: DataFrame, folder: str) -> StreamJob:
 
 def hourly_traffic(trips: DataFrame, folder: str) -> StreamJob:
     """Keep every station's departures and arrivals per hour in ``traffic``. A missing time drops only its own end."""
-    traffic = KeyedTable(trips.sparkSession, f"{folder}/traffic", _TRAFFIC, ["hour_start", "station_id"])
+    day = F.substring_index("hour_start", " ", 1)
+    traffic = KeyedTable(trips.sparkSession, f"{folder}/traffic", _TRAFFIC, ["hour_start", "station_id"], day)
 
     def event(station: str, time: str, departs: bool) -> Column:
         hour = hour_start(F.col(time)).alias("hour")
@@ -37,36 +34,29 @@ def hourly_traffic(trips: DataFrame, folder: str) -> StreamJob:
             F.count_if("departs").alias("departures"), F.count_if(~F.col("departs")).alias("arrivals")
         )
         counts = counts.withColumn("hour_start", format_time(F.col("hour"))).drop("hour")
-        traffic.upsert(added_to_stored(traffic, counts, "hour_start"), batch_id)
+        traffic.upsert(added_to_stored(traffic, counts), batch_id)
 
     both = F.array(event("src", "started_at", departs=True), event("dst", "ended_at", departs=False))
     return StreamJob(edges_of(trips).select(F.inline(both)).dropna(subset=["hour"]), folder, store, traffic.read)
 
 
 def edge_table(trips: DataFrame, folder: str) -> StreamJob:
-    """Grow ``edges``, a plain Parquet table partitioned by ``start_day``; rides that lack a station go to ``rejected``.
+    """Grow the table ``edges``, laid out by ``start_day``; rides that lack a station go to ``rejected``.
 
     A ride is stored once however often it comes. Its copies are equal, so they start on the same day, and a batch is
-    checked only against its own days. The same check completes a batch whose write was interrupted.
+    checked only against its own days. Whatever an interrupted write leaves behind is never part of the table.
     """
-    spark, path = trips.sparkSession, f"{folder}/edges"
+    spark = trips.sparkSession
+    edges = KeyedTable(spark, f"{folder}/edges", _EDGES, ["id"], F.col("start_day"), insert_only=True)
     rejected = AppendTable(spark, f"{folder}/rejected", trips.schema.toDDL())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rejected.append(batch.where(~has_both_stations()), batch_id)
-        rides = edges_of(batch).distinct().withColumn("start_day", F.col("started_at").cast("date"))
-        if _has_days(spark, path):
-            days = [row.start_day for row in rides.select("start_day").distinct().collect()]
-            same_days = F.col("start_day").isin(days) | F.col("start_day").isNull()
-            rides = rides.join(_stored_edges(spark, path).where(same_days), "id", "left_anti")
-        rides.write.mode("append").partitionBy("start_day").parquet(path)
-
-    return StreamJob(trips, folder, store, lambda: _stored_edges(spark, path))
-
-
-def _has_days(spark: SparkSession, path: str) -> bool:
-    return bool(filesystem.find(spark, path, "start_day=*"))
-
-
-def _stored_edges(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_EDGES).parquet(path) if _has_days(spark, path) else empty_table(spark, _EDGES)
+        with cached(batch):
+            rejected.append(batch.where(~has_both_stations()), batch_id)
+            rides = edges_of(batch).distinct().withColumn("start_day", F.col("started_at").cast("date"))
+            if edges.has_version(0):
+                rides = materialize(rides)
+                rides = rides.join(edges.rows_for(rides), "id", "left_anti")
+            edges.upsert(rides, batch_id)
+
+    return StreamJob(trips, folder, store, edges.read)

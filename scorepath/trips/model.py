@@ -10,9 +10,12 @@ from scorepath.functions.geo import parse_latitude, parse_longitude
 from scorepath.functions.times import duration_millis, epoch_millis, parse_bound, parse_time, time_literal
 from scorepath.plans.evaluation import evaluate_once, with_columns_once
 from scorepath.plans.lineage import materialize
-from scorepath.sources.tables import store_table
 
 COORDINATES = ("latitude", "longitude")
+VERTEX_SCHEMA = "id string, name string, latitude double, longitude double"
+EDGE_SCHEMA = (
+    "id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, src string, dst string"
+)
 
 
 def trip_end(side: str) -> Column:
@@ -27,7 +30,14 @@ def trip_end(side: str) -> Column:
 
 def sightings(trips: DataFrame) -> DataFrame:
     """Both ends of every trip that have a station id, with typed coordinates, from one scan."""
-    ends = trips.select(F.inline(F.array(trip_end("start"), trip_end("end")))).dropna(subset=["id"])
+    return _with_typed_coordinates(_ends(trips))
+
+
+def _ends(trips: DataFrame) -> DataFrame:
+    return trips.select(F.inline(F.array(trip_end("start"), trip_end("end")))).dropna(subset=["id"])
+
+
+def _with_typed_coordinates(ends: DataFrame) -> DataFrame:
     return ends.withColumns({"latitude": parse_latitude("latitude"), "longitude": parse_longitude("longitude")})
 
 
@@ -39,10 +49,13 @@ def stations(trips: DataFrame) -> DataFrame:
     """
     unplaced = F.col("latitude").isNull() | F.col("longitude").isNull()
     missing_last = [F.coalesce(name, F.lit(math.inf)).alias(name) for name in COORDINATES]
-    named = evaluate_once(sightings(trips).dropna(subset=["name"]), *COORDINATES)
+    named = _ends(trips).dropna(subset=["name"])
+    # Equal sightings are counted first, so that few rows are parsed and sorted. A stream allows only one aggregation.
+    variants = named.withColumn("count", F.lit(1)) if trips.isStreaming else named.groupBy(*named.columns).count()
+    named = evaluate_once(_with_typed_coordinates(variants), *COORDINATES)
     settled = named.groupBy("id").agg(
         F.min(F.struct(unplaced.alias("unplaced"), "name", *missing_last)).alias("best"),
-        F.count("*").alias("sightings"),
+        F.sum("count").alias("sightings"),
     )
     coordinates = [F.nullif(F.col(f"best.{name}"), F.lit(math.inf)).alias(name) for name in COORDINATES]
     return settled.select("id", "best.name", *coordinates, "sightings")
@@ -74,12 +87,25 @@ def epoch_times() -> list[Column]:
     return [epoch_millis(F.col(f"{event}_at")).alias(f"{event}_ms") for event in ("started", "ended")]
 
 
+def in_slice(start: str | None, end: str | None) -> Column:
+    """Whether an edge starts at or after ``start`` and ends at or before ``end``; ``None`` is no bound.
+
+    A bound is a time like ``2021-12-25 18:30:00``, or a date like ``25-12-2021``, which means that day's start.
+    """
+    begun = F.lit(True) if start is None else F.col("started_at") >= time_literal(parse_bound(start))
+    return begun if end is None else begun & (F.col("ended_at") <= time_literal(parse_bound(end)))
+
+
 @dataclass(frozen=True)
 class TripGraph:
-    """Stations and the trips between them. An edge may end at an id that never had a name and so is no vertex."""
+    """Stations and the trips between them. An edge may end at an id that never had a name and so is no vertex.
+
+    A stored graph also has its edges ``by_month``, with the column that names their folder.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    by_month: DataFrame | None = None
 
     @classmethod
     def from_trips(cls, trips: DataFrame) -> "TripGraph":
@@ -89,20 +115,32 @@ class TripGraph:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "TripGraph":
         """A graph that :meth:`store` wrote."""
-        return cls(spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges"))
+        vertices = spark.read.schema(VERTEX_SCHEMA).parquet(f"{folder}/vertices")
+        by_month = spark.read.schema(f"{EDGE_SCHEMA}, start_month date").parquet(f"{folder}/edges")
+        return cls(vertices, by_month.drop("start_month"), by_month)
 
     def store(self, folder: str) -> "TripGraph":
-        """Write the tables ``vertices`` and ``edges``, and return the graph that reads them."""
-        return TripGraph(store_table(self.vertices, f"{folder}/vertices"), store_table(self.edges, f"{folder}/edges"))
+        """Write the tables ``vertices`` and ``edges``, and return the graph that reads them.
+
+        Edges get a folder per ``start_month`` and keep their order of arrival there, so a time slice skips earlier
+        months by name and most other files by their statistics.
+        """
+        self.vertices.write.parquet(f"{folder}/vertices")
+        dated = self.edges.withColumn("start_month", _month(F.col("started_at")))
+        dated.write.partitionBy("start_month").parquet(f"{folder}/edges")
+        return self.read(self.edges.sparkSession, folder)
 
     def with_computed_vertices(self) -> "TripGraph":
         """The same graph, for work that reads the vertices more than once."""
         return replace(self, vertices=materialize(self.vertices))
 
-    def between(self, start: str, end: str) -> "TripGraph":
-        """All vertices, and the edges that start at or after ``start`` and end at or before ``end``.
+    def between(self, start: str | None, end: str | None) -> "TripGraph":
+        """All vertices, and the edges that are :func:`in_slice`."""
+        edges = self.edges
+        if start is not None and self.by_month is not None:
+            edges = self.by_month.where(F.col("start_month") >= _month(time_literal(parse_bound(start))))
+        return TripGraph(self.vertices, edges.where(in_slice(start, end)).drop("start_month"))
 
-        A bound is a time like ``2021-12-25 18:30:00``, or a date like ``25-12-2021``, which means that day's start.
-        """
-        lower, upper = time_literal(parse_bound(start)), time_literal(parse_bound(end))
-        return replace(self, edges=self.edges.where((F.col("started_at") >= lower) & (F.col("ended_at") <= upper)))
+
+def _month(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")

@@ -7,13 +7,20 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scorepath.plans.lineage import materialize, scratch_path, shared_folder, temporary_scratch
+from scorepath.plans.lineage import (
+    LoopState,
+    checkpoint_measured,
+    materialize,
+    scratch_path,
+    shared_folder,
+    temporary_scratch,
+)
 from scorepath.plans.settings import scoped_settings
-from scorepath.sources import schemas
+from scorepath.sources import filesystem, schemas
 from scorepath.sources.delimited import read_csv, read_delimited, write_csv
 from scorepath.sources.tables import store_table, stream_table
 from scorepath.sources.text import read_json_lines, read_lines, read_numbered_lines, write_lines
-from scorepath.sources.versioned import AppendTable, KeyedTable
+from scorepath.sources.versioned import KEY_BUCKETS, AppendTable, KeyedTable
 from tests.support import assert_same_rows, rows_of
 
 CELLS = [" padded ", '"quoted"', "comma, inside", "back\\slash\\", "#hash", "狼 🙂", "two\nlines", "\ttab", "null", '"']
@@ -75,8 +82,8 @@ def test_a_table_is_never_written_over_existing_files(spark, tmp_path):
     assert (tmp_path / "precious").read_text() == "keep"
 
 
-def test_a_keyed_table_follows_upserts_and_removals_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, f"{tmp_path}/odd [name]", KEYED, ["key"], snapshot_every=3), {}
+def test_a_keyed_table_follows_upserts_and_removals_across_compactions(spark, tmp_path):
+    table, expected = KeyedTable(spark, f"{tmp_path}/odd [name]", KEYED, ["key"], F.lit(0), max_folders=3), {}
     steps = [({"a": 1, None: 1}, []), ({None: 2, "b": 2}, []), ({"b": None}, ["a"]), ({"c": 4}, [None]), ({"a": 5}, [])]
     assert rows_of(table.read()) == []
     for version, (written, removed) in enumerate(steps):
@@ -84,36 +91,61 @@ def test_a_keyed_table_follows_upserts_and_removals_across_snapshots(spark, tmp_
         table.upsert(spark.createDataFrame(list(written.items()), KEYED), version, removals)
         expected = {key: value for key, value in (expected | written).items() if key not in removed}
         assert_same_rows(table.read(), expected.items())
-        assert_same_rows(table.written_by(version), written.items())
-    assert len(list(Path(table.path).glob("*snapshot*"))) == 2
+        assert_same_rows(table.read(with_version=True).where(f"version = {version}").drop("version"), written.items())
+    assert len(table.read().inputFiles()) == 2
 
     table.upsert(spark.createDataFrame([("a", 99)], KEYED), 4)
-    assert_same_rows(table.read(F.col("key") == "a"), [("a", 5)])
-    with pytest.raises(ValueError, match="already past version 0"):
+    assert_same_rows(table.rows_for(spark.createDataFrame([("a",)], "key string")), [("a", 5)])
+    with pytest.raises(ValueError, match="expects version 5, not 0"):
         table.upsert(spark.createDataFrame([("a", 99)], KEYED), 0)
 
 
+def test_a_small_upsert_reads_lists_and_compacts_only_its_own_part(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], max_folders=2)
+    table.upsert(spark.range(10_000), 0)
+    before, one = set(table.read().inputFiles()), spark.range(7, 8)
+    listed, find = [], filesystem.find
+    monkeypatch.setattr(filesystem, "find", lambda *place: listed.append(find(*place)) or listed[-1])
+    for version in range(1, 5):
+        assert 1 <= len(table.rows_for(one).inputFiles()) <= 2
+        table.upsert(one, version)
+    assert len(before) == KEY_BUCKETS and len(before - set(table.read().inputFiles())) == 1
+    assert {len(paths) for paths in listed} == {1}
+    assert (table.next_version(), table.read().count()) == (5, 10_000)
+
+
 def test_a_failed_write_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id long")
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{tmp_path}/v000000000-changes-interrupted"
-    )
+    spark.range(5).write.parquet(f"{tmp_path}/data/000000000-interrupted")
     assert (table.next_version(), rows_of(table.read())) == (0, [])
     for _ in range(2):
         table.append(spark.range(2), 0)
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_temporary_scratch_removes_only_its_own_folder(spark):
-    outer = materialize(spark.range(3))
+def test_temporary_scratch_removes_all_that_it_made_and_nothing_else(spark):
+    def files() -> set[Path]:
+        return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+    outer, before = materialize(spark.range(3)), files()
     with temporary_scratch(spark):
         inner = Path(scratch_path(spark, "inner"))
         store_table(spark.range(1), str(inner))
+        kept_alive = checkpoint_measured(spark.range(2))
     assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not inner.parent.exists()
+    assert kept_alive and not inner.parent.exists() and not files() - before
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with temporary_scratch(spark):
+        loop, state = LoopState(), spark.range(3)
+        for store in (loop.materialize, loop.checkpoint, loop.materialize, loop.materialize):
+            state, _ = store(state.withColumn("id", F.col("id") + 1))
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) == 1
+        assert_same_rows(state, [(4,), (5,), (6,)])
+
+
 def test_a_single_machine_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     folders = [None]

@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorepath.reviews.sql import REVIEWS
+from scorepath.sources import filesystem
 from scorepath.sources.tables import stream_table
-from scorepath.sources.versioned import AppendTable
+from scorepath.sources.versioned import AppendTable, KeyedTable
 from scorepath.streaming import matches, queries, sql
 from scorepath.streaming.job import StreamJob
 from tests.odd_rows import as_table, match_row, trip
@@ -96,4 +97,36 @@ def test_edges_are_laid_out_by_day_and_undated_rides_are_also_stored_once(spark,
         deliver(tmp_path, "trips", as_table("trips", rides))
         edges = queries.stream_trip_edges(spark, str(tmp_path), f"{tmp_path}/output")
     assert_same_rows(edges.select("id"), [("dated",), ("undated",)])
-    assert (tmp_path / "output/edges/start_day=2021-12-10").is_dir()
+    assert sorted(path.name for path in tmp_path.glob("output/edges/data/*/part=*")) == ["part=2021-12-10", "part=none"]
+
+
+def test_rides_are_stored_once_whatever_an_interrupted_write_leaves_behind(spark, odd_data, tmp_path, monkeypatch):
+    rows, publish = pq.read_table(f"{odd_data}/trips.parquet"), filesystem.publish
+    for part in np.array_split(np.random.default_rng(2).permutation(len(rows)), 6):
+        deliver(tmp_path, "trips", rows.take(part))
+
+    def die_with_files_written(spark, path, content):
+        if "/edges/" not in path:
+            return publish(spark, path, content)
+        (attempt,) = tmp_path.glob("output/edges/data/*")
+        for day in list(attempt.glob("part=*")):
+            shutil.copytree(day, attempt / "_temporary/0/task_0" / day.name)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(filesystem, "publish", die_with_files_written)
+        queries.stream_trip_edges(spark, str(tmp_path), f"{tmp_path}/output")
+    edges = queries.stream_trip_edges(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_matches_sql(edges, tmp_path, sql.STREAM_TRIP_EDGES)
+    assert len(edges.inputFiles()) == edges.select("start_day").distinct().count()
+
+
+def test_a_batch_of_matches_reads_no_sessions_of_earlier_days(spark, tmp_path, monkeypatch):
+    month = [match_row("p", date=f"{day}-1-1970") for day in range(1, 29)]
+    deliver(tmp_path, "match_stats", as_table("match_stats", month))
+    queries.stream_player_sessions(spark, str(tmp_path), f"{tmp_path}/output")
+    reads, merged = [], KeyedTable._merged
+    monkeypatch.setattr(KeyedTable, "_merged", lambda table, parts: reads.append(len(parts)) or merged(table, parts))
+    deliver(tmp_path, "match_stats", as_table("match_stats", [match_row("p", date="1970-01-28 00:30:00")]))
+    assert queries.stream_player_sessions(spark, str(tmp_path), f"{tmp_path}/output").count() == 28
+    assert reads == [1, 28]
