@@ -3,28 +3,31 @@
 Counting shared users is a sparse matrix product whose cost grows with the square of a user's items. It is kept in check
 without changing the answer:
 
-* Pairs are not shuffled. Items are divided into blocks of equal work, each block gets its users' item lists, and only
-  the contenders for a top place leave it. Items too popular for one block are divided by user and summed afterwards.
+* Items are divided into blocks of equal work. Each block gets its users' item lists and counts their pairs in memory,
+  and only the contenders for a top place leave it. Items too popular for one block are divided by user and summed
+  afterwards. A list travels once to every block that holds one of its items, so users and items that cannot be part of
+  a pair are dropped first, and equal lists travel as one with a count.
 * The heaviest users are not multiplied out at all. Each gets one bit in a mask on their items, so the heavy users that
   two items share are the bits that their masks share. Where only heavy users link two items, items with equal masks are
-  interchangeable, and only the best few of each mask are compared.
+  interchangeable, and only the best few of each mask are compared. Masks have as many words as pay off.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.functions.scores import SCORE_DECIMALS, comparable
 from scorepath.operators.joins import lookup
 from scorepath.operators.pair_counting import count_block
-from scorepath.operators.ranking import top_k, top_k_per_group
+from scorepath.operators.ranking import top_k_per_group, with_position
 from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.plans.sizing import partitions_for, shuffle_partitions
 
-MASK_BITS = 63
+WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -44,20 +47,24 @@ def top_partners(
     ``shared`` users, divided by the geometric mean of the two audiences if ``cosine``. Ties go to the smaller
     ``other``. Returns ``item``, ``position``, ``other``, ``shared`` and ``score``.
     """
-    everyone = _Users.of(materialize(memberships.select("user", "item").distinct()))
+    pairs = materialize(memberships.select("user", "item").distinct())
+    audiences = pairs.groupBy("item").agg(F.count("*").alias("weight")).where(F.col("weight") >= min_shared)
+    audiences, widest = materialize_measured(audiences, weight=F.max("weight"))
+    everyone = _Users.of(lookup(pairs, audiences, "item", "left_semi") if min_shared > 1 else pairs, min_size=2)
     # Scores this close, before the division by the item's own weight, may tie once rounded.
-    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(everyone.count)
+    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(widest["weight"] or 0)
     search = _Search(k + 1, min_shared, slack, budget)
-    weight = [F.count("*").alias("weight")] if cosine else []
 
-    if everyone.largest <= budget.items_per_basket:
-        items = materialize(everyone.pairs.groupBy("item").agg(F.count("*").alias("listed"), *weight))
-        counted = search.strongest_pairs(everyone, items)
+    def described(items: DataFrame) -> DataFrame:
+        return materialize(items.join(audiences, "item") if cosine else items)
+
+    if heavy := everyone.worth_a_bit(above=budget.items_per_basket):
+        marked = everyone.with_bits(heavy, above=budget.items_per_basket)
+        items = described(_masks(marked, math.ceil(heavy / WORD_BITS)))
+        counted = search.with_heavy_users(_Users.of(marked.where(F.col("bit").isNull()).drop("bit")), items)
     else:
-        marked, light = everyone.with_bits(above=budget.items_per_basket), F.col("bit").isNull()
-        mask = F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
-        items = materialize(marked.groupBy("item").agg(F.count_if(light).alias("listed"), mask, *weight))
-        counted = search.with_heavy_users(_Users.of(marked.where(light).drop("bit")), items)
+        items = described(everyone.pairs.groupBy("item").agg(F.count("*").alias("listed")))
+        counted = search.strongest_pairs(everyone, items)
 
     counted = counted.where((F.col("item") != F.col("other")) & (F.col("shared") >= min_shared))
     score = F.col("shared").cast("double")
@@ -74,23 +81,51 @@ class _Users:
 
     pairs: DataFrame
     sizes: DataFrame
-    count: int
     largest: int
     entries: int
     work: float
 
     @classmethod
-    def of(cls, pairs: DataFrame) -> "_Users":
+    def of(cls, pairs: DataFrame, min_size: int = 1) -> "_Users":
         size = F.col("size")
-        sizes = pairs.groupBy("user").agg(F.count("*").alias("size"))
+        sizes = pairs.groupBy("user").agg(F.count("*").alias("size")).where(size >= min_size)
         sizes, sums = materialize_measured(sizes, largest=F.max(size), entries=F.sum(size), work=F.sum(size**2))
-        return cls(pairs, sizes, *(sums[name] or 0 for name in ("rows", "largest", "entries", "work")))
+        if min_size > 1:
+            pairs = materialize(lookup(pairs, sizes, "user", "left_semi"))
+        return cls(pairs, sizes, *(sums[name] or 0 for name in ("largest", "entries", "work")))
+
+    def worth_a_bit(self, above: int) -> int:
+        """How many of the heaviest users, each with more items than ``above``, are cheaper as bits.
+
+        Each one saves the square of their items, but every further word of the masks is compared for all other pairs.
+        """
+        if self.largest <= above:
+            return 0
+        histogram = self.sizes.where(F.col("size") > above).groupBy("size").count().orderBy(F.desc("size")).toArrow()
+        size, users = (column.to_numpy().astype(float) for column in histogram.columns)
+        chosen, rest = np.cumsum(users), self.work - np.cumsum(users * size**2)
+        return int(chosen[np.argmin((rest + self.entries) * (1 + np.ceil(chosen / WORD_BITS)))])
 
-    def with_bits(self, above: int) -> DataFrame:
-        """The pairs with a different ``bit`` for each of the heaviest users, and null for all others."""
-        heaviest = top_k(self.sizes.where(F.col("size") > above), [F.desc("size"), "user"], MASK_BITS)
-        bits = materialize(heaviest.select("user", F.expr("shiftleft(1L, position - 1)").alias("bit")))
-        return self.pairs.join(F.broadcast(bits), "user", "left")
+    def with_bits(self, users: int, above: int) -> DataFrame:
+        """The pairs with a different ``bit`` number for each of the heaviest ``users``, and null for all others."""
+        ranked = with_position(self.sizes.where(F.col("size") > above), [F.desc("size"), "user"])
+        bits = ranked.where(F.col("position") <= users).select("user", (F.col("position") - 1).cast("int").alias("bit"))
+        return lookup(self.pairs, materialize(bits), "user", "left")
+
+
+def _masks(marked: DataFrame, words: int) -> DataFrame:
+    """Each ``item`` with the number of light users by whom it is ``listed``, and the ``mask`` of its heavy ones."""
+    per_word = marked.groupBy("item", F.expr(f"int(bit DIV {WORD_BITS})").alias("word")).agg(
+        F.count_if(F.col("bit").isNull()).alias("listed"), F.expr(f"bit_or(shiftleft(1L, bit % {WORD_BITS})) AS bits")
+    )
+    filled = F.map_from_entries(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "bits"))))
+    items = per_word.groupBy("item").agg(F.sum("listed").alias("listed"), filled.alias("mask"))
+    every_word = F.sequence(F.lit(0), F.lit(words - 1))
+    return items.withColumn("mask", F.transform(every_word, lambda at: F.nvl(F.try_element_at("mask", at), F.lit(0))))
+
+
+def _bits_in(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0), lambda bits, word: bits + F.bit_count(word))
 
 
 @dataclass(frozen=True)
@@ -127,7 +162,7 @@ class _Search:
     def with_heavy_users(self, light_users: _Users, items: DataFrame) -> DataFrame:
         """The contenders with all the users that they share, those in their masks included."""
         light = materialize(self.strongest_pairs(light_users, items))
-        in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+        in_masks = _bits_in(F.zip_with("mask", "other_mask", lambda own, other: own.bitwiseAND(other)))
         completed = _describe_both(light, items.select("item", "mask"))
         completed = completed.select("item", "other", (F.col("shared") + in_masks).alias("shared"))
         # Where both searches find a pair, the one by masks lacks its other users.
@@ -136,9 +171,10 @@ class _Search:
 
     def _partners_by_mask(self, items: DataFrame) -> DataFrame:
         """Every item's best partners if only heavy users counted. Further shared users can only raise their scores."""
-        masked = items.withColumn("listed", F.bit_count("mask")).where(F.col("listed") >= self.min_shared)
+        masked = items.withColumn("listed", _bits_in(F.col("mask"))).where(F.col("listed") >= self.min_shared)
         leaders = materialize(self._leaders(masked))
-        set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
+        every_bit = f"sequence(0, size(mask) * {WORD_BITS} - 1)"
+        set_bits = F.expr(f"filter({every_bit}, bit -> getbit(mask[bit DIV {WORD_BITS}], bit % {WORD_BITS}) = 1)")
         heavy_users = _Users.of(leaders.select(F.explode(set_bits).alias("user"), "item"))
         found = self.strongest_pairs(heavy_users, leaders.drop("mask"))
         per_mask = found.join(leaders.groupBy("mask").agg(F.min("item").alias("item")), "item").drop("item")
@@ -155,11 +191,17 @@ class _Search:
         return top_k_per_group(close, ["mask", "weight"], ["item"], self.keep).select(*masked.columns)
 
     def _send_baskets(self, entries: DataFrame, users: _Users) -> DataFrame:
-        """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them."""
-        lists = [F.collect_list(name).alias(name) for name in entries.columns if name != "user"]
-        limit = self.budget.items_per_basket
+        """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them.
+
+        One ``user`` stands for all ``copies`` who have the same list.
+        """
+        names, limit = [name for name in entries.columns if name != "user"], self.budget.items_per_basket
         if users.largest <= limit:
-            return entries.groupBy("user").agg(*lists).withColumn("target", F.explode(F.array_distinct("block")))
+            baskets = entries.groupBy("user").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("entries"))
+            merged = baskets.groupBy("entries").agg(F.min("user").alias("user"), F.count("*").alias("copies"))
+            listed = merged.select("user", "copies", *(F.col("entries")[name].alias(name) for name in names))
+            return listed.withColumn("target", F.explode(F.array_distinct("block")))
+        lists = [F.lit(1).alias("copies"), *(F.collect_list(name).alias(name) for name in names)]
         entries = materialize(lookup(entries, users.sizes.where(F.col("size") > limit), "user", "left"))
         basket = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / limit)).alias("basket")
         baskets = entries.groupBy("user", basket).agg(*lists).drop("basket")

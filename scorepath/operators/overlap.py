@@ -6,29 +6,60 @@ from pyspark.sql import functions as F
 from scorepath.operators.joins import lookup
 from scorepath.plans.lineage import materialize
 
+COMMON_LABEL_CLASSES = 32
+
 
 def count_sharers(pairs: DataFrame) -> DataFrame:
     """For each ``member`` that shares a ``label``, the number of other members with any of its labels (``sharers``).
 
-    ``pairs`` holds distinct rows. Members with the same shared labels form a class and are handled once. The holders
-    of a class's most common label are counted by that label's size, so only its rarer labels lead to other classes.
+    ``pairs`` holds distinct rows. Members with the same shared labels form a class and are handled once. A label that
+    many classes hold is *common*. Classes with the same common labels are merged once more and counted by their sizes,
+    so only rare labels, which lead to a bounded number of classes, are ever expanded.
     """
-    sizes = pairs.groupBy("label").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared = materialize(lookup(pairs, sizes, "label"))
+    shared = pairs.groupBy("label").count().where(F.col("count") > 1)
+    members, labels = _merge_alike(lookup(pairs, shared, "label", "left_semi").withColumn("size", F.lit(1)))
+    common_labels = materialize(labels.groupBy("label").count().where(F.col("count") > COMMON_LABEL_CLASSES))
+    common, rare = (materialize(lookup(labels, common_labels, "label", how)) for how in ("left_semi", "left_anti"))
+
+    others = rare.toDF("label", "other", "reached")
+    through_rare = rare.join(others, "label").select("class", "other", "reached").distinct()
+    if common_labels.isEmpty():
+        reached = through_rare
+    else:
+        through_rare = materialize(through_rare)
+        offered = lookup(through_rare, common, "class")
+        twice = lookup(offered, common.withColumnRenamed("class", "other"), ["other", "label"], "left_semi")
+        classes, profiles = _merge_alike(common.withColumnRenamed("class", "member"))
+        through_common = lookup(classes, _reach(profiles), "class").select(F.col("member").alias("class"), "reached")
+        reached = through_rare.join(twice, ["class", "other"], "left_anti").drop("other").unionByName(through_common)
+    totals = reached.groupBy("class").agg((F.sum("reached") - 1).alias("sharers"))
+    return lookup(members, totals, "class").select("member", "sharers")
 
+
+def _merge_alike(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One ``class`` for all members with the same labels, and each class's ``label`` rows with its summed ``size``."""
+    held = materialize(held)
     # 128 bits that identify a set of labels without gathering it.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "label")).alias(f"h{seed}") for seed in range(2)))
-    members = shared.groupBy("member").agg(fingerprint.alias("class"), F.max(F.struct("holders", "label")).alias("top"))
-    classes = members.groupBy("class", "top").agg(F.min("member").alias("member"), F.count("*").alias("size"))
-    labels = materialize(lookup(shared, classes, "member").select("class", "top", "size", "label"))
-
-    is_top = F.col("label") == F.col("top.label")
-    others = labels.select("label", F.col("class").alias("other"), F.col("size").alias("sharers"))
-    met = labels.where(~is_top).join(others, "label").select("class", "top.label", "other", "sharers").distinct()
-    beyond_top = met.join(others, ["label", "other"], "left_anti").select("class", "sharers")
-    through_top = labels.where(is_top).select("class", (F.col("top.holders") - 1).alias("sharers"))
-    totals = through_top.unionByName(beyond_top).groupBy("class").agg(F.sum("sharers").alias("sharers"))
-    return lookup(members, totals, "class").select("member", "sharers")
+    members = materialize(held.groupBy("member", "size").agg(fingerprint.alias("class")))
+    classes = members.groupBy("class").agg(F.min("member").alias("member"), F.sum("size").alias("size"))
+    return members, materialize(lookup(held.drop("size"), classes, "member").select("label", "class", "size"))
+
+
+def _reach(labels: DataFrame) -> DataFrame:
+    """The summed size of the classes that share a label with each ``class``, itself included.
+
+    The holders of a class's most widely held label are counted by that label's total, without meeting them.
+    """
+    totals = labels.groupBy("label").agg(F.count("*").alias("classes"), F.sum("size").alias("holders"))
+    top = F.max(F.struct("classes", "label", "holders")).alias("top")
+    tops = materialize(lookup(labels, totals, "label").groupBy("class").agg(top))
+    lesser = materialize(lookup(labels, tops, "class").where(F.col("label") != F.col("top.label")))
+    others = labels.toDF("label", "other", "reached")
+    met = lookup(lesser, others, "label").select("class", "top.label", "other", "reached").distinct()
+    beyond_top = met.join(others, ["label", "other"], "left_anti").select("class", "reached")
+    reached = tops.select("class", F.col("top.holders").alias("reached")).unionByName(beyond_top)
+    return materialize(reached.groupBy("class").agg(F.sum("reached").alias("reached")))
 
 
 def degree_profile(pairs: DataFrame, left: str, right: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+_ENTRY_COLUMNS = ("item", "block", "mask", "weight")
+
 # Sends the functions below along with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -18,36 +20,39 @@ def count_block(block: int, baskets: pa.Table, keep: int, min_shared: int, slack
     full and returns only the contenders for each item's ``keep`` best.
     """
     baskets = baskets.sort_by("user")
-    entries = {name: pc.list_flatten(baskets[name]) for name in baskets.column_names if name not in ("user", "target")}
+    entries = {name: pc.list_flatten(baskets[name]) for name in _ENTRY_COLUMNS if name in baskets.column_names}
     names = pc.unique(entries["item"]).sort()
     codes = pc.index_in(entries["item"], names).to_numpy().astype(np.int64)
 
-    def per_item(name: str, default: float) -> np.ndarray:
-        values = np.full(len(names), default)
-        if name in entries:
-            values[codes] = entries[name].to_numpy()
-        return values
+    def per_item(values: np.ndarray) -> np.ndarray:
+        return values[pc.index_in(names, entries["item"].combine_chunks()).to_numpy()]
 
-    owners = pc.rank(baskets["user"], tiebreaker="dense").to_numpy().astype(np.int64)
-    owners = np.repeat(owners, pc.list_value_length(baskets["item"]).to_numpy())
-    item, other, shared = _count(codes, owners, np.flatnonzero(entries["block"].to_numpy() == block), len(names))
+    lengths = pc.list_value_length(baskets["item"]).to_numpy()
+    owners = np.repeat(pc.rank(baskets["user"], tiebreaker="dense").to_numpy().astype(np.int64), lengths)
+    copies, asking = np.repeat(baskets["copies"].to_numpy(), lengths), entries["block"].to_numpy() == block
+    item, other, shared = _count(codes, owners, copies, np.flatnonzero(asking), len(names))
     if block >= 0:
-        masks = per_item("mask", 0)
-        total = shared + np.bitwise_count(masks[item] & masks[other])
+        total = shared.copy()
+        if "mask" in entries:
+            for word in per_item(pc.list_flatten(entries["mask"]).to_numpy().reshape(len(codes), -1)).T:
+                total += np.bitwise_count((word[item] & word[other]).view(np.uint64))
+        weights = per_item(entries["weight"].to_numpy()) if "weight" in entries else np.ones(len(names))
         enough = np.flatnonzero(total >= min_shared)
-        strength = total[enough] / np.sqrt(per_item("weight", 1.0)[other[enough]])
+        strength = total[enough] / np.sqrt(weights[other[enough]])
         kept = enough[_contenders(item[enough], total[enough], strength, keep, slack)]
         item, other, shared = item[kept], other[kept], shared[kept]
     return pa.table({"item": names.take(item), "other": names.take(other), "shared": shared})
 
 
-def _count(codes: np.ndarray, owners: np.ndarray, asking: np.ndarray, items: int) -> tuple[np.ndarray, ...]:
+def _count(
+    codes: np.ndarray, owners: np.ndarray, copies: np.ndarray, asking: np.ndarray, items: int
+) -> tuple[np.ndarray, ...]:
     """Pair each asking entry with all entries of its owner, and count the pairs in sorted order."""
     sizes = np.bincount(owners)
     lengths, ends = sizes[owners[asking]], np.cumsum(sizes)[owners[asking]]
     partners = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-    pairs, counts = np.unique(np.repeat(codes[asking] * items, lengths) + codes[partners], return_counts=True)
-    return *np.divmod(pairs, items), counts
+    pairs, which = np.unique(np.repeat(codes[asking] * items, lengths) + codes[partners], return_inverse=True)
+    return *np.divmod(pairs, items), np.bincount(which, np.repeat(copies[asking], lengths)).astype(np.int64)
 
 
 def _contenders(item: np.ndarray, shared: np.ndarray, strength: np.ndarray, keep: int, slack: float) -> np.ndarray:

@@ -55,6 +55,17 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     )
 
 
+def nearest_within(positions: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct position that has a point within ``radius_km``, with the ``nearest_id`` and its ``distance_km``."""
+    curve, count = _along_curve(top_k_per_group(points.dropna(subset=_POSITION), _POSITION, ["id"], 1))
+    seekers = positions.dropna().distinct().withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
+    seekers = seekers.withColumns({"id": F.xxhash64(*_POSITION), "reach": F.lit(radius_km + _TIE_KM)})
+    distance = comparable_km(F.col("distance_km"))
+    near = _points_in_reach(seekers, curve, count).where(distance <= radius_km)
+    nearest = top_k_per_group(near, _POSITION, [distance, "other_id"], 1)
+    return nearest.select(*_POSITION, F.col("other_id").alias("nearest_id"), "distance_km")
+
+
 def _along_curve(points: DataFrame) -> tuple[DataFrame, int]:
     """The points with Cartesian coordinates and their ``slot`` on the curve from 0, and how many there are."""
     z_order = _spaced_bits(F.col("latitude")) * 2 + _spaced_bits(F.col("longitude"))
@@ -81,14 +92,16 @@ def _points_in_reach(seekers: DataFrame, curve: DataFrame, count: int) -> DataFr
     own = ["id", *_POSITION, *_AXES, "reach"]
     top_level = max(0, (count - 1).bit_length() - 1) // LEVEL_BITS
     tests = count * (top_level + 1) << LEVEL_BITS
+    # All start in the one box above the top level. Derived from a column, its number 0 is still a join key to Spark.
     found = seekers.repartition(partitions_for(curve.sparkSession, tests), "id")
+    found = found.withColumn("box", F.pmod(F.xxhash64("id"), F.lit(1)))
     for level in range(top_level, -1, -1):
-        boxes = _boxes(curve, level)
+        boxes, descending = _boxes(curve, level), found.select(*own, F.col("box").alias("parent"))
         if count >> (level * LEVEL_BITS) <= MAX_BROADCAST_ROWS:
-            boxes = F.broadcast(boxes)
-        # The top boxes' parent is 0 for every slot; derived from the slot, it is still a join key to Spark.
-        parent = F.shiftright("slot", (level + 1) * LEVEL_BITS) if level == top_level else F.col("box")
-        found = found.select(*own, parent.alias("parent")).join(boxes, "parent").where(_gap_to_box() <= F.col("reach"))
+            found = descending.join(F.broadcast(boxes), "parent")
+        else:
+            found = lookup(materialize(descending), boxes, "parent")
+        found = found.where(_gap_to_box() <= F.col("reach"))
     distance = great_circle_km(*map(F.col, [*_POSITION, "other_latitude", "other_longitude"]))
     return found.select("id", *_POSITION, "other_id", distance.alias("distance_km"))
 

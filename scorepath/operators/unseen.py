@@ -5,27 +5,36 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorepath.operators.joins import lookup
+from scorepath.operators.joins import KeyProfile, lookup
 from scorepath.operators.ranking import top_k_per_group
 
 PAGE_SIZE = 64  # the ranks of a page are the bits of one long
 
 
 def first_unseen(
-    readers: DataFrame, history: DataFrame, charts: DataFrame, reader: str, chart: str, k: int
+    readers: DataFrame,
+    history: DataFrame,
+    charts: DataFrame,
+    reader: str,
+    chart: str,
+    k: int,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Join every reader with the first ``k`` entries of their chart that they have not seen, ``position`` from 1.
 
     * ``history``: ``reader`` and the id of an entry that they have seen; repeats change nothing.
     * ``charts``: ``chart``, that id, and a ``rank`` that runs from 1 without gaps.
     * ``readers``: distinct ``reader`` and ``chart``, with ``seen_at_most``, a bound on the entries seen of that chart.
+    * ``profile``: that of the history's readers and entries, if there already is one.
 
     The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to the histories and not to
     the charts' lengths. Those ranks are ticked off page by page, which spreads a very long history over many tasks.
     """
     entry = [name for name in history.columns if name != reader]
-    seen = lookup(lookup(history, charts.select(chart, *entry, "rank"), entry), readers, [reader, chart])
-    seen = seen.where(F.col("rank") <= F.col("seen_at_most") + k)
+    profile = profile or KeyProfile(history, reader, entry)
+    listings = charts.select(F.col(chart).alias("listed_in"), *entry, "rank")
+    seen = lookup(lookup(history, readers, reader, keys_like=profile), listings, entry, keys_like=profile)
+    seen = seen.where((F.col("listed_in") == F.col(chart)) & (F.col("rank") <= F.col("seen_at_most") + k))
 
     # The first free ranks lie at the very start, or close behind a rank that was seen.
     offset, spare_pages = F.col("rank") - 1, math.ceil(k / PAGE_SIZE)

@@ -4,14 +4,14 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scorepath.functions.geo import EARTH_RADIUS_KM
-from scorepath.operators import spatial
+from scorepath.operators import overlap, spatial
 from scorepath.operators.cooccurrence import Budget, top_partners
 from scorepath.operators.frequent import heavy_hitters
 from scorepath.operators.inequality import threshold_keys, value_keys
@@ -20,6 +20,7 @@ from scorepath.operators.joins import HotKeys, lookup
 from scorepath.operators.overlap import count_sharers
 from scorepath.operators.quantiles import median_summary
 from scorepath.operators.ranking import top_k, top_k_per_group, with_position, with_rank
+from scorepath.operators.suggestions import suggest_items
 from scorepath.operators.unseen import first_unseen
 from scorepath.plans.settings import scoped_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -162,6 +163,39 @@ def test_users_who_have_every_item_are_not_multiplied_out(spark):
     assert_same_rows(partners, [(1, 0, 2, 1.0, 99_999), (1, 1, 2, 1.0, 1), (2, 1, 2, 1.0, 99_998), (2, 2, 2, 1.0, 2)])
 
 
+def test_any_number_of_heavy_users_is_not_multiplied_out(spark):
+    everything = spark.range(12_000).select(F.explode(F.sequence(F.lit(1), F.lit(200))).alias("user"), "id")
+    found = top_partners(everything.toDF("user", "item"), 1)
+    assert_same_rows(found.groupBy("other", "shared").count(), [(0, 200, 11_999), (1, 200, 1)])
+
+
+def test_masks_of_several_words_and_merged_lists_count_exactly(spark):
+    chance = random.Random(6)
+    lists = [chance.sample(range(40), 25) for _ in range(150)] + [chance.sample(range(45), 3) for _ in range(20)] * 3
+    shared = Counter(pair for items in lists for pair in itertools.permutations(items, 2))
+    best = {item: sorted((-n, b) for (a, b), n in shared.items() if a == item)[:3] for item, _ in shared}
+    expected = [(item, place, other, -n) for item in best for place, (n, other) in enumerate(best[item], start=1)]
+    memberships = [(user, item) for user, items in enumerate(lists) for item in items]
+    rows = spark.createDataFrame(memberships, "user int, item int")
+    assert_same_rows(top_partners(rows, 3, budget=Budget(items_per_basket=8)).drop("score"), expected)
+
+
+@pytest.mark.parametrize("items_per_basket", [4, 256])
+def test_suggestions_equal_the_full_sums(spark, items_per_basket):
+    chance = random.Random(7)
+    sizes = [90, 70, *(chance.randint(1, 4) for _ in range(300))]
+    likes = [{int(120 * chance.random() ** 3) for _ in range(size)} for size in sizes]
+    seen = [items | set(chance.sample(range(12), chance.choice([0, 1, 11]))) for items in likes]
+    together = Counter(pair for items in likes for pair in itertools.permutations(items, 2))
+    expected = []
+    for user, items in enumerate(likes):
+        scores = [(-sum(together[own, item] for own in items), item) for item in set(range(120)) - seen[user]]
+        expected += [(user, place, item, -n) for place, (n, item) in enumerate(sorted(scores)[:2], start=1) if n]
+    pairs = ([(user, item) for user, items in enumerate(sets) for item in items] for sets in (likes, seen))
+    tables = (spark.createDataFrame(rows * 2, "user int, item int") for rows in pairs)
+    assert_same_rows(suggest_items(*tables, 2, items_per_basket), expected)
+
+
 @pytest.fixture(scope="module")
 def points():
     """A dense town, a shared spot, an evenly spaced row whose neighbours tie, and a thin scatter over the globe."""
@@ -204,7 +238,15 @@ def test_pairs_within_a_radius_equal_a_comparison_of_all_pairs_when_nothing_is_b
     assert_same_rows(spatial.pairs_within(table, 0.25), [pair for pair in pairs if round(pair[2], 6) <= 0.25])
 
 
-def test_sharers_are_counted_once_however_many_labels_they_share(spark):
+def test_members_with_two_common_labels_and_a_rare_one_are_not_paired_up(spark):
+    labels = F.array(F.lit(-1), F.when(F.col("id") % 4 > 0, -2), F.floor(F.col("id") / 2))
+    pairs = spark.range(100_000).select("id", F.explode(labels)).dropna().toDF("member", "label")
+    assert_same_rows(count_sharers(pairs).groupBy("sharers").count(), [(99_999, 100_000)])
+
+
+@pytest.mark.parametrize("common_from", [2, 10, 100])
+def test_sharers_are_counted_once_however_many_labels_they_share(spark, monkeypatch, common_from):
+    monkeypatch.setattr(overlap, "COMMON_LABEL_CLASSES", common_from)
     chance = random.Random(9)
     labels = {member: set(chance.sample(range(60), chance.randint(1, 3))) | {member % 3} for member in range(80)}
     labels[80] = {999}
