@@ -17,7 +17,8 @@ def taste_by_demographic(tables: RatingTables) -> DataFrame:
     from there on distinct users simply add up.
     """
     genres = tables.movies.select("movie_id", genre_list().alias("genre_list"))
-    listed = lookup(tables.ratings, genres, "movie_id").withColumn("genre", F.explode("genre_list"))
+    listed = lookup(tables.ratings, genres, "movie_id", keys_like=tables.profile)
+    listed = listed.withColumn("genre", F.explode("genre_list"))
     per_user = listed.groupBy("user_id", "genre").agg(*tally())
     per_profile = (
         per_user.join(tables.users, "user_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.operators.joins import lookup
+from scorepath.plans.lineage import materialize
 from scorepath.ratings.model import RatingTables
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -14,7 +15,7 @@ def join_outcomes(tables: RatingTables) -> DataFrame:
     marked = tables.ratings
     for table, key in ((tables.movies, "movie_id"), (tables.users, "user_id")):
         ids = table.select(key) if tables.unique_ids else table.select(key).distinct()
-        marked = lookup(marked, ids.withColumn(f"known_{key}", F.lit(True)), key, "left", keys_like=tables.ratings)
+        marked = lookup(marked, ids.withColumn(f"known_{key}", F.lit(True)), key, "left", keys_like=tables.profile)
     no_movie, no_user = F.col("known_movie_id").isNull(), F.col("known_user_id").isNull()
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), "null_id")
@@ -28,7 +29,7 @@ def join_outcomes(tables: RatingTables) -> DataFrame:
 
 def audit_join(tables: RatingTables, dropped_path: str) -> DataFrame:
     """Write the dropped ratings with their outcome, and count rows, repeats and doubtful ratings per outcome."""
-    outcomes = join_outcomes(tables)
+    outcomes = materialize(join_outcomes(tables))
     outcomes.where(F.col("outcome") != "joined").write.parquet(dropped_path)
 
     rating, copies = F.col("rating"), F.col("count")

@@ -1,7 +1,7 @@
 """The headerless, ``::``-separated files in which ratings are delivered."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +29,11 @@ REJECTED_SCHEMA = "line_id bigint, file_name string, status string, line string"
 def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
     """Add the typed fields of one file's ``line`` column and a ``status``.
 
-    The status is the first fault found, ``field_count``, ``bad_integer`` or ``missing_id``, or else ``ok``. Fields are
-    neither unquoted nor trimmed, and an empty one is null.
+    The status is the first fault found, ``unknown_file``, ``undecodable``, ``field_count``, ``bad_integer`` or
+    ``missing_id``, or else ``ok``. Fields are neither unquoted nor trimmed, and an empty one is null.
     """
+    if file_name not in FILE_SCHEMAS:
+        return lines.withColumn("status", F.lit("unknown_file"))
     schema = FILE_SCHEMAS[file_name]
     pieces = F.col("_pieces")
     texts = {field.name: F.nullif(F.get(pieces, index), F.lit("")) for index, field in enumerate(schema)}
@@ -42,12 +44,18 @@ def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
     }
     split = with_columns_once(lines, {"_pieces": split_exact(F.col("line"), FIELD_SEPARATOR)})
     status = (
-        F.when(F.array_size(pieces) != len(schema), "field_count")
+        F.when(F.col("undecodable") if "undecodable" in lines.columns else F.lit(False), "undecodable")
+        .when(F.array_size(pieces) != len(schema), "field_count")
         .when(_any(texts[name].isNotNull() & F.col(name).isNull() for name in integers), "bad_integer")
         .when(_any(F.col(name).isNull() for name in ID_FIELDS if name in texts), "missing_id")
         .otherwise("ok")
     )
-    return with_columns_once(split, texts | integers).withColumn("status", status).drop("_pieces")
+    return with_columns_once(split, texts | integers).withColumn("status", status).drop("_pieces", "undecodable")
+
+
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_lines` as they are worth storing: only the bad ones keep their ``line``."""
+    return parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -61,6 +69,18 @@ def rejected_lines(parsed: DataFrame, file_name: str) -> DataFrame:
     return rejected.select("line_id", F.lit(file_name).alias("file_name"), "status", "line")
 
 
+def delivered_files(spark: SparkSession, input_dir: str) -> list[str]:
+    """The names of the files in a delivery, of which there must be at least one."""
+    if not (paths := filesystem.find(spark, input_dir, "[!._]*")):
+        raise ValueError(f"There are no files in {input_dir}.")
+    return [path.rpartition("/")[2] for path in paths]
+
+
+def read_delivered_lines(spark: SparkSession, path: str, *, encoding: str, labelled: bool) -> DataFrame:
+    """The numbered lines of one file, marked where they are ``undecodable``."""
+    return read_numbered_lines(spark, filesystem.escape_glob(path), labelled=labelled, encoding=encoding, checked=True)
+
+
 def read_rating_files(spark: SparkSession, input_dir: str, encoding: str = "UTF-8") -> RatingTables:
     """The good lines of a folder's three files as tables, parsed once."""
 
@@ -80,15 +100,21 @@ class LoadedFiles:
     ratings: DataFrame
     rejected: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "LoadedFiles":
+        """The tables that were stored in ``folder``."""
+        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
+
+    def tables(self) -> RatingTables:
+        """The loaded rows with their fields in the delivered form."""
+        movies = self.movies.withColumn("genres", F.array_join("genres", GENRE_SEPARATOR))
+        ratings = self.ratings.drop("rated_at").withColumnRenamed("rated_at_seconds", "rated_at")
+        return RatingTables(movies, self.users, ratings, unique_ids=False)
+
     def outcomes(self) -> DataFrame:
         """One row for every input line: its ``status`` and, if it was loaded, its fields in their delivered form."""
-        as_delivered = {
-            MOVIES_FILE: self.movies.withColumn("genres", F.array_join("genres", GENRE_SEPARATOR)),
-            USERS_FILE: self.users,
-            RATINGS_FILE: self.ratings.drop("rated_at").withColumnRenamed("rated_at_seconds", "rated_at"),
-        }
-        outcomes = self.rejected.drop("line")
-        for file_name, table in as_delivered.items():
+        tables, outcomes = self.tables(), self.rejected.drop("line")
+        for file_name, table in zip(FILE_SCHEMAS, (tables.movies, tables.users, tables.ratings)):
             loaded = table.withColumns({"file_name": F.lit(file_name), "status": F.lit("ok")})
             outcomes = outcomes.unionByName(loaded, allowMissingColumns=True)
         return outcomes
@@ -102,16 +128,10 @@ def load_rating_files(
     Genres are stored as a list and rating times as timestamps; the delivered seconds are kept beside them, because not
     every integer is a time. Lines of any other file in the folder are rejected as ``unknown_file``.
     """
-
-    def lines_of(file_name: str) -> DataFrame:
-        path = filesystem.escape_glob(f"{input_dir}/{file_name}")
-        return read_numbered_lines(spark, path, labelled=labelled, encoding=encoding)
-
-    parsed = {file_name: parse_lines(lines_of(file_name), file_name) for file_name in FILE_SCHEMAS}
-    for path in filesystem.find(spark, input_dir, "[!._]*"):
-        file_name = path.rpartition("/")[2]
-        if file_name not in parsed:
-            parsed[file_name] = lines_of(file_name).withColumn("status", F.lit("unknown_file"))
+    parsed = {}
+    for file_name in dict.fromkeys([*FILE_SCHEMAS, *delivered_files(spark, input_dir)]):
+        lines = read_delivered_lines(spark, f"{input_dir}/{file_name}", encoding=encoding, labelled=labelled)
+        parsed[file_name] = materialize(without_good_text(parse_lines(lines, file_name)))
 
     times = {"rated_at": from_epoch_seconds(F.col("rated_at")), "rated_at_seconds": F.col("rated_at")}
     tables = {

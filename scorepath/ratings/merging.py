@@ -1,7 +1,8 @@
-"""Merges a delivery of file lines into the stored ratings or the stored catalogue.
+"""Merges a delivery of file lines into the stored movies, users or ratings.
 
-A merge writes only the delivered rows that count, and takes effect all at once. Running it again, after a success or a
-crash, leaves the same ratings and movies. Each stored row keeps the ``action`` that last wrote it.
+A merge writes only the delivered rows that change something, and takes effect all at once. A delivery is known by a
+digest of its lines, so merging it again, after a success or a crash, changes neither the table nor the quarantine.
+Each stored row keeps the ``action`` that last wrote it.
 """
 
 from abc import ABC, abstractmethod
@@ -9,47 +10,83 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorepath.plans.lineage import materialize
+from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.ratings.files import (
+    FILE_SCHEMAS,
     MOVIES_FILE,
     RATINGS_FILE,
     REJECTED_SCHEMA,
+    USERS_FILE,
     accepted_rows,
     parse_lines,
     rejected_lines,
+    without_good_text,
 )
-from scorepath.sources.versioned import AppendTable, KeyedTable
+from scorepath.sources import filesystem
+from scorepath.sources.versioned import KeyedTable
+
+
+class Quarantine:
+    """The rejected lines of every ``delivery`` to a folder, each with its reason in ``status``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema, keys = f"delivery string, {REJECTED_SCHEMA}", ["delivery", "line_id"]
+        self._table = KeyedTable(spark, f"{folder}/quarantine", schema, keys, F.col("delivery"), insert_only=True)
+
+    def read(self) -> DataFrame:
+        """All rejected lines."""
+        return self._table.read()
+
+    def sift(self, lines: DataFrame, file_name: str) -> tuple[str, DataFrame]:
+        """Keep a file's bad lines unless they are already here, and return the delivery's name and its good rows."""
+        parsed = parse_lines(lines, file_name).withColumn("digest", F.xxhash64(F.lit(file_name), "line_id", "line"))
+        faults = F.count_if(F.col("status") != "ok")
+        parsed, seen = materialize_measured(without_good_text(parsed), digest=F.bit_xor("digest"), faults=faults)
+        delivery = f"{seen['rows']}-{(seen['digest'] or 0) % 2**64:016x}"
+        if seen["faults"] and delivery not in self._table.parts():
+            rejected = rejected_lines(parsed, file_name).withColumn("delivery", F.lit(delivery))
+            self._table.upsert(rejected, self._table.next_version())
+        return delivery, accepted_rows(parsed).drop("digest")
 
 
 class _DeliveryTarget(ABC):
-    """A folder with the table ``current`` and the lines that each attempt to merge has ``rejected``."""
+    """One ``current`` table in a folder, and the folder's ``quarantine``."""
 
     file_name: str
-    schema: str
     keys: list[str]
-    not_written: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = KeyedTable(spark, f"{folder}/current", f"{self.schema}, action string", self.keys)
-        self.rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_SCHEMA)
+        path, schema = f"{folder}/current_{self.file_name.partition('.')[0]}", FILE_SCHEMAS[self.file_name]
+        self.current = KeyedTable(spark, path, f"{schema.toDDL()}, action string", self.keys)
+        self.quarantine = Quarantine(spark, folder)
+        self._details = [name for name in schema.names if name not in self.keys]
 
     def initialize(self, rows: DataFrame) -> None:
-        """Fill a new table with ``rows``. A table that already exists is left alone."""
-        if self.current.next_version() == 0:
-            self.current.upsert(self._initial(rows).withColumn("action", F.lit("inserted")), version=0)
+        """Fill a new table with the ``rows`` that count. A table that already exists is left alone."""
+        if not self.current.has_version(0):
+            self.current.upsert(self._one_per_key(rows).withColumn("action", F.lit("inserted")), version=0)
+
+    def take(self, lines: DataFrame) -> DataFrame:
+        """Merge ``line_id`` and ``line`` rows, unless that delivery is already in, and return its good rows."""
+        delivery, accepted = self.quarantine.sift(lines, self.file_name)
+        receipt = f"{self.current.path}/deliveries/{delivery}"
+        if not filesystem.exists(lines.sparkSession, receipt):
+            delivered = materialize(self._one_per_key(accepted))
+            self.current.upsert(self._changes(delivered, self.current.rows_for(delivered)), self.current.next_version())
+            filesystem.publish(lines.sparkSession, receipt, b"")
+        return accepted
 
     def merge(self, lines: DataFrame) -> DataFrame:
-        """Merge ``line_id`` and ``line`` rows, and return the whole table with what this merge did to each row."""
+        """:meth:`take` the lines, and return the whole table with what this merge did to each row."""
         version = self.current.next_version()
-        parsed = parse_lines(lines, self.file_name)
-        self.rejected.append(rejected_lines(parsed, self.file_name), self.rejected.next_version())
-        delivered = materialize(self._one_per_key(accepted_rows(parsed)))
-        self.current.upsert(self._changes(delivered, self.current.rows_for(delivered)), version)
-        action = F.when(F.col("version") == version, F.col("action")).otherwise(self.not_written)
-        return self.current.read(with_version=True).withColumn("action", action).drop("version")
+        accepted = self.take(lines)
+        action = F.when(F.col("version") == version, F.col("action"))
+        merged = self.current.read(with_version=True).withColumn("action", action).drop("version")
+        return self._explained(merged, accepted)
 
-    def _initial(self, rows: DataFrame) -> DataFrame:
-        return rows
+    @abstractmethod
+    def _explained(self, table: DataFrame, accepted: DataFrame) -> DataFrame:
+        """Fill in the ``action`` of the rows that a merge did not write."""
 
     @abstractmethod
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
@@ -68,12 +105,10 @@ class CurrentRatings(_DeliveryTarget):
     """
 
     file_name = RATINGS_FILE
-    schema = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
     keys = ["user_id", "movie_id"]
-    not_written = "kept"
 
-    def _initial(self, rows: DataFrame) -> DataFrame:
-        return self._one_per_key(rows.dropna(subset=self.keys))
+    def _explained(self, table: DataFrame, accepted: DataFrame) -> DataFrame:
+        return table.fillna("kept", ["action"])
 
     def _changes(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
         times = stored.select(*self.keys, F.struct("rated_at").alias("stored"))
@@ -82,27 +117,44 @@ class CurrentRatings(_DeliveryTarget):
         return compared.dropna(subset=["action"]).drop("stored")
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*self.keys).agg(F.max(F.struct("rated_at", "rating")).alias("winner"))
+        winner = F.max(F.struct("rated_at", "rating")).alias("winner")
+        winners = rows.dropna(subset=self.keys).groupBy(*self.keys).agg(winner)
         return winners.select(*self.keys, "winner.rating", "winner.rated_at")
 
 
-class Catalogue(_DeliveryTarget):
-    """The movies. Rows are ``inserted``, ``updated``, delivered but ``unchanged``, or ``untouched``.
+class _Register(_DeliveryTarget):
+    """Rows are ``inserted``, ``updated``, delivered but ``unchanged``, or ``untouched``.
 
-    The last good line for an id replaces both title and genres, also with nulls. Nothing is ever deleted.
+    The last good line for an id replaces all its details, also with nulls. Nothing is ever deleted.
     """
 
-    file_name = MOVIES_FILE
-    schema = "movie_id bigint, title string, genres string"
-    keys = ["movie_id"]
-    not_written = "untouched"
+    def _explained(self, table: DataFrame, accepted: DataFrame) -> DataFrame:
+        offered = accepted.select(*self.keys).distinct().withColumn("offer", F.lit("unchanged"))
+        action = F.coalesce("action", "offer", F.lit("untouched"))
+        return table.join(offered, self.keys, "left").withColumn("action", action).drop("offer")
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        last = rows.groupBy("movie_id").agg(F.max_by(F.struct("title", "genres"), "line_id").alias("last"))
-        return last.select("movie_id", "last.*")
+        if "line_id" not in rows.columns:
+            return rows
+        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self._details), "line_id").alias("last"))
+        return last.select(*self.keys, "last.*")
 
     def _changes(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-        details = F.struct("title", "genres")
-        compared = delivered.join(stored.select("movie_id", details.alias("stored")), "movie_id", "left")
-        action = F.when(F.col("stored").isNull(), "inserted").when(details == F.col("stored"), "unchanged")
-        return compared.withColumn("action", action.otherwise("updated")).drop("stored")
+        details = F.struct(*self._details)
+        compared = delivered.join(stored.select(*self.keys, details.alias("stored")), self.keys, "left")
+        action = F.when(F.col("stored").isNull(), "inserted").when(details != F.col("stored"), "updated")
+        return compared.withColumn("action", action).dropna(subset=["action"]).drop("stored")
+
+
+class Catalogue(_Register):
+    """The movies."""
+
+    file_name = MOVIES_FILE
+    keys = ["movie_id"]
+
+
+class Users(_Register):
+    """The people who rate."""
+
+    file_name = USERS_FILE
+    keys = ["user_id"]

@@ -5,12 +5,13 @@ ratings count again, and null or out-of-range ratings are not removed.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.functions.lists import split_exact
-from scorepath.operators.joins import lookup
+from scorepath.operators.joins import KeyProfile, lookup
 from scorepath.plans.lineage import with_known_size
 from scorepath.sources.tables import read_table
 
@@ -59,10 +60,21 @@ class RatingTables:
         """The tables of a data folder."""
         return cls(*(read_table(spark, data_dir, name) for name in ("movies", "movie_users", "ratings")))
 
+    @cached_property
+    def profile(self) -> KeyProfile:
+        """The hot movies and users of the ratings, for all joins that shuffle them."""
+        return KeyProfile(self.ratings, "movie_id", "user_id")
+
     def where_movie(self, condition: Column) -> "RatingTables":
         """Only the movies that meet ``condition``."""
         return replace(self, movies=with_known_size(self.movies.where(condition)))
 
+    def of_movies(self, condition: Column) -> "RatingTables":
+        """:meth:`where_movie`, with all other ratings dropped before they are joined or added up."""
+        chosen = self.where_movie(condition)
+        ids = chosen.movies.select("movie_id")
+        return replace(chosen, ratings=lookup(self.ratings, ids, "movie_id", "left_semi", self.profile))
+
     def of_users(self, *user_ids: int) -> "RatingTables":
         """Only these users and their ratings."""
         chosen = F.col("user_id").isin(list(user_ids))
@@ -71,37 +83,43 @@ class RatingTables:
 
     def facts(self) -> DataFrame:
         """The wide view: every fact with all columns of its movie and its user."""
-        return lookup(lookup(self.ratings, self.movies, "movie_id"), self.users, "user_id", keys_like=self.ratings)
+        titled = lookup(self.ratings, self.movies, "movie_id", keys_like=self.profile)
+        return lookup(titled, self.users, "user_id", keys_like=self.profile)
 
     def narrow_facts(self) -> DataFrame:
         """The rows of ``ratings`` that are facts, without reading the other tables' descriptive columns."""
         known_movies = self.movies.select("movie_id")
-        return lookup(self.ratings_of_known_users(), known_movies, "movie_id", "left_semi", keys_like=self.ratings)
+        return lookup(self.ratings_of_known_users(), known_movies, "movie_id", "left_semi", keys_like=self.profile)
 
     def facts_with_genres(self) -> DataFrame:
         """Every fact with its movie's ``genre_list``, which is split once per movie."""
         genres = self.movies.select("movie_id", genre_list().alias("genre_list"))
-        return lookup(self.ratings_of_known_users(), genres, "movie_id", keys_like=self.ratings)
+        return lookup(self.ratings_of_known_users(), genres, "movie_id", keys_like=self.profile)
 
     def ratings_of_known_users(self) -> DataFrame:
         """The ratings whose user is known, whatever the movie."""
-        return lookup(self.ratings, self.users.select("user_id"), "user_id", "left_semi")
+        return lookup(self.ratings, self.users.select("user_id"), "user_id", "left_semi", self.profile)
 
-    def movie_totals(self) -> DataFrame:
+    def movie_totals(self, user_id: int | None = None) -> DataFrame:
         """The wide view folded to one row per rated catalogue entry, with its tally and its ``best_rating``.
 
         Ratings are added up before they meet the catalogue, so titles are never copied to each rating and a
-        blockbuster is one row by then. Repeated users become a weight instead of repeated rows.
+        blockbuster is one row by then. Repeated users become a weight instead of repeated rows. With a ``user_id``,
+        that user's share of the tally comes along as ``own_rated`` and ``own_rating_sum``.
         """
-        best = F.max("rating").alias("best_rating")
         if self.unique_ids:
-            totals = self.ratings_of_known_users().groupBy("movie_id").agg(*tally(), best)
-            return self.movies.join(totals, "movie_id")
-        weighted = lookup(self.ratings, self.users.groupBy("user_id").agg(F.count("*").alias("copies")), "user_id")
-        totals = weighted.groupBy("movie_id").agg(
-            F.sum("copies").alias("facts"),
-            F.sum(F.when(F.col("rating").isNotNull(), F.col("copies"))).alias("rated"),
-            F.sum(F.col("rating") * F.col("copies")).alias("rating_sum"),
-            best,
-        )
-        return lookup(self.movies, totals, "movie_id")
+            ratings, copies = self.ratings_of_known_users(), F.lit(1)
+        else:
+            users = self.users.groupBy("user_id").agg(F.count("*").alias("copies"))
+            ratings, copies = lookup(self.ratings, users, "user_id", keys_like=self.profile), F.col("copies")
+        amounts = {"rated": F.col("rating").isNotNull().cast("int") * copies, "rating_sum": F.col("rating") * copies}
+        if user_id is not None:
+            amounts |= {f"own_{name}": F.when(F.col("user_id") == user_id, amount) for name, amount in amounts.items()}
+        sums = [F.sum(amount).alias(name) for name, amount in {"facts": copies, **amounts}.items()]
+        totals = ratings.groupBy("movie_id").agg(*sums, F.max("rating").alias("best_rating"))
+        return self.movies.join(totals, "movie_id") if self.unique_ids else lookup(self.movies, totals, "movie_id")
+
+    def title_totals(self) -> DataFrame:
+        """The tally of each ``movie_id`` and ``title``, however often the catalogue lists the two."""
+        totals = self.movie_totals()
+        return totals if self.unique_ids else totals.groupBy("movie_id", "title").agg(*summed_tally())

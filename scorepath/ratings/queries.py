@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorepath.functions.lists import list_length
 from scorepath.functions.times import format_time, from_epoch_seconds
 from scorepath.plans.lineage import scratch_path
-from scorepath.ratings import audiences, catalogue, rankings, recommendations, requests
+from scorepath.ratings import audiences, catalogue, questions, rankings, recommendations, requests
 from scorepath.ratings.audit import audit_join
 from scorepath.ratings.files import MOVIES_FILE, RATINGS_FILE
 from scorepath.ratings.merging import Catalogue, CurrentRatings
@@ -118,12 +118,12 @@ def bottom_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def top_movies_by_genre(spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, k: int = 10) -> DataFrame:
     """The most appreciated movies of one genre."""
-    return rankings.best_movies(_scores(spark, data_dir).where(has_genre(genre)), k)
+    return questions.answer(RatingTables.read(spark, data_dir), "best_in_genre", genre=genre, k=k)
 
 
 def bottom_movies_by_genre(spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, k: int = 10) -> DataFrame:
     """The least appreciated movies of one genre."""
-    return rankings.worst_movies(_scores(spark, data_dir).where(has_genre(genre)), k)
+    return questions.answer(RatingTables.read(spark, data_dir), "worst_in_genre", genre=genre, k=k)
 
 
 def top_movies_by_mean(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -185,9 +185,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = DEFAUL
 
 def first_recommendations(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID, k: int = 10) -> DataFrame:
     """The first few different movies of :func:`recommend_for_user`."""
-    tables = RatingTables.read(spark, data_dir)
-    threshold = recommendations.user_mean(tables, user_id).scalar()
-    return recommendations.first_movies_above(tables.movie_totals(), threshold, k)
+    return questions.answer(RatingTables.read(spark, data_dir), "recommended", user_id=user_id, k=k)
 
 
 def recommendation_request(

@@ -24,7 +24,7 @@ def user_mean(tables: RatingTables, user_id: int) -> DataFrame:
 
 def user_means(tables: RatingTables) -> DataFrame:
     """Every known ``user_id`` with the ``mean_rating`` of their facts; null without any."""
-    ratings = lookup(tables.ratings, tables.movies.select("movie_id"), "movie_id", "left_semi")
+    ratings = lookup(tables.ratings, tables.movies.select("movie_id"), "movie_id", "left_semi", tables.profile)
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
     return tables.users.select("user_id").join(means, "user_id", "left")
 
@@ -95,7 +95,8 @@ def best_unseen_of_favourite_genre(tables: RatingTables, k: int = 10, prior: Pri
     charts = materialize(with_position(listed, best_first("bayesian_avg"), ["genre"], "rank"))
 
     readers = materialize(favourite_genres(tables, prior).withColumnRenamed("facts", "seen_at_most"))
-    picks = first_unseen(readers, tables.ratings.select("user_id", "movie_id"), charts, "user_id", "genre", k)
+    history = tables.ratings.select("user_id", "movie_id")
+    picks = first_unseen(readers, history, charts, "user_id", "genre", k, tables.profile)
     return picks.select("user_id", "position", "genre", "movie_id", "bayesian_avg")
 
 

@@ -10,7 +10,7 @@ from scorepath.ratings.catalogue import genre_presence, user_presence
 from scorepath.ratings.files import read_rating_files
 from scorepath.ratings.model import RatingTables, has_genre, summed_tally
 from scorepath.ratings.rankings import best_and_worst, best_genres, with_scores
-from scorepath.ratings.recommendations import first_movies_above, user_mean
+from scorepath.ratings.recommendations import first_movies_above
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,10 @@ def ratings_report(tables: RatingTables, genre: str, user_id: int, k: int = 10)
     if not user_presence(tables.users, user_id).first().found:
         log.warning("There is no user with the id %d.", user_id)
 
-    view = materialize(tables.movie_totals())
+    view = materialize(tables.movie_totals(user_id))
     genres = best_genres(view, k).withColumnsRenamed({"num_ratings": "n", "avg_rating": "score"})
-    recommended = first_movies_above(view, user_mean(tables, user_id).scalar(), k)
+    mean = view.agg(F.try_divide(F.sum("own_rating_sum"), F.sum("own_rated")))
+    recommended = first_movies_above(view, mean.scalar(), k)
     return (
         _movie_rankings(view, genre, k)
         .unionByName(genres.withColumn("question", F.lit("best_genres")), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorepath.operators.ranking import top_k
 from scorepath.plans.lineage import materialize
 from scorepath.ratings.catalogue import single_genres
-from scorepath.ratings.model import RatingTables
+from scorepath.ratings.model import RatingTables, genre_list
 from scorepath.ratings.rankings import SCORE_COLUMNS, best_and_worst, by_genre, with_scores
 from scorepath.ratings.recommendations import first_movies_above, user_means
 
@@ -23,7 +23,8 @@ def answer_genre_requests(tables: RatingTables, texts: Iterable[str], k: int = 1
     genres = single_genres(tables.movies).select("genre")
     known = [row.genre for row in genres.where(F.col("genre").isin(requests)).collect()]
 
-    listed = by_genre(with_scores(tables.movie_totals())).where(F.col("genre").isin(known))
+    wanted = tables.of_movies(F.arrays_overlap(genre_list(), F.lit(known).cast("array<string>")))
+    listed = by_genre(with_scores(wanted.movie_totals())).where(F.col("genre").isin(known))
     answers = best_and_worst(listed, k, ["genre"]).select(
         F.col("genre").alias("request"), F.col("side").alias("answer"), "position", "genre", *SCORE_COLUMNS
     )

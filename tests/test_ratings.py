@@ -3,15 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scorepath.operators import joins
 from scorepath.ratings import queries, rankings
 from scorepath.ratings.audit import audit_join
 from scorepath.ratings.files import load_rating_files
 from scorepath.ratings.merging import Catalogue, CurrentRatings
 from scorepath.ratings.model import RatingTables
+from scorepath.ratings.questions import answer
 from scorepath.ratings.recommendations import facts_above_user_mean
 from scorepath.ratings.report import report_on_files
 from scorepath.ratings.requests import answer_genre_requests, answer_recommendation_requests
 from scorepath.ratings.sql import EXACT_GENRE_AUDIENCE
+from scorepath.ratings.store import RatingStore
 from scorepath.sources import schemas
 from tests.support import assert_estimates, assert_same_rows, physical_plan, rows_of, sql_rows
 
@@ -108,7 +111,7 @@ def test_merging_ratings_again_changes_nothing(spark, tmp_path):
         table = CurrentRatings(spark, str(tmp_path))
         table.initialize(stored)
         assert_same_rows(table.merge(lines), [(*row, action) for row, action in zip(rows, actions)])
-    assert set(rows_of(table.rejected.read())) == {(6, "ratings.dat", "field_count", "bad")}
+    assert rows_of(table.quarantine.read().drop("delivery")) == [(6, "ratings.dat", "field_count", "bad")]
 
 
 def test_a_catalogue_can_start_from_a_delivery_whose_last_line_counts(spark, tmp_path):
@@ -118,6 +121,52 @@ def test_a_catalogue_can_start_from_a_delivery_whose_last_line_counts(spark, tmp
     assert_same_rows(merged, [(1, None, "Y", "updated"), (2, "B", None, "unchanged"), (3, "C", "Z", "untouched")])
 
 
+def test_a_store_is_loaded_once_merged_twice_and_asked(spark, delivery, tmp_path):
+    folder, later = tmp_path / "store", tmp_path / "later"
+    load_rating_files(spark, str(delivery), str(folder), encoding="ISO-8859-1")
+    store = RatingStore(spark, str(folder))
+    assert_same_rows(answer(store.tables(), "best_movies", k=1), [(1, 2, "Twö", 5, 4.6, 53 / 15)])
+
+    later.mkdir()
+    (later / "movies.dat").write_text("5::Misérables::Drama\n1::One::Comedy\nbroken", encoding="latin-1")
+    (later / "users.dat").write_text("99::F::1::1::1")
+    (later / "ratings.dat").write_text("1::5::1::7\n2::5::1::7\n2::3::2::9")
+    (later / "notes.txt").write_text("hello")
+    store.merge(str(later), encoding="ISO-8859-1")
+    files = sorted(folder.rglob("*"))
+    store.merge(str(later), encoding="ISO-8859-1")
+    assert sorted(folder.rglob("*")) == files
+
+    drama = [(1, 5, "Misérables", 2, 1.0, 32 / 12), (2, 3, "Three", 2, 3.5, 37 / 12), (3, 2, "Twö", 4, 4.5, 48 / 14)]
+    assert_same_rows(answer(store.tables(), "worst_in_genre", genre="Drama"), drama)
+    assert_same_rows(answer(store.tables(), "recommended", user_id=99), [(1, 1, "One"), (2, 2, "Twö"), (3, 3, "Three")])
+    rejected = [("movies.dat", "field_count", "broken"), ("notes.txt", "unknown_file", "hello")]
+    assert_same_rows(store.quarantine.read().select("file_name", "status", "line"), rejected)
+
+
+def test_a_line_in_the_wrong_encoding_is_rejected_and_spoils_no_title(spark, tables, delivery, tmp_path):
+    store = RatingStore(spark, f"{tmp_path}/store")
+    with pytest.raises(ValueError, match="Nothing has been loaded"):
+        store.tables()
+    store.initialize(tables)
+    merged = store.merge_file(f"{delivery}/movies.dat", "movies.dat")
+    assert rows_of(merged.where("movie_id = 2")) == [(2, "Twö", "Comedy|Drama", "untouched")]
+    assert_same_rows(store.quarantine.read().select("line_id", "status"), [(2, "undecodable"), (5, "missing_id")])
+
+
+def test_the_wide_view_profiles_the_ratings_once(spark, small_data, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    samples, sample = [], type(spark.range(0)).sample
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda *args, seed: samples.append(args) or sample(*args, seed))
+    assert "SortMergeJoin" in physical_plan(queries.rating_facts(spark, small_data))
+    assert len(samples) == 1
+
+
+def test_ratings_of_other_genres_are_dropped_before_any_shuffle(spark, odd_data):
+    ahead_of_shuffle = physical_plan(queries.top_movies_by_genre(spark, odd_data)).rpartition("Exchange hash")[2]
+    assert ahead_of_shuffle.index("BroadcastHashJoin [user_id") < ahead_of_shuffle.index("BroadcastHashJoin [movie_id")
+
+
 def test_audience_estimates_are_within_five_percent(spark, small_data):
     assert_estimates(queries.approx_genre_audience(spark, small_data), sql_rows(small_data, EXACT_GENRE_AUDIENCE))
 
