@@ -5,14 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scorepath.functions.times import duration_millis
 from scorepath.graph.edges import describe_ends
+from scorepath.operators.ranking import top_k_per_group
+from scorepath.plans.lineage import materialize
 from scorepath.sources.delimited import read_csv
 from scorepath.sources.tables import store_table
-from scorepath.trips.durations import quickest_destination
 from scorepath.trips.geography import closest_station
-from scorepath.trips.model import TripGraph, edges_of
+from scorepath.trips.model import TripGraph, edges_of, in_slice
 from scorepath.trips.naming import map_lines
-from scorepath.trips.traffic import busiest_each_way
 
 
 def build_graph_from_csv(spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = False) -> DataFrame:
@@ -60,21 +61,35 @@ def graph_report(graph: TripGraph, station_id: str, start: str, end: str, k: int
         columns = [question, position, station.cast("string"), F.col(value).cast("double")]
         return rows.select(*columns).toDF("question", "position", "station_id", "value")
 
-    quickest = quickest_destination(graph.edges, station_id)
+    # One scan gives each station its trips each way and, as a destination, what the other two questions ask of trips.
+    outbound = (F.col("src") == station_id) & (F.col("dst") != station_id)
+    duration = F.when(outbound, duration_millis(F.col("started_at"), F.col("ended_at")))
+    visit = "struct<question string, station_id string, sliced boolean, duration_ms long>"
+    arrival = F.struct(F.lit("top_incoming"), "dst", in_slice(start, end), duration).cast(visit)
+    departure = F.struct(F.lit("top_outgoing"), "src", F.lit(False), F.lit(None)).cast(visit)
+    totals = graph.edges.select(F.inline(F.array(arrival, departure))).groupBy("question", "station_id").agg(
+        F.count("*").alias("trips"), F.count_if("sliced").alias("sliced"), F.min("duration_ms").alias("duration_ms")
+    )
+    totals = materialize(totals)
+
+    sliced = totals.agg(F.coalesce(F.sum("sliced"), F.lit(0)).alias("trips"))
+    busiest = top_k_per_group(totals, ["question"], [F.desc("trips"), "station_id"], k)
+    quickest = totals.dropna(subset=["duration_ms"]).orderBy("duration_ms", "station_id").limit(1)
     answers = [
-        answer(graph.between(start, end).edges.groupBy().count(), F.lit("slice"), F.lit(None), "count"),
-        answer(busiest_each_way(graph.edges, k), F.concat(F.lit("top_"), "direction"), F.col("station_id"), "trips"),
+        answer(sliced, F.lit("slice"), F.lit(None), "trips"),
+        answer(busiest, F.col("question"), F.col("station_id"), "trips"),
         answer(closest_station(graph.vertices, station_id), F.lit("nearest_distance"), F.col("id"), "distance_km"),
-        answer(quickest, F.lit("nearest_time"), F.col("nearest_id"), "duration_ms"),
+        answer(quickest, F.lit("nearest_time"), F.col("station_id"), "duration_ms"),
     ]
     return reduce(DataFrame.unionByName, answers)
 
 
 def export_station_map(graph: TripGraph, start: str, end: str, output_dir: str) -> DataFrame:
     """Write the map's lines for ``all`` trips and for a ``slice`` of time, and return both under that ``scope``."""
-    scopes = {"all": graph, "slice": graph.between(start, end)}
+    lines = materialize(map_lines(graph, slice_label=in_slice(start, end)))
+    sliced = lines.dropna(subset=["slice_label"]).withColumn("label", F.col("slice_label"))
     written = [
-        store_table(map_lines(part), f"{output_dir}/{scope}").select(F.lit(scope).alias("scope"), "*")
-        for scope, part in scopes.items()
+        store_table(part.drop("slice_label"), f"{output_dir}/{scope}").select(F.lit(scope).alias("scope"), "*")
+        for scope, part in {"all": lines, "slice": sliced}.items()
     ]
     return reduce(DataFrame.unionByName, written)

@@ -1,6 +1,6 @@
 """Station names: on edges, on the map, and where the sightings disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorepath.graph.edges import describe_ends, smaller_end_first
@@ -17,15 +17,18 @@ def with_station_names(graph: TripGraph) -> DataFrame:
     return named.fillna(UNKNOWN_NAME, ["src_name", "dst_name"])
 
 
-def map_lines(graph: TripGraph) -> DataFrame:
+def map_lines(graph: TripGraph, **selections: Column) -> DataFrame:
     """One line per unordered pair of station names that a trip links, with the largest ride id as its ``label``.
 
-    Stations that share a name merge and loops stay. Trips are reduced to routes before any name is looked up.
+    Stations that share a name merge and loops stay. Trips are reduced to routes before any name is looked up. Each of
+    the ``selections`` names a further label, from the trips that meet its condition.
     """
-    routes = smaller_end_first(graph.edges).groupBy("src", "dst").agg(F.max("id").alias("label"))
+    labels = {"label": F.col("id")} | {name: F.when(chosen, F.col("id")) for name, chosen in selections.items()}
+    largest = [F.max(name).alias(name) for name in labels]
+    routes = smaller_end_first(graph.edges).withColumns(labels).groupBy("src", "dst").agg(*largest)
     named = with_station_names(TripGraph(graph.vertices, routes))
     pair = [F.least("src_name", "dst_name").alias("name_a"), F.greatest("src_name", "dst_name").alias("name_b")]
-    return named.groupBy(*pair).agg(F.max("label").alias("label"))
+    return named.groupBy(*pair).agg(*largest)
 
 
 def identity_conflicts(trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from scorepath.graph.pagerank import pagerank
 from scorepath.operators.spatial import nearest_neighbours, pairs_within
 from scorepath.plans.lineage import materialize, scratch_path
 from scorepath.sources.tables import read_table
-from scorepath.trips import durations, geography, jobs, naming, traffic
+from scorepath.trips import durations, geography, jobs, naming, recovery, traffic
 from scorepath.trips.model import TripGraph, edges_of, epoch_times, sightings, trip_end, with_duration
 
 DEFAULT_STATION = "JC013"
@@ -235,6 +235,16 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.join(find_communities(links), "id")
 
 
+def station_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes each station needs at the start of each day."""
+    return traffic.daily_shortfalls(_edges(spark, data_dir))
+
+
+def dropped_trip_recovery(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """The rides that lack a station id, with a nearby station for each open end."""
+    return recovery.recover_dropped_trips(read_table(spark, data_dir, "trips"), radius_km)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> TripGraph:
     return TripGraph.from_trips(read_table(spark, data_dir, "trips"))
 

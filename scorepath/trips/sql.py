@@ -157,3 +157,27 @@ UNION ALL SELECT 'top_incoming', * FROM ({TOP_STATIONS_INCOMING})
 UNION ALL SELECT 'top_outgoing', * FROM ({TOP_STATIONS_OUTGOING})
 UNION ALL SELECT 'nearest_distance', 1, id, distance_km FROM ({NEAREST_BY_DISTANCE})
 UNION ALL SELECT 'nearest_time', 1, nearest_id, duration_ms FROM ({NEAREST_BY_TIME})"""
+
+STATION_REBALANCING = f"""WITH {GRAPH},
+events(station_id, time, change) AS (
+    SELECT src, started_at, -1 FROM edges UNION ALL SELECT dst, ended_at, 1 FROM edges),
+balances AS (
+    SELECT *, time::DATE AS day, sum(change) OVER (PARTITION BY station_id, day ORDER BY time) AS balance
+    FROM events WHERE time IS NOT NULL)
+SELECT station_id, day, count(*) FILTER (change < 0) AS departures, count(*) FILTER (change > 0) AS arrivals,
+       least(min(balance), 0)::BIGINT AS lowest_balance, -lowest_balance AS bikes_needed
+FROM balances GROUP BY station_id, day"""
+
+DROPPED_TRIP_RECOVERY = f"""WITH {GRAPH},
+dropped AS (SELECT DISTINCT * FROM typed WHERE start_station_id IS NULL OR end_station_id IS NULL),
+open_ends(ride_id, side, lat, lng) AS (
+    SELECT ride_id, 'src', start_lat, start_lng FROM dropped WHERE start_station_id IS NULL
+    UNION ALL SELECT ride_id, 'dst', end_lat, end_lng FROM dropped WHERE end_station_id IS NULL),
+matches AS (
+    SELECT ride_id, side, id, {great_circle_sql("lat", "lng", "latitude", "longitude")} AS km
+    FROM open_ends, stations WHERE round(km, 6) <= 0.5
+    QUALIFY row_number() OVER (PARTITION BY ride_id, side ORDER BY round(km, 6), id) = 1)
+SELECT d.ride_id, coalesce(start_station_id, a.id) AS src, coalesce(end_station_id, b.id) AS dst, a.km AS src_km,
+       b.km AS dst_km, src IS NOT NULL AND dst IS NOT NULL AS recovered
+FROM dropped d LEFT JOIN matches a ON d.ride_id = a.ride_id AND a.side = 'src'
+LEFT JOIN matches b ON d.ride_id = b.ride_id AND b.side = 'dst'"""

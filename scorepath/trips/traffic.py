@@ -106,3 +106,26 @@ def hourly_snapshots(edges: DataFrame, start: str, end: str) -> DataFrame:
     all_hours = edges.sparkSession.range(snapshots).toDF("hour").join(per_hour, "hour", "left").fillna(0)
     instant = time_literal(first) + F.col("hour").cast("interval hour")
     return all_hours.select(format_time(instant).alias("snapshot_at"), "trips", "origins")
+
+
+def daily_shortfalls(edges: DataFrame) -> DataFrame:
+    """For each station and ``day``, the ``lowest_balance`` of arrivals less departures, and the ``bikes_needed``.
+
+    The balance starts each day at 0, and all events of a second count at once. The running sum is taken over seconds
+    and not over trips, so even the busiest station's day has a bounded number of rows.
+    """
+
+    def event(station: str, time: str, departs: bool) -> Column:
+        return F.struct(F.col(station).alias("station_id"), F.col(time).alias("time"), F.lit(departs).alias("departs"))
+
+    events = edges.select(F.inline(F.array(event("src", "started_at", True), event("dst", "ended_at", False)))).dropna()
+    seconds = events.groupBy("station_id", F.col("time").cast("date").alias("day"), "time").agg(
+        F.count_if("departs").alias("departures"), F.count_if(~F.col("departs")).alias("arrivals")
+    )
+    so_far = Window.partitionBy("station_id", "day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    balances = seconds.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+    days = balances.groupBy("station_id", "day").agg(
+        *(F.sum(name).alias(name) for name in ("departures", "arrivals")),
+        F.least(F.min("balance"), F.lit(0)).alias("lowest_balance"),
+    )
+    return days.withColumn("bikes_needed", -F.col("lowest_balance"))

@@ -5,10 +5,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from scorepath.plans.settings import scoped_settings
 from scorepath.sources import schemas
 from scorepath.trips import queries
 from scorepath.trips.jobs import build_graph_from_csv, export_station_map, graph_report
 from scorepath.trips.model import TripGraph
+from scorepath.trips.questions import ask
 from scorepath.trips.sql import GRAPH
 from scorepath.trips.traffic import hourly_snapshots
 from tests.odd_rows import trip
@@ -91,9 +93,35 @@ def test_percentiles_are_real_durations_near_their_place(spark, small_data):
             assert any(abs(place - share * n) <= 0.01 * n + 1 for place in places)
 
 
-def test_vertices_take_one_scan_and_one_shuffle_and_edges_no_shuffle(spark, odd_data):
+def test_vertices_take_one_scan_and_a_shuffle_per_aggregation_and_edges_no_shuffle(spark, odd_data):
     vertices = physical_plan(queries.station_vertices(spark, odd_data))
-    assert (vertices.count("FileScan"), vertices.count("Exchange")) == (1, 1)
+    assert (vertices.count("FileScan"), vertices.count("Exchange")) == (1, 2)
     assert "Exchange" not in physical_plan(queries.time_subgraph(spark, odd_data))
     degrees = physical_plan(queries.station_degrees(spark, odd_data))
     assert "struct<start_station_id:string,end_station_id:string>" in degrees
+
+
+def test_single_questions_have_the_same_answers_from_csv_and_from_a_stored_graph(spark, graph, tmp_path):
+    with open(tmp_path / "trips.csv", "w", newline="") as file:
+        csv.writer(file).writerows([schemas.TRIPS.names, *TRIPS])
+    graph.store(f"{tmp_path}/graph")
+    for source in (f"{tmp_path}/trips.csv", f"{tmp_path}/graph"):
+        assert_same_rows(ask(spark, source, "top_outgoing", k=1), [(1, "A", 3.0)])
+        assert_same_rows(ask(spark, source, "top_outgoing", None, START, END), [(1, "A", 2.0), (2, "B", 1.0)])
+        assert_same_rows(ask(spark, source, "nearest_time", "A", end="06-01-2024"), [(1, "B", 600_000.0)])
+        assert_same_rows(ask(spark, source, "nearest_distance", "A").drop("value"), [(1, "B")])
+    assert "PartitionFilters: [isnotnull(start_month" in physical_plan(ask(spark, source, "top_incoming", start=START))
+    with pytest.raises(ValueError, match="needs a station id"):
+        ask(spark, source, "nearest_time")
+
+
+def test_sightings_are_counted_before_they_are_parsed_and_sorted(spark, odd_data):
+    first_stage = physical_plan(queries.station_vertices(spark, odd_data)).rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage and "double" not in first_stage
+
+
+@pytest.mark.parametrize("job", [queries.trip_graph_report, queries.station_map_export])
+def test_a_job_scans_the_trips_once_for_stations_and_once_for_edges(spark, odd_data, stored_plans, job):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        final_plan = physical_plan(job(spark, odd_data))
+    assert "".join([*stored_plans, final_plan]).count("trips.parquet") == 2
