@@ -9,16 +9,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scorepath.functions.times import parse_bound
+from scorepath.matches import questions as match_questions
 from scorepath.matches.jobs import kill_report, player_stats_from_csv
+from scorepath.networks.files import load_network_files
 from scorepath.plans.lineage import temporary_scratch
-from scorepath.ratings.files import load_rating_files, read_rating_files
-from scorepath.ratings.merging import Catalogue, CurrentRatings
+from scorepath.ratings import questions as rating_questions
+from scorepath.ratings.files import MOVIES_FILE, RATINGS_FILE, load_rating_files, read_rating_files
 from scorepath.ratings.report import report_on_files
 from scorepath.ratings.requests import answer_genre_requests, answer_recommendation_requests
+from scorepath.ratings.store import RatingStore
 from scorepath.reviews.jobs import export_files_to_csv, repair_files, store_flat_reviews
 from scorepath.session import create_session
 from scorepath.sources.delimited import read_csv
 from scorepath.sources.text import read_lines, read_numbered_lines
+from scorepath.trips import questions as trip_questions
 from scorepath.trips.jobs import build_graph_from_csv, export_station_map, graph_report
 from scorepath.trips.model import TripGraph
 
@@ -39,13 +43,19 @@ _ARGUMENTS = {
     "input": {"help": "the file or folder to read"},
     "output": {"help": "the folder to write; existing results are never replaced"},
     "graph": {"help": "a folder that build-graph wrote"},
-    "table": {"help": "the folder of the stored table, which is created if need be"},
+    "store": {"help": "a folder that load-ratings or a merge wrote; a merge creates it if need be"},
+    "trips": {"help": "header CSV files, or a folder that build-graph wrote"},
+    "rating_question": {"choices": rating_questions.QUESTIONS},
+    "trip_question": {"choices": trip_questions.QUESTIONS},
+    "match_question": {"choices": list(match_questions.QUESTIONS)},
+    "--k": {"type": int, "default": 10, "help": "how many rows a ranking has"},
+    "--kept-rows": {"action": "store_true", "help": "for the question active, deliver the rows themselves"},
     "requests": {"nargs": "+", "help": "one or more requests, as typed"},
-    "--genre": {"required": True},
-    "--user": {"required": True, "type": int},
-    "--station": {"required": True},
-    "--start": {"required": True, "type": _time_bound, "help": "like 05-12-2021 or '2021-12-05 08:00:00'"},
-    "--end": {"required": True, "type": _time_bound, "help": "a date means the start of that day"},
+    "--genre": {},
+    "--user": {"type": int},
+    "--station": {},
+    "--start": {"type": _time_bound, "help": "like 05-12-2021 or '2021-12-05 08:00:00'"},
+    "--end": {"type": _time_bound, "help": "a date means the start of that day"},
     "--encoding": {"default": "UTF-8", "type": str.upper, "choices": ["UTF-8", "ISO-8859-1"]},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--labelled": {"action": "store_true", "help": "every line starts with its id and a tab"},
@@ -73,14 +83,47 @@ def load_ratings(spark: SparkSession, args: Arguments) -> DataFrame:
     return loaded.outcomes().groupBy("file_name", "status").count()
 
 
+def merge_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a folder of rating files into a store, and count the lines that it has rejected so far."""
+    store = RatingStore(spark, args.store)
+    store.merge(args.input, encoding=args.encoding, labelled=args.labelled)
+    return store.quarantine.read().groupBy("file_name", "status").count()
+
+
 def merge_ratings(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge a ratings file into the table of current ratings."""
-    return CurrentRatings(spark, args.table).merge(read_numbered_lines(spark, args.input)).groupBy("action").count()
+    """Merge a ratings file into a store's current ratings."""
+    merged = RatingStore(spark, args.store).merge_file(args.input, RATINGS_FILE, encoding=args.encoding)
+    return merged.groupBy("action").count()
 
 
 def merge_movies(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge a movies file into the catalogue."""
-    return Catalogue(spark, args.table).merge(read_numbered_lines(spark, args.input)).groupBy("action").count()
+    """Merge a movies file into a store's catalogue."""
+    merged = RatingStore(spark, args.store).merge_file(args.input, MOVIES_FILE, encoding=args.encoding)
+    return merged.groupBy("action").count()
+
+
+def ask_ratings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer one rating question from a store."""
+    tables = RatingStore(spark, args.store).tables()
+    return rating_questions.answer(tables, args.rating_question, genre=args.genre, user_id=args.user, k=args.k)
+
+
+def ask_trips(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer one graph question from trip CSV files or a stored graph, within a time slice if one is given."""
+    question = args.trip_question, args.station, args.start, args.end
+    return trip_questions.ask(spark, args.trips, *question, k=args.k, multiline=args.multiline)
+
+
+def ask_matches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer one question from match CSV files."""
+    options = {"kept_rows": args.kept_rows, "multiline": args.multiline}
+    return match_questions.ask(spark, args.input, args.match_question, **options)
+
+
+def load_networks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate and store the node and edge CSV files of both networks, and count their rows by status."""
+    loaded = load_network_files(spark, args.input, args.output, multiline=args.multiline)
+    return loaded.outcomes().groupBy("source", "status").count()
 
 
 def build_graph(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -129,8 +172,13 @@ _JOBS = {
     rank_genre: ["input", "requests", "--encoding"],
     recommend: ["input", "requests", "--encoding"],
     load_ratings: ["input", "output", "--encoding", "--labelled"],
-    merge_ratings: ["input", "table"],
-    merge_movies: ["input", "table"],
+    merge_delivery: ["input", "store", "--encoding", "--labelled"],
+    merge_ratings: ["input", "store", "--encoding"],
+    merge_movies: ["input", "store", "--encoding"],
+    ask_ratings: ["store", "rating_question", "--genre", "--user", "--k"],
+    ask_trips: ["trips", "trip_question", "--station", "--start", "--end", "--k", "--multiline"],
+    ask_matches: ["input", "match_question", "--kept-rows", "--multiline"],
+    load_networks: ["input", "output", "--multiline"],
     build_graph: ["input", "output", "--multiline"],
     report_graph: ["graph", "--station", "--start", "--end"],
     export_map: ["graph", "output", "--start", "--end"],
@@ -140,6 +188,11 @@ _JOBS = {
     export_reviews: ["input", "output", "--labelled"],
     flatten_reviews: ["input", "output", "--labelled"],
 }
+_REQUIRED_OPTIONS = {
+    ratings_report: ["--genre", "--user"],
+    report_graph: ["--station", "--start", "--end"],
+    export_map: ["--start", "--end"],
+}
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -160,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job, names in _JOBS.items():
         command = _add_command(commands, job)
         for name in names:
-            command.add_argument(name, **_ARGUMENTS[name])
+            command.add_argument(name, **_ARGUMENTS[name]).required |= name in _REQUIRED_OPTIONS.get(job, [])
         command.set_defaults(run=job)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
     queries = query.add_subparsers(required=True, metavar="QUERY")

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from scorepath.functions.scores import Prior, comparable, smoothed_mean
 from scorepath.operators.cooccurrence import top_partners
 from scorepath.operators.overlap import degree_profile
-from scorepath.operators.ranking import with_position
-from scorepath.plans.lineage import materialize_measured
+from scorepath.operators.ranking import top_k_per_group, with_position
+from scorepath.operators.suggestions import suggest_items
+from scorepath.plans.evaluation import with_columns_once
+from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.reviews.records import verdict
 
+# How a review reports its votes. A count is plain digits, or digits grouped in threes by commas.
+_COUNT = "([0-9]+|[0-9]{1,3}(?:,[0-9]{3})++)"
+_VOTES = rf"\A{_COUNT} of {_COUNT} readers call this useful\z"
+
 
 def rank_items(reviews: DataFrame, prior_weight: float = 10) -> DataFrame:
     """All games by their share of recommendations, pulled towards the share among all verdicts."""
@@ -33,5 +39,29 @@ def recommended_together(reviews: DataFrame, k: int = 10) -> DataFrame:
     return partners.drop("score").toDF("item_id", "position", "other_item_id", "shared_users")
 
 
+def suggest_games(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """For each user the ``k`` games, not yet reviewed, that are most often recommended together with their own."""
+    judged = materialize(reviews.select("user_id", "item_id", "recommend"))
+    suggestions = suggest_items(_users_and_items(judged.where(verdict())), _users_and_items(judged), k)
+    return suggestions.toDF("user_id", "position", "item_id", "score")
+
+
+def most_helpful(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Each game's ``k`` reviews that most readers found useful, at most one per user.
+
+    Reviews need at least one useful vote, and no more of them than votes in all. Ties go to fewer votes in all, and
+    then to the earlier review.
+    """
+    votes = {
+        name: F.replace(F.regexp_extract("helpful", _VOTES, group), F.lit(",")).try_cast("long")
+        for group, name in enumerate(["useful_votes", "total_votes"], start=1)
+    }
+    named = reviews.dropna(subset=["user_id", "item_id"]).withColumnRenamed("position", "place")
+    voted = with_columns_once(named, votes).where(F.col("useful_votes").between(1, F.col("total_votes")))
+    order = [F.desc("useful_votes"), "total_votes", "line_id", "place"]
+    best = top_k_per_group(top_k_per_group(voted, ["item_id", "user_id"], order, 1), ["item_id"], order, k)
+    return best.select("item_id", "position", "line_id", "user_id", *votes, "recommend", "review")
+
+
 def _users_and_items(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.col("user_id").alias("user"), F.col("item_id").alias("item")).dropna()

@@ -62,6 +62,16 @@ def co_recommended_items(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return items.recommended_together(reviews_of(_lines(spark, data_dir)), k)
 
 
+def user_game_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each reviewer, new games that users with the same likes recommend."""
+    return items.suggest_games(reviews_of(_lines(spark, data_dir)), k)
+
+
+def most_helpful_reviews(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each game's reviews that most readers found useful."""
+    return items.most_helpful(reviews_of(_lines(spark, data_dir)), k)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_lines")
 

@@ -66,3 +66,28 @@ SELECT a.item_id, row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DE
        b.item_id AS other_item_id, count(*) AS shared_users
 FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id <> b.item_id
 GROUP BY a.item_id, b.item_id QUALIFY position <= 10"""
+
+USER_GAME_SUGGESTIONS = f"""WITH {REVIEWS},
+liked AS (SELECT DISTINCT user_id, item_id FROM reviews WHERE recommend = 'True' AND user_id || item_id IS NOT NULL),
+together AS (
+    SELECT a.item_id AS own, b.item_id, count(*) AS users FROM liked a JOIN liked b USING (user_id) GROUP BY ALL),
+scores AS (
+    SELECT user_id, together.item_id, sum(users)::BIGINT AS score FROM liked JOIN together ON liked.item_id = own
+    GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INTEGER AS position,
+       item_id, score
+FROM scores ANTI JOIN reviews USING (user_id, item_id) QUALIFY position <= 10"""
+
+MOST_HELPFUL_REVIEWS = rf"""WITH {REVIEWS},
+voted AS (
+    SELECT * RENAME (position AS place), string_split(replace(helpful, ',', ''), ' ') AS words,
+           try_cast(words[1] AS BIGINT) AS useful_votes, try_cast(words[3] AS BIGINT) AS total_votes
+    FROM reviews WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+      AND regexp_replace(helpful, '\b(\d{{1,3}}(,\d{{3}})+|\d+)\b', '0', 'g') = '0 of 0 readers call this useful'),
+firsts AS (
+    SELECT *, (-useful_votes, total_votes, line_id, place) AS merit
+    FROM voted WHERE useful_votes BETWEEN 1 AND total_votes
+    QUALIFY row_number() OVER (PARTITION BY item_id, user_id ORDER BY merit) = 1)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY merit)::INTEGER AS position, line_id, user_id,
+       useful_votes, total_votes, recommend, review
+FROM firsts QUALIFY position <= 10"""

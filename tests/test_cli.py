@@ -4,6 +4,7 @@ import pytest
 
 from scorepath import cli
 from tests.support import assert_same_rows
+from tests.test_matches import MATCH_CSV
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +29,22 @@ def test_a_bad_bound_is_refused_before_anything_runs(run, capsys):
     with pytest.raises(SystemExit):
         run("export-map", "graph", "map", "--start", "2021-12-05", "--end", "25-12-2021")
     assert "neither a date" in capsys.readouterr().err
+
+
+def test_single_match_questions_read_the_raw_csv(spark, run, tmp_path):
+    (tmp_path / "matches.csv").write_text(MATCH_CSV)
+    run("ask-matches", tmp_path / "matches.csv", "frequent", "--save", tmp_path / "frequent")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/frequent"), [("p1", 4)])
+    run("ask-matches", tmp_path / "matches.csv", "active", "--kept-rows", "--save", tmp_path / "active")
+    assert spark.read.parquet(f"{tmp_path}/active").count() == 6
+
+
+def test_merged_files_can_be_asked_about(run, tmp_path, capsys):
+    (tmp_path / "delivery").mkdir()
+    for name, line in {"movies": "1::Old::Drama", "users": "1::F::1::1::1", "ratings": "1::1::5::0"}.items():
+        (tmp_path / f"delivery/{name}.dat").write_text(line)
+    (tmp_path / "titles.txt").write_text("1::Misérables::Drama", encoding="latin-1")
+    run("merge-delivery", tmp_path / "delivery", tmp_path / "store")
+    run("merge-movies", tmp_path / "titles.txt", tmp_path / "store", "--encoding", "iso-8859-1")
+    run("ask-ratings", tmp_path / "store", "best_in_genre", "--genre", "Drama")
+    assert "Misérables" in capsys.readouterr().out
