@@ -5,9 +5,11 @@ import importlib
 import pytest
 
 from scorepath.cli import ready_made_queries
+from scorepath.operators.joins import SALT
 from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = ready_made_queries()
+MUST_SALT = {"rating_facts", "top_movies", "genre_affinity_recommendations", "labelled_trip_edges", "social_triangles"}
 
 
 def statement_of(name: str) -> str | None:
@@ -16,11 +18,19 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql_without_python_or_nested_loops(spark, odd_data, name):
-    result = QUERIES[name](spark, odd_data)
-    plan = physical_plan(result)
-    assert not [slow for slow in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin") if slow in plan]
-    assert_matches_sql(result, odd_data, statement_of(name))
+def test_query_matches_its_sql_without_python_or_nested_loops(spark, odd_data, hot_data, stored_plans, request, name):
+    """A query that joins is run a second time, on skewed tables and with the plans of a large cluster."""
+
+    def checked_plans(data: str) -> str:
+        result = QUERIES[name](spark, data)
+        plans = "".join([*stored_plans, physical_plan(result)])
+        assert not [slow for slow in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin") if slow in plans]
+        assert_matches_sql(result, data, statement_of(name))
+        return plans
+
+    if "Join" in checked_plans(odd_data):
+        request.getfixturevalue("salting_small_tables")
+        assert SALT in checked_plans(hot_data) or name not in MUST_SALT
 
 
 @pytest.mark.parametrize("name", QUERIES)
