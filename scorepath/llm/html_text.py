@@ -22,6 +22,8 @@ from scorepath.llm.workers import map_values, readable
 
 BLOCK_SEPARATOR = "\n\n"
 MIN_SHARE_OF_CORE = 0.3
+MIN_MENU_LINKS = 3
+MIN_MENU_LINK_SHARE = 0.8
 
 # HTML elements by their part in a page's structure.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,9 +48,10 @@ _IMPLIED_ENDS = {
 # Roles, and words in classes and ids, by which pages commonly mark what is not their content.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright discussion footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply responses share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -91,6 +94,11 @@ class _Element:
     density: float = 0.0
     density_sum: float = 0.0
 
+    def is_menu(self) -> bool:
+        """Whether this is a block of little else than links, whatever it calls itself."""
+        linked = self.link_tags >= MIN_MENU_LINKS and self.link_chars >= MIN_MENU_LINK_SHARE * self.chars
+        return linked and self.tag in _BLOCKS
+
     def elements(self) -> list["_Element"]:
         return [child for child in self.children if type(child) is _Element]
 
@@ -237,6 +245,7 @@ def _blocks(body: _Element, content: set[_Element]) -> Iterator[str]:
             parts.append(item if wanted else "")
         else:
             boundary = [(None, False)] if item.tag in _BLOCKS else []
-            children = [] if item.furniture else [" "] if item.tag == "br" else item.children
+            dropped = item.furniture or wanted and item.is_menu()
+            children = [] if dropped else [" "] if item.tag == "br" else item.children
             wanted = wanted or item in content
             pending += boundary + [(child, wanted) for child in reversed(children)] + boundary

@@ -20,6 +20,7 @@ LAYOUTS = {
     f"<div>{TITLE}<div>{BODY}<div class=ad>Buy now</div></div></div></div>",
     "unnamed": f"<div>{LINKS}</div><div>Sale ends today</div><div><div>{TITLE}{BODY}</div><div>{LINKS}</div></div>"
     "<div>All rights reserved. <a href=/t>Terms</a></div>",
+    "flat": f"{LINKS}{TITLE}{BODY}<p><a href=/a>About us</a> | <a href=/b>Contact</a> | <a href=/c>Terms</a>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td><a href=/c>Contact</a></table>",
     "long comments": f"<div>{TITLE}{BODY}</div><section id=comments><h2>Replies</h2>{REMARKS}</section>",
     "split by links": f"<div>{LINKS}</div><div>{TITLE}<div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div>{LINKS}</div>"
