@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.lineage import materialize, materialize_measured, scratch_path
 from scorepath.plans.sizing import use_all_cores
 
 WAVE_BYTES = 32 << 20
 _LETTER_BYTES = 48
+_ROWS_PER_LETTER = 1024
 _ROW_BY_ROW = ("Project", "Filter")
 
 
@@ -51,13 +52,13 @@ class StoredRows:
 
     def pick(self, addresses: DataFrame) -> DataFrame:
         """The :meth:`records` at ``addresses``, which reach their files as one bit per row."""
-        slot = F.shiftright("row", 6)
-        word = F.expr("bit_or(shiftleft(1L, int(row % 64)))")
-        mail = addresses.groupBy("file", slot.alias("slot")).agg(F.array(word).alias("bits"))
+        slot, place = F.expr(f"row DIV {_ROWS_PER_LETTER}"), f"int(row % {_ROWS_PER_LETTER})"
+        words = (f"bit_or(IF({place} DIV 64 = {n}, shiftleft(1L, {place}), 0))" for n in range(_ROWS_PER_LETTER // 64))
+        mail = addresses.groupBy("file", slot.alias("slot")).agg(F.array(*map(F.expr, words)).alias("bits"))
 
         def marked(records: DataFrame, letters: DataFrame) -> DataFrame:
             delivered = records.withColumn("slot", slot).join(letters, ["file", "slot"])
-            return delivered.where(bit_at(F.col("bits"), F.col("row") % 64)).select("file", "row", "record")
+            return delivered.where(bit_at(F.col("bits"), F.expr(place))).select("file", "row", "record")
 
         return self.in_waves(mail, marked)
 
@@ -74,9 +75,12 @@ class StoredRows:
             return join(self.records(), F.broadcast(mail))
         wave = F.pmod("file", F.lit(waves))
         sizes = dict(mail.groupBy(wave).agg(size).collect())
+        path = scratch_path(mail.sparkSession, "mail")
+        mail.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(path)
+        sorted_mail = mail.sparkSession.read.parquet(path)
         results = []
         for number in range(waves):
-            letters = mail.where(wave == number)
+            letters = sorted_mail.where(F.col("wave") == number).drop("wave")
             if sizes.get(number, 0) <= 2 * self.wave_bytes:
                 letters = F.broadcast(letters)
             results.append(materialize(join(self.records().where(wave == number), letters)))
@@ -92,4 +96,6 @@ def _is_parquet_scan(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().analyzed()
     while plan.nodeName() in _ROW_BY_ROW and plan.deterministic():
         plan = plan.child()
+    if plan.nodeName() == "SubqueryAlias":
+        plan = plan.child()
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"

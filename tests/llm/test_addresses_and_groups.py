@@ -14,15 +14,15 @@ from tests.support import assert_same_rows, physical_plan
 
 @pytest.fixture
 def numbers(spark, tmp_path):
-    spark.range(0, 3000, numPartitions=6).write.parquet(f"{tmp_path}/odd name é")
+    spark.range(0, 9000, numPartitions=4).write.parquet(f"{tmp_path}/odd name é")
     return spark.read.parquet(f"{tmp_path}/odd name é")
 
 
-@pytest.mark.parametrize("wave_bytes", [700, 1 << 20])
+@pytest.mark.parametrize("wave_bytes", [200, 1 << 20])
 def test_picked_rows_are_the_same_in_any_number_of_waves(numbers, wave_bytes):
     stored = StoredRows(numbers.where("id % 2 = 0"), wave_bytes)
     picked = stored.pick(stored.select("id").where("id % 3 = 0")).select("record.id")
-    assert_same_rows(picked, [(number,) for number in range(0, 3000, 6)])
+    assert_same_rows(picked, [(number,) for number in range(0, 9000, 6)])
 
 
 def test_a_scan_is_used_in_place_and_never_shuffled(numbers, without_broadcasts):
@@ -31,9 +31,17 @@ def test_a_scan_is_used_in_place_and_never_shuffled(numbers, without_broadcasts)
     assert "Exchange hash" not in physical_plan(stored.pick(stored.select()))
 
 
+def test_a_wave_opens_only_its_own_files(spark, numbers, tmp_path):
+    spark.catalog.createTable("numbers_in_place", f"{tmp_path}/odd name é", "parquet")
+    stored = StoredRows.of(spark.table("numbers_in_place"))
+    assert sorted(stored.table.inputFiles()) == sorted(numbers.inputFiles())
+    one_file = stored.records().where(F.pmod("file", F.lit(1000)) == stored.select().first().file % 1000)
+    assert one_file.rdd.getNumPartitions() < stored.records().rdd.getNumPartitions()
+
+
 def test_rows_that_share_a_stored_row_get_addresses_of_their_own(numbers):
     doubled = numbers.select(F.explode(F.array("id", "id")).alias("id"))
-    assert StoredRows.of(doubled).select().distinct().count() == 6000
+    assert StoredRows.of(doubled).select().distinct().count() == 18_000
 
 
 def test_a_forest_merges_links_given_in_any_batches():
