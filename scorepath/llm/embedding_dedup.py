@@ -197,6 +197,6 @@ def _meet(host: _Host, guest: _Shard, search: Search) -> pa.RecordBatch:
         forest.link(first_guest + asker, found)
     linked = np.flatnonzero(n_links)
     links = pa.StructArray.from_arrays(
-        [nodes[linked], nodes[forest.roots(linked)], n_links[linked]], ["node", "parent", "n_links"]
+        [nodes[linked], forest.smallest(nodes)[linked], n_links[linked]], ["node", "parent", "n_links"]
     )
     return pa.record_batch({"beam": [beam], "recall": [recall], "links": lists_of(links, [0, len(links)])})

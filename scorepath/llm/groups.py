@@ -39,9 +39,15 @@ class Forest:
             left, right = left[apart], right[apart]
             np.minimum.at(self._parent, np.maximum(left, right), np.minimum(left, right))
 
+    def smallest(self, nodes: np.ndarray) -> np.ndarray:
+        """For each member, the smallest name in its group. ``nodes`` names the members."""
+        roots, least = self.roots(np.arange(len(nodes))), nodes.copy()
+        np.minimum.at(least, roots, nodes)
+        return least[roots]
+
     def stars(self, nodes: np.ndarray) -> pa.RecordBatch:
-        """Links that span the same groups, at most one per member. ``nodes`` names the members."""
-        parents = nodes[self.roots(np.arange(len(nodes)))]
+        """Links that span the same groups: one from every other member to the :meth:`smallest`."""
+        parents = self.smallest(nodes)
         linked = parents != nodes
         return pa.record_batch({"node": nodes[linked], "parent": parents[linked]})
 
