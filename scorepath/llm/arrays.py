@@ -20,6 +20,13 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in several ranges, the index of its range and the number itself."""
+    offsets = offsets_of(stops - starts)
+    owners = owners_of(offsets)
+    return owners, np.arange(offsets[-1]) + (starts - offsets[:-1])[owners]
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of whole numbers; 0 for an empty run."""
     return np.diff(offsets_of(values)[offsets])

@@ -3,7 +3,8 @@
 The distinct vectors of a label are dealt into shards of bounded size, and each shard is indexed once. Every two shards
 of a label then meet in one task, where the vectors of the later one query the graph of the earlier one. The task first
 widens the beam until an audit against brute force passes. What the graph finds is verified in double precision, and
-leaves the task only as counts and spanning links.
+leaves the task only as counts and spanning links. A crowd of near copies is verified as a whole by the triangle
+inequality, so it costs a query no more than a single vector does.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.llm.arrays import lists_of
+from scorepath.llm.arrays import expand, lists_of, offsets_of
 from scorepath.llm.groups import Forest, link_roots
 from scorepath.llm.small_world import SmallWorld, cosines
 from scorepath.llm.workers import Batches, map_batches, map_groups
@@ -25,6 +26,8 @@ from scorepath.plans.lineage import materialize, materialize_measured
 
 MAX_SEARCH_TASKS = 100_000
 
+# More than rounding can move an angle, in radians.
+_ANGLE_MARGIN = 1e-6
 _SPACE = ["label", "dimensions"]
 _SHARDS = "space long, shard long, shards long, nodes binary, copies binary, vectors binary, graph binary"
 _FINDINGS = "beam long, recall double, links array<struct<node long, parent long, n_links long>>"
@@ -133,6 +136,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def _angles(*pairs: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines(*pairs), -1, 1))
+
+
 class _Shard:
     def __init__(self, stored: dict):
         self.number = stored["shard"]
@@ -141,15 +148,32 @@ class _Shard:
 
 
 class _Host(_Shard):
+    """A shard with its members ordered by crowd: each node and its satellites, those nearest to the node first."""
+
     def __init__(self, stored: dict, min_cosine: float):
         super().__init__(stored)
         self._graph, self._min_cosine = SmallWorld.from_bytes(self.vectors, stored["graph"]), min_cosine
-
-    def matches(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of verified pairs (query, member)."""
-        for asker, found in self._graph.within(queries, self._min_cosine, beam):
-            verified = cosines(queries, asker, self.vectors, found) >= self._min_cosine
-            yield asker[verified], found[verified]
+        anchors = self._graph.anchors
+        ranks = self._rank(anchors, _angles(self.vectors, np.arange(len(anchors)), self.vectors, anchors))
+        order = np.argsort(ranks)
+        self._node_vectors, self._ranks = self.vectors, ranks[order]
+        self._crowds = offsets_of(np.bincount(anchors, minlength=len(anchors)))
+        self.nodes, self.copies, self.vectors = self.nodes[order], self.copies[order], self.vectors[order]
+
+    @staticmethod
+    def _rank(node: np.ndarray, angle: np.ndarray) -> np.ndarray:
+        return 2 * math.pi * node + angle
+
+    def matches(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of queries, each with the start and stop of a run of members that are verified to match it."""
+        for asker, node in self._graph.nodes_near(queries, self._min_cosine, beam):
+            start, stop = self._crowds[node], self._crowds[node + 1]
+            leeway = math.acos(self._min_cosine) - _angles(queries, asker, self._node_vectors, node) - _ANGLE_MARGIN
+            certain = np.clip(np.searchsorted(self._ranks, self._rank(node, leeway)), start, stop)
+            yield asker, start, certain
+            pair, member = expand(certain, stop)
+            verified = cosines(queries, asker[pair], self.vectors, member) >= self._min_cosine
+            yield asker[pair[verified]], member[verified], member[verified] + 1
 
     def audit(self, queries: np.ndarray, search: Search) -> tuple[int, float]:
         """The narrowest beam that reaches the target recall or covers the shard, and its recall.
@@ -174,7 +198,8 @@ class _Host(_Shard):
 
     def _recall(self, queries: np.ndarray, truth: np.ndarray, beam: int) -> float:
         queries, truth = queries[truth > 0], truth[truth > 0]
-        found = sum(np.bincount(asker, minlength=len(queries)) for asker, _ in self.matches(queries, beam))
+        runs = self.matches(queries, beam)
+        found = sum(np.bincount(asker, stop - start, len(queries)) for asker, start, stop in runs)
         return float(np.minimum(found / truth, 1).mean()) if len(queries) else 1.0
 
 
@@ -185,16 +210,24 @@ def _search_meetings(batches: Batches, min_cosine: float, search: Search) -> Bat
 
 
 def _meet(host: _Host, guest: _Shard, search: Search) -> pa.RecordBatch:
-    at_home = host.number == guest.number
+    at_home, copies_before = host.number == guest.number, offsets_of(host.copies)
+    guest = host if at_home else guest
     nodes, first_guest = (host.nodes, 0) if at_home else (np.append(host.nodes, guest.nodes), len(host.nodes))
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     beam, recall = host.audit(guest.vectors, search)
-    for asker, found in host.matches(guest.vectors, beam):
-        if at_home:
-            asker, found = asker[found < asker], found[found < asker]
-        np.add.at(n_links, first_guest + asker, host.copies[found])
-        np.add.at(n_links, found, guest.copies[asker])
-        forest.link(first_guest + asker, found)
+    # Both are kept as differences between neighbouring members, so that a run is marked at its two ends.
+    received, chained = np.zeros((2, len(host.nodes) + 1), np.int64)
+    for asker, start, stop in host.matches(guest.vectors, beam):
+        stop = np.minimum(stop, asker) if at_home else stop
+        asker, start, stop = (column[start < stop] for column in (asker, start, stop))
+        np.add.at(n_links, first_guest + asker, copies_before[stop] - copies_before[start])
+        forest.link(first_guest + asker, start)
+        for marks, first, amount in ((received, start, guest.copies[asker]), (chained, start + 1, 1)):
+            np.add.at(marks, first, amount)
+            np.subtract.at(marks, stop, amount)
+    n_links[: len(host.nodes)] += received.cumsum()[:-1]
+    followers = np.flatnonzero(chained.cumsum())
+    forest.link(followers, followers - 1)
     linked = np.flatnonzero(n_links)
     links = pa.StructArray.from_arrays(
         [nodes[linked], forest.smallest(nodes)[linked], n_links[linked]], ["node", "parent", "n_links"]

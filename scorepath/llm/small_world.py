@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from scorepath.llm.arrays import offsets_of, owners_of
+from scorepath.llm.arrays import expand, offsets_of
 
 BATCH = 256
 SATELLITE_COSINE = 0.98
@@ -38,11 +38,11 @@ class SmallWorld:
     """``layers[0]`` links all vectors, which must be in random order, and each layer above the first few of them.
 
     A row of a layer holds the links that a node chose, and then the closest nodes that chose it. ``anchors`` names
-    the node of each satellite.
+    the node of each satellite, and any node itself.
     """
 
     def __init__(self, vectors: np.ndarray, anchors: np.ndarray, layers: list[np.ndarray]):
-        self._vectors, self._anchors, self._layers = vectors.astype(np.float32), anchors, layers
+        self._vectors, self.anchors, self._layers = vectors.astype(np.float32), anchors, layers
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "SmallWorld":
@@ -51,7 +51,7 @@ class SmallWorld:
         while sizes[-1] > 1:
             sizes.append(math.ceil(sizes[-1] / degree))
         layers = [np.full((size, 2 * degree), NONE, np.int32) for size in sizes]
-        graph = cls(vectors, np.full(len(vectors), NONE, np.int32), layers)
+        graph = cls(vectors, np.arange(len(vectors)), layers)
         for start, stop in pairwise(sorted({*sizes, *range(1, len(vectors), BATCH)})):
             graph._insert(np.arange(start, stop), beam)
         return graph
@@ -65,18 +65,16 @@ class SmallWorld:
     def to_bytes(self) -> bytes:
         """The links, without the vectors."""
         content = io.BytesIO()
-        np.savez(content, self._anchors, *self._layers)
+        np.savez(content, self.anchors, *self._layers)
         return content.getvalue()
 
-    def within(self, queries: np.ndarray, min_cosine: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the pairs (query, vector) found that reach ``min_cosine``, within single-precision rounding."""
-        # A satellite's node can be this much farther away than the satellite.
+    def nodes_near(self, queries: np.ndarray, min_cosine: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the pairs (query, node) found in which the node or a satellite of it may reach ``min_cosine``."""
         reach = math.cos(min(math.pi, math.acos(min_cosine) + math.acos(SATELLITE_COSINE))) - _ROUNDING
         for start in range(0, len(queries), BATCH):
             batch = queries[start : start + BATCH].astype(np.float32)
-            for asker, found, cosine in self._flood(batch, self._descend(batch, beam)[0][0], reach):
-                close = cosine >= min_cosine - _ROUNDING
-                yield start + asker[close], found[close]
+            for asker, node in self._flood(batch, self._descend(batch, beam)[0][0], reach):
+                yield start + asker, node
 
     def _descend(self, queries: np.ndarray, beam: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's nearest nodes and their cosines, from the lowest layer up."""
@@ -114,8 +112,8 @@ class SmallWorld:
             unopened[chosen] = False
         return nodes, scores
 
-    def _flood(self, queries: np.ndarray, seeds: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Visit the seeds, and the links and satellites of whatever is within ``reach`` of the query."""
+    def _flood(self, queries: np.ndarray, seeds: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The seeds that are within ``reach`` of their query, then their neighbours that are, and so on."""
         offsets, adjacent = self._adjacency
         size = len(self._vectors)
         seen = np.zeros(len(queries) * size, bool)
@@ -125,23 +123,19 @@ class SmallWorld:
             pairs = np.sort(pairs[~seen[pairs]])
             pairs = pairs[np.diff(pairs, prepend=-1) != 0]
             seen[pairs] = True
-            asker, found = np.divmod(pairs, size)
-            cosine = cosines(queries, asker, self._vectors, found)
-            yield asker, found, cosine
-            onward = np.flatnonzero(cosine >= reach)
-            for start in range(0, len(onward), _FLOOD_STEP):
-                step = onward[start : start + _FLOOD_STEP]
-                runs = offsets_of(offsets[found[step] + 1] - offsets[found[step]])
-                source = owners_of(runs)
-                neighbours = adjacent[np.arange(runs[-1]) + (offsets[found[step]] - runs[:-1])[source]]
-                pending.append(asker[step][source] * size + neighbours)
+            near = pairs[cosines(queries, pairs // size, self._vectors, pairs % size) >= reach]
+            for start in range(0, len(near), _FLOOD_STEP):
+                asker, node = np.divmod(near[start : start + _FLOOD_STEP], size)
+                yield asker, node
+                source, link = expand(offsets[node], offsets[node + 1])
+                onward = asker[source] * size + adjacent[link]
+                pending.append(onward[~seen[onward]])
 
     @cached_property
     def _adjacency(self) -> tuple[np.ndarray, np.ndarray]:
-        linked, satellites = np.nonzero(self._layers[0] != NONE), np.flatnonzero(self._anchors != NONE)
-        ends = self._layers[0][linked]
-        sources = np.concatenate([linked[0], ends, self._anchors[satellites]])
-        targets = np.concatenate([ends, linked[0], satellites])
+        linked = np.nonzero(self._layers[0] != NONE)
+        ends = [linked[0], self._layers[0][linked]]
+        sources, targets = np.concatenate(ends), np.concatenate(ends[::-1])
         return offsets_of(np.bincount(sources, minlength=len(self._vectors))), targets[np.argsort(sources)]
 
     def _insert(self, new: np.ndarray, beam: int) -> None:
@@ -156,7 +150,7 @@ class SmallWorld:
         follows = np.tril(mutual >= SATELLITE_COSINE, -1) & (anchors == NONE)
         follows &= ~follows.any(axis=1)
         anchors = np.where((anchors == NONE) & follows.any(axis=1), new[follows.argmax(axis=1)], anchors)
-        self._anchors[new] = anchors
+        self.anchors[new] = np.where(anchors == NONE, new, anchors)
         free = np.flatnonzero(anchors == NONE)
         if not len(free):
             return

@@ -34,11 +34,11 @@ def test_a_stored_graph_finds_nearly_all_close_pairs():
     vectors = planted(2400)
     graph = SmallWorld.from_bytes(vectors, SmallWorld.build(vectors, degree=16, beam=32).to_bytes())
     found = np.zeros((len(vectors), len(vectors)), int)
-    for pairs in graph.within(vectors, 0.93, beam=64):
+    for pairs in graph.nodes_near(vectors, 0.93, beam=64):
         np.add.at(found, pairs, 1)
     close = vectors @ vectors.T >= 0.93
     assert found.max() == 1
-    assert ((found * close).sum(axis=1) / close.sum(axis=1)).mean() > 0.995
+    assert ((found[:, graph.anchors] * close).sum(axis=1) / close.sum(axis=1)).mean() > 0.995
 
 
 def test_beams_widen_until_links_across_shards_are_found(spark, without_broadcasts):
@@ -78,3 +78,10 @@ def test_odd_rows_have_defined_verdicts(spark):
     ]
     table = with_clashing_columns(spark.createDataFrame([row for row, _ in cases], EMBEDDINGS))
     assert_same_rows(find_similar_embeddings(table).vectors, [(row[0], *verdict) for row, verdict in cases])
+
+
+def test_a_huge_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    jitter = [F.lit(1.0) + F.hash("id", F.lit(axis)) / 2**36 for axis in range(8)]
+    crowd = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(*jitter).alias("embedding"))
+    found = find_similar_embeddings(crowd.withColumn("label", F.lit("all"))).vectors
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(99_999, 0, 100_000)])
