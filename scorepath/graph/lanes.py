@@ -1,4 +1,10 @@
-"""Cheapest paths from many sources at once. Every vertex holds one cost for each source, in a column: its *lane*."""
+"""Cheapest paths from many sources at once.
+
+Each source has a *lane*: a column of costs. Lanes are grouped into *bands*, each on its own copy of the graph, which
+keeps rows narrow enough for generated code and lets a vertex send only the bands in which it has improved.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,37 +13,50 @@ from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges,
 from scorepath.plans.lineage import LoopState, materialize
 from scorepath.plans.sizing import PLAIN_ROW_BYTES
 
+BAND = 16
+_LANES = [f"lane_{index}" for index in range(BAND)]
+
 
 def steps_towards_sources(links: DataFrame, vertices: DataFrame, sources: range) -> DataFrame:
-    """Add ``lanes`` to the links: for each source, whether a cheapest path from ``src`` to it begins with this link.
+    """The links with which a cheapest path from ``src`` to one of the sources begins, and in ``lanes`` to which.
 
-    ``links`` run both ways between numbered vertices and have a positive integer ``cost``. Only vertices that have just
-    improved make offers, and a plain ``min`` merges them ahead of the shuffle, so a hub receives one row per task.
+    ``links`` run both ways between numbered vertices and have a positive integer ``cost``. A plain ``min`` merges the
+    offers ahead of the shuffle, so a hub receives one row per task.
     """
-    lanes = [f"lane_{index}" for index in range(len(sources))]
-    digest = F.xxhash64(*lanes)
-    received = [*(F.expr(f"min({lane} + cost) AS {lane}") for lane in lanes), own("digest").alias("digest")]
-    progress = {"changed": ~digest.eqNullSafe(F.col("digest")), "digest": digest}
-
-    starts = (f"IF(id = {source}, 0L, NULL) AS {lane}" for source, lane in zip(sources, lanes))
-    costs = links.sparkSession.range(sources.start, sources.stop).selectExpr("id", *starts)
-    costs, loop = costs.withColumns({"changed": F.lit(True), "digest": digest}), LoopState()
-    edges = with_stay_edges(links, vertices).fillna(0)
-    with partitioned(edges, load=1 + 8 * len(sources) // PLAIN_ROW_BYTES) as graph:
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                offers = graph.leaving(costs).where("stay OR changed")
-                costs = offers.groupBy(F.col("dst").alias("id")).agg(*received).withColumns(progress)
-            costs, measured = loop.checkpoint(costs, changed=F.count_if("changed"))
-            if not measured["changed"]:
-                break
-        costs = costs.select("id", F.array(*lanes).alias("costs"))
-        onward = graph.leaving(costs).where("NOT stay").selectExpr("dst src", "src dst", "cost", "costs AS onward")
+    bands = math.ceil(len(sources) / BAND)
+    copies = with_stay_edges(links, vertices).fillna(0).withColumn("band", F.explode(F.lit(list(range(bands)))))
+    copies = copies.withColumns({end: F.col(end) * bands + F.col("band") for end in ("src", "dst")}).drop("band")
+    starts = links.sparkSession.range(len(sources), numPartitions=1).selectExpr(
+        f"(id + {sources.start}) * {bands} + id DIV {BAND} AS id",
+        *(f"IF(id % {BAND} = {index}, 0L, NULL) AS {lane}" for index, lane in enumerate(_LANES)),
+    )
+    with partitioned(copies, load=1 + 8 * BAND // PLAIN_ROW_BYTES) as graph:
+        costs = _least_costs(graph, starts)
+        offers = graph.leaving(costs).where("NOT stay")
+        onward = offers.selectExpr("dst src", "src dst", "cost", *(f"{lane} + cost AS via_{lane}" for lane in _LANES))
         compared = PartitionedEdges(graph.hubs.scatter(onward), graph.hubs).leaving(costs)
-        used = "binary(array_join(zip_with(costs, onward, (own, next) -> IF(own = next + cost, '1', '0')), ''))"
-        return materialize(compared.select("src", "dst", "cost", F.expr(used).alias("lanes")))
+        used = " + ".join(f"IF({lane} = via_{lane}, {1 << index}, 0)" for index, lane in enumerate(_LANES))
+        steps = compared.selectExpr(
+            f"src DIV {bands} AS src", f"dst DIV {bands} AS dst", "cost", f"src % {bands} AS band", f"{used} AS used"
+        )
+        per_band = (F.expr(f"bit_or(IF(band = {band}, used, 0))") for band in range(bands))
+        return materialize(steps.where("used > 0").groupBy("src", "dst", "cost").agg(F.array(*per_band).alias("lanes")))
 
 
 def serves_lane() -> Column:
     """Whether a link of :func:`steps_towards_sources` leads towards the source with the index ``lane``."""
-    return F.expr("substr(lanes, int(lane) + 1, 1) = binary('1')")
+    return F.expr(f"getbit(lanes[lane DIV {BAND}], int(lane % {BAND})) = 1")
+
+
+def _least_costs(graph: PartitionedEdges, starts: DataFrame) -> DataFrame:
+    digest = F.xxhash64(*_LANES)
+    received = [*(F.expr(f"min({lane} + cost) AS {lane}") for lane in _LANES), own("digest").alias("digest")]
+    progress = {"changed": ~digest.eqNullSafe(F.col("digest")), "digest": digest}
+    costs, loop = starts.withColumns({"changed": F.lit(True), "digest": digest}), LoopState()
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            offers = graph.leaving(costs).where("stay OR changed")
+            costs = offers.groupBy(F.col("dst").alias("id")).agg(*received).withColumns(progress)
+        costs, measured = loop.checkpoint(costs, changed=F.count_if("changed"))
+        if not measured["changed"]:
+            return costs
