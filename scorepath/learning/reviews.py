@@ -48,7 +48,7 @@ def classify_verdicts(reviews: DataFrame, held_out: Column, max_iterations: int
 
 def _fit(training: DataFrame, examples: int, max_iterations: int) -> LogisticRegressionModel:
     # The penalty drops words whose evidence is within about a standard error, which falls with the number of examples.
-    learner = LogisticRegression(regParam=5 / examples**0.5, elasticNetParam=0.1, maxIter=max_iterations, tol=1e-4)
+    learner = LogisticRegression(regParam=4 / examples**0.5, elasticNetParam=0.1, maxIter=max_iterations, tol=1e-4)
     path = scratch_path(training.sparkSession, "verdict-model")
     model = learner.fit(training.withColumn("label", F.col("actual").cast("double")))
     if model.summary.totalIterations >= max_iterations:

@@ -51,7 +51,7 @@ class RatingStore:
             return RatingTables(*unnumbered, unique_ids=False)
         if not any(begun):
             raise ValueError(f"Nothing has been loaded or merged into {self._folder}.")
-        return RatingTables(*(target.current.read().drop("action") for target in self._targets))
+        return RatingTables(*(target.current.read().drop("action") for target in self._targets.values()))
 
     def _adopt_loaded_tables(self) -> None:
         if self._has_loaded_tables():
