@@ -38,8 +38,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that appears whole or not at all."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    folder, slash, name = path.rpartition("/")
+    draft = f"{folder}{slash}_{name}-{uuid.uuid4().hex}"
     write_bytes(spark, draft, content)
     system, location = _resolve(spark, path)
     if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
