@@ -5,6 +5,7 @@ are stored side by side, one bit per language in each slot, so a few probes retu
 contain an n-gram. Counting each bit over a text gives the language's hits, less those expected from false positives.
 """
 
+import io
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,19 +14,21 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorepath.llm.arrays import Words, offsets_of, owners_of, strings
-from scorepath.llm.workers import Batches, chunks, map_batches, map_values, readable
+from scorepath.llm.workers import Batches, map_batches, map_values, readable
 from scorepath.plans.lineage import materialize
 from scorepath.plans.sizing import use_all_cores
+from scorepath.sources import filesystem
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
 MAX_LANGUAGES = 512
 PROBES = 3
 SLOTS_PER_NGRAM = 8
+CHARACTERS_PER_STEP = 1 << 16
 
 _SAMPLING_STEPS = 1 << 40
 # Odd multipliers of the SplitMix64 generator, which spread bits well.
@@ -91,6 +94,18 @@ class LanguageModel:
         ngrams = typical["ngram"].to_numpy().view(np.uint64)
         return cls(languages, SlicedBloomFilter.build(ngrams, typical["language"].to_numpy(), len(languages)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote."""
+        languages, planes, rates = np.load(io.BytesIO(filesystem.read_bytes(spark, path))).values()
+        return cls(tuple(languages.tolist()), SlicedBloomFilter(planes, rates))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        content = io.BytesIO()
+        np.savez(content, np.array(self.languages, str), self.filters.planes, self.filters.false_positive_rates)
+        filesystem.publish(spark, path, content.getvalue())
+
     def predict(self, text: Column | str) -> Column:
         """A struct of the whole text's ``lang`` and ``score``, the share of its n-grams typical of that language.
 
@@ -115,20 +130,29 @@ class LanguageModel:
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts)
-        ngrams, owners = _ngrams(words.distinct)
-        total = words.total(np.bincount(owners, minlength=len(words.distinct)))
+        *hits_per_word, ngrams_per_word = self._popcounts(words.distinct)
+        total = words.total(ngrams_per_word)
         has_letter = words.total(pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)) > 0
-        masks = self.filters.masks(ngrams)
         winner, best = np.full(len(texts), len(self.languages)), np.full(len(texts), -np.inf)
         for language, false_rate in enumerate(self.filters.false_positive_rates):
-            contained = masks[language // 8] & (1 << language % 8) != 0
-            hits = words.total(np.bincount(owners[contained], minlength=len(words.distinct)))
+            hits = words.total(hits_per_word[language])
             share = np.clip((hits / np.maximum(total, 1) - false_rate) / (1 - false_rate), 0, 1)
             ahead = has_letter & (share > best)
             winner[ahead], best[ahead] = language, share[ahead]
         names = pa.array([*self.languages, UNDETERMINED]).take(winner)
         return pa.StructArray.from_arrays([names, pa.array(np.maximum(best, 0))], ["lang", "score"])
 
+    def _popcounts(self, words: pa.Array) -> np.ndarray:
+        """How many of each word's n-grams have each language's bit set and, in a last row, how many it has."""
+        counts = np.zeros((len(self.languages) + 1, len(words)), np.int32)
+        for ngrams, owners in _ngrams(words):
+            masks = self.filters.masks(ngrams)
+            for language in range(len(self.languages)):
+                contained = masks[language // 8] & (1 << language % 8) != 0
+                counts[language] += np.bincount(owners[contained], minlength=len(words))
+            counts[-1] += np.bincount(owners, minlength=len(words))
+        return counts
+
 
 def _constants(values, element_type: str) -> Column:
     return F.lit(list(values)).cast(f"array<{element_type}>")
@@ -146,36 +170,36 @@ def _is_word_character() -> np.ndarray:
     return np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(0x110000)])
 
 
-def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of the lower-cased words, and the word that each is from.
+def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashed n-grams of the lower-cased words, and the word that each is from, in steps of bounded size.
 
     Any character that is no letter is a boundary, with which an n-gram may begin or end.
     """
     lowered = pc.utf8_lower(words)
-    codes = np.frombuffer(f" {' '.join(strings(lowered))}{' ' * MAX_ORDER}".encode("utf-32-le"), "<u4")
-    inside = _is_word_character().take(codes)
-    codes = (codes * inside + 1).astype(np.uint64)
-    owners = owners_of(offsets_of(pc.utf8_length(lowered).to_numpy() + 1))
-    count = len(owners)
-
-    hashes, unbroken = codes[:count] * _CHAIN, inside[:count] | inside[1 : count + 1]
-    found = [(hashes[inside[:count]], owners[inside[:count]])]
-    for last in range(1, MAX_ORDER):
-        hashes = (hashes + codes[last : count + last]) * _CHAIN
-        found.append((hashes[unbroken], owners[unbroken]))
-        unbroken = unbroken & inside[last : count + last]
-    return tuple(map(np.concatenate, zip(*found)))
+    text = np.frombuffer(f" {' '.join(strings(lowered))}{' ' * MAX_ORDER}".encode("utf-32-le"), "<u4")
+    word_at = owners_of(offsets_of(pc.utf8_length(lowered).to_numpy() + 1))
+    for start in range(0, len(word_at), CHARACTERS_PER_STEP):
+        owners = word_at[start : start + CHARACTERS_PER_STEP]
+        count, codes = len(owners), text[start : start + len(owners) + MAX_ORDER]
+        inside = _is_word_character().take(codes)
+        codes = (codes * inside + 1).astype(np.uint64)
+
+        hashes, unbroken = codes[:count] * _CHAIN, inside[:count] | inside[1 : count + 1]
+        found = [(hashes[inside[:count]], owners[inside[:count]])]
+        for last in range(1, MAX_ORDER):
+            hashes = (hashes + codes[last : count + last]) * _CHAIN
+            found.append((hashes[unbroken], owners[unbroken]))
+            unbroken = unbroken & inside[last : count + last]
+        yield tuple(map(np.concatenate, zip(*found)))
 
 
 def _count_ngrams(batches: Batches) -> Batches:
     for batch in batches:
         for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for rows in chunks(texts):
-                words = Words.of(texts[rows])
-                ngrams, owners = _ngrams(words.distinct)
+            words = Words.of(batch["text"].filter(pc.equal(batch["language"], language)))
+            uses = np.bincount(words.index, minlength=len(words.distinct))
+            for ngrams, owners in _ngrams(words.distinct):
                 seen = pa.array(ngrams.view(np.int64)).dictionary_encode()
-                uses = np.bincount(words.index, minlength=len(words.distinct))
                 counts = np.bincount(seen.indices.to_numpy(), weights=uses[owners]).astype(np.int64)
                 languages = pa.repeat(language, len(counts))
                 yield pa.record_batch({"language": languages, "ngram": seen.dictionary, "count": counts})

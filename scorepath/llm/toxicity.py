@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.llm.arrays import Words, owners_of
@@ -22,6 +22,7 @@ from scorepath.llm.toxicity_features import STRENGTH_TIERS, Lexicon, feature_vec
 from scorepath.llm.workers import Batches, chunks, map_batches, map_values, readable
 from scorepath.plans.lineage import materialize
 from scorepath.plans.sizing import use_all_cores
+from scorepath.sources import filesystem
 
 FOLDS = 5
 CALIBRATION_FOLD = 0
@@ -78,6 +79,24 @@ class ToxicityModel:
         isotonic = IsotonicRegression(featuresCol="raw", predictionCol="score")
         return cls(lexicon, boosted, isotonic.fit(outputs.union(anchors)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that :meth:`save` wrote."""
+        terms, strengths = spark.read.parquet(f"{path}/lexicon").toArrow().columns
+        lexicon = Lexicon(terms.combine_chunks(), strengths.to_numpy())
+        if not filesystem.exists(spark, f"{path}/trees"):
+            return cls(lexicon)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        lexicon = pa.table({"term": self.lexicon.terms, "strength": self.lexicon.strengths})
+        spark.createDataFrame(lexicon).coalesce(1).write.parquet(f"{path}/lexicon")
+
     def score(self, docs: DataFrame, name: str = "toxicity") -> DataFrame:
         """Add the probability that the whole ``text`` is toxic, replacing a column of that ``name``.
 

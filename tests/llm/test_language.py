@@ -61,6 +61,13 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest_lan
     assert predictions(spark, model, texts) == [("und", 0.0)] * 5 + [("aa", 0.0)]
 
 
+def test_a_saved_model_reads_a_huge_text_without_spaces_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.npz")
+    spaced, unspaced = prose(5, 60_000, "cc"), prose(5, 60_000, "cc").replace(" ", "/")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model.npz")
+    assert predictions(spark, loaded, [unspaced]) == predictions(spark, model, [spaced])
+
+
 def test_only_unidentified_texts_are_rejected(spark, model):
     clean = [(1, prose(500)), (1, prose(500)), (None, prose(501, 4, "cc"))]
     docs = with_clashing_columns(documents(spark, [*clean, (2, None), (3, "1234"), (4, "日本語のテキスト")]))

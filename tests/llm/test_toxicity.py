@@ -67,6 +67,12 @@ def test_odd_rows_get_a_probability_and_keep_their_columns(spark, model):
     assert model.score(docs, "score").columns == model.keep_harmless(docs).columns == docs.columns
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    docs = documents(spark, [(1, prose(1)), (2, insulting(2)), (3, "zorgax " + prose(3))])
+    model.save(spark, f"{tmp_path}/model")
+    assert_same_rows(ToxicityModel.load(spark, f"{tmp_path}/model").score(docs), model.score(docs).collect())
+
+
 def test_a_model_that_saw_one_class_scores_zero(spark):
     docs = documents(spark, [(1, "idiot"), (2, None)])
     model = ToxicityModel.fit(docs, spark.createDataFrame([(1, 1)], LABELS))
