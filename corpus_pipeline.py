@@ -16,7 +16,7 @@ from scorepath.llm.language import LanguageModel
 from scorepath.llm.queries import packing_index, read_corpus_table
 from scorepath.llm.simhash import drop_near_duplicates
 from scorepath.llm.toxicity import ToxicityModel
-from scorepath.plans.lineage import materialize, temporary_scratch
+from scorepath.plans.lineage import LoopState, temporary_scratch
 from scorepath.session import create_session
 
 
@@ -55,10 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``. Each result is kept as Parquet until the next is written."""
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = latest.materialize(stage(spark, docs, sf_dir))
     return docs
 
 
