@@ -17,13 +17,25 @@ from scorepath.llm.arrays import offsets_of
 from scorepath.plans.lineage import shared_folder
 from scorepath.sources import filesystem
 
-CHUNK_SIZE = 4 << 20
+CHUNK_SIZE = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "scorepath-modules.zip"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors and, unless the session has chosen a size, keep its Arrow batches small.
+
+    A batch of texts is held several times over between the JVM and a worker, outside of the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library without having it installed.
 
     The archive stays in the shared folder, from where executors that join later fetch it. A library that was itself
@@ -54,7 +66,7 @@ def map_values(
 
     A worker's memory then follows the longest single value and not the size of Spark's batches.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -66,13 +78,13 @@ def map_values(
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function of this library. The caller has to bound the size of the groups."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def on_group(group: pa.Table) -> pa.Table:
         return function(group)
