@@ -1,12 +1,11 @@
 """Near duplicates by SimHash, with vantage-point trees that find every pair of close fingerprints.
 
-One tree, grown on a sample, divides the distinct fingerprints into shards. A fingerprint lives in one shard and visits
-those whose boundary it overlaps. Inside a shard a second tree leads residents and visitors to the few leaves that can
-hold a match. The sample only balances the shards: no pair is missed.
+A tree, grown on a sample, divides the distinct fingerprints into shards. A fingerprint lives in one shard and visits
+those whose boundary it overlaps. Inside a shard a further tree leads residents and visitors to the few leaves that can
+hold a match. All this is done once for each half of the bits. The sample only balances the shards: no pair is missed.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice, repeat
 from operator import itemgetter
@@ -20,7 +19,7 @@ from xxhash import xxh64_intdigest
 from scorepath.llm.addresses import StoredRows
 from scorepath.llm.arrays import regroup
 from scorepath.llm.groups import LINKS, Forest, elect_keepers, link_roots
-from scorepath.llm.vantage import VantageTree, hamming
+from scorepath.llm.vantage import VantageTree, bounds_for, hamming
 from scorepath.llm.workers import Batches, map_batches, map_values
 from scorepath.operators.joins import lookup
 from scorepath.plans.lineage import materialize, materialize_measured
@@ -33,7 +32,7 @@ LEAF_SIZE = 128
 FINGERPRINTS_PER_STEP = 1 << 20
 QUERIES_PER_LEAF_SCAN = 1 << 10
 
-_PARCELS = "shard long, visiting boolean, fingerprints binary"
+_PARCELS = "half long, shard long, visiting boolean, fingerprints binary"
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -84,10 +83,12 @@ def close_links(fingerprints: DataFrame, max_distance: int, shards: int | None =
     wanted = shards * SAMPLES_PER_SHARD
     stride = max(1, math.ceil(measured["rows"] / wanted))
     sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0).limit(2 * wanted).toArrow()
-    router = VantageTree(np.sort(sample["fingerprint"].to_numpy()).view(np.uint64), SAMPLES_PER_SHARD)
+    sample = np.sort(sample["fingerprint"].to_numpy()).view(np.uint64)
+    routers = [VantageTree(sample, SAMPLES_PER_SHARD, bounds) for bounds in bounds_for(max_distance)]
 
-    parcels = map_batches(distinct, partial(_route, router=router, distance=max_distance), _PARCELS)
-    arrived = parcels.repartition(len(router.members), "shard").sortWithinPartitions("shard", "visiting")
+    parcels = map_batches(distinct, partial(_route, routers=routers), _PARCELS)
+    tasks = sum(len(router.members) for router in routers)
+    arrived = parcels.repartition(tasks, "half", "shard").sortWithinPartitions("half", "shard", "visiting")
     return map_batches(arrived, partial(_search_shards, distance=max_distance), LINKS)
 
 
@@ -108,36 +109,33 @@ def _majority(hashes: np.ndarray) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _route(batches: Batches, router: VantageTree, distance: int) -> Batches:
+def _route(batches: Batches, routers: list[VantageTree]) -> Batches:
     """Two close fingerprints overlap each other's shards, so it is enough that the one from the later shard visits."""
     for batch in regroup(batches, FINGERPRINTS_PER_STEP):
         points = batch["fingerprint"].to_numpy().view(np.uint64)
         home = np.empty(len(points), np.int64)
-        for shard, residents in router.reach(points, 0):
-            home[residents] = shard
-            yield _parcel(shard, False, points[residents])
-        for shard, near in router.reach(points, distance):
-            if len(visitors := near[home[near] > shard]):
-                yield _parcel(shard, True, points[visitors])
+        for half, router in enumerate(routers):
+            for shard, residents in router.reach(points, overlap=False):
+                home[residents] = shard
+                yield _parcel(half, shard, False, points[residents])
+            for shard, near in router.reach(points):
+                if len(visitors := near[home[near] > shard]):
+                    yield _parcel(half, shard, True, points[visitors])
 
 
-def _parcel(shard: int, visiting: bool, points: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "visiting": [visiting], "fingerprints": [points.astype("<u8").tobytes()]})
-
-
-def _unpack(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
-    for batch in batches:
-        for shard, visiting, packed in zip(*batch.columns):
-            yield shard.as_py(), visiting.as_py(), pa.record_batch({"point": np.frombuffer(packed.as_py(), "<u8")})
+def _parcel(half: int, shard: int, visiting: bool, points: np.ndarray) -> pa.RecordBatch:
+    packed = points.astype("<u8").tobytes()
+    return pa.record_batch({"half": [half], "shard": [shard], "visiting": [visiting], "fingerprints": [packed]})
 
 
 def _search_shards(batches: Batches, distance: int) -> Batches:
     """A shard's residents arrive first and stay in memory. Its visitors, however many, pass through in steps."""
-    for (_, visiting), parcels in groupby(_unpack(batches), itemgetter(0, 1)):
-        contents = map(itemgetter(2), parcels)
+    arrivals = (parcel for batch in batches for parcel in batch.to_pylist())
+    for (half, _, visiting), parcels in groupby(arrivals, itemgetter("half", "shard", "visiting")):
+        contents = (pa.record_batch({"point": np.frombuffer(parcel["fingerprints"], "<u8")}) for parcel in parcels)
         if not visiting:
             residents = np.sort(pa.concat_batches(list(contents))["point"].to_numpy())
-            tree = VantageTree(residents, LEAF_SIZE)
+            tree = VantageTree(residents, LEAF_SIZE, bounds_for(distance)[half])
             yield _match(tree, residents, residents[:0], distance)
         else:
             for visitors in regroup(contents, FINGERPRINTS_PER_STEP):
@@ -148,7 +146,7 @@ def _match(tree: VantageTree, residents: np.ndarray, visitors: np.ndarray, dista
     """Link the visitors to close residents or, without visitors, the residents to each other."""
     queries, first = (visitors, len(residents)) if len(visitors) else (residents, 0)
     forest = Forest(len(residents) + len(visitors))
-    for leaf, arrivals in tree.reach(queries, distance):
+    for leaf, arrivals in tree.reach(queries):
         members = tree.members[leaf]
         for start in range(0, len(arrivals), QUERIES_PER_LEAF_SCAN):
             asking = arrivals[start : start + QUERIES_PER_LEAF_SCAN]

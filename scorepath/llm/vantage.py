@@ -1,35 +1,58 @@
-"""A vantage-point tree over 64-bit fingerprints under the Hamming distance."""
+"""Vantage-point trees over 64-bit fingerprints under the Hamming distance."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 CANDIDATE_VANTAGES = 4
+MIN_SIDE_SHARE = 0.25
+_ALL_BITS = np.uint64(2**64 - 1)
+_LOW_HALF = np.uint64(2**32 - 1)
 
 
-def hamming(left: np.ndarray, right) -> np.ndarray:
-    """The number of differing bits between unsigned fingerprints."""
-    return np.bitwise_count(left ^ right)
+def hamming(left: np.ndarray, right, bits: np.uint64 | None = None) -> np.ndarray:
+    """The number of differing bits between unsigned fingerprints, among ``bits`` or in all."""
+    return np.bitwise_count(left ^ right if bits is None else (left ^ right) & bits)
 
 
-@dataclass(frozen=True)
-class _Fork:
-    """Points within ``radius`` of ``vantage`` are under node ``inner``, and all others under the node after it."""
+class Bound(NamedTuple):
+    """The pairs that are sought differ in at most ``distance`` of these ``bits``."""
 
+    bits: np.uint64
+    distance: int
+
+
+def bounds_for(distance: int) -> list[list[Bound]]:
+    """The bounds of two trees that together find all pairs within ``distance``, the sharper bound of each first.
+
+    Such a pair has at most half of its differences in one half of the bits. Measuring only that half narrows the band
+    around a boundary in which a query must go both ways from over half of all fingerprints to about a quarter.
+    """
+    return [[Bound(half, distance // 2), Bound(_ALL_BITS, distance)] for half in (_LOW_HALF, ~_LOW_HALF)]
+
+
+class _Split(NamedTuple):
+    """Points within ``radius`` of ``vantage`` are inside. The smaller side has ``share`` of them."""
+
+    share: float
+    bound: Bound
     vantage: np.uint64
     radius: int
-    inner: int
+
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        return hamming(points, self.vantage, self.bound.bits)
 
 
 class VantageTree:
     """Divides all possible fingerprints among its leaves, so that each holds at most ``leaf_size`` of ``points``.
 
-    The points must be distinct. ``members`` gives the indexes of those in each leaf.
+    A node measures with the first of the ``bounds`` that splits it fairly evenly. The last must tell all points apart.
+    ``members`` gives the indexes of the points in each leaf.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
-        self._forks: dict[int, _Fork] = {}
+    def __init__(self, points: np.ndarray, leaf_size: int, bounds: Sequence[Bound]):
+        self._forks: dict[int, tuple[_Split, int]] = {}
         self.members: dict[int, np.ndarray] = {}
         random = np.random.default_rng(0)
         pending = [(0, np.arange(len(points)))]
@@ -39,31 +62,37 @@ class VantageTree:
                 self.members[node] = members
                 continue
             own = points[members]
-            vantage, radius = _evenest_split(own, own[random.integers(len(own), size=CANDIDATE_VANTAGES)])
-            fork = self._forks[node] = _Fork(vantage, radius, 2 * len(self._forks) + 1)
-            inside = hamming(own, vantage) <= radius
-            pending += [(fork.inner, members[inside]), (fork.inner + 1, members[~inside])]
-
-    def reach(self, queries: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the indexes of the queries that may lie within ``distance`` of a fingerprint in it.
-
-        By the triangle inequality such a fingerprint is at most ``distance`` nearer to a vantage point, or farther
-        from it, than the query. That rules out one side of the fork unless the query lies near the boundary.
+            vantages = own[random.integers(len(own), size=CANDIDATE_VANTAGES)]
+            for bound in bounds:
+                if (split := _evenest_split(own, vantages, bound)).share >= MIN_SIDE_SHARE:
+                    break
+            inner, inside = 2 * len(self._forks) + 1, split.distances(own) <= split.radius
+            self._forks[node] = split, inner
+            pending += [(inner, members[inside]), (inner + 1, members[~inside])]
+
+    def reach(self, queries: np.ndarray, *, overlap: bool = True) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the indexes of the queries that may have a match there or, without ``overlap``, lie there.
+
+        By the triangle inequality a match is at most the bound's distance nearer to a vantage point, or farther from
+        it, than the query. That rules out one side of the split unless the query lies near the boundary.
         """
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, asking = pending.pop()
             if not len(asking):
                 continue
-            if (fork := self._forks.get(node)) is None:
+            if node not in self._forks:
                 yield node, asking
                 continue
-            away = hamming(queries[asking], fork.vantage)
-            pending.append((fork.inner, asking[away <= fork.radius + distance]))
-            pending.append((fork.inner + 1, asking[away > fork.radius - distance]))
-
-
-def _evenest_split(points: np.ndarray, vantages: np.ndarray) -> tuple[np.uint64, int]:
-    within = np.array([np.bincount(hamming(points, vantage), minlength=65) for vantage in vantages]).cumsum(axis=1)
-    choice, radius = np.unravel_index(np.abs(2 * within - len(points)).argmin(), within.shape)
-    return vantages[choice], int(radius)
+            split, inner = self._forks[node]
+            away, margin = split.distances(queries[asking]), split.bound.distance if overlap else 0
+            pending.append((inner, asking[away <= split.radius + margin]))
+            pending.append((inner + 1, asking[away > split.radius - margin]))
+
+
+def _evenest_split(points: np.ndarray, vantages: np.ndarray, bound: Bound) -> _Split:
+    histograms = [np.bincount(hamming(points, vantage, bound.bits), minlength=65) for vantage in vantages]
+    within = np.cumsum(histograms, axis=1)
+    smaller_side = np.minimum(within, len(points) - within)
+    choice, radius = np.unravel_index(smaller_side.argmax(), within.shape)
+    return _Split(smaller_side.max() / len(points), bound, vantages[choice], int(radius))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from scorepath.llm.simhash import close_links, drop_near_duplicates, find_near_duplicates
-from scorepath.llm.vantage import VantageTree, hamming
+from scorepath.llm.vantage import VantageTree, bounds_for, hamming
 from tests.llm.corpus import components, documents, elected, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -62,14 +62,24 @@ def test_dropping_keeps_one_whole_row_per_group(spark, expected):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in expected if row[-1]])
 
 
-@pytest.mark.parametrize("distance", [0, 3, 5])
-def test_a_tree_prunes_most_leaves_but_none_with_a_match(points, distance):
-    tree = VantageTree(points, leaf_size=16)
+def comparisons(points: np.ndarray, distance: int) -> list[tuple]:
+    trees = [VantageTree(points, 16, bounds) for bounds in bounds_for(distance)]
+    return [(asking, tree.members[leaf]) for tree in trees for leaf, asking in tree.reach(points)]
+
+
+@pytest.mark.parametrize("distance, share", [(0, 0.01), (3, 0.35), (5, 0.7)])
+def test_the_trees_prune_most_leaves_but_none_with_a_match(points, distance, share):
     compared = np.zeros((len(points), len(points)), bool)
-    for leaf, asking in tree.reach(points, distance):
-        compared[np.ix_(asking, tree.members[leaf])] = True
+    for asking, members in comparisons(points, distance):
+        compared[np.ix_(asking, members)] = True
     assert compared[hamming(points[:, None], points) <= distance].all()
-    assert compared.mean() < (0.01, 0.35, 0.7)[(0, 3, 5).index(distance)]
+    assert compared.mean() < share
+
+
+def test_sixteen_times_the_fingerprints_cost_each_less_than_three_times_the_work():
+    points = np.random.default_rng(1).integers(2**64, size=32_000, dtype=np.uint64)
+    few, many = (sum(len(a) * len(b) for a, b in comparisons(points[:n], 3)) / n for n in (2000, 32_000))
+    assert many < 3 * few
 
 
 def test_no_link_is_lost_between_shards_and_crowds_are_not_multiplied_out(spark, points):
