@@ -25,10 +25,10 @@ from scorepath.llm.range_coder import TOTAL, RangeDecoder, RangeEncoder
 
 MAGIC = b"CMX1"
 LANE_LENGTH = 500
-STEPS_PER_REVIEW = 32
+STEPS_PER_REVIEW = 16
 CONFIDENCE_BITS = 4
 FREQUENCY_SCALE = 1 << 16
-TABLE_BITS = 17
+TABLE_BITS = 16
 
 _HEADER = struct.Struct("<4sIII")
 _CHECKSUM = struct.Struct("<I")
@@ -74,7 +74,7 @@ def decode_block(block: bytes) -> np.ndarray:
     for step in range(steps):
         symbols = model.symbols_at(decoder.peek())
         decoder.take(*model.advance(symbols))
-        decoded[step] = alphabet.take(symbols)
+        decoded[step] = _look_up(alphabet, symbols)
     ids = decoded.T.ravel()[:count]
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlockError("The ids of a token block do not match their checksum.")
@@ -92,6 +92,16 @@ def _slots(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return (scattered >> np.uint32(32 - TABLE_BITS)).astype(np.intp)
 
 
+def _look_up(table: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Indexing, without the cost of checking bounds."""
+    return table.take(index, mode="wrap")
+
+
+def _if_negative(signs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The 32-bit ``values`` where ``signs`` are negative and 0 elsewhere, several times faster than by a condition."""
+    return signs >> 31 & values
+
+
 class _Order1:
     """Backs the most frequent successor of the last symbol, with its share as the confidence."""
 
@@ -106,7 +116,7 @@ class _Order1:
         pairs = _slots(contexts, symbols)
         self._visits += np.bincount(contexts, minlength=len(self._visits))
         np.add.at(self._pairs, pairs, np.int32(1))
-        np.maximum.at(self._leaders, contexts, self._pairs.take(pairs).astype(np.int64) << 32 | symbols)
+        np.maximum.at(self._leaders, contexts, _look_up(self._pairs, pairs).astype(np.int64) << 32 | symbols)
         confidence = np.minimum((self._leaders >> 32 << CONFIDENCE_BITS) // self._visits, _MOST_CONFIDENT)
         self.guesses = (self._leaders << CONFIDENCE_BITS | confidence).astype(np.int32)
 
@@ -120,7 +130,7 @@ class _Order2:
     def guess(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
         """The guess for each lane."""
         self._asked = _slots(earlier, later)
-        self._guesses = self._table.take(self._asked)
+        self._guesses = _look_up(self._table, self._asked)
         return self._guesses
 
     def learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
@@ -128,7 +138,7 @@ class _Order2:
         confidence = np.minimum((self._guesses & _MOST_CONFIDENT) + 2 * hits - 1, _MOST_CONFIDENT)
         kept, replaced = self._guesses & ~_MOST_CONFIDENT | confidence, symbols << CONFIDENCE_BITS | 1
         self._table[self._asked] = 0
-        np.maximum.at(self._table, self._asked, np.where(confidence > 0, kept, replaced))
+        np.maximum.at(self._table, self._asked, replaced ^ _if_negative(-confidence, kept ^ replaced))
 
 
 class _Mixture:
@@ -150,9 +160,10 @@ class _Mixture:
         """The start and size of each symbol's interval. Learns from the symbols and moves on to the next step."""
         first_hit, second_hit = (symbols == self._first).astype(np.int32), (symbols == self._second).astype(np.int32)
         index = symbols.astype(np.intp)
-        start = self._unit * self._starts.take(index)
-        start += self._first_weight * (self._first < symbols) + self._second_weight * (self._second < symbols)
-        size = self._unit * self._frequencies.take(index)
+        start = self._unit * _look_up(self._starts, index)
+        start += _if_negative(self._first - symbols, self._first_weight)
+        start += _if_negative(self._second - symbols, self._second_weight)
+        size = self._unit * _look_up(self._frequencies, index)
         size += self._first_weight * first_hit + self._second_weight * second_hit
 
         previous = self._recent_symbols[-1]
@@ -170,20 +181,20 @@ class _Mixture:
         """The symbols whose intervals hold ``points``: without the spikes below it, a point is one of order 0."""
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._frequencies), dtype=np.int32), self._frequencies)
-        second_is_lower = self._second < self._first
-        first_start = self._unit * self._starts.take(self._first) + self._second_weight * second_is_lower
-        second_start = self._unit * self._starts.take(self._second) + self._first_weight * ~second_is_lower
+        gap = self._second - self._first
+        first_start = self._unit * _look_up(self._starts, self._first) + _if_negative(gap, self._second_weight)
+        second_start = self._unit * _look_up(self._starts, self._second) + _if_negative(~gap, self._first_weight)
         below = np.minimum(np.maximum(points, first_start) - first_start, self._first_weight)
         below += np.minimum(np.maximum(points, second_start) - second_start, self._second_weight)
-        return self._symbol_at.take(((points - below) / self._unit).astype(np.intp))
+        return _look_up(self._symbol_at, ((points - below) / self._unit).astype(np.intp))
 
     def _predict(self, earlier: np.ndarray, latest: np.ndarray) -> None:
-        first, second = self._order1.guesses.take(latest), self._order2.guess(earlier, latest)
+        first, second = _look_up(self._order1.guesses, latest), self._order2.guess(earlier, latest)
         self._first, self._second = first >> CONFIDENCE_BITS, second >> CONFIDENCE_BITS
         confidences = (first & _MOST_CONFIDENT) << CONFIDENCE_BITS | second & _MOST_CONFIDENT
         self._situation = 2 * confidences + (self._first == self._second)
         index = self._situation.astype(np.intp)
-        self._unit, self._first_weight, self._second_weight = (row.take(index) for row in self._weights)
+        self._unit, self._first_weight, self._second_weight = (_look_up(row, index) for row in self._weights)
 
     def _review(self) -> None:
         recent, outcomes = np.stack(self._recent_symbols), np.concatenate(self._recent_outcomes)

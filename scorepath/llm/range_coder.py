@@ -51,7 +51,10 @@ class RangeDecoder:
 
     def peek(self) -> np.ndarray:
         """For every lane, a point in the interval of its next symbol."""
-        return (self._value // (self._range >> TOTAL_BITS)).astype(np.int32)
+        unit = self._range >> TOTAL_BITS
+        # Floating-point division is far faster. Its rounded quotient is the whole one, or one too high.
+        nearest = (self._value / unit + 0.5).astype(np.int64)
+        return (nearest + (self._value - nearest * unit >> 63)).astype(np.int32)
 
     def take(self, start: np.ndarray, size: np.ndarray) -> None:
         """Move past the symbols with these intervals."""

@@ -9,7 +9,6 @@ import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -110,16 +109,21 @@ def _encode_words(tokenizer: tokenizers.Tokenizer, spellings: dict[int, str], wo
     """A word of plain letters is never split, so it goes straight to the model, at a quarter of the cost."""
     words = words.cast(pa.large_string())
     is_plain = pc.match_substring_regex(words, f"^ ?[{''.join(map(chr, spellings)).strip()}]+$")
-    spelt = map(methodcaller("translate", spellings), strings(words.filter(is_plain)))
     ids, offsets = [], [0]
-    for tokens in map(tokenizer.model.tokenize, spelt):
-        ids += [token.id for token in tokens]
+    for tokens in map(tokenizer.model.tokenize, _respelt(strings(words.filter(is_plain)), spellings)):
+        for token in tokens:
+            ids.append(token.id)
         offsets.append(len(ids))
     plain = lists_of(np.array(ids, np.int32), np.array(offsets))
     both = pa.concat_arrays([_encode_texts(tokenizer, words.filter(pc.invert(is_plain))), plain])
     return both.take(pc.inverse_permutation(pc.sort_indices(is_plain).cast(pa.int64())))
 
 
+def _respelt(words: list[str], spellings: dict[int, str]) -> list[str]:
+    table = [spellings.get(code, code) for code in range(_PLAIN_LETTERS_END)]
+    return "\n".join([*words, ""]).translate(table).split("\n")[:-1]
+
+
 def _plain_spellings(tokenizer: tokenizers.Tokenizer) -> dict[int, str]:
     """How the model spells a space ahead of a word, and each plain letter."""
 

@@ -5,33 +5,37 @@ and leaves words that mostly have been seen before.
 """
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
-from scorepath.llm.arrays import binaries, bytes_of, lists_of
+from scorepath.llm.arrays import binaries, bytes_of, elements_of, lists_of, offsets_of
 
 IDS = pa.list_(pa.int32())
-MAX_MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 120
+WORD_BYTES, WORD_IDS = 24, 9
+# One cache line: a word padded with zeros, its length, and its ids.
+_ENTRY = np.dtype([("word", "<u8", WORD_BYTES // 8), ("length", "<u2"), ("count", "<u2"), ("ids", "<i4", WORD_IDS)])
+_FIRST_BYTES = (255 * np.tri(WORD_BYTES + 1, WORD_BYTES, -1, np.uint8)).view("<u8")
+_FIRST_IDS = np.tri(WORD_IDS + 1, WORD_IDS, -1, bool)
+# Odd multipliers of the SplitMix64 generator, which spread bits well.
+_SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 class WordMemo:
     """Encodes texts with ``encode_words``, asking it only about words that are not remembered.
 
-    ``may_cut`` tells for each pair of neighbouring UTF-8 bytes whether a word may end between them. The memo starts
-    afresh when it has grown to ``max_bytes``.
+    ``may_cut`` tells for each pair of neighbouring UTF-8 bytes whether a word may end between them. The memo has
+    ``2 ** slot_bits`` entries. A new word replaces whichever had its slot, and one too long for an entry is not kept.
     """
 
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[pa.Array], pa.ListArray],
-        max_bytes: int = MAX_MEMO_BYTES,
+        slot_bits: int = 21,
     ):
-        self._may_cut, self._encode_words, self._max_bytes = may_cut, encode_words, max_bytes
-        self._forget()
+        self._may_cut, self._encode_words = may_cut, encode_words
+        self._entries, self._shift = np.zeros(1 << slot_bits, _ENTRY), np.uint64(64 - slot_bits)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -41,24 +45,33 @@ class WordMemo:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binaries(data, bounds).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+        ids, places = self._recall(words.dictionary)
+        ids = ids.take(places.take(words.indices.to_numpy()))
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self._bytes > self._max_bytes:
-            self._forget()
-        keys = words.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, keys, repeat(-1)), np.int64, len(keys))
-        if len(new := np.flatnonzero(entries < 0)):
-            unknown = words.take(new)
-            ids = self._encode_words(unknown)
-            entries[new] = len(self._ids) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, ids])
-            self._entries.update(zip(keys[new], entries[new].tolist()))
-            self._bytes += unknown.nbytes + ids.nbytes + _ENTRY_BYTES * len(new)
-        return self._ids.take(entries)
+    def _recall(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists of ids, and the place of each word's list."""
+        data, offsets = bytes_of(words)
+        lengths, padded = np.diff(offsets), np.append(data, np.zeros(WORD_BYTES, np.uint8))
+        heads = np.ndarray(len(data) + 1, f"V{WORD_BYTES}", padded, strides=1)[offsets[:-1]]
+        keys = heads.view("<u8").reshape(-1, WORD_BYTES // 8) & _FIRST_BYTES.take(lengths, axis=0, mode="clip")
+        slots = (keys @ _SCATTER >> self._shift).view(np.int64)
+        held = self._entries.take(slots)
+        known = (held["length"] == lengths) & (held["word"] == keys).all(axis=1)
+        counts = held["count"] * known
+        recalled, places = lists_of(held["ids"][_FIRST_IDS[counts]], offsets_of(counts)), np.arange(len(words))
+        if not len(new := np.flatnonzero(~known)):
+            return recalled, places
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids = pa.array([], IDS)
-        self._bytes = 0
+        encoded = self._encode_words(words.take(new))
+        fits = (lengths[new] <= WORD_BYTES) & (encoded.value_lengths().to_numpy() <= WORD_IDS)
+        self._remember(slots[new[fits]], keys[new[fits]], lengths[new[fits]], encoded.filter(fits))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([recalled, encoded]), places
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, lengths: np.ndarray, encoded: pa.ListArray) -> None:
+        ids, offsets = elements_of(encoded)
+        entries = np.zeros(len(slots), _ENTRY)
+        entries["word"], entries["length"], entries["count"] = keys, lengths, np.diff(offsets)
+        entries["ids"][_FIRST_IDS[entries["count"]]] = ids
+        self._entries.put(slots, entries)

@@ -49,9 +49,9 @@ def test_a_tokenizer_that_looks_beyond_words_is_given_whole_texts():
     assert Tokenizer(json.dumps(definition)).encode(pa.array([text])).to_pylist() == [expected]
 
 
-def test_a_full_memo_starts_afresh_without_changing_ids():
-    memo = WordMemo(lambda data: data[1:] == ord(" "), lambda words: pa.array(map(list, words.to_pylist()), IDS), 500)
-    for text in map(prose, range(5)):
+def test_words_that_share_a_slot_or_outgrow_it_keep_their_ids():
+    memo = WordMemo(lambda data: data[1:] == ord(" "), lambda words: pa.array(map(list, words.to_pylist()), IDS), 3)
+    for text in [*map(prose, range(5)), "a a\0 a\0\0", f" {'x' * 30}y {'x' * 30}z"] * 2:
         assert memo.encode(pa.array([text, ""])).to_pylist() == [list(text.encode()), []]
 
 
