@@ -93,6 +93,9 @@ def bit_at(bits: Column, position: Column) -> Column:
 
 
 def _is_parquet_scan(df: DataFrame) -> bool:
+    """Python work on top of a scan does not count as one, since every pass would repeat it."""
+    if "EvalPython" in df._jdf.queryExecution().optimizedPlan().toString():
+        return False
     plan = df._jdf.queryExecution().analyzed()
     while plan.nodeName() in _ROW_BY_ROW and plan.deterministic():
         plan = plan.child()

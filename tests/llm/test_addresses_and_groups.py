@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorepath.llm.addresses import StoredRows
 from scorepath.llm.groups import LINKS, Forest, link_roots
+from scorepath.llm.html_text import main_text
 from tests.llm.corpus import components
 from tests.support import assert_same_rows, physical_plan
 
@@ -44,6 +45,11 @@ def test_rows_that_share_a_stored_row_get_addresses_of_their_own(numbers):
     assert StoredRows.of(doubled).select().distinct().count() == 18_000
 
 
+def test_the_result_of_python_work_is_stored_and_not_computed_again(numbers):
+    extracted = StoredRows.of(numbers.select(main_text(F.col("id").cast("string")).alias("text")))
+    assert "EvalPython" not in physical_plan(extracted.records())
+
+
 def test_a_forest_merges_links_given_in_any_batches():
     pairs = np.random.default_rng(0).integers(400, size=(300, 2))
     forest = Forest(400)
