@@ -74,7 +74,7 @@ def token_file_index(
 ) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back from them."""
     path = output_dir or scratch_path(spark, "tokens")
-    tokenizer = Tokenizer.load(_vocabulary(BYTE_VOCABULARY, tokenizer_dir))
+    tokenizer = Tokenizer.load(_vocabulary(BYTE_VOCABULARY, tokenizer_dir), memo_bytes=128 << 20)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import Column
 
 from scorepath.llm.arrays import binaries, elements_of, lists_of, strings
-from scorepath.llm.word_memo import IDS, WordMemo
+from scorepath.llm.word_memo import IDS, MEMO_BYTES, WordMemo
 from scorepath.llm.workers import map_values, readable
 
 ID_TYPE = np.dtype("<u4")
@@ -52,14 +52,18 @@ _PLAIN_LETTERS_END = 0x530
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A tokenizer's JSON ``definition``, which travels with the tasks. A null text counts as empty."""
+    """A tokenizer's JSON ``definition``, which travels with the tasks. A null text counts as empty.
+
+    Each worker spends ``memo_bytes`` on remembering words. More makes it faster, and changes no id.
+    """
 
     definition: str
+    memo_bytes: int = MEMO_BYTES
 
     @classmethod
-    def load(cls, path: str | Path) -> "Tokenizer":
+    def load(cls, path: str | Path, memo_bytes: int = MEMO_BYTES) -> "Tokenizer":
         """Read a file on the machine that submits the job."""
-        return cls(Path(path).read_text(encoding="utf-8"))
+        return cls(Path(path).read_text(encoding="utf-8"), memo_bytes)
 
     def count(self, text: Column | str) -> Column:
         """The number of ids in a text."""
@@ -76,7 +80,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Inside a task: the ids that the library gives each text when it adds no special tokens."""
-        return _memo(self.definition).encode(texts)
+        return _memo(self.definition, self.memo_bytes).encode(texts)
 
     def encode_flat(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Inside a task: the ids of all texts end to end, each followed by any ``end_id``, and their offsets."""
@@ -88,7 +92,7 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _memo(definition: str) -> WordMemo:
+def _memo(definition: str, memo_bytes: int) -> WordMemo:
     """A worker keeps its latest tokenizer from task to task."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -96,8 +100,8 @@ def _memo(definition: str) -> WordMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _works_word_by_word(json.loads(definition)):
-        return WordMemo(_word_ends, partial(_encode_words, tokenizer, _plain_spellings(tokenizer)))
-    return WordMemo(_nowhere, partial(_encode_texts, tokenizer))
+        return WordMemo(_word_ends, partial(_encode_words, tokenizer, _plain_spellings(tokenizer)), memo_bytes)
+    return WordMemo(_nowhere, partial(_encode_texts, tokenizer), memo_bytes)
 
 
 def _encode_texts(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.ListArray:

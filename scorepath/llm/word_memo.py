@@ -12,6 +12,7 @@ import pyarrow as pa
 from scorepath.llm.arrays import binaries, bytes_of, elements_of, lists_of, offsets_of
 
 IDS = pa.list_(pa.int32())
+MEMO_BYTES = 32 << 20
 WORD_BYTES, WORD_IDS = 24, 9
 # One cache line: a word padded with zeros, its length, and its ids.
 _ENTRY = np.dtype([("word", "<u8", WORD_BYTES // 8), ("length", "<u2"), ("count", "<u2"), ("ids", "<i4", WORD_IDS)])
@@ -24,17 +25,18 @@ _SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB]
 class WordMemo:
     """Encodes texts with ``encode_words``, asking it only about words that are not remembered.
 
-    ``may_cut`` tells for each pair of neighbouring UTF-8 bytes whether a word may end between them. The memo has
-    ``2 ** slot_bits`` entries. A new word replaces whichever had its slot, and one too long for an entry is not kept.
+    ``may_cut`` tells for each pair of neighbouring UTF-8 bytes whether a word may end between them. The memo fits in
+    ``memo_bytes``. A new word replaces whichever had its slot, and one too long for an entry is not kept.
     """
 
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[pa.Array], pa.ListArray],
-        slot_bits: int = 21,
+        memo_bytes: int = MEMO_BYTES,
     ):
         self._may_cut, self._encode_words = may_cut, encode_words
+        slot_bits = (memo_bytes // _ENTRY.itemsize).bit_length() - 1
         self._entries, self._shift = np.zeros(1 << slot_bits, _ENTRY), np.uint64(64 - slot_bits)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

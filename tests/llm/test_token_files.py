@@ -50,7 +50,7 @@ def test_a_tokenizer_that_looks_beyond_words_is_given_whole_texts():
 
 
 def test_words_that_share_a_slot_or_outgrow_it_keep_their_ids():
-    memo = WordMemo(lambda data: data[1:] == ord(" "), lambda words: pa.array(map(list, words.to_pylist()), IDS), 3)
+    memo = WordMemo(lambda data: data[1:] == ord(" "), lambda words: pa.array(map(list, words.to_pylist()), IDS), 512)
     for text in [*map(prose, range(5)), "a a\0 a\0\0", f" {'x' * 30}y {'x' * 30}z"] * 2:
         assert memo.encode(pa.array([text, ""])).to_pylist() == [list(text.encode()), []]
 
