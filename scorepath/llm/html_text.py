@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ BLOCK_SEPARATOR = "\n\n"
 MIN_SHARE_OF_CORE = 0.3
 MIN_MENU_LINKS = 3
 MIN_MENU_LINK_SHARE = 0.8
+MIN_PAGE_FORM_SHARE = 0.9
 
 # HTML elements by their part in a page's structure.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,6 +46,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
     "a": (("a",), tuple(_BLOCKS)),
+    "main": (("nav", "header"), ()),
 }
 # Roles, and words in classes and ids, by which pages commonly mark what is not their content.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -54,6 +57,16 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe toolbar topbar".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell what lies beside an element or what it is about, and those of an article's own header.
+_CONTENT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header(?!\S))"
+)
+# Headings above reader comments in English, German, French and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader |user |leave a )?(?:comments?|repl(?:y|ies)|responses)"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -87,6 +100,7 @@ class _Element:
     suspect: bool = False
     linked: bool = False
     has_landmark: bool = False
+    has_article: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -102,6 +116,12 @@ class _Element:
     def elements(self) -> list["_Element"]:
         return [child for child in self.children if type(child) is _Element]
 
+    def heads_comments(self) -> bool:
+        """Whether this is a subheading such as "3 comments"."""
+        if self.tag not in _HEADINGS or self.tag == "h1":
+            return False
+        return bool(_COMMENTS_HEADING.fullmatch("".join(child for child in self.children if type(child) is str)))
+
 
 class _TreeBuilder(HTMLParser):
     """Lists the visible ``elements`` in page order, the body first, and closes those that a page leaves open."""
@@ -143,18 +163,26 @@ class _TreeBuilder(HTMLParser):
 
     def _classify(self, element: _Element, attributes: dict[str, str]) -> None:
         tag = element.tag
-        # The header of an article holds its title.
-        own = {"header"} if self._depths["article"] or self._depths["main"] else set()
+        # The header of an article holds its title, and that of a table its column names.
+        own = {"header"} if self._depths["article"] or self._depths["main"] or tag in ("thead", "th") else set()
         element.has_landmark = tag in ("main", "h1")
+        element.has_article = tag in ("main", "article")
         element.furniture = tag in _FURNITURE and tag not in own
         element.suspect = tag == "form"
         if attributes:
-            names = _NAME_WORDS.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            element.suspect |= bool(_FURNITURE_WORDS.intersection(map(str.lower, names)) - own)
+            element.suspect |= bool((_FURNITURE_WORDS & self._names(tag, attributes)) - own)
             element.furniture |= attributes.get("role") in _FURNITURE_ROLES
             element.linked = tag == "a" and "href" in attributes
             element.hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
+    def _names(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        """The words by which an element says what it is. A heading's id and the colouring of code say nothing."""
+        if tag == "span" and (self._depths["code"] or self._depths["pre"]):
+            return set()
+        anchor = "" if tag in _HEADINGS else attributes.get("id", "")
+        words = _NAME_WORDS.findall(_CONTENT_NAMES.sub("", f"{attributes.get('class', '')} {anchor}"))
+        return set(map(str.lower, [*words, attributes.get("aria-label", "")]))
+
     def _innermost(self, tags) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
@@ -171,10 +199,13 @@ def _measure(elements: list[_Element]) -> None:
         element.parent.chars += element.chars
         element.parent.tags += element.tags + 1
         element.parent.has_landmark |= element.has_landmark
+        element.parent.has_article |= element.has_article
+    for parent in {element.parent for element in inner if element.heads_comments()}:
+        _mark_comments(parent.elements())
+    unmarked_chars = _unmarked_chars(elements, own_chars)
     for element in inner:
-        # A form or a class such as "with-sidebar" may also wrap the whole article.
-        wraps_article = element.has_landmark and 2 * element.chars > body.chars
-        element.furniture |= element.parent.furniture or element.suspect and not wraps_article
+        named = element.suspect and not _wraps_article(element, body, unmarked_chars)
+        element.furniture |= element.parent.furniture or named
         element.linked |= element.parent.linked or element.furniture
     for element in reversed(inner):
         if element.linked:
@@ -192,6 +223,33 @@ def _measure(elements: list[_Element]) -> None:
                 element.parent.density_sum += element.density
 
 
+def _mark_comments(siblings: list[_Element]) -> None:
+    """Comments run from their heading to the next one of its rank. A heading over plain paragraphs is the author's."""
+    heading = None
+    for element, following in zip_longest(siblings, siblings[1:]):
+        if element.tag in _HEADINGS and (heading is None or element.tag <= heading.tag):
+            over_thread = following is None or following.tag not in ("p", "pre")
+            heading = element if over_thread and element.heads_comments() else None
+        element.furniture |= heading is not None
+
+
+def _unmarked_chars(elements: list[_Element], own_chars: list[int]) -> int:
+    """How much text lies outside of links and of all that may be furniture."""
+    marked = set()
+    for element in elements:
+        if element.linked or element.furniture or element.suspect or element.parent in marked:
+            marked.add(element)
+    return sum(chars for element, chars in zip(elements, own_chars) if element not in marked)
+
+
+def _wraps_article(suspect: _Element, body: _Element, unmarked_chars: int) -> bool:
+    """Whether a form, or an element with a name such as "sidebar-layout", is a frame around the content."""
+    if suspect.has_landmark:
+        return 2 * suspect.chars > body.chars or suspect.has_article and suspect.chars > unmarked_chars
+    fills_page = suspect.tag == "form" and suspect.chars >= MIN_PAGE_FORM_SHARE * body.chars
+    return fills_page and sum(child.tag in _CONTAINERS and child.chars > 0 for child in suspect.elements()) > 1
+
+
 def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
     if chars == link_chars:
         return 0.0
@@ -227,7 +285,9 @@ def _content(elements: list[_Element]) -> set[_Element]:
             dense = sibling.density >= threshold
             weighty = densest.get(sibling, sibling).density_sum >= MIN_SHARE_OF_CORE * core.density_sum
             is_title = place < 0 and (sibling.has_landmark or sibling.tag in _HEADINGS and inner is core)
-            if place and (is_title or dense and (weighty or inner is core and sibling.tag not in _CONTAINERS)):
+            continues = dense and (weighty or inner is core and sibling.tag not in _CONTAINERS)
+            is_chapter = sibling.tag == inner.tag == "section" and outer.has_landmark and outer.parent is not None
+            if place and (is_title or continues or is_chapter and 2 * sibling.link_chars < sibling.chars):
                 content.add(sibling)
     return content
 

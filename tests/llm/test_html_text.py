@@ -26,6 +26,15 @@ LAYOUTS = {
     "split by links": f"<div>{LINKS}</div><div>{TITLE}<div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div>{LINKS}</div>"
     f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>",
     "inside a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}<form><label>Mail</label><input></form></div></form>",
+    "filed under topics": f"{TITLE}<div class='post has-sidebar category-social tag-cookies'>{BODY}</div>",
+    "framed, with long comments": f"<div class=sidebar-layout><article>{TITLE}{BODY}</article></div>"
+    f"<div id=comments>{REMARKS}</div>",
+    "teaser in a sidebar": f"<div>{TITLE}{BODY}</div><div class=sidebar><article><h1>More</h1>{prose(7, 60)}</div>",
+    "comments known by their heading": f"<div>{TITLE}{BODY}</div><div><h3>9 Comments</h3>{REMARKS}</div>",
+    "comments inside the article": f"<article>{TITLE}{BODY}<h2>Kommentare (9)</h2><h3>Neueste</h3>{REMARKS}</article>",
+    "title in its own header": f"<div>{LINKS}</div><div><div class=entry-header>{TITLE}</div><div>{BODY}</div></div>",
+    "menu left open": f"<nav>{LINKS}<main>{TITLE}{BODY}</main>",
+    "labelled advert": f"<article>{TITLE}<div aria-label=Advertisement>Buy now</div>{BODY}</article>",
     "scripts": f"<div>{TITLE}<script>let p = '</p><p>no';</script><style>p {{}}</style><!-- <p>no</p> -->{BODY}"
     "<p hidden>no<p style='display: none'>no</p><noscript>no</noscript><svg><text>no</text></svg></div>",
 }
@@ -38,6 +47,29 @@ def test_only_the_article_is_left(layout):
     assert extract(page).split("\n\n") == ["The title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<table><thead class=header><tr><th>Year</thead><tr><td>1999</table>", ["Year", "1999"]),
+        ("<h2>Comments</h2><p>They start with a hash.</p>", ["Comments", "They start with a hash."]),
+    ],
+)
+def test_content_that_only_sounds_like_furniture_stays(markup, blocks):
+    assert extract(f"{LINKS}<div>{TITLE}{BODY}{markup}</div>").split("\n\n") == ["The title", *PARAGRAPHS, *blocks]
+
+
+def test_a_short_chapter_stays_beside_a_long_one():
+    chapters = f"<section>{BODY}</section><section><h2>End</h2><p>That is all.</section><section>{LINKS}</section>"
+    assert extract(f"<main>{TITLE}{chapters}</main>").split("\n\n") == ["The title", *PARAGRAPHS, "End", "That is all."]
+
+
+def test_a_form_around_a_whole_page_is_no_furniture():
+    assert extract(f"<form><div>{LINKS}</div><div>{BODY}</div></form>").split("\n\n") == PARAGRAPHS
+    assert extract("<form><h2>Sign in</h2><div><label>Your name</label><input></div></form>") == ""
+
+
 def test_blocks_are_decoded_trimmed_and_joined_in_order():
     page = (
         "<article> lead <h2>Fish &amp;\n chips&nbsp;&#233;&#x1F642;</h2><p><b>un<i>bro</i>ken<br>line<p> </p>"
