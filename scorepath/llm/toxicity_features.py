@@ -67,12 +67,15 @@ def plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def terms_of(plain: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, and their stems of each length with a closing ``*``; null where a word is too short."""
+    """The words themselves, and their stems of each length with a closing ``*``; null where a word is too short.
+
+    A stem needs an ending, so that a harmless word does not vouch for all the words that are built on it.
+    """
     lengths = pc.utf8_length(plain)
     yield pc.if_else(pc.greater(lengths, 0), plain, None)
     for length in STEM_LENGTHS:
         stems = pc.utf8_replace_slice(plain, length, np.iinfo(np.int32).max, "*")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:

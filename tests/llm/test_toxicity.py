@@ -51,6 +51,11 @@ def test_features_have_their_hand_worked_values():
     assert not any(values.any() for values in features(pa.array([""]), NO_TERMS).values())
 
 
+def test_a_stem_lists_the_words_built_on_it_but_not_the_bare_word():
+    lexicon = Lexicon(pa.array(["zorg*"]), np.array([0.6]))
+    assert lexicon.strength_of(pa.array(["zorg", "zorgs", "zorgling", "zor"])).tolist() == [0, 0.6, 0.6, 0]
+
+
 def test_new_forms_of_learnt_insults_are_caught_and_clean_texts_stay(spark, model):
     clean = [(seed, prose(seed)) for seed in range(1000, 1050)] + [(1, f"bystander {prose(1)} bystander bystander")]
     toxic = [(seed, insulting(seed, ("ux", "ling"))) for seed in range(2000, 2050)]
