@@ -97,6 +97,7 @@ class _Element:
     children: list["_Element | str"] = field(default_factory=list)
     hidden: bool = False
     furniture: bool = False
+    menu: bool = False
     suspect: bool = False
     linked: bool = False
     has_landmark: bool = False
@@ -108,11 +109,6 @@ class _Element:
     density: float = 0.0
     density_sum: float = 0.0
 
-    def is_menu(self) -> bool:
-        """Whether this is a block of little else than links, whatever it calls itself."""
-        linked = self.link_tags >= MIN_MENU_LINKS and self.link_chars >= MIN_MENU_LINK_SHARE * self.chars
-        return linked and self.tag in _BLOCKS
-
     def elements(self) -> list["_Element"]:
         return [child for child in self.children if type(child) is _Element]
 
@@ -123,6 +119,17 @@ class _Element:
         return bool(_COMMENTS_HEADING.fullmatch("".join(child for child in self.children if type(child) is str)))
 
 
+@dataclass(slots=True)
+class _Tally:
+    """What is left of an element without its furniture and menus."""
+
+    chars: int
+    link_chars: int = 0
+    subheading_chars: int = 0
+    links: int = 0
+    has_menu: bool = False
+
+
 class _TreeBuilder(HTMLParser):
     """Lists the visible ``elements`` in page order, the body first, and closes those that a page leaves open."""
 
@@ -207,6 +214,7 @@ def _measure(elements: list[_Element]) -> None:
         named = element.suspect and not _wraps_article(element, body, unmarked_chars)
         element.furniture |= element.parent.furniture or named
         element.linked |= element.parent.linked or element.furniture
+    _mark_menus(elements, own_chars)
     for element in reversed(inner):
         if element.linked:
             element.link_chars, element.link_tags = element.chars, element.tags
@@ -233,6 +241,30 @@ def _mark_comments(siblings: list[_Element]) -> None:
         element.furniture |= heading is not None
 
 
+def _mark_menus(elements: list[_Element], own_chars: list[int]) -> None:
+    """A menu is a block of little else than links, whatever it calls itself, or such a block under its subheading.
+
+    Furniture and inner menus do not count towards the block around them, so they cannot take its text with them.
+    """
+    tallies = {element: _Tally(chars) for element, chars in zip(elements, own_chars)}
+    for element in reversed(elements[1:]):
+        if element.furniture:
+            continue
+        tally, outer = tallies[element], tallies[element.parent]
+        if element.linked:
+            tally.link_chars, tally.links = tally.chars, int(not element.parent.linked)
+        if element.tag in _HEADINGS and element.tag != "h1":
+            tally.subheading_chars = tally.chars
+        linked = tally.links >= MIN_MENU_LINKS and tally.link_chars >= MIN_MENU_LINK_SHARE * tally.chars
+        element.menu = element.tag in _BLOCKS and (linked or tally.has_menu and tally.chars == tally.subheading_chars)
+        outer.has_menu |= element.menu or tally.has_menu
+        if not element.menu:
+            outer.chars += tally.chars
+            outer.link_chars += tally.link_chars
+            outer.subheading_chars += tally.subheading_chars
+            outer.links += tally.links
+
+
 def _unmarked_chars(elements: list[_Element], own_chars: list[int]) -> int:
     """How much text lies outside of links and of all that may be furniture."""
     marked = set()
@@ -274,6 +306,9 @@ def _content(elements: list[_Element]) -> set[_Element]:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(element.density for element in path)
+    # Whatever holds the core is no menu, however many links stand beside the story.
+    for element in path:
+        element.menu = False
 
     # A page that marks its article has said how far the content reaches.
     if article := next((element for element in path if element.tag == "article"), None):
@@ -305,7 +340,7 @@ def _blocks(body: _Element, content: set[_Element]) -> Iterator[str]:
             parts.append(item if wanted else "")
         else:
             boundary = [(None, False)] if item.tag in _BLOCKS else []
-            dropped = item.furniture or wanted and item.is_menu()
+            dropped = item.furniture or wanted and item.menu
             children = [] if dropped else [" "] if item.tag == "br" else item.children
             wanted = wanted or item in content
             pending += boundary + [(child, wanted) for child in reversed(children)] + boundary

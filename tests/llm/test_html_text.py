@@ -60,6 +60,24 @@ def test_content_that_only_sounds_like_furniture_stays(markup, blocks):
     assert extract(f"{LINKS}<div>{TITLE}{BODY}{markup}</div>").split("\n\n") == ["The title", *PARAGRAPHS, *blocks]
 
 
+@pytest.mark.parametrize(
+    "clutter",
+    [f"<div id=comments>{REMARKS * 9}</div>", f"<aside>{REMARKS * 9}</aside>", f"<div><h3>More</h3>{LINKS * 50}</div>"],
+    ids=["comments", "sidebar", "menus"],
+)
+def test_long_clutter_does_not_take_its_wrapper_with_it(clutter):
+    assert extract(f"<article><div>{TITLE}{BODY}{clutter}</div></article>").split("\n\n") == ["The title", *PARAGRAPHS]
+    page = f"<article><div>{TITLE}{BODY}</div><div><p>The end.</p>{clutter}</div></article>"
+    assert extract(page).split("\n\n") == ["The title", *PARAGRAPHS, "The end."]
+
+
+def test_the_core_is_never_a_menu():
+    sources = [prose(seed, 12) for seed in range(200)]
+    links = " ".join(f"<a href=/source>{source}</a>" for source in sources)
+    page = f"<article><div><div>{TITLE}{BODY}{links}</div></div></article>"
+    assert extract(page).split("\n\n") == ["The title", *PARAGRAPHS, " ".join(sources)]
+
+
 def test_a_short_chapter_stays_beside_a_long_one():
     chapters = f"<section>{BODY}</section><section><h2>End</h2><p>That is all.</section><section>{LINKS}</section>"
     assert extract(f"<main>{TITLE}{chapters}</main>").split("\n\n") == ["The title", *PARAGRAPHS, "End", "That is all."]
