@@ -2,9 +2,10 @@
 
 Content has many characters per tag and few of them in links. Every element gets such a link-adjusted density, and the
 sum of its children's. The container with the greatest sum is the core of the article. The lowest density on the path
-from the body down to it is the threshold that further parts of the article have to meet.
+from the body down to it is the threshold that further parts of the article have to meet, whatever their size.
 
-Elements that say what they are, such as menus, adverts and comments, weigh like links and never yield text.
+Elements that say what they are, such as menus, adverts and comments, weigh like links and never yield text. Outside of
+the story, neither do a site's unnamed legal notice and the slogan above its headline.
 """
 
 import math
@@ -22,7 +23,6 @@ from scorepath.llm.arrays import strings
 from scorepath.llm.workers import map_values, readable
 
 BLOCK_SEPARATOR = "\n\n"
-MIN_SHARE_OF_CORE = 0.3
 MIN_MENU_LINKS = 3
 MIN_MENU_LINK_SHARE = 0.8
 MIN_PAGE_FORM_SHARE = 0.9
@@ -67,6 +67,12 @@ _COMMENTS_HEADING = re.compile(
     r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
+_LEGAL_NOTICE = re.compile(
+    r"©|copyright\W+(?:c\W+)?\d{4}"
+    r"|all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    re.IGNORECASE,
+)
+_UNPUNCTUATED = re.compile(r"[\w\s]+")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -106,17 +112,23 @@ class _Element:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    furniture_chars: int = 0
+    furniture_tags: int = 0
     density: float = 0.0
+    unfurnished_density: float = 0.0
     density_sum: float = 0.0
 
     def elements(self) -> list["_Element"]:
         return [child for child in self.children if type(child) is _Element]
 
+    def own_text(self) -> str:
+        return "".join(child for child in self.children if type(child) is str)
+
     def heads_comments(self) -> bool:
         """Whether this is a subheading such as "3 comments"."""
         if self.tag not in _HEADINGS or self.tag == "h1":
             return False
-        return bool(_COMMENTS_HEADING.fullmatch("".join(child for child in self.children if type(child) is str)))
+        return bool(_COMMENTS_HEADING.fullmatch(self.own_text()))
 
 
 @dataclass(slots=True)
@@ -220,11 +232,15 @@ def _measure(elements: list[_Element]) -> None:
             element.link_chars, element.link_tags = element.chars, element.tags
         element.parent.link_chars += element.link_chars
         element.parent.link_tags += element.link_tags + element.linked
+        element.parent.furniture_chars += element.chars if element.furniture else element.furniture_chars
+        element.parent.furniture_tags += element.tags + 1 if element.furniture else element.furniture_tags
 
     link_share = max(body.link_chars, 1) / max(body.chars, 1)
     for element, chars in zip(elements, own_chars):
         if not element.linked:
             element.density = _density(element.chars, element.tags, element.link_chars, element.link_tags, link_share)
+            if element.furniture_tags:
+                element.unfurnished_density = _unfurnished_density(element, link_share)
             # Text that stands directly in an element counts as one more child.
             element.density_sum = _density(chars, 0, 0, 0, link_share)
             if element.parent:
@@ -290,6 +306,13 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_s
     return chars / tags * math.log(1 + chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
+def _unfurnished_density(element: _Element, page_link_share: float) -> float:
+    """The density without the furniture inside, which would else weigh down the part that shares its wrapper."""
+    chars, tags = element.chars - element.furniture_chars, element.tags - element.furniture_tags
+    link_chars, link_tags = element.link_chars - element.furniture_chars, element.link_tags - element.furniture_tags
+    return _density(chars, tags, link_chars, link_tags, page_link_share)
+
+
 def _content(elements: list[_Element]) -> set[_Element]:
     """The elements whose subtrees make up the article."""
     densest: dict[_Element, _Element] = {}
@@ -317,16 +340,29 @@ def _content(elements: list[_Element]) -> set[_Element]:
     for inner, outer in zip(path, path[1:]):
         siblings = outer.elements()
         for place, sibling in enumerate(siblings, -siblings.index(inner)):
-            dense = sibling.density >= threshold
-            weighty = densest.get(sibling, sibling).density_sum >= MIN_SHARE_OF_CORE * core.density_sum
+            dense = max(sibling.density, sibling.unfurnished_density) >= threshold
+            above_frame = place < 0 and inner.has_landmark and inner is not core
             is_title = place < 0 and (sibling.has_landmark or sibling.tag in _HEADINGS and inner is core)
-            continues = dense and (weighty or inner is core and sibling.tag not in _CONTAINERS)
+            continues = dense and not sibling.menu and not _is_site_line(sibling, above_frame)
             is_chapter = sibling.tag == inner.tag == "section" and outer.has_landmark and outer.parent is not None
             if place and (is_title or continues or is_chapter and 2 * sibling.link_chars < sibling.chars):
                 content.add(sibling)
     return content
 
 
+def _is_site_line(element: _Element, above_frame: bool) -> bool:
+    """Whether a container with one bare line of text is unnamed furniture.
+
+    A legal notice is known by its opening. A slogan has no punctuation and stands above the frame that holds both the
+    headline and the story.
+    """
+    structured = any(child.tag in _BLOCKS or child.tag == "br" or child.tags for child in element.elements())
+    if structured or element.tag not in _CONTAINERS:
+        return False
+    line = "".join(child if type(child) is str else child.own_text() for child in element.children).strip()
+    return bool(_LEGAL_NOTICE.match(line) or above_frame and _UNPUNCTUATED.fullmatch(line))
+
+
 def _blocks(body: _Element, content: set[_Element]) -> Iterator[str]:
     parts: list[str] = []
     pending: list[tuple[_Element | str | None, bool]] = [(body, False)]

@@ -78,6 +78,29 @@ def test_the_core_is_never_a_menu():
     assert extract(page).split("\n\n") == ["The title", *PARAGRAPHS, " ".join(sources)]
 
 
+@pytest.mark.parametrize("repeats", [3, 100])
+@pytest.mark.parametrize("part", ["<div>{}</div>", "<div><p>{}</p></div>"])
+def test_an_unevenly_split_article_stays_whole(part, repeats):
+    lead, end = prose(4, 40), prose(5, 40)
+    page = f"<div>{TITLE}{part.format(lead)}<div>{BODY * repeats}</div><div class=ad>Buy now</div>{part.format(end)}"
+    assert extract(page).split("\n\n") == ["The title", lead, *PARAGRAPHS * repeats, end]
+
+
+def test_a_last_part_is_not_weighed_down_by_the_comments_in_its_wrapper():
+    end = prose(5, 40)
+    page = f"<div>{TITLE}<div>{BODY * 9}</div><div><p>{end}</p><div id=comments>{REMARKS}</div></div></div>"
+    assert extract(page).split("\n\n") == ["The title", *PARAGRAPHS * 9, end]
+
+
+def test_sentences_outside_the_frame_stay_but_slogan_and_legal_notice_go():
+    lead, end = f"{prose(4, 20)}.", "Copyright law has not changed since."
+    page = (
+        f"{LINKS}<div>News you can use</div><div>{lead}</div><div>{TITLE}<div>{BODY}</div></div>"
+        f"<div>{end}</div><div>&copy; The Made-up Gazette</div>"
+    )
+    assert extract(page).split("\n\n") == [lead, "The title", *PARAGRAPHS, end]
+
+
 def test_a_short_chapter_stays_beside_a_long_one():
     chapters = f"<section>{BODY}</section><section><h2>End</h2><p>That is all.</section><section>{LINKS}</section>"
     assert extract(f"<main>{TITLE}{chapters}</main>").split("\n\n") == ["The title", *PARAGRAPHS, "End", "That is all."]
