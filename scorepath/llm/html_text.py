@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -333,16 +333,17 @@ def _content(elements: list[_Element]) -> set[_Element]:
     for element in path:
         element.menu = False
 
-    # A page that marks its article has said how far the content reaches.
-    if article := next((element for element in path if element.tag == "article"), None):
-        return {article}
-    content = {core}
-    for inner, outer in zip(path, path[1:]):
+    # A marked article is kept whole, but the content may reach beyond it.
+    story = next((element for element in path if element.tag == "article"), core)
+    has_title = story.tag == "article" and story.has_landmark
+    content = {story}
+    for inner, outer in pairwise(path[path.index(story) :]):
         siblings = outer.elements()
         for place, sibling in enumerate(siblings, -siblings.index(inner)):
             dense = max(sibling.density, sibling.unfurnished_density) >= threshold
-            above_frame = place < 0 and inner.has_landmark and inner is not core
-            is_title = place < 0 and (sibling.has_landmark or sibling.tag in _HEADINGS and inner is core)
+            above_frame = place < 0 and inner.has_landmark and inner is not story
+            heads = sibling.has_landmark or sibling.tag in _HEADINGS and inner is story
+            is_title = place < 0 and heads and not has_title
             continues = dense and not sibling.menu and not _is_site_line(sibling, above_frame)
             is_chapter = sibling.tag == inner.tag == "section" and outer.has_landmark and outer.parent is not None
             if place and (is_title or continues or is_chapter and 2 * sibling.link_chars < sibling.chars):

@@ -33,6 +33,8 @@ LAYOUTS = {
     "comments known by their heading": f"<div>{TITLE}{BODY}</div><div><h3>9 Comments</h3>{REMARKS}</div>",
     "comments inside the article": f"<article>{TITLE}{BODY}<h2>Kommentare (9)</h2><h3>Neueste</h3>{REMARKS}</article>",
     "title in its own header": f"<div>{LINKS}</div><div><div class=entry-header>{TITLE}</div><div>{BODY}</div></div>",
+    "title outside the article": f"<nav>{LINKS}</nav>{TITLE}<article>{BODY}</article>",
+    "site name as a heading": f"<div><h1><a href=/>Site</a></h1></div><article>{TITLE}{BODY}</article>",
     "menu left open": f"<nav>{LINKS}<main>{TITLE}{BODY}</main>",
     "labelled advert": f"<article>{TITLE}<div aria-label=Advertisement>Buy now</div>{BODY}</article>",
     "scripts": f"<div>{TITLE}<script>let p = '</p><p>no';</script><style>p {{}}</style><!-- <p>no</p> -->{BODY}"
@@ -101,6 +103,15 @@ def test_sentences_outside_the_frame_stay_but_slogan_and_legal_notice_go():
     assert extract(page).split("\n\n") == [lead, "The title", *PARAGRAPHS, end]
 
 
+def test_dense_parts_beside_a_marked_article_stay():
+    lead, end = prose(4, 40), prose(5, 40)
+    page = (
+        f"<nav>{LINKS}</nav><div>{lead}</div><article>{TITLE}{BODY}</article><div class=ad>Buy now</div>"
+        f"<div><p>{end}</p></div><div>In <a href=/n>Local news</a></div><div>{LINKS}</div><footer>Legal</footer>"
+    )
+    assert extract(page).split("\n\n") == [lead, "The title", *PARAGRAPHS, end]
+
+
 def test_a_short_chapter_stays_beside_a_long_one():
     chapters = f"<section>{BODY}</section><section><h2>End</h2><p>That is all.</section><section>{LINKS}</section>"
     assert extract(f"<main>{TITLE}{chapters}</main>").split("\n\n") == ["The title", *PARAGRAPHS, "End", "That is all."]
