@@ -4,6 +4,9 @@ Each stage takes the session, the documents that its predecessor kept, and the d
 the surviving rows with their columns unchanged. Every stage accepts nulls in any column, empty and very long texts,
 repeated rows, extra columns and an empty table, which stays empty.
 
+The last stage returns every piece with its token ids and its place. The command line assembles them into padded
+sequences with segment ids and loss masks.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -13,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorepath.llm.exact_dedup import drop_exact_duplicates
 from scorepath.llm.language import LanguageModel
-from scorepath.llm.queries import packing_index, read_corpus_table
+from scorepath.llm.packing import Limits, assemble_sequences
+from scorepath.llm.queries import placed_tokens, read_corpus_table
 from scorepath.llm.simhash import drop_near_duplicates
 from scorepath.llm.toxicity import ToxicityModel
 from scorepath.plans.lineage import LoopState, temporary_scratch
 from scorepath.session import create_session
 
+LIMITS = Limits()
+PAD_ID = 0
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from the folder's ``labels`` finds toxic; none if it cannot be learnt."""
@@ -42,7 +49,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row in a sequence of at most 4096. A null or empty text is just the end id."""
-    return packing_index(docs)
+    return placed_tokens(docs, limits=LIMITS)
 
 
 STAGES = [
@@ -66,11 +73,15 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="new folder for the index of the packed sequences")
+    parser.add_argument("output_dir", help="new folder for the packed sequences")
+    parser.add_argument("--index-dir", help="new folder for the place of every document's pieces in the sequences")
     options = parser.parse_args()
     spark = create_session("corpus-pipeline")
     with temporary_scratch(spark):
-        run(spark, options.data_dir).write.parquet(options.output_dir)
+        placed = run(spark, options.data_dir)
+        assemble_sequences(placed, LIMITS, PAD_ID).write.parquet(options.output_dir)
+        if options.index_dir:
+            placed.drop("ids").write.parquet(options.index_dir)
 
 
 if __name__ == "__main__":

@@ -102,6 +102,15 @@ def packing_index(docs: DataFrame, tokenizer_dir: str | None = None, limits: Lim
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+def placed_tokens(docs: DataFrame, tokenizer_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+    """The :func:`packing_index` with each piece's ``ids`` as well, from which the sequences can be assembled."""
+    examples = document_examples(docs, Tokenizer.load(_vocabulary(WORD_VOCABULARY, tokenizer_dir)), END_ID)
+    placed = place_pieces(cut_pieces(examples, limits), limits).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic. A fifth of the labels is held out from learning."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)

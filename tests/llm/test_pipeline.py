@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from scorepath.llm import queries
 from scorepath.plans.lineage import materialize
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, library_ids, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, insulting
 
 CLEAN = [(seed, prose(seed, lang=lang), lang) for seed, lang in enumerate(["aa", "bb", "cc"] * 60)]
@@ -50,6 +50,26 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     assert ids_of(pack(spark, docs, str(tmp_path)).where("start = 0").collect()) == ids_of(CLEAN)
 
 
+def test_the_command_line_writes_every_token_into_a_sequence(spark, tmp_path, monkeypatch):
+    rows = [*CLEAN[:30], (200, prose(200, 5000), "aa")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda name: spark)
+    monkeypatch.setattr("sys.argv", ["pipeline", str(tmp_path), f"{tmp_path}/out", "--index-dir", f"{tmp_path}/index"])
+    corpus_pipeline.main()
+
+    sequences = {row.sequence_id: row for row in spark.read.parquet(f"{tmp_path}/out").collect()}
+    restored = {doc_id: [] for doc_id, *_ in rows}
+    for piece in spark.read.parquet(f"{tmp_path}/index").orderBy("start").collect():
+        restored[piece.doc_id] += sequences[piece.sequence_id].input_ids[piece.offset : piece.offset + piece.length]
+    expected = library_ids(queries.WORD_VOCABULARY, [text for _, text, _ in rows], (queries.END_ID,))
+    assert list(restored.values()) == expected
+    assert sum(sum(row.loss_mask) for row in sequences.values()) == sum(map(len, expected))
+    for row in sequences.values():
+        assert len(row.input_ids) == len(row.segment_ids) <= 4096
+        assert row.loss_mask == [segment > 0 for segment in row.segment_ids]
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, small_data, tmp_path, query):
     for name in ("documents", "labels", "embeddings", "pages"):
