@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scorepath.graph.edges import both_ways, relabel, reverse
 from scorepath.graph.lanes import serves_lane, steps_towards_sources
 from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges, partitioned
+from scorepath.graph.regions import with_regions
 from scorepath.operators.ranking import with_position
 from scorepath.plans.lineage import checkpoint_measured, materialize, materialize_measured
 
@@ -41,7 +42,7 @@ def estimate_betweenness(vertices: DataFrame, edges: DataFrame, tolerance: float
     count = measured["rows"]
     if count < 3:
         return labels.select("id", F.lit(0.0).alias("betweenness"))
-    links = both_ways(materialize(relabel(edges.select("src", "dst", "cost"), labels)))
+    links = with_regions(both_ways(relabel(edges.select("src", "dst", "cost"), labels)), count)
 
     # A path's credit has a standard deviation of about a half at most.
     draws = (STANDARD_ERRORS / tolerance) ** 2
@@ -75,7 +76,7 @@ def _estimates_per_source(links: DataFrame, sources: range, targets: int, count:
     draws = lanes.withColumn("draw", F.explode(F.sequence(source * targets, (source + 1) * targets - 1)))
     ends = draws.withColumns(dict.fromkeys(["target", "id"], F.col("draw") % count))
 
-    with partitioned(steps_towards_sources(links, spark.range(count), sources)) as graph:
+    with partitioned(steps_towards_sources(links, sources)) as graph:
         onward = _count_paths(graph, ends, ["lane", "target"], serves_lane())
         walked = graph.leaving(onward.select("lane", "id").distinct()).where(serves_lane())
         walked = materialize(walked.select("lane", "src", "dst", "cost"))

@@ -1,46 +1,48 @@
 """Cheapest paths from many sources at once.
 
-Each source has a *lane*: a column of costs. Lanes are grouped into *bands*, each on its own copy of the graph, which
-keeps rows narrow enough for generated code and lets a vertex send only the bands in which it has improved.
+Each source has a *lane*: a column of costs. Lanes are grouped into *bands*, which keeps rows narrow enough for
+generated code. A step crosses a whole region of the graph inside one task, so only the costs on the regions' borders
+are ever shuffled or stored, and of those only the ones that have improved are passed on.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, PartitionedEdges, own, partitioned, with_stay_edges
-from scorepath.plans.lineage import LoopState, materialize
-from scorepath.plans.sizing import PLAIN_ROW_BYTES
+from scorepath.graph.region_search import BAND, LANE_COLUMNS, border_costs, first_steps
+from scorepath.plans.lineage import LoopState, cached, materialize
+from scorepath.plans.sizing import shuffle_partitions, tasks_for_work
 
-BAND = 16
-_LANES = [f"lane_{index}" for index in range(BAND)]
+_COSTS = ", ".join(f"{name} long" for name in ("id", "band", *LANE_COLUMNS))
+_STEPS = "src long, dst long, cost long, lanes array<int>"
 
 
-def steps_towards_sources(links: DataFrame, vertices: DataFrame, sources: range) -> DataFrame:
+def steps_towards_sources(links: DataFrame, sources: range) -> DataFrame:
     """The links with which a cheapest path from ``src`` to one of the sources begins, and in ``lanes`` to which.
 
-    ``links`` run both ways between numbered vertices and have a positive integer ``cost``. A plain ``min`` merges the
-    offers ahead of the shuffle, so a hub receives one row per task.
+    ``links`` have a positive integer ``cost`` and come from :func:`scorepath.graph.regions.with_regions`. How the
+    regions are drawn does not affect the result.
     """
-    bands = math.ceil(len(sources) / BAND)
-    copies = with_stay_edges(links, vertices).fillna(0).withColumn("band", F.explode(F.lit(list(range(bands)))))
-    copies = copies.withColumns({end: F.col(end) * bands + F.col("band") for end in ("src", "dst")}).drop("band")
-    starts = links.sparkSession.range(len(sources), numPartitions=1).selectExpr(
-        f"(id + {sources.start}) * {bands} + id DIV {BAND} AS id",
-        *(f"IF(id % {BAND} = {index}, 0L, NULL) AS {lane}" for index, lane in enumerate(_LANES)),
+    spark, bands = links.sparkSession, math.ceil(len(sources) / BAND)
+    gates = links.where(F.col("border") | F.col("src").between(sources[0], sources[-1]))
+    gates = materialize(gates.select("region", F.col("src").alias("id")).distinct())
+    starts = spark.range(len(sources), numPartitions=1).selectExpr(
+        f"id + {sources.start} AS id",
+        f"id DIV {BAND} AS band",
+        *(f"IF(id % {BAND} = {index}, 0L, NULL) AS {lane}" for index, lane in enumerate(LANE_COLUMNS)),
     )
-    with partitioned(copies, load=1 + 8 * BAND // PLAIN_ROW_BYTES) as graph:
-        costs = _least_costs(graph, starts)
-        offers = graph.leaving(costs).where("NOT stay")
-        onward = offers.selectExpr("dst src", "src dst", "cost", *(f"{lane} + cost AS via_{lane}" for lane in _LANES))
-        compared = PartitionedEdges(graph.hubs.scatter(onward), graph.hubs).leaving(costs)
-        used = " + ".join(f"IF({lane} = via_{lane}, {1 << index}, 0)" for index, lane in enumerate(_LANES))
-        steps = compared.selectExpr(
-            f"src DIV {bands} AS src", f"dst DIV {bands} AS dst", "cost", f"src % {bands} AS band", f"{used} AS used"
-        )
-        per_band = (F.expr(f"bit_or(IF(band = {band}, used, 0))") for band in range(bands))
-        return materialize(steps.where("used > 0").groupBy("src", "dst", "cost").agg(F.array(*per_band).alias("lanes")))
+    with (
+        tasks_for_work(spark, links.count() * BAND),
+        cached(links.repartition(shuffle_partitions(spark), "region").sortWithinPartitions("region")) as regions,
+    ):
+
+        def enter(costs: DataFrame):
+            return regions.groupBy("region").cogroup(gates.join(costs, "id").groupBy("region"))
+
+        least = _least_costs(starts, lambda news: enter(news).applyInArrow(border_costs, _COSTS))
+        return materialize(enter(least).applyInArrow(lambda own, entries: first_steps(own, entries, bands), _STEPS))
 
 
 def serves_lane() -> Column:
@@ -48,15 +50,16 @@ def serves_lane() -> Column:
     return F.expr(f"getbit(lanes[lane DIV {BAND}], int(lane % {BAND})) = 1")
 
 
-def _least_costs(graph: PartitionedEdges, starts: DataFrame) -> DataFrame:
-    digest = F.xxhash64(*_LANES)
-    received = [*(F.expr(f"min({lane} + cost) AS {lane}") for lane in _LANES), own("digest").alias("digest")]
-    progress = {"changed": ~digest.eqNullSafe(F.col("digest")), "digest": digest}
-    costs, loop = starts.withColumns({"changed": F.lit(True), "digest": digest}), LoopState()
+def _least_costs(starts: DataFrame, cross_regions: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The final costs of the sources and of all vertices on a border."""
+    lanes = list(enumerate(LANE_COLUMNS))
+    improved = " + ".join(f"IF(min({lane}) <=> min(IF(held, {lane}, NULL)), 0, {1 << bit})" for bit, lane in lanes)
+    merged = [F.expr(f"{improved} AS improved"), *(F.min(lane).alias(lane) for lane in LANE_COLUMNS)]
+    if_improved = [f"IF(getbit(improved, {bit}) = 1, {lane}, NULL) AS {lane}" for bit, lane in lanes]
+    costs, news, loop = starts, starts, LoopState()
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            offers = graph.leaving(costs).where("stay OR changed")
-            costs = offers.groupBy(F.col("dst").alias("id")).agg(*received).withColumns(progress)
-        costs, measured = loop.checkpoint(costs, changed=F.count_if("changed"))
-        if not measured["changed"]:
+        offers = cross_regions(news).withColumn("held", F.lit(False)).union(costs.withColumn("held", F.lit(True)))
+        state, measured = loop.materialize(offers.groupBy("id", "band").agg(*merged), improved=F.max("improved"))
+        costs, news = state.drop("improved"), state.where("improved > 0").selectExpr("id", "band", *if_improved)
+        if not measured["improved"]:
             return costs

@@ -1,9 +1,12 @@
 """Decisions that depend on how large a table is."""
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorepath.plans.settings import scoped_settings
+
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 PLAIN_ROW_BYTES = 32
@@ -32,6 +35,12 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def tasks_for_work(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block whose shuffles are sized for the ``rows`` that its tasks will make, not for the few that they read."""
+    partitions = {"spark.sql.shuffle.partitions": partitions_for(spark, rows)}
+    return scoped_settings(spark, partitions | {"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a scan that is too small to have a split per core, ahead of costly work on each row.
 
