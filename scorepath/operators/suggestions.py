@@ -1,22 +1,29 @@
 """Each user's best new items, by how many users like them together with the user's own items.
 
-An item's score is a weighted sum over ranked *charts*. Every liked item has a chart of its partners. Users with very
-many items are not multiplied out into those: each is a chart of their own, weighted by the items shared with them.
+An item's score is a weighted sum over ranked *charts*. Every liked item has a chart of its partners. Where that is
+cheaper, a user with very many items is not multiplied out into those, but is a chart of their own, weighted by the
+items shared with them.
 
 The top of such a sum is found by Fagin's threshold method. Only the heads of a user's charts are read, and ever deeper
 only while something unread could still get in. So a popular item's long chart is not copied to each of its users.
+The heads also bound each score from both sides, and only items that can still win are looked up in the charts' tails.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorepath.operators.joins import lookup
 from scorepath.operators.ranking import top_k_per_group, with_position
 from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.sizing import tasks_for_work
 
 DEEPENING = 16
+# A long chart is read by many tasks, this many entries at a time.
+PAGE_SIZE = 64
+# A row keyed by two names weighs as much as this many plain ones.
+ROW_LOAD = 4
 
 
 def suggest_items(likes: DataFrame, seen: DataFrame, k: int, items_per_basket: int = 256) -> DataFrame:
@@ -26,54 +33,102 @@ def suggest_items(likes: DataFrame, seen: DataFrame, k: int, items_per_basket: i
     nothing. The score adds, over the user's likes, the users who like both that item and this one. It is exact for
     any ``items_per_basket``, and ties go to the smaller item.
     """
-    entries, readers = _charts(materialize(likes.select("user", "item").distinct()), items_per_basket)
-    charts = materialize(with_position(materialize(entries), [F.desc("points"), "item"], ["chart"], "rank"))
-    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    readers, waiting = materialize_measured(lookup(readers, materialize(lengths), "chart"))
-    seen, depth, answers = materialize(seen.select("user", "item").distinct()), 2 * k, []
+    spark, depth, answers = likes.sparkSession, 2 * k, []
+    charts, readers = _charts(materialize(likes.select("user", "item").distinct()), items_per_basket)
+    readers, waiting = materialize_measured(readers, work=_entries_within(depth))
+    seen = materialize(seen.select("user", "item").distinct())
     while not answers or waiting["rows"]:
-        best, settled = _read_to_depth(readers, charts, seen, k, depth)
-        answers.append(best.join(settled, "user", "left_semi"))
-        readers, waiting = materialize_measured(lookup(readers, settled, "user", "left_anti"))
+        with tasks_for_work(spark, ROW_LOAD * max(waiting["work"] or 0, charts.count())):
+            best, settled = _read_to_depth(readers, charts, seen, k, depth)
+            answers.append(materialize(best.join(settled, "user", "left_semi")))
         depth *= DEEPENING
+        unsettled = lookup(readers, settled, "user", "left_anti")
+        readers, waiting = materialize_measured(unsettled, work=_entries_within(depth))
     return reduce(DataFrame.unionByName, answers).select("user", "position", "item", "score")
 
 
 def _charts(likes: DataFrame, items_per_basket: int) -> tuple[DataFrame, DataFrame]:
-    """The ``points`` of each ``item`` in each ``chart``, and the ``weight`` that each ``user`` gives to a chart."""
+    """The ``points`` and ``rank`` of each ``item`` in each ``chart``, and each ``user``'s ``weight`` for it."""
     of_item, of_user = (F.expr(f"'{name} ' || string({name}) AS chart") for name in ("item", "user"))
-    one = F.lit(1).cast("long")
-    heavy_users = materialize(likes.groupBy("user").count().where(F.col("count") > items_per_basket))
+    one, size = F.lit(1).cast("long"), F.col("count")
+    sizes = materialize(likes.groupBy("user").count())
+    long_lists = materialize(lookup(likes, materialize(sizes.where(size > items_per_basket)), "user", "left_semi"))
+    # A user's own chart is read by everyone who shares an item with them, which for popular items is nearly everyone.
+    reach = lookup(long_lists, likes.groupBy("item").count(), "item").groupBy("user")
+    heavy_users = materialize(reach.agg((F.sum(size) < F.count("*") ** 2).alias("cheaper")).where("cheaper"))
+    work = sizes.join(heavy_users, "user", "left").agg(F.sum(F.when(F.col("cheaper"), size).otherwise(size * size)))
+
     baskets = lookup(likes, heavy_users, "user", "left_anti").groupBy("user").agg(F.collect_list("item").alias("items"))
     pairs = baskets.select(F.explode("items").alias("item"), "items").select("item", F.explode("items").alias("other"))
     partners = pairs.where(F.col("item") != F.col("other")).groupBy(of_item, F.col("other").alias("item")).count()
-    heavy = lookup(likes, heavy_users, "user", "left_semi").select(of_user, "item")
-
+    heavy = lookup(long_lists, heavy_users, "user", "left_semi").select(of_user, "item")
     entries = partners.union(heavy.withColumn("count", one)).toDF("chart", "item", "points")
+    with tasks_for_work(likes.sparkSession, ROW_LOAD * (work.first()[0] or 0)):
+        charts = materialize(with_position(materialize(entries), [F.desc("points"), "item"], ["chart"], "rank"))
+
     shared = lookup(likes, heavy, "item").groupBy("user", "chart").count()
-    return entries, likes.select("user", of_item, one).union(shared).toDF("user", "chart", "weight")
+    readers = likes.select("user", of_item, one).union(shared).toDF("user", "chart", "weight")
+    return charts, lookup(readers, materialize(charts.groupBy("chart").agg(F.count("*").alias("length"))), "chart")
 
 
 def _read_to_depth(
     readers: DataFrame, charts: DataFrame, seen: DataFrame, k: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each user's best among the first ``depth`` entries of their charts, and the users for whom that is final."""
-    # Looking every head up in all of a user's charts may cost more than reading those to the end.
-    thorough = F.sum("length") <= F.count("*") * F.sum(F.least("length", F.lit(depth)))
-    readers = materialize(lookup(readers, readers.groupBy("user").agg(thorough.alias("thorough")), "user"))
-    skimmers = readers.where(~F.col("thorough")).select("user", "chart", "weight")
-    candidates = lookup(skimmers, charts.where(F.col("rank") <= depth), "chart").select("user", "item").distinct()
-    skimmed = lookup(materialize(candidates.join(skimmers, "user")), charts, ["chart", "item"])
-    read = lookup(readers.where("thorough"), charts, "chart").select(*skimmed.columns).unionByName(skimmed)
-
-    gain = F.sum(F.col("weight") * F.col("points"))
-    scores = read.groupBy("user", "item").agg(gain.alias("score")).join(seen, ["user", "item"], "left_anti")
-    best = materialize(top_k_per_group(scores, ["user"], [F.desc("score"), "item"], k))
-
+    """Users' best among the first ``depth`` entries of their charts, and the users for whom that is final."""
+    upcoming = charts.where(F.col("rank") == depth + 1).selectExpr("chart", "item AS rival", "points AS next_points")
+    readers = materialize(lookup(readers, upcoming, "chart", "left").fillna(0, ["next_points"]))
+    unfinished = F.col("length") > depth
     # Whatever is unread is no better than the next entry of every chart at once.
-    upcoming = lookup(skimmers, charts.where(F.col("rank") == depth + 1), "chart")
-    bounds = upcoming.groupBy("user").agg(gain.alias("bound"), F.max("item").alias("rival"))
+    outlook = readers.groupBy("user").agg(
+        _weighted("next_points").alias("bound"),
+        F.max("rival").alias("rival"),
+        F.count_if(unfinished).alias("tails"),
+        _entries_within(depth * DEEPENING).alias("deeper"),
+    )
+    outlook = materialize(outlook)
+    partial = _head_scores(readers, charts, depth).join(seen, ["user", "item"], "left_anti")
+    contenders, needed = materialize_measured(_contenders(partial.join(outlook, "user"), k), lookups=F.sum("lookups"))
+
+    with tasks_for_work(readers.sparkSession, ROW_LOAD * max(needed["lookups"] or 0, needed["rows"], charts.count())):
+        wanted = lookup(readers.where(unfinished), contenders.where("lookups > 0"), "user")
+        wanted = materialize(wanted.select("user", "chart", "weight", "item"))
+        rest = lookup(wanted, charts.where(F.col("rank") > depth), ["chart", "item"]).groupBy("user", "item")
+        parts = contenders.drop("lookups").unionByName(rest.agg(_weighted("points").alias("score")))
+        scores = parts.repartition("user").groupBy("user", "item").agg(F.sum("score").alias("score"))
+        best = materialize(top_k_per_group(scores, ["user"], [F.desc("score"), "item"], k))
+
     last = best.where(F.col("position") == k)
     safe = (F.col("score") > F.col("bound")) | (F.col("score") == F.col("bound")) & (F.col("item") < F.col("rival"))
-    doubtful = bounds.join(last, "user", "left").where(~F.coalesce(safe, F.lit(False)))
-    return best, materialize(readers.select("user").distinct().join(doubtful, "user", "left_anti"))
+    return best, materialize(outlook.join(last, "user", "left").where((F.col("tails") == 0) | safe).select("user"))
+
+
+def _head_scores(readers: DataFrame, charts: DataFrame, depth: int) -> DataFrame:
+    """Each item's ``score`` in the heads of a user's charts, and how much of their bound those have ``covered``."""
+    pages = F.expr(f"sequence(0L, (least(length, {depth}) - 1) DIV {PAGE_SIZE})")
+    heads = charts.where(F.col("rank") <= depth).withColumn("page", F.expr(f"(rank - 1) DIV {PAGE_SIZE}"))
+    paged = readers.select("user", "chart", "weight", "next_points", F.explode(pages).alias("page"))
+    read = lookup(paged, heads, ["chart", "page"]).groupBy("user", "item")
+    return read.agg(_weighted("points").alias("score"), _weighted("next_points").alias("covered"))
+
+
+def _contenders(partial: DataFrame, k: int) -> DataFrame:
+    """The items that may still be among a user's best, with the ``lookups`` that would complete their ``score``.
+
+    Users for whom those cost more than reading deeper get no rows, and so go on to the next depth.
+    """
+    user = Window.partitionBy("user")
+    ranked = user.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unknown = F.col("bound") - F.col("covered")
+    barred = partial.withColumn("bar", F.coalesce(F.nth_value("score", max(1, k)).over(ranked), F.lit(0)))
+    close = barred.where(F.col("score") + unknown >= F.col("bar"))
+    close = close.withColumn("lookups", F.when(unknown > 0, F.col("tails")).otherwise(0))
+    affordable = close.withColumn("cost", F.sum("lookups").over(user)).where(F.col("cost") <= F.col("deeper"))
+    return affordable.select("user", "item", "score", "lookups")
+
+
+def _weighted(points: str) -> Column:
+    return F.sum(F.col("weight") * F.col(points))
+
+
+def _entries_within(depth: int) -> Column:
+    return F.sum(F.least("length", F.lit(depth)))
