@@ -5,14 +5,15 @@ Both models are tables that aggregations fill, so they grow with the cluster and
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorepath.functions.scores import Prior, smoothed_mean
 from scorepath.operators.joins import lookup
 from scorepath.operators.ranking import top_k_per_group, with_position
-from scorepath.operators.unseen import first_unseen
+from scorepath.operators.unseen import ChartHeads, first_unseen
 from scorepath.plans.lineage import materialize
+from scorepath.plans.tasks import bounded_tasks
 from scorepath.ratings.audit import HIGHEST_RATING, LOWEST_RATING
 from scorepath.ratings.model import RatingTables, genre_list
 
@@ -29,9 +30,10 @@ _EVERYTHING = "all"
 
 def split_by_time(tables: RatingTables, train_before: int) -> tuple[DataFrame, DataFrame]:
     """The facts with a valid rating from before the epoch second ``train_before``, and those from then on."""
-    facts = tables.narrow_facts().where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
-    earlier = F.col("rated_at") < train_before
-    return materialize(facts.where(earlier).drop("rated_at")), facts.where(~earlier).drop("rated_at")
+    with bounded_tasks(tables.ratings):
+        facts = tables.narrow_facts().where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
+        earlier = F.col("rated_at") < train_before
+        return materialize(facts.where(earlier).drop("rated_at")), facts.where(~earlier).drop("rated_at")
 
 
 @dataclass(frozen=True)
@@ -80,17 +82,19 @@ def personal_lists(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
     interest and appeal, so the top ``k`` are always among the first ``k`` unseen movies of the user's shelves.
     """
     liked = (F.avg("rating") >= LIKED_FROM).alias("liked")
-    seen = materialize(ratings.groupBy("user_id", "movie_id").agg(liked))
-    history = seen.drop("liked")
-    stock = materialize(_shelve(movies, seen))
-    entries = stock.select("shelf", "movie_id", "appeal")
-    charts = materialize(with_position(entries, [F.desc("appeal"), "movie_id"], ["shelf"], "rank"))
+    with bounded_tasks(ratings):
+        seen = materialize(ratings.groupBy("user_id", "movie_id").agg(liked))
+        history = seen.drop("liked")
+        stock = materialize(_shelve(movies, seen))
+        entries = stock.select("shelf", "movie_id", "appeal")
+        charts = materialize(with_position(entries, [F.desc("appeal"), "movie_id"], ["shelf"], "rank"))
 
-    readers = materialize(_promising(materialize(_interests(history, stock)), charts, k))
-    offers = first_unseen(readers, history, charts, "user_id", "shelf", k).where(_score() >= F.col("bar"))
-    scores = offers.repartition("user_id").groupBy("user_id", "movie_id").agg(F.max(_score()).alias("score"))
-    lists = top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k)
-    return lists.select("user_id", "position", "movie_id")
+        longest = history.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+        readers = materialize(_promising(_interests(history, stock), ChartHeads.of(charts, longest + k), k))
+        offers = first_unseen(readers, history, charts, "user_id", "shelf", k).where(_score() >= F.col("bar"))
+        scores = offers.groupBy("user_id", "movie_id").agg(F.max(_score()).alias("score"))
+        lists = top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k)
+        return materialize(lists.select("user_id", "position", "movie_id"))
 
 
 def _shelve(movies: DataFrame, seen: DataFrame) -> DataFrame:
@@ -112,23 +116,21 @@ def _interests(history: DataFrame, stock: DataFrame) -> DataFrame:
     """Each user's ``interest`` in the shelves they chose from, relative to the shelf of everything."""
     usual = stock.groupBy("shelf").agg((F.sum(F.col("audience") * F.col("part")) / history.count()).alias("usual"))
     evidence = F.when(F.col("shelf") == _EVERYTHING, 0.0).otherwise(F.col("part") / F.col("usual"))
-    weighed = materialize(lookup(stock, usual, "shelf").select("movie_id", "shelf", evidence.alias("evidence")))
+    shelves = F.sort_array(F.collect_list(F.struct("shelf", evidence.alias("evidence")))).alias("shelves")
+    weighed = materialize(lookup(stock, usual, "shelf").groupBy("movie_id").agg(shelves))
     interest = 1 + F.sum("evidence") / COMMON_INTEREST_WEIGHT
-    chosen = lookup(history, weighed, "movie_id").groupBy("user_id", "shelf")
+    # A movie travels to its user once, not once per shelf, and all of a user's shelves end up together.
+    gathered = lookup(history, weighed, "movie_id").select("user_id", "shelves").repartition("user_id")
+    chosen = gathered.select("user_id", F.inline("shelves")).groupBy("user_id", "shelf")
     return chosen.agg(interest.alias("interest"), F.count("*").alias("seen_at_most"))
 
 
-def _promising(readers: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+def _promising(readers: DataFrame, heads: ChartHeads, k: int) -> DataFrame:
     """The shelves whose first movie reaches the user's ``bar``: a score that ``k`` unseen movies are sure to reach."""
-    deepest = lookup(readers.withColumn("rank", F.col("seen_at_most") + k), charts, ["shelf", "rank"])
-    bars = deepest.groupBy("user_id").agg(F.max(_score()).alias("bar"))
-    return (
-        lookup(readers, materialize(charts.where(F.col("rank") == 1)), "shelf")
-        .join(bars, "user_id", "left")
-        .fillna(0.0, ["bar"])
-        .where(_score() >= F.col("bar"))
-        .select(*readers.columns, "bar")
-    )
+    deepest = heads.describe(readers.withColumn("rank", F.col("seen_at_most") + k), ["shelf", "rank"], "left")
+    bar = F.coalesce(F.max(_score()).over(Window.partitionBy("user_id")), F.lit(0.0))
+    first = ChartHeads.of(heads.entries, 1).describe(deepest.select(*readers.columns, bar.alias("bar")), "shelf")
+    return first.where(_score() >= F.col("bar")).select(*readers.columns, "bar")
 
 
 def _score() -> Column:

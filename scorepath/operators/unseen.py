@@ -1,14 +1,44 @@
 """The first entries of shared ranked charts that each of their many readers has not seen."""
 
 import math
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorepath.operators.joins import KeyProfile, lookup
+from scorepath.operators.joins import Key, KeyProfile, lookup
 from scorepath.operators.ranking import top_k_per_group
+from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.sizing import shuffle_partitions
 
 PAGE_SIZE = 64  # the ranks of a page are the bits of one long
+MAX_BROADCAST_ROWS = 250_000
+
+
+@dataclass(frozen=True)
+class ChartHeads:
+    """The first ranks of every chart. While those are ``few``, the rows that look them up stay where they are."""
+
+    entries: DataFrame
+    few: bool
+
+    @classmethod
+    def of(cls, charts: DataFrame, depth: int) -> "ChartHeads":
+        """The entries whose ``rank`` is at most ``depth``."""
+        entries, measured = materialize_measured(charts.where(F.col("rank") <= depth))
+        return cls(entries, measured["rows"] <= MAX_BROADCAST_ROWS)
+
+    def select(self, *columns: Column | str) -> "ChartHeads":
+        """The same entries with other columns."""
+        return replace(self, entries=self.entries.select(*columns))
+
+    def describe(
+        self, rows: DataFrame, on: Key, how: str = "inner", keys_like: DataFrame | KeyProfile | None = None
+    ) -> DataFrame:
+        """A :func:`lookup` of ``rows`` in the entries."""
+        if self.few:
+            return rows.join(F.broadcast(self.entries), on, how)
+        return lookup(rows, self.entries, on, how, keys_like)
 
 
 def first_unseen(
@@ -29,11 +59,14 @@ def first_unseen(
 
     The answer lies among the first ``k + seen_at_most`` ranks, so the work is proportional to the histories and not to
     the charts' lengths. Those ranks are ticked off page by page, which spreads a very long history over many tasks.
+    Of the histories, only what lies within the deepest of those ranks is shuffled.
     """
     entry = [name for name in history.columns if name != reader]
     profile = profile or KeyProfile(history, reader, entry)
-    listings = charts.select(F.col(chart).alias("listed_in"), *entry, "rank")
-    seen = lookup(lookup(history, readers, reader, keys_like=profile), listings, entry, keys_like=profile)
+    heads = ChartHeads.of(charts, k + (readers.agg(F.max("seen_at_most")).first()[0] or 0))
+    listings = heads.select(F.col(chart).alias("listed_in"), *entry, "rank")
+    listed = listings.describe(history, entry, keys_like=profile).select(reader, "rank", "listed_in")
+    seen = lookup(listed, readers, reader, keys_like=profile)
     seen = seen.where((F.col("listed_in") == F.col(chart)) & (F.col("rank") <= F.col("seen_at_most") + k))
 
     # The first free ranks lie at the very start, or close behind a rank that was seen.
@@ -49,7 +82,8 @@ def first_unseen(
     pages = notes.groupBy(*readers.columns, "page").agg(F.bit_or("ticks").alias("ticks"))
 
     room = PAGE_SIZE - F.bit_count("ticks")
-    pages = top_k_per_group(pages.where(room > 0), [reader, chart], ["page"], k)
+    pages = materialize(pages.where(room > 0)).repartition(shuffle_partitions(readers.sparkSession), reader)
+    pages = top_k_per_group(pages, [reader, chart], ["page"], k)
     pages = pages.withColumn("before", F.sum(room).over(Window.partitionBy(reader, chart).orderBy("page")) - room)
     last_slot = F.least(F.bit_count("ticks") + k, F.lit(PAGE_SIZE)) - 1
     slots = pages.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).where(F.getbit("ticks", "slot") == 0)
@@ -60,4 +94,4 @@ def first_unseen(
         (F.col("before") + free_so_far).cast("int").alias("position"),
     )
     likely = readers.select(chart, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k))).alias("rank"))
-    return lookup(free.where(F.col("position") <= k), charts, [chart, "rank"], keys_like=likely).drop("seen_at_most")
+    return heads.describe(free.where(F.col("position") <= k), [chart, "rank"], keys_like=likely).drop("seen_at_most")
