@@ -4,9 +4,10 @@ Counting shared users is a sparse matrix product whose cost grows with the squar
 without changing the answer:
 
 * Items are divided into blocks of equal work. Each block gets its users' item lists and counts their pairs in memory,
-  and only the contenders for a top place leave it. Items too popular for one block are divided by user and summed
-  afterwards. A list travels once to every block that holds one of its items, so users and items that cannot be part of
-  a pair are dropped first, and equal lists travel as one with a count.
+  and only the contenders for a top place leave it. Items too popular for one block learn their counts from their
+  partners' blocks; only their pairs with each other are divided by user and summed afterwards. A list travels once to
+  every block that holds one of its items, so it has just one small code per item, users and items that cannot be part
+  of a pair are dropped first, and equal lists travel as one with a count.
 * The heaviest users are not multiplied out at all. Each gets one bit in a mask on their items, so the heavy users that
   two items share are the bits that their masks share. Where only heavy users link two items, items with equal masks are
   interchangeable, and only the best few of each mask are compared. Masks have as many words as pay off.
@@ -26,8 +27,10 @@ from scorepath.operators.pair_counting import count_block
 from scorepath.operators.ranking import top_k_per_group, with_position
 from scorepath.plans.lineage import materialize, materialize_measured
 from scorepath.plans.sizing import partitions_for, shuffle_partitions
+from scorepath.plans.tasks import bounded_tasks
 
 WORD_BITS = 64
+MAX_BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,11 @@ def top_partners(
     ``shared`` users, divided by the geometric mean of the two audiences if ``cosine``. Ties go to the smaller
     ``other``. Returns ``item``, ``position``, ``other``, ``shared`` and ``score``.
     """
-    pairs = materialize(memberships.select("user", "item").distinct())
+    with bounded_tasks(memberships):
+        return _top_partners(materialize(memberships.select("user", "item").distinct()), k, min_shared, cosine, budget)
+
+
+def _top_partners(pairs: DataFrame, k: int, min_shared: int, cosine: bool, budget: Budget) -> DataFrame:
     audiences = pairs.groupBy("item").agg(F.count("*").alias("weight")).where(F.col("weight") >= min_shared)
     audiences, widest = materialize_measured(audiences, weight=F.max("weight"))
     everyone = _Users.of(lookup(pairs, audiences, "item", "left_semi") if min_shared > 1 else pairs, min_size=2)
@@ -103,7 +110,7 @@ class _Users:
             return 0
         histogram = self.sizes.where(F.col("size") > above).groupBy("size").count().orderBy(F.desc("size")).toArrow()
         size, users = (column.to_numpy().astype(float) for column in histogram.columns)
-        chosen, rest = np.cumsum(users), self.work - np.cumsum(users * size**2)
+        chosen, rest = np.cumsum([0, *users]), self.work - np.cumsum([0, *(users * size**2)])
         return int(chosen[np.argmin((rest + self.entries) * (1 + np.ceil(chosen / WORD_BITS)))])
 
     def with_bits(self, users: int, above: int) -> DataFrame:
@@ -143,21 +150,26 @@ class _Search:
     def strongest_pairs(self, users: _Users, items: DataFrame) -> DataFrame:
         """The contenders with how many of ``users`` they share. Masks affect the choice, but not the count."""
         keep, min_shared, slack = self.keep, self.min_shared, self.slack
-
-        def count(key: tuple[pa.Scalar], baskets: pa.Table) -> pa.Table:
-            return count_block(key[0].as_py(), baskets, keep, min_shared, slack)
-
         spark, limit = items.sparkSession, self.budget.pairs_per_block
         blocks = max(math.ceil(users.work / limit), partitions_for(spark, users.entries))
         too_popular = F.col("listed") * (users.work / max(1, users.entries)) > limit / 2
-        by_item, by_user = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("item", "user"))
-        block = F.when(too_popular, -1 - by_user).otherwise(by_item)
-        entries = lookup(users.pairs, items, "item").withColumn("block", block).drop("listed")
 
-        sent = self._send_baskets(entries, users).repartitionById(min(blocks, shuffle_partitions(spark)), "target")
-        id_type = dict(items.dtypes)["item"]
-        counts = sent.groupBy("target").applyInArrow(count, f"item {id_type}, other {id_type}, shared long")
-        return counts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+        # Items are numbered by weight, so that a code tells it. Of n pairs, under sqrt(2n) different weights can arise.
+        weighed = items if "weight" in items.columns else items.withColumn("weight", F.lit(1))
+        code = (2 * F.col("position") + too_popular.cast("int")).cast("int")
+        coded = materialize(with_position(weighed, ["weight", "item"]).withColumn("code", code))
+        weights = coded.groupBy("weight").agg(F.min("code").alias("code")).toArrow().sort_by("code")
+
+        def count(key: tuple[pa.Scalar], baskets: pa.Table) -> pa.Table:
+            return count_block(key[0].as_py(), blocks, baskets, weights, keep, min_shared, slack)
+
+        entries = lookup(users.pairs, coded.drop("listed", "weight", "position"), "item").drop("item")
+        tasks = max(min(blocks, shuffle_partitions(spark)), math.ceil(blocks / MAX_BLOCKS_PER_TASK))
+        sent = self._send_baskets(entries, users, blocks).repartitionById(tasks, "target")
+        counts = sent.groupBy("target").applyInArrow(count, "item int, other int, shared long")
+        counts = materialize(counts.groupBy("item", "other").agg(F.sum("shared").alias("shared")))
+        named = _describe_both(counts, coded.selectExpr("code AS item", "item AS name"))
+        return named.selectExpr("name AS item", "other_name AS other", "shared")
 
     def with_heavy_users(self, light_users: _Users, items: DataFrame) -> DataFrame:
         """The contenders with all the users that they share, those in their masks included."""
@@ -190,22 +202,39 @@ class _Search:
         close = lookup(masked, bars, "mask").where(strength >= F.col("bar"))
         return top_k_per_group(close, ["mask", "weight"], ["item"], self.keep).select(*masked.columns)
 
-    def _send_baskets(self, entries: DataFrame, users: _Users) -> DataFrame:
+    def _send_baskets(self, entries: DataFrame, users: _Users, blocks: int) -> DataFrame:
         """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them.
 
-        One ``user`` stands for all ``copies`` who have the same list.
+        One ``user`` stands for all ``copies`` who have the same list. A negative block gets only the popular entries.
         """
         names, limit = [name for name in entries.columns if name != "user"], self.budget.items_per_basket
-        if users.largest <= limit:
-            baskets = entries.groupBy("user").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("entries"))
+        listed = F.sort_array(F.collect_list(F.struct(*names))).alias("entries")
+        lists = {name: F.col("entries")[name] for name in names}
+        lists |= {f"popular_{name}": F.filter("entries", lambda entry: entry.code % 2 == 1)[name] for name in names}
+
+        def block_of(code: Column) -> Column:
+            by_user = -1 - F.pmod(F.hash("user"), F.lit(blocks))
+            return F.when(code % 2 == 1, by_user).otherwise(F.shiftright(code, 1) % blocks)
+
+        def whole(short: DataFrame) -> DataFrame:
+            baskets = short.groupBy("user").agg(listed)
             merged = baskets.groupBy("entries").agg(F.min("user").alias("user"), F.count("*").alias("copies"))
-            listed = merged.select("user", "copies", *(F.col("entries")[name].alias(name) for name in names))
-            return listed.withColumn("target", F.explode(F.array_distinct("block")))
-        lists = [F.lit(1).alias("copies"), *(F.collect_list(name).alias(name) for name in names)]
-        entries = materialize(lookup(entries, users.sizes.where(F.col("size") > limit), "user", "left"))
-        basket = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / limit)).alias("basket")
-        baskets = entries.groupBy("user", basket).agg(*lists).drop("basket")
-        return lookup(entries.select("user", F.col("block").alias("target")).distinct(), baskets, "user")
+            targets = F.array_distinct(F.transform("code", block_of))
+            return merged.withColumns(lists).drop("entries").withColumn("target", F.explode(targets))
+
+        if users.largest <= limit:
+            sent = whole(entries)
+        else:
+            sizes = materialize(users.sizes.where(F.col("size") > limit))
+            entries = materialize(lookup(entries, sizes, "user", "left", keys_like=users.pairs))
+            long = entries.where(F.col("size").isNotNull())
+            basket = F.pmod(F.xxhash64("code"), F.ceil(F.col("size") / limit)).alias("basket")
+            pieces = long.groupBy("user", basket).agg(F.lit(1).alias("copies"), listed).withColumns(lists)
+            targets = long.select("user", block_of(F.col("code")).alias("target")).distinct()
+            sent = lookup(targets, pieces.drop("basket", "entries"), "user")
+            sent = sent.unionByName(whole(entries.where(F.col("size").isNull())))
+        needed = (f"IF(target < 0, popular_{name}, {name}) AS {name}" for name in names)
+        return sent.selectExpr("target", "user", "copies", *needed)
 
 
 def _describe_both(counted: DataFrame, details: DataFrame) -> DataFrame:

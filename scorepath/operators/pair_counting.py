@@ -7,41 +7,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-_ENTRY_COLUMNS = ("item", "block", "mask", "weight")
-
 # Sends the functions below along with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_block(block: int, baskets: pa.Table, keep: int, min_shared: int, slack: float) -> pa.Table:
-    """The ``shared`` baskets of each ``item`` in a block and each ``other`` item.
+def count_block(
+    block: int, blocks: int, baskets: pa.Table, weights: pa.Table, keep: int, min_shared: int, slack: float
+) -> pa.Table:
+    """The ``shared`` baskets of each ``item`` in a block and each ``other`` item, both by their codes.
 
-    A negative block holds only some of its items' users and returns all its counts. Any other block knows its counts in
-    full and returns only the contenders for each item's ``keep`` best.
+    A code is twice an item's number, plus one if it is popular. Each of the ``weights`` holds from its ``code`` on.
+    A negative block pairs the popular items of some users and returns all its counts. Any other block knows its counts
+    in full and returns only the contenders for the ``keep`` best, of its own items and of the popular ones they meet.
     """
     baskets = baskets.sort_by("user")
-    entries = {name: pc.list_flatten(baskets[name]) for name in _ENTRY_COLUMNS if name in baskets.column_names}
-    names = pc.unique(entries["item"]).sort()
-    codes = pc.index_in(entries["item"], names).to_numpy().astype(np.int64)
-
-    def per_item(values: np.ndarray) -> np.ndarray:
-        return values[pc.index_in(names, entries["item"].combine_chunks()).to_numpy()]
+    entries = pc.list_flatten(baskets["code"]).combine_chunks()
+    distinct = pc.unique(entries).sort()
+    names, codes = distinct.to_numpy(), pc.index_in(entries, distinct).to_numpy().astype(np.int64)
+    popular = names % 2 == 1
+    own = popular if block < 0 else ~popular & (names // 2 % blocks == block)
 
-    lengths = pc.list_value_length(baskets["item"]).to_numpy()
+    lengths = pc.list_value_length(baskets["code"]).to_numpy()
     owners = np.repeat(pc.rank(baskets["user"], tiebreaker="dense").to_numpy().astype(np.int64), lengths)
-    copies, asking = np.repeat(baskets["copies"].to_numpy(), lengths), entries["block"].to_numpy() == block
-    item, other, shared = _count(codes, owners, copies, np.flatnonzero(asking), len(names))
+    copies = np.repeat(baskets["copies"].to_numpy(), lengths)
+    item, other, shared = _count(codes, owners, copies, np.flatnonzero(own[codes]), len(names))
     if block >= 0:
+        pairs = np.array([item, other, shared])
+        item, other, shared = np.hstack([pairs, pairs[:, popular[other]][[1, 0, 2]]])
         total = shared.copy()
-        if "mask" in entries:
-            for word in per_item(pc.list_flatten(entries["mask"]).to_numpy().reshape(len(codes), -1)).T:
+        if "mask" in baskets.column_names:
+            masks = pc.list_flatten(baskets["mask"], recursive=True).to_numpy().reshape(len(codes), -1)
+            for word in masks[pc.index_in(distinct, entries).to_numpy()].T:
                 total += np.bitwise_count((word[item] & word[other]).view(np.uint64))
-        weights = per_item(entries["weight"].to_numpy()) if "weight" in entries else np.ones(len(names))
+        weight = weights["weight"].to_numpy()[np.searchsorted(weights["code"].to_numpy(), names, "right") - 1]
         enough = np.flatnonzero(total >= min_shared)
-        strength = total[enough] / np.sqrt(weights[other[enough]])
+        strength = total[enough] / np.sqrt(weight[other[enough]])
         kept = enough[_contenders(item[enough], total[enough], strength, keep, slack)]
         item, other, shared = item[kept], other[kept], shared[kept]
-    return pa.table({"item": names.take(item), "other": names.take(other), "shared": shared})
+    return pa.table({"item": names[item], "other": names[other], "shared": np.ascontiguousarray(shared)})
 
 
 def _count(
