@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorepath.operators.joins import lookup
 from scorepath.plans.lineage import materialize
+from scorepath.plans.tasks import bounded_tasks
 from scorepath.ratings.model import RatingTables
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -29,9 +30,13 @@ def join_outcomes(tables: RatingTables) -> DataFrame:
 
 def audit_join(tables: RatingTables, dropped_path: str) -> DataFrame:
     """Write the dropped ratings with their outcome, and count rows, repeats and doubtful ratings per outcome."""
-    outcomes = materialize(join_outcomes(tables))
-    outcomes.where(F.col("outcome") != "joined").write.parquet(dropped_path)
+    with bounded_tasks(tables.ratings):
+        outcomes = materialize(join_outcomes(tables))
+        outcomes.where(F.col("outcome") != "joined").write.parquet(dropped_path)
+        return materialize(_count_outcomes(outcomes))
 
+
+def _count_outcomes(outcomes: DataFrame) -> DataFrame:
     rating, copies = F.col("rating"), F.col("count")
     per_row = outcomes.groupBy("outcome", "user_id", "movie_id", "rating", "rated_at").count()
     per_pair = per_row.groupBy("outcome", "user_id", "movie_id").agg(
