@@ -27,6 +27,11 @@ def bounded_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
     return scoped_settings(spark, split_limits(spark) | partitions)
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether ``df`` is so small that its tasks are within the bound under any settings."""
+    return _scanned_bytes(df) <= COMPRESSED_BYTES_PER_TASK
+
+
 def _scanned_bytes(df: DataFrame) -> int:
     """The size of the sources of ``df``, as far as it is known. Unlike the estimate for ``df``, no join inflates it."""
     unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorepath.plans.lineage import materialize, materialize_measured
+from scorepath.plans.tasks import bounded_tasks
 from scorepath.ratings.files import (
     FILE_SCHEMAS,
     MOVIES_FILE,
@@ -64,15 +65,18 @@ class _DeliveryTarget(ABC):
     def initialize(self, rows: DataFrame) -> None:
         """Fill a new table with the ``rows`` that count. A table that already exists is left alone."""
         if not self.current.has_version(0):
-            self.current.upsert(self._one_per_key(rows).withColumn("action", F.lit("inserted")), version=0)
+            with bounded_tasks(rows):
+                self.current.upsert(self._one_per_key(rows).withColumn("action", F.lit("inserted")), version=0)
 
     def take(self, lines: DataFrame) -> DataFrame:
         """Merge ``line_id`` and ``line`` rows, unless that delivery is already in, and return its good rows."""
         delivery, accepted = self.quarantine.sift(lines, self.file_name)
         receipt = f"{self.current.path}/deliveries/{delivery}"
         if not filesystem.exists(lines.sparkSession, receipt):
-            delivered = materialize(self._one_per_key(accepted))
-            self.current.upsert(self._changes(delivered, self.current.rows_for(delivered)), self.current.next_version())
+            with bounded_tasks(accepted, self.current.read()):
+                delivered = materialize(self._one_per_key(accepted))
+                changes = self._changes(delivered, self.current.rows_for(delivered))
+                self.current.upsert(changes, self.current.next_version())
             filesystem.publish(lines.sparkSession, receipt, b"")
         return accepted
 

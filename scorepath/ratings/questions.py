@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from scorepath.plans.lineage import materialize
+from scorepath.plans.tasks import bounded_tasks, fits_one_task
 from scorepath.ratings.model import RatingTables, has_genre
 from scorepath.ratings.rankings import best_genres, best_movies, with_scores, worst_movies
 from scorepath.ratings.recommendations import first_movies_above, user_mean
@@ -14,10 +16,18 @@ def answer(
 ) -> DataFrame:
     """The first ``k`` rows, or all for ``None``, that answer one of the ``QUESTIONS``.
 
-    Those within a genre need a ``genre``, and ``recommended`` needs a ``user_id``.
+    Those within a genre need a ``genre``, and ``recommended`` needs a ``user_id``. Over many ratings the answer is
+    computed at once, in tasks of bounded size.
     """
     if question not in QUESTIONS:
         raise ValueError(f"The question {question!r} is none of {', '.join(QUESTIONS)}.")
+    if fits_one_task(tables.ratings):
+        return _answer(tables, question, genre, user_id, k)
+    with bounded_tasks(tables.ratings):
+        return materialize(_answer(tables, question, genre, user_id, k)).orderBy("position")
+
+
+def _answer(tables: RatingTables, question: str, genre: str | None, user_id: int | None, k: int | None) -> DataFrame:
     if question == "best_genres":
         return best_genres(tables.movie_totals(), k)
     if question == "recommended":
