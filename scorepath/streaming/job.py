@@ -1,7 +1,8 @@
 """Starting a streaming job, and adding up batches exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorepath.plans.lineage import materialize, temporary_scratch
 from scorepath.plans.settings import scoped_settings
+from scorepath.plans.tasks import bounded_tasks, split_limits
 from scorepath.sources.versioned import KeyedTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -54,14 +56,24 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        query = self.start(availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        spark = self.stream.sparkSession
+        # A backlog may be large, and its files are split by the settings of the session that opened the stream.
+        with scoped_settings(spark, split_limits(spark)):
+            query = self.start(availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.result()
 
 
+@contextmanager
+def sized_for(batch: DataFrame, *tables: KeyedTable) -> Iterator[list[KeyedTable]]:
+    """Bound the tasks of a batch, and open ``tables`` in its session, to which those bounds apply."""
+    with bounded_tasks(batch):
+        yield [replace(table, spark=batch.sparkSession) for table in tables]
+
+
 def added_to_stored(table: KeyedTable, counts: DataFrame) -> DataFrame:
     """A batch's ``counts`` plus what ``table`` holds under the same keys and column names."""
     if not table.has_version(0):

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from scorepath.functions.times import day_of_epoch_seconds, week_start
 from scorepath.operators.ranking import top_k_per_group
+from scorepath.plans.tasks import bounded_tasks
 from scorepath.ratings.model import RatingTables, tally, tally_mean
 from scorepath.ratings.rankings import SCORE_COLUMNS, with_scores
 from scorepath.sources.versioned import KeyedTable
-from scorepath.streaming.job import StreamJob, added_to_stored
+from scorepath.streaming.job import StreamJob, added_to_stored, sized_for
 
 _TALLY = "facts bigint, rated bigint, rating_sum bigint"
 _SCORES = f"movie_id bigint, title string, num_reviews bigint, avg_rating double, bayesian_avg double, {_TALLY}"
@@ -21,9 +22,10 @@ def movie_scores(ratings: DataFrame, movies: DataFrame, users: DataFrame, folder
     scores = KeyedTable(ratings.sparkSession, f"{folder}/scores", _SCORES, ["movie_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tallies = RatingTables(movies, users, batch).ratings_of_known_users().groupBy("movie_id").agg(*tally())
-        totals = added_to_stored(scores, tallies).join(movies.select("movie_id", "title"), "movie_id")
-        scores.upsert(with_scores(totals), batch_id)
+        with sized_for(batch, scores) as (stored,):
+            tallies = RatingTables(movies, users, batch).ratings_of_known_users().groupBy("movie_id").agg(*tally())
+            totals = added_to_stored(stored, tallies).join(movies.select("movie_id", "title"), "movie_id")
+            stored.upsert(with_scores(totals), batch_id)
 
     return StreamJob(ratings.drop("rated_at"), folder, store, lambda: scores.read().select(*SCORE_COLUMNS))
 
@@ -35,14 +37,18 @@ def weekly_charts(ratings: DataFrame, movies: DataFrame, users: DataFrame, folde
     charts = KeyedTable(spark, f"{folder}/charts", _CHARTS, ["week_start", "position"], week)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        dated = RatingTables(movies, users, batch).ratings_of_known_users()
-        tallies = dated.groupBy(*weekly.keys).agg(*tally()).join(movies, "movie_id", "left_semi")
-        weekly.upsert(added_to_stored(weekly, tallies), batch_id)
-
-        totals = weekly.read(weekly.parts(written_by=batch_id))
+        with sized_for(batch, weekly) as (stored,):
+            dated = RatingTables(movies, users, batch).ratings_of_known_users()
+            tallies = dated.groupBy(*stored.keys).agg(*tally()).join(movies, "movie_id", "left_semi")
+            summed = added_to_stored(stored, tallies)
+            with bounded_tasks(summed):
+                stored.upsert(summed, batch_id)
+
+        totals = stored.read(stored.parts(written_by=batch_id))
         revised = top_k_per_group(totals, ["week_start"], [F.desc("facts"), "movie_id"], k)
         counts = F.col("facts").alias("num_ratings"), tally_mean().alias("avg_rating")
-        charts.upsert(revised.select(*charts.keys, "movie_id", *counts), batch_id)
+        with bounded_tasks(totals):
+            charts.upsert(revised.select(*charts.keys, "movie_id", *counts), batch_id)
 
     dated_ratings = ratings.withColumn("week_start", week_start(day_of_epoch_seconds(F.col("rated_at"))))
     return StreamJob(dated_ratings.dropna(subset=["week_start"]).drop("rated_at"), folder, store, charts.read)
