@@ -1,12 +1,24 @@
 """Harmonic closeness from HyperLogLog sketches (Boldi and Vigna's HyperBall)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, own, partitioned, with_stay_edges
-from scorepath.plans.lineage import LoopState
+from scorepath.graph.circles import place_in_parts
+from scorepath.graph.edges import describe_ends
+from scorepath.graph.propagation import STEPS_PER_CHECKPOINT, fixed_shuffles, own, partitioned, with_stay_edges
+from scorepath.plans.lineage import LoopState, cached, materialize
+from scorepath.plans.parcels import repartition_compressed
 from scorepath.plans.settings import scoped_settings
-from scorepath.plans.sizing import MAX_ROWS_PER_TASK, PLAIN_ROW_BYTES
+from scorepath.plans.sizing import MAX_ROWS_PER_TASK, PLAIN_ROW_BYTES, partitions_for
+
+# Circles land in tasks by hash, and many small ones even out better than a few large ones.
+CIRCLES_PER_TASK = 4
+
+# From a state to the messages of one step, grouped by the ``id`` that receives them.
+Delivery = Callable[[DataFrame], GroupedData]
 
 
 def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: int = 10) -> DataFrame:
@@ -15,6 +27,8 @@ def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: in
     After ``d`` steps a vertex holds a sketch of everything within ``d`` edges, so the growth of its estimate is the
     number of vertices at that distance. The search ends when no sketch changes. The default precision has a standard
     error of about 3%, and small neighbourhoods are counted exactly.
+
+    A graph whose sketches outgrow one task is first laid out by circles, so that most sketches are never shuffled.
     """
     received = [
         F.hll_union_agg("sketch").alias("sketch"),
@@ -35,18 +49,65 @@ def harmonic_closeness(vertices: DataFrame, edges: DataFrame, precision_bits: in
     # A sketch weighs as much as many plain rows. Tasks are sized for that, so they can merge sketches without sorting.
     load = max(1, 2**precision_bits // PLAIN_ROW_BYTES)
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": MAX_ROWS_PER_TASK // load}
-    links = with_stay_edges(edges.select("src", "dst"), vertices)
-    with partitioned(links, load=load) as graph, scoped_settings(edges.sparkSession, in_memory):
+    edges = edges.select("src", "dst")
+    layout, steps = (_by_circle, 1) if edges.count() * load > MAX_ROWS_PER_TASK else (_by_sender, STEPS_PER_CHECKPOINT)
+    with layout(state, vertices, edges, load) as (state, deliver), scoped_settings(edges.sparkSession, in_memory):
         while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                messages = graph.leaving(state).where(F.col("stay") | F.col("grew"))
-                merged = messages.groupBy(F.col("dst").alias("id")).agg(*received)
-                state = merged.withColumn("reached", reached).withColumns(grown)
+            for _ in range(steps):
+                state = deliver(state).agg(*received).withColumn("reached", reached).withColumns(grown)
             state, measured = loop.checkpoint(state, growing=F.count_if("grew"))
             if not measured["growing"]:
                 return state.select("id", "closeness")
 
 
+@contextmanager
+def _by_sender(
+    start: DataFrame, vertices: DataFrame, edges: DataFrame, load: int
+) -> Iterator[tuple[DataFrame, Delivery]]:
+    """The first state, and a delivery that shuffles all sketches."""
+    with partitioned(with_stay_edges(edges, vertices), load=load) as graph:
+        yield start, lambda state: graph.leaving(state).where("stay OR grew").groupBy(F.col("dst").alias("id"))
+
+
+@contextmanager
+def _by_circle(
+    start: DataFrame, vertices: DataFrame, edges: DataFrame, load: int
+) -> Iterator[tuple[DataFrame, Delivery]]:
+    """The first state, and a delivery in which every vertex stays in its ``part``. It reads the state several times.
+
+    Sketches for another part are merged into one per receiver and compressed. The edges of a vertex that fans out
+    would overload its part, so they are split over tasks of their own.
+    """
+    spark, links = edges.sparkSession, with_stay_edges(edges, vertices)
+    parts = partitions_for(spark, links.count() * load)
+    places = place_in_parts(vertices, edges, parts, max(1, MAX_ROWS_PER_TASK // load // CIRCLES_PER_TASK))
+    links = materialize(describe_ends(links, places).drop("dst_fans_out").withColumnRenamed("src_part", "part"))
+    in_fan, is_local = F.col("src_fans_out") & ~F.col("stay"), F.col("part") == F.col("dst_part")
+    fans, receiver = links.where(in_fan).drop("part"), [F.col("dst_part").alias("part"), "dst"]
+    settings = fixed_shuffles(parts) | {"spark.sql.requireAllClusterKeysForCoPartition": False}
+
+    with (
+        nullcontext() if fans.isEmpty() else partitioned(fans, load=load) as fanned,
+        scoped_settings(spark, settings),
+        cached(links.where(~in_fan).repartition("part")) as placed,
+    ):
+
+        def deliver(state: DataFrame) -> GroupedData:
+            senders = state.withColumnRenamed("id", "src").hint("shuffle_hash")
+            sent = placed.join(senders, ["part", "src"])
+            leaving = sent.where(~is_local & F.col("grew")).groupBy("part", "dst_part", "dst")
+            leaving = leaving.agg(F.hll_union_agg("sketch").alias("sketch")).select(*receiver, "sketch")
+            arriving = repartition_compressed(leaving, "part")
+            if fanned:
+                fanning = places.where("fans_out").repartition("part").hint("shuffle_hash")
+                from_fans = fanned.leaving(state.where("grew").join(fanning, ["part", "id"], "left_semi"))
+                arriving = arriving.union(repartition_compressed(from_fans.select(*receiver, "sketch"), "part"))
+            messages = sent.where(is_local).where("stay OR grew").unionByName(arriving, allowMissingColumns=True)
+            return messages.groupBy("part", F.col("dst").alias("id"))
+
+        yield start.join(places.select("id", "part"), "id").repartition("part"), deliver
+
+
 def _content(sketch: Column, registers: int) -> Column:
     """A number that changes when the sketch learns something, and not when the same content is merged in another order.
 

@@ -38,16 +38,20 @@ def partitioned(edges: DataFrame, keys: Sequence[str] = ("src",), load: int = 1)
     """
     spark = edges.sparkSession
     stored, measured = materialize_measured(edges)
-    settings = {
-        "spark.sql.shuffle.partitions": partitions_for(spark, measured["rows"] * load),
+    with scoped_settings(spark, fixed_shuffles(partitions_for(spark, measured["rows"] * load))):
+        hubs = HotKeys.find(stored, keys)
+        with cached(hubs.scatter(stored).repartition(*hubs.join_columns)) as table:
+            yield PartitionedEdges(table, hubs)
+
+
+def fixed_shuffles(partitions: int) -> dict[str, int | bool]:
+    """Settings under which every shuffle of a loop has the same ``partitions``."""
+    return {
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": False,
         # Lets all steps share one compiled class.
         "spark.sql.codegen.useIdInClassName": False,
     }
-    with scoped_settings(spark, settings):
-        hubs = HotKeys.find(stored, keys)
-        with cached(hubs.scatter(stored).repartition(*hubs.join_columns)) as table:
-            yield PartitionedEdges(table, hubs)
 
 
 def with_stay_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
