ratings_store_refresh: add up the stored ratings once

Symptom: Two questions asked of a ratings store read and shuffled all of its ratings four times.
Evidence: With 4.0 million ratings the job read 35,270,432 rows in 109 stages and shuffled 688 MB. Each question merged the deliveries into the stored ratings twice: 4.9 million rows to look for hot keys, then 5.5 million for the same movie totals.
Fix: store.tables(share_totals=True) keeps the movie totals of the first question for those that follow. Hot keys are looked for in one hash bucket of the store, where they have the same share.
Effect: at 1 GB of input CPU 1204 -> 1005 s, shuffle 4.52 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 517 -> 517 MB; at 6 GB of input CPU 5415 -> 3950 s, shuffle 44.84 -> 27.39 GB, spill 0.00 -> 0.00 GB, read 24.71 -> 16.32 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1067 -> 904 s, shuffle 3.66 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 517 -> 517 MB.

@@ -1,13 +1,42 @@
 """One folder of movies, users and ratings that loads, merges and questions share."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorepath.ratings.files import LoadedFiles, delivered_files, read_delivered_lines
+from scorepath.operators.joins import KeyProfile
+from scorepath.plans.lineage import materialize
+from scorepath.plans.tasks import bounded_tasks
+from scorepath.ratings.files import RATINGS_FILE, LoadedFiles, delivered_files, read_delivered_lines
 from scorepath.ratings.merging import Catalogue, CurrentRatings, Quarantine, Users
 from scorepath.ratings.model import RatingTables
 from scorepath.sources import filesystem
 
 
+@dataclass(frozen=True, kw_only=True)
+class _StoredTables(RatingTables):
+    """A store's tables. Every pass over its ratings merges all deliveries anew, so there are as few as possible.
+
+    ``keys_like`` is a cheaper table with the same hot keys. A selection of movies or users gets totals of its own.
+    """
+
+    keys_like: DataFrame
+    share_totals: bool
+
+    @cached_property
+    def profile(self) -> KeyProfile:
+        return KeyProfile(self.keys_like, "movie_id", "user_id")
+
+    def movie_totals(self, user_id: int | None = None) -> DataFrame:
+        return self._shared_totals if self.share_totals and user_id is None else super().movie_totals(user_id)
+
+    @cached_property
+    def _shared_totals(self) -> DataFrame:
+        with bounded_tasks(self.ratings):
+            return materialize(super().movie_totals())
+
+
 class RatingStore:
     """The current movies, users and ratings in ``folder``, and the ``quarantine`` of all lines that were rejected.
 
@@ -42,16 +71,22 @@ class RatingStore:
         self._adopt_loaded_tables()
         return self._targets[kind].merge(read_delivered_lines(self._spark, path, encoding=encoding, labelled=False))
 
-    def tables(self) -> RatingTables:
-        """What the store holds now. Until the first merge, loaded tables count line by line, as they were delivered."""
+    def tables(self, *, share_totals: bool = False) -> RatingTables:
+        """What the store holds now. Until the first merge, loaded tables count line by line, as they were delivered.
+
+        With ``share_totals``, the first question leaves each movie's totals in a scratch table for those that follow.
+        """
         begun = [target.current.has_version(0) for target in self._targets.values()]
         if not all(begun) and self._has_loaded_tables():
             loaded = LoadedFiles.read(self._spark, self._folder).tables()
             unnumbered = (rows.drop("line_id") for rows in (loaded.movies, loaded.users, loaded.ratings))
-            return RatingTables(*unnumbered, unique_ids=False)
+            return _StoredTables(*unnumbered, unique_ids=False, keys_like=loaded.ratings, share_totals=share_totals)
         if not any(begun):
             raise ValueError(f"Nothing has been loaded or merged into {self._folder}.")
-        return RatingTables(*(target.current.read().drop("action") for target in self._targets.values()))
+        current = (target.current.read().drop("action") for target in self._targets.values())
+        # Ratings are bucketed by a hash of user and movie together, so a hot user or movie is as hot in any one bucket.
+        ratings = self._targets[RATINGS_FILE].current
+        return _StoredTables(*current, keys_like=ratings.read(ratings.parts()[:1]), share_totals=share_totals)
 
     def _adopt_loaded_tables(self) -> None:
         if self._has_loaded_tables():

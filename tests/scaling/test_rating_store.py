@@ -1,10 +1,12 @@
-"""The store's loads, merges and questions get more tasks as it grows."""
+"""The store's loads, merges and questions get more tasks as it grows, and its questions read it once."""
 
 from scorepath.ratings.model import RatingTables
-from scorepath.ratings.questions import answer
+from scorepath.ratings.questions import QUESTIONS, answer
 from scorepath.ratings.store import RatingStore
+from scorepath.sources import schemas
 from tests.scaling.conftest import RATINGS
 from tests.scaling.usage import measured
+from tests.support import assert_same_rows, rows_of
 
 
 def test_no_task_handles_most_of_the_store(spark, many_ratings, outgrown_session, tmp_path):
@@ -16,3 +18,45 @@ def test_no_task_handles_most_of_the_store(spark, many_ratings, outgrown_session
         store.merge(f"{tmp_path}/delivery")
         assert answer(store.tables(), "best_movies").first().movie_id == 7
     assert usage.most_rows_in_a_task < RATINGS / 2
+
+
+def test_questions_share_one_pass_over_the_ratings(spark, many_ratings, without_broadcasts, tmp_path):
+    store = RatingStore(spark, str(tmp_path))
+    store.initialize(RatingTables.read(spark, many_ratings))
+    with measured(spark) as usage:
+        tables = store.tables(share_totals=True)
+        for question in ("best_movies", "worst_movies", "best_genres"):
+            assert len(answer(tables, question).collect()) == 10
+    assert usage.scanned_rows < 1.5 * RATINGS
+
+
+def test_hot_users_and_movies_of_a_store_are_split(spark, salting_small_tables, tmp_path):
+    ratings = spark.range(10_000).selectExpr(
+        "IF(id % 5 = 0, -1, id) user_id", "IF(id % 5 = 1, -1, id) movie_id", "3 rating", "id rated_at"
+    )
+    movies, users = (spark.createDataFrame([], schema) for schema in (schemas.MOVIES, schemas.USERS))
+    store = RatingStore(spark, str(tmp_path))
+    store.initialize(RatingTables(movies, users, ratings))
+    profile = store.tables().profile
+    for key in ("user_id", "movie_id"):
+        assert rows_of(ratings.where(profile.hot(key).is_hot).select(key).distinct()) == [(-1,)]
+
+
+def test_shared_totals_keep_the_answers_on_nulls_and_repeated_ids(spark, tmp_path):
+    # All rows and the delivered lines, the broken one included, are made up for the test.
+    movies = [(1, "One", "A|A|"), (2, None, "B"), (2, None, "B"), (3, "Three", None), (None, "No id", "A")]
+    users = [(user, None, None, None, None) for user in (1, 2, 2, None)]
+    ratings = [(1, 1, 5, 1), (1, 1, 5, 1), (2, 1, None, 1), (1, 2, 2, None), (2, 3, None, 1), (None, 1, 1, 1)]
+    rows = map(spark.createDataFrame, (movies, users, ratings), (schemas.MOVIES, schemas.USERS, schemas.RATINGS))
+    store = RatingStore(spark, f"{tmp_path}/store")
+    store.initialize(RatingTables(*rows))
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery/ratings.dat").write_text("1::2::4::9\n7::1::1::9\n::1::1::9\n")
+    store.merge(f"{tmp_path}/delivery")
+    shared = store.tables(share_totals=True)
+    plain = RatingTables(shared.movies, shared.users, shared.ratings)
+    assert_same_rows(answer(shared, "best_genres"), [("", 1, 2, 5.0), ("A", 2, 4, 5.0), ("B", 3, 2, 4.0)])
+    for question in QUESTIONS:
+        expected = rows_of(answer(plain, question, genre="B", user_id=1))
+        assert expected
+        assert_same_rows(answer(shared, question, genre="B", user_id=1), expected)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_rows_in_a_task: int = 0
@@ -37,6 +38,7 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
         for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+            usage.scanned_rows += task["Input Metrics"]["Records Read"]
             usage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             usage.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             rows = task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
