@@ -14,7 +14,7 @@ without changing the answer:
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,24 +51,31 @@ def top_partners(
     ``other``. Returns ``item``, ``position``, ``other``, ``shared`` and ``score``.
     """
     with bounded_tasks(memberships):
-        return _top_partners(materialize(memberships.select("user", "item").distinct()), k, min_shared, cosine, budget)
+        pairs, seen = materialize_measured(memberships.select("user", "item").distinct())
+        return _top_partners(pairs, seen["rows"], k, min_shared, cosine, budget)
 
 
-def _top_partners(pairs: DataFrame, k: int, min_shared: int, cosine: bool, budget: Budget) -> DataFrame:
+def _top_partners(pairs: DataFrame, rows: int, k: int, min_shared: int, cosine: bool, budget: Budget) -> DataFrame:
     audiences = pairs.groupBy("item").agg(F.count("*").alias("weight")).where(F.col("weight") >= min_shared)
-    audiences, widest = materialize_measured(audiences, weight=F.max("weight"))
-    everyone = _Users.of(lookup(pairs, audiences, "item", "left_semi") if min_shared > 1 else pairs, min_size=2)
+    audiences, weights = materialize_measured(audiences, largest=F.max("weight"), total=F.sum("weight"))
+    if _worth_a_join(kept := weights["total"] or 0, rows):
+        pairs, rows = lookup(pairs, audiences, "item", "left_semi"), kept
+    everyone = _Users.of(pairs, min_size=2)
+    if _worth_a_join(everyone.entries, rows):
+        everyone = replace(everyone, pairs=materialize(lookup(pairs, everyone.sizes, "user", "left_semi")))
     # Scores this close, before the division by the item's own weight, may tie once rounded.
-    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(widest["weight"] or 0)
+    slack = 2 * 10**-SCORE_DECIMALS * math.sqrt(weights["largest"] or 0)
     search = _Search(k + 1, min_shared, slack, budget)
 
     def described(items: DataFrame) -> DataFrame:
-        return materialize(items.join(audiences, "item") if cosine else items)
+        how = "inner" if cosine else "left_semi"
+        return materialize(items.join(audiences, "item", how) if cosine or min_shared > 1 else items)
 
     if heavy := everyone.worth_a_bit(above=budget.items_per_basket):
         marked = everyone.with_bits(heavy, above=budget.items_per_basket)
         items = described(_masks(marked, math.ceil(heavy / WORD_BITS)))
-        counted = search.with_heavy_users(_Users.of(marked.where(F.col("bit").isNull()).drop("bit")), items)
+        light_users = _Users.of(marked.where(F.col("bit").isNull()).drop("bit"), min_size=2)
+        counted = search.with_heavy_users(light_users, items)
     else:
         items = described(everyone.pairs.groupBy("item").agg(F.count("*").alias("listed")))
         counted = search.strongest_pairs(everyone, items)
@@ -76,18 +83,31 @@ def _top_partners(pairs: DataFrame, k: int, min_shared: int, cosine: bool, budge
     counted = counted.where((F.col("item") != F.col("other")) & (F.col("shared") >= min_shared))
     score = F.col("shared").cast("double")
     if cosine:
-        counted = _describe_both(materialize(counted), items.select("item", "weight"))
+        if "weight" not in counted.columns:
+            counted = _describe_both(materialize(counted), items.select("item", "weight"))
         score = score / F.sqrt(F.col("weight").cast("double") * F.col("other_weight"))
     ranked = top_k_per_group(counted.withColumn("score", score), ["item"], [comparable(score).desc(), "other"], k)
     return ranked.select("item", "position", "other", "shared", "score")
 
 
+def _worth_a_join(kept: int, rows: int) -> bool:
+    """Whether to drop the useless ones of so many ``rows`` early. Otherwise they drop out as the lists are made.
+
+    The join shuffles all rows once, and spares the useless ones two shuffles.
+    """
+    return 2 * kept < rows
+
+
 @dataclass(frozen=True)
 class _Users:
-    """Distinct ``pairs`` of user and item, each user's number of items (``sizes``), and what those amount to."""
+    """Distinct ``pairs`` of user and item, each user's number of items (``sizes``), and what those amount to.
+
+    Only users with at least ``min_size`` items count, though ``pairs`` may hold others.
+    """
 
     pairs: DataFrame
     sizes: DataFrame
+    min_size: int
     largest: int
     entries: int
     work: float
@@ -97,9 +117,7 @@ class _Users:
         size = F.col("size")
         sizes = pairs.groupBy("user").agg(F.count("*").alias("size")).where(size >= min_size)
         sizes, sums = materialize_measured(sizes, largest=F.max(size), entries=F.sum(size), work=F.sum(size**2))
-        if min_size > 1:
-            pairs = materialize(lookup(pairs, sizes, "user", "left_semi"))
-        return cls(pairs, sizes, *(sums[name] or 0 for name in ("largest", "entries", "work")))
+        return cls(pairs, sizes, min_size, *(sums[name] or 0 for name in ("largest", "entries", "work")))
 
     def worth_a_bit(self, above: int) -> int:
         """How many of the heaviest users, each with more items than ``above``, are cheaper as bits.
@@ -148,7 +166,7 @@ class _Search:
     budget: Budget
 
     def strongest_pairs(self, users: _Users, items: DataFrame) -> DataFrame:
-        """The contenders with how many of ``users`` they share. Masks affect the choice, but not the count."""
+        """The contenders, their weights and how many of ``users`` they share. Masks affect only the choice."""
         keep, min_shared, slack = self.keep, self.min_shared, self.slack
         spark, limit = items.sparkSession, self.budget.pairs_per_block
         blocks = max(math.ceil(users.work / limit), partitions_for(spark, users.entries))
@@ -168,12 +186,12 @@ class _Search:
         sent = self._send_baskets(entries, users, blocks).repartitionById(tasks, "target")
         counts = sent.groupBy("target").applyInArrow(count, "item int, other int, shared long")
         counts = materialize(counts.groupBy("item", "other").agg(F.sum("shared").alias("shared")))
-        named = _describe_both(counts, coded.selectExpr("code AS item", "item AS name"))
-        return named.selectExpr("name AS item", "other_name AS other", "shared")
+        named = _describe_both(counts, coded.selectExpr("code AS item", "item AS name", "weight"))
+        return named.selectExpr("name AS item", "other_name AS other", "shared", "weight", "other_weight")
 
     def with_heavy_users(self, light_users: _Users, items: DataFrame) -> DataFrame:
         """The contenders with all the users that they share, those in their masks included."""
-        light = materialize(self.strongest_pairs(light_users, items))
+        light = materialize(self.strongest_pairs(light_users, items).select("item", "other", "shared"))
         in_masks = _bits_in(F.zip_with("mask", "other_mask", lambda own, other: own.bitwiseAND(other)))
         completed = _describe_both(light, items.select("item", "mask"))
         completed = completed.select("item", "other", (F.col("shared") + in_masks).alias("shared"))
@@ -188,7 +206,7 @@ class _Search:
         every_bit = f"sequence(0, size(mask) * {WORD_BITS} - 1)"
         set_bits = F.expr(f"filter({every_bit}, bit -> getbit(mask[bit DIV {WORD_BITS}], bit % {WORD_BITS}) = 1)")
         heavy_users = _Users.of(leaders.select(F.explode(set_bits).alias("user"), "item"))
-        found = self.strongest_pairs(heavy_users, leaders.drop("mask"))
+        found = self.strongest_pairs(heavy_users, leaders.drop("mask")).select("item", "other", "shared")
         per_mask = found.join(leaders.groupBy("mask").agg(F.min("item").alias("item")), "item").drop("item")
         return lookup(masked, materialize(per_mask), "mask").select("item", "other", "shared")
 
@@ -205,22 +223,27 @@ class _Search:
     def _send_baskets(self, entries: DataFrame, users: _Users, blocks: int) -> DataFrame:
         """Each user's entries as lists of bounded length, once for every ``target`` block that has one of them.
 
-        One ``user`` stands for all ``copies`` who have the same list. A negative block gets only the popular entries.
+        A whole list stands for all its ``copies``. Only the pieces of a longer one name their ``user``, who links them.
+        A negative block gets only the popular entries.
         """
         names, limit = [name for name in entries.columns if name != "user"], self.budget.items_per_basket
-        listed = F.sort_array(F.collect_list(F.struct(*names))).alias("entries")
-        lists = {name: F.col("entries")[name] for name in names}
-        lists |= {f"popular_{name}": F.filter("entries", lambda entry: entry.code % 2 == 1)[name] for name in names}
+        # A struct takes six times the room of a bare code, so it is used only to keep a mask with its code.
+        bare = names == ["code"]
+        listed = F.sort_array(F.collect_list("code" if bare else F.struct(*names))).alias("entries")
+        every, popular = F.col("entries"), F.filter("entries", lambda entry: (entry if bare else entry.code) % 2 == 1)
+        lists = {name: every if bare else every[name] for name in names}
+        lists |= {f"popular_{name}": popular if bare else popular[name] for name in names}
 
         def block_of(code: Column) -> Column:
             by_user = -1 - F.pmod(F.hash("user"), F.lit(blocks))
             return F.when(code % 2 == 1, by_user).otherwise(F.shiftright(code, 1) % blocks)
 
         def whole(short: DataFrame) -> DataFrame:
-            baskets = short.groupBy("user").agg(listed)
+            baskets = short.groupBy("user").agg(listed).where(F.size("entries") >= users.min_size)
             merged = baskets.groupBy("entries").agg(F.min("user").alias("user"), F.count("*").alias("copies"))
             targets = F.array_distinct(F.transform("code", block_of))
-            return merged.withColumns(lists).drop("entries").withColumn("target", F.explode(targets))
+            addressed = merged.withColumns(lists).drop("entries").withColumn("target", F.explode(targets))
+            return addressed.withColumn("user", F.lit(None).cast(short.schema["user"].dataType))
 
         if users.largest <= limit:
             sent = whole(entries)

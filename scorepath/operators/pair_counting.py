@@ -28,7 +28,9 @@ def count_block(
     own = popular if block < 0 else ~popular & (names // 2 % blocks == block)
 
     lengths = pc.list_value_length(baskets["code"]).to_numpy()
-    owners = np.repeat(pc.rank(baskets["user"], tiebreaker="dense").to_numpy().astype(np.int64), lengths)
+    # Whole lists name no user and sort last. Each has an owner of its own.
+    unnamed = np.cumsum(baskets["user"].is_null().to_numpy())
+    owners = np.repeat(pc.rank(baskets["user"], tiebreaker="dense").to_numpy().astype(np.int64) + unnamed, lengths)
     copies = np.repeat(baskets["copies"].to_numpy(), lengths)
     item, other, shared = _count(codes, owners, copies, np.flatnonzero(own[codes]), len(names))
     if block >= 0:

@@ -1,7 +1,18 @@
-"""Pairs with popular items are cut to the contenders before they are shuffled."""
+"""The search for partners shuffles few lists and pairs, and still finds the exact ones."""
+
+import math
+import random
+from collections import Counter
+from itertools import permutations
+
+import pytest
 
 from scorepath.operators.cooccurrence import Budget, top_partners
+from scorepath.ratings.model import RatingTables
+from scorepath.ratings.recommendations import similar_by_audience
+from scorepath.sources import schemas
 from tests.scaling.usage import measured
+from tests.support import assert_same_rows
 
 
 def test_popular_items_do_not_shuffle_all_their_pairs(spark):
@@ -12,3 +23,39 @@ def test_popular_items_do_not_shuffle_all_their_pairs(spark):
         found = top_partners(memberships, 1, cosine=True, budget=Budget(pairs_per_block=200_000))
         assert found.where(f"item < 0 AND other < 0 AND shared = {users}").count() == 25
     assert usage.shuffled_rows < users * 25 * (size - 25)
+
+
+def test_memberships_are_shuffled_only_a_few_times(spark, without_broadcasts):
+    users, size = 3000, 40
+    slots = spark.range(users).selectExpr("id user", f"explode(sequence(1, {size})) slot")
+    memberships = slots.selectExpr("user", "pmod(xxhash64(user, slot), 1000) item")
+    with measured(spark) as usage:
+        found = top_partners(memberships, 1, min_shared=2, cosine=True, budget=Budget(pairs_per_block=150_000))
+        assert found.count() == 1000
+    assert usage.shuffled_rows < 3 * users * size
+
+
+@pytest.mark.parametrize("loners", [20, 8000], ids=["a few rows without a partner", "mostly such rows"])
+def test_users_and_items_without_a_partner_change_only_the_audiences(spark, loners):
+    chance = random.Random(7)
+    lists = [[0, *chance.sample(range(1, 400), 15)] for _ in range(150)]
+    lists += [[user % 200] for user in range(loners)] + [[-1 - 2 * user, -2 - 2 * user] for user in range(loners)]
+    audience = Counter(item for items in lists for item in items)
+    partners = {}
+    for (item, other), shared in Counter(pair for items in lists for pair in permutations(items, 2)).items():
+        if shared >= 2:
+            partners.setdefault(item, []).append((other, shared, shared / math.sqrt(audience[item] * audience[other])))
+    best = {item: sorted(found, key=lambda row: (-round(row[2], 9), row[0]))[:3] for item, found in partners.items()}
+    expected = [(item, place, *row) for item in best for place, row in enumerate(best[item], start=1)]
+    rows = spark.createDataFrame([(user, item) for user, items in enumerate(lists) for item in items], ["user", "item"])
+    assert_same_rows(top_partners(rows, 3, min_shared=2, cosine=True, budget=Budget(pairs_per_block=2000)), expected)
+
+
+def test_similar_movies_skip_null_ids_and_count_repeats_once(spark):
+    known = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (4, 1)]
+    rated = [(*ids, None, None) for ids in [*known, (None, 1), (None, 2), (1, None), (9, 1), (9, 2)] * 2]
+    ratings = spark.createDataFrame(rated, schemas.RATINGS)
+    movies, users = (spark.createDataFrame([1, 1, 2, 3, 4, None], "long").toDF(key) for key in ("movie_id", "user_id"))
+    found = similar_by_audience(RatingTables(movies, users, ratings))
+    assert_same_rows(found, [(1, 1, 2, 2, 2 / math.sqrt(8)), (2, 1, 1, 2, 2 / math.sqrt(8))])
+    assert_same_rows(similar_by_audience(RatingTables(movies, users, ratings.limit(0))), [])
