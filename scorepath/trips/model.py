@@ -106,6 +106,7 @@ class TripGraph:
     vertices: DataFrame
     edges: DataFrame
     by_month: DataFrame | None = None
+    vertices_computed: bool = False
 
     @classmethod
     def from_trips(cls, trips: DataFrame) -> "TripGraph":
@@ -117,7 +118,7 @@ class TripGraph:
         """A graph that :meth:`store` wrote."""
         vertices = spark.read.schema(VERTEX_SCHEMA).parquet(f"{folder}/vertices")
         by_month = spark.read.schema(f"{EDGE_SCHEMA}, start_month date").parquet(f"{folder}/edges")
-        return cls(vertices, by_month.drop("start_month"), by_month)
+        return cls(vertices, by_month.drop("start_month"), by_month, vertices_computed=True)
 
     def store(self, folder: str) -> "TripGraph":
         """Write the tables ``vertices`` and ``edges``, and return the graph that reads them.
@@ -132,14 +133,16 @@ class TripGraph:
 
     def with_computed_vertices(self) -> "TripGraph":
         """The same graph, for work that reads the vertices more than once."""
-        return replace(self, vertices=materialize(self.vertices))
+        if self.vertices_computed:
+            return self
+        return replace(self, vertices=materialize(self.vertices), vertices_computed=True)
 
     def between(self, start: str | None, end: str | None) -> "TripGraph":
         """All vertices, and the edges that are :func:`in_slice`."""
         edges = self.edges
         if start is not None and self.by_month is not None:
             edges = self.by_month.where(F.col("start_month") >= _month(time_literal(parse_bound(start))))
-        return TripGraph(self.vertices, edges.where(in_slice(start, end)).drop("start_month"))
+        return replace(self, edges=edges.where(in_slice(start, end)).drop("start_month"), by_month=None)
 
 
 def _month(time: Column) -> Column:

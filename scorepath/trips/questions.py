@@ -22,7 +22,7 @@ def open_graph(spark: SparkSession, folder: str, *, multiline: bool = False) ->
 
 def ask(
     spark: SparkSession,
-    folder: str,
+    folder: str | TripGraph,
     question: str,
     station_id: str | None = None,
     start: str | None = None,
@@ -36,12 +36,15 @@ def ask(
     * ``top_incoming``, ``top_outgoing``: the ``k`` busiest stations and their trips.
     * ``nearest_distance``: the station closest to ``station_id``, in kilometres.
     * ``nearest_time``: where its shortest outbound trip leads, in milliseconds.
+
+    In place of a ``folder``, several requests can share its :func:`open_graph` and any vertices computed for that.
     """
     if question not in QUESTIONS:
         raise ValueError(f"The question {question!r} is none of {', '.join(QUESTIONS)}.")
     if question.startswith("nearest") and station_id is None:
         raise ValueError(f"The question {question} needs a station id.")
-    graph, first = open_graph(spark, folder, multiline=multiline).between(start, end), F.lit(1)
+    whole = folder if isinstance(folder, TripGraph) else open_graph(spark, folder, multiline=multiline)
+    graph, first = whole.between(start, end), F.lit(1)
     if question == "nearest_distance":
         rows = closest_station(graph.with_computed_vertices().vertices, station_id).select(first, "id", "distance_km")
     elif question == "nearest_time":
